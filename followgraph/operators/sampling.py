@@ -14,7 +14,10 @@ from followgraph.scaling.running import running_totals, running_totals_per
 from followgraph.sources.scratch import Saved, save
 
 _STANDARD_ERRORS = 4
-_GUESSED_TIES_PER_TRIANGLE = 10
+_FIRST_GUESS_OF_CLOSURE = 1 / 64
+
+# The most wedges that one first leg can start, given the rank of its middle account.
+_MOST_WEDGES = f"greatest({{}}, {LIGHT_DEGREE})"
 
 
 def sample_edges(edges: DataFrame, rate: float = 0.5, seed: int = 0) -> DataFrame:
@@ -32,7 +35,7 @@ def _closed_in_sample(ties: Ties, rate: float, seed: int) -> int:
     their wedges are then thinned to the common rate. A drawn leg thus keeps one wedge on average at
     most, and the count's variance stays under twice its mean on any graph.
     """
-    leg_rate = f"least(1, {rate}D * greatest({{}}, {LIGHT_DEGREE}))"
+    leg_rate = f"least(1, {rate}D * {_MOST_WEDGES})"
     first_legs = ties.rows.where(uniform(seed, "high", "low") < F.expr(leg_rate.format("low_rank")))
     wedges = ties.wedges(first_legs).where(uniform(seed, "x", "y", "z") * F.expr(leg_rate.format("y_rank")) < rate)
     return ties.close(wedges).count()
@@ -46,7 +49,8 @@ def approx_triangle_count(edges: DataFrame, relative_error: float = 0.05, seed:
     """
     ties = Ties(edges)
     needed = 2 * (_STANDARD_ERRORS / relative_error) ** 2
-    rate = min(1.0, needed * _GUESSED_TIES_PER_TRIANGLE / max(ties.n_rows, 1))
+    max_wedges = ties.rows.where("down > 0").selectExpr(f"sum(double({_MOST_WEDGES.format('low_rank')}))").first()[0]
+    rate = min(1.0, needed / (_FIRST_GUESS_OF_CLOSURE * (max_wedges or 1)))
     while (found := _closed_in_sample(ties, rate, seed)) < needed and rate < 1:
         rate = min(1.0, rate * 1.5 * needed / max(found, 100))
     return ties.accounts().selectExpr(

@@ -4,6 +4,7 @@ Every write goes to a new subfolder ``<attempt>-<key>`` and counts once it holds
 half-written subfolder is never read, which also holds on object stores without an atomic rename.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -18,6 +19,8 @@ _PART_NAME = re.compile(r"(\d{8})-(.+)")
 
 Writer = Callable[[str], None]
 
+log = logging.getLogger(__name__)
+
 
 def fingerprint(*values: Column | str) -> Column:
     """An aggregate that identifies a bag of rows in any order, for use as the key of a part."""
@@ -60,6 +63,7 @@ class Parts:
         part = Part(attempt, key, f"{self._folder}/{attempt:08d}-{key}")
         write(part.path)
         files.touch(self._spark, f"{part.path}/{SUCCESS_MARKER}")
+        log.info("Wrote %s", part.path)
         return part
 
     def publish(self, key: str, write: Writer) -> Part:

@@ -1,23 +1,14 @@
 """Take in raw edge files as they arrive, and keep each edge once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.records import EDGE_TOKENS
 from followgraph.sources.tables import EDGE_SCHEMA
-from followgraph.sources.text import as_lines, bad_records, good_records, parse
+from followgraph.sources.text import bad_records, good_records, parse
 from followgraph.streaming.job import StreamJob
 
 
-def watch_text_files(spark: SparkSession, folder: str, batch_bytes: int = 2 << 30) -> DataFrame:
-    """A stream of ``(file_name, line_text)`` from the files that appear in a folder.
-
-    A backlog is worked off in batches of about ``batch_bytes``, which also bounds how many copies of one
-    edge a task can meet at a time.
-    """
-    return as_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder))
-
-
 class EdgeIngest(StreamJob):
     """Appends unseen edges to ``Edges`` and bad tokens to ``Quarantine``, each exactly once.
 

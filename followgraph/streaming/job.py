@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_starting = Lock()
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
@@ -53,7 +56,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start a batch ``every`` interval, such as ``"1 minute"``; without one, stop when the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _stream_defaults(self.spark):
+        with _starting, _stream_defaults(self.spark):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/Checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(stream).items()

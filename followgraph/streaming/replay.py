@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from followgraph.sources.scratch import scratch_path
 from followgraph.sources.text import write_lines
-from followgraph.streaming.ingest import watch_text_files
+from followgraph.streaming.inbox import watch_text_files
 from followgraph.streaming.job import StreamJob
 
 

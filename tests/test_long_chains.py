@@ -1,0 +1,48 @@
+"""The iterative jobs run to the end on graphs that are hundreds of hops deep."""
+
+import random
+from itertools import pairwise, permutations
+
+import pytest
+
+from followgraph.operators import components, cores, distances, influence
+from tests import brute_force
+from tests.made_up import ring
+from tests.support import edge_table, rows_of
+
+
+def deep_graph(length):
+    """A clique with a chain leading out and one leading in, two linked rings, and a chain of mutual follows."""
+    ids = random.Random(3).sample(range(10, 10**6), 5 * length)
+    outward, inward, first_ring, second_ring, mutual = (ids[part::5] for part in range(5))
+    edges = [*permutations(range(5), 2), *pairwise([0, *sorted(outward)]), *pairwise([*inward, 1])]
+    edges += [*ring(first_ring), *ring(second_ring), (first_ring[0], second_ring[0])]
+    return edges + [*pairwise(mutual), *pairwise(reversed(mutual))]
+
+
+@pytest.mark.parametrize(
+    ("operator", "length"),
+    [
+        (components.weak_components, 300),
+        (components.strong_components, 100),
+        (cores.cycle_core, 300),
+        (cores.core_numbers, 40),
+        (distances.spread_distances, 200),
+    ],
+)
+def test_deep_graph(spark, operator, length):
+    edges = deep_graph(length)
+    expected = getattr(brute_force, operator.__name__)(brute_force.Graph(edges))
+    assert rows_of(operator(edge_table(spark, edges))) == expected
+
+
+def test_truss_with_a_higher_threshold(spark):
+    edges = [*permutations(range(5), 2), *permutations(range(3, 7), 2)]
+    expected = [(*edge, 3) for edge in permutations(range(5), 2)]
+    assert rows_of(cores.cycle_truss(edge_table(spark, edges), min_triangles=3)) == expected
+
+
+def test_influence_is_exact_far_downstream_of_a_hub(spark):
+    edges = [*((fan, 0) for fan in range(100, 1100)), *pairwise(range(45))]
+    scores = dict(rows_of(influence.influence_rank(edge_table(spark, edges))))
+    assert scores == pytest.approx(brute_force.influence(brute_force.Graph(edges)), rel=0.005)
