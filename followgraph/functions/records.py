@@ -4,7 +4,6 @@ An id is an optional sign and ASCII digits, valued within signed 64 bits, so ``0
 both 7. A cast alone would be too lenient: it skips white space around a number.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -14,49 +13,37 @@ from pyspark.sql import functions as F
 PATH_LABEL = "2HopPaths"
 
 _ID = "[+-]?[0-9]+"
-_EDGE_PATTERN = rf"^{_ID},{_ID}(,|\z)"
-_PATH_PATTERN = rf"^({PATH_LABEL}\t)?{_ID},{_ID},{_ID}\z"
-
-
-def _whole_line(line: Column) -> Column:
-    return F.array(F.btrim(line, F.lit(" \t")))
-
-
-def _tokens(line: Column) -> Column:
-    return F.split(line, r"[ \t\r\n\f]+")
-
-
-def _after_label(record: Column) -> Column:
-    return F.substring_index(record, "\t", -1)
+_BLANKS = r"[ \t]*"
+_EDGE_PATTERN = rf"^{_BLANKS}{_ID},{_ID}(?:,|{_BLANKS}\z)"
+_PATH_PATTERN = rf"^{_BLANKS}(?:{PATH_LABEL}\t)?{_ID},{_ID},{_ID}{_BLANKS}\z"
 
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """How a line is cut into records, what a good record looks like, and the names of its ids."""
+    """The pattern of a good record, the names of its ids, and what separates records on a line, if anything."""
 
-    cut: Callable[[Column], Column]
     pattern: str
     fields: tuple[str, ...]
-    body: Callable[[Column], Column] = lambda record: record
+    separator: str | None = None
+    label: str | None = None
+
+    def records(self, line: Column) -> Column:
+        """The records of a line, some of which may be blank."""
+        return F.explode(F.split(line, self.separator)) if self.separator else line
 
-    def ids(self, record: Column) -> Column:
-        """A struct of the record's ids: null if the record is misshapen, with a null field on overflow."""
-        values = [
-            F.substring_index(F.substring_index(self.body(record), ",", place), ",", -1)
-            .try_cast("bigint")
-            .alias(name)
-            for place, name in enumerate(self.fields, start=1)
-        ]
-        return F.when(record.rlike(self.pattern), F.struct(*values))
+    def pieces(self, record: Column) -> Column:
+        """An array that starts with the texts of the ids; null if the record is misshapen."""
+        body = F.substring_index(record, self.label, -1) if self.label else record
+        return F.when(record.rlike(self.pattern), F.split(body, ",", len(self.fields) + 1))
 
     def is_good(self) -> Column:
         """True on a parsed row that has all of its ids."""
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.fields))
 
 
-EDGE_LINES = RecordFormat(_whole_line, _EDGE_PATTERN, ("src", "dst"))
-EDGE_TOKENS = RecordFormat(_tokens, _EDGE_PATTERN, ("src", "dst"))
-PATH_LINES = RecordFormat(_whole_line, _PATH_PATTERN, ("x", "y", "z"), _after_label)
+EDGE_LINES = RecordFormat(_EDGE_PATTERN, ("src", "dst"))
+EDGE_TOKENS = RecordFormat(_EDGE_PATTERN, ("src", "dst"), separator=r"[ \t\r\n\f]+")
+PATH_LINES = RecordFormat(_PATH_PATTERN, ("x", "y", "z"), label=PATH_LABEL)
 
 
 def path_line(label: str | None = None) -> Column:

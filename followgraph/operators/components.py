@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from followgraph.functions.cycles import sides
 from followgraph.functions.hashing import shuffled
 from followgraph.operators.cores import cycle_core_edges
-from followgraph.operators.distances import hop_distances
-from followgraph.operators.edges import linked_pairs, simple_edges, two_way_arcs, vertices
-from followgraph.operators.paths import two_hop_counts_by_vertex
+from followgraph.operators.distances import TwoWaySearch
+from followgraph.operators.edges import linked_pairs, two_way_arcs, vertices
 from followgraph.operators.ties import Ties
 from followgraph.scaling.joins import Joins
 from followgraph.scaling.relay import Relay, own
@@ -26,38 +25,36 @@ def _links(edges: DataFrame) -> DataFrame:
     return linked_pairs(edges).selectExpr("low_id AS src", "high_id AS dst")
 
 
-def _leaders(links: DataFrame, pass_no: int) -> DataFrame:
-    """For each ``vertex``, the first of itself and its neighbors as its ``label``.
-
-    The first pass goes by id, since old accounts tend to be central. Later passes use a fresh random
-    order, which shrinks any shape by a constant factor.
-    """
-    ends = links.selectExpr("src", "dst", "explode(array(src, dst)) AS vertex")
-    if pass_no == 0:
-        return ends.groupBy("vertex").agg(F.expr("min(src) AS label"))
-    src_place, dst_place = shuffled(pass_no, "src"), shuffled(pass_no, "dst")
+def _leaders(links: DataFrame, by_id: bool) -> DataFrame:
+    """For each ``vertex``, the first of itself and its neighbors as its ``label``, by id or in a random order."""
+    ends = links.selectExpr("src", "dst", "explode(array(src, dst)) AS vertex").groupBy("vertex")
+    if by_id:
+        return ends.agg(F.expr("min(src) AS label"))
+    src_place, dst_place = shuffled(0, "src"), shuffled(0, "dst")
     first = F.when(src_place < dst_place, F.col("src")).otherwise(F.col("dst"))
-    return ends.groupBy("vertex").agg(F.min_by(first, F.least(src_place, dst_place)).alias("label"))
+    return ends.agg(F.min_by(first, F.least(src_place, dst_place)).alias("label"))
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:
     """``(vertex, label)``, where accounts share a label if a chain of edges in any direction joins them.
 
     Each pass merges every account into a neighbor and goes on with the smaller graph between the merged
-    accounts (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    accounts (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass
+    goes by id, since old accounts tend to be central. The others go by hash, which halves even a sorted chain.
     """
     links, merges = save(_links(edges)), []
     while links.n_rows or not merges:
-        leaders = save(_leaders(links.rows, len(merges)))
-        merged = Joins.over(links).attach(links.rows, leaders.rows, "src", "dst", at_most=leaders.n_rows)
-        links = save_over(links, _links(merged.selectExpr("src_label AS src", "dst_label AS dst")))
-        merges.append(leaders)
-
-    last = merges.pop()
-    labels, n_labels = last.rows, last.n_rows
-    for leaders in reversed(merges):
-        followed = Joins.over(leaders, "label").attach(leaders.rows, labels, "label", at_most=n_labels)
-        labels, n_labels = followed.selectExpr("vertex", "coalesce(label_label, label) AS label"), leaders.n_rows
+        joins = Joins.over(links)
+        leaders, n_leaders = joins.measured(_leaders(links.rows, by_id=not merges), joins.max_ids)
+        merged = joins.attach(links.rows, leaders, "src", "dst", at_most=n_leaders)
+        links = save(_links(merged.selectExpr("src_label AS src", "dst_label AS dst")))
+        merges.append((leaders, n_leaders))
+
+    labels, n_labels = merges.pop()
+    for leaders, n_leaders in reversed(merges):
+        earlier = leaders.withColumnRenamed("label", "leader")
+        followed = Joins(earlier.select("leader"), n_leaders).attach(earlier, labels, "leader", at_most=n_labels)
+        labels, n_labels = followed.selectExpr("vertex", "coalesce(leader_label, leader) AS label"), n_leaders
     return labels
 
 
@@ -103,9 +100,10 @@ def _first_relatives(graph: DataFrame, seed: int) -> Saved:
             spread = jumped.selectExpr("vertex", "ancestor_ancestor AS ancestor", "descendant_descendant AS descendant")
 
 
-def _within_parts(graph: Saved, parts: DataFrame, n_accounts: int) -> DataFrame:
+def _within_parts(graph: DataFrame, parts: DataFrame, n_accounts: int) -> DataFrame:
     """The edges whose two ends have equal ``one`` and equal ``other`` in the per-vertex table ``parts``."""
-    ends = Joins.over(graph).attach(graph.rows.select("src", "dst"), parts, "src", "dst", at_most=n_accounts)
+    edges = graph.select("src", "dst")
+    ends = Joins(edges).attach(edges, parts, "src", "dst", at_most=n_accounts)
     return ends.where("src_one = dst_one AND src_other = dst_other").select("src", "dst")
 
 
@@ -116,18 +114,19 @@ def strong_components(edges: DataFrame) -> DataFrame:
     to its cycles and split by each account's first ancestor and descendant, which members of a component
     have in common, until no edge is left. All small components are worked on at once.
     """
-    graph = save(simple_edges(edges))
-    pivot = two_hop_counts_by_vertex(graph.rows).orderBy(F.desc("n_paths"), "vertex").first()
-    distances = hop_distances(graph.rows, pivot.vertex if pivot else 0)
-    around = save(distances.selectExpr("vertex", "hops_from IS NOT NULL AS one", "hops_to IS NOT NULL AS other"))
-    found = [around.rows.selectExpr("vertex", f"if(one AND other, {pivot.vertex if pivot else 0}L, NULL) AS label")]
-
-    rest = cycle_core_edges(_within_parts(graph, around.rows.where("NOT (one AND other)"), around.n_rows))
+    search = TwoWaySearch(edges)
+    pivot = search.top_account("double(n_followers) * n_followees")
+    reached = "hops_from IS NOT NULL AS one", "hops_to IS NOT NULL AS other"
+    around = save(search.distances(pivot).selectExpr("vertex", *reached))
+    is_giant = F.expr("one AND other")
+    found = [around.rows.select("vertex", F.when(is_giant, F.lit(pivot).cast("bigint")).alias("label"))]
+
+    rest = cycle_core_edges(_within_parts(search.edges(), around.rows.where(~is_giant), around.n_rows))
     while rest.n_rows:
         labels = _first_relatives(rest.rows, seed=len(found))
         parts = labels.rows.selectExpr("vertex", "ancestor AS one", "descendant AS other")
         found.append(parts.where("one = other").select("vertex", "one"))
-        rest = cycle_core_edges(_within_parts(rest, parts.where("one <> other"), labels.n_rows))
+        rest = cycle_core_edges(_within_parts(rest.rows, parts.where("one <> other"), labels.n_rows))
 
     labelled = reduce(DataFrame.union, found).groupBy("vertex").agg(F.expr("coalesce(max(label), vertex) AS label"))
     return name_groups(labelled, "component")

@@ -47,21 +47,13 @@ def _with_shortcuts(arcs: Saved) -> DataFrame:
     return both.where(_HAS_LENGTH).groupBy("src", "dst").agg(*shortest)
 
 
-def hop_distances(edges: DataFrame, source: int) -> DataFrame:
-    """``(vertex, hops_from, hops_to)``: the fewest edges from ``source`` and to it; null without a path.
-
-    Both directions are searched at once, breadth first. Every few steps the arcs into reached accounts are
-    dropped, and a sparse remainder gets shortcuts, so a long chain does not cost one job per link.
-    """
-    lengths = "if(along, 1, NULL) AS length_from", "if(against, 1, NULL) AS length_to"
-    arcs = save(two_way_arcs(edges).selectExpr("src", "dst", *lengths))
+def _search(arcs: Saved, accounts: Saved, source: int | None) -> DataFrame:
+    at_source = F.when(F.col("vertex") == source, 0)
+    distances = accounts.rows.select("vertex", at_source.alias("hops_from"), at_source.alias("hops_to"))
+    found, horizon, stride = [distances], 0, 1
     shortcut_budget = max(arcs.n_rows, _MIN_SHORTCUT_BUDGET)
-    at_source = f"if(vertex = {source}L, 0, NULL)"
-    start = save(vertices(arcs.rows).selectExpr("vertex", f"{at_source} AS hops_from", f"{at_source} AS hops_to"))
-    found, horizon, stride = [start.rows], 0, 1
     while True:
-        with Relay(arcs, start) as relay:
-            distances = start.rows
+        with Relay(arcs, accounts) as relay:
             for _ in range(_STEPS_PER_SAVE):
                 distances, horizon = _advance(relay, distances, horizon), horizon + stride
             known = save(distances, farthest=F.expr("max(greatest(hops_from, hops_to))"))
@@ -69,16 +61,43 @@ def hop_distances(edges: DataFrame, source: int) -> DataFrame:
         if known.measures["farthest"] != horizon:
             return reduce(DataFrame.union, found).groupBy("vertex").agg(*map(F.expr, _SHORTEST))
 
-        arcs = save_over(arcs, _still_open(arcs, known))
+        arcs = save(_still_open(arcs, known))
         if horizon > _STEPS_PER_SAVE and two_hop_count(arcs.rows).first().n_paths <= shortcut_budget:
             arcs, stride = save_over(arcs, _with_shortcuts(arcs)), 2 * stride
         reached = Joins.over(arcs).sized(known.rows, known.n_rows)
-        start = save(vertices(arcs.rows).join(reached, "vertex", "left"))
+        accounts = save(vertices(arcs.rows).join(reached, "vertex", "left"))
+        distances = accounts.rows
+
+
+class TwoWaySearch:
+    """A saved graph that is searched breadth first along and against its edges at once.
+
+    Every few steps the arcs into reached accounts are dropped, and a sparse remainder gets shortcuts, so a
+    long chain does not cost one job per link.
+    """
+
+    def __init__(self, edges: DataFrame):
+        lengths = "if(along, 1, NULL) AS length_from", "if(against, 1, NULL) AS length_to"
+        self._arcs = save(two_way_arcs(edges).selectExpr("src", "dst", *lengths))
+        counts = F.expr("count(length_to) AS n_followers"), F.expr("count(length_from) AS n_followees")
+        self._accounts = save(self._arcs.rows.groupBy(F.col("src").alias("vertex")).agg(*counts))
+
+    def edges(self) -> DataFrame:
+        """``(src, dst)``: each distinct edge between different accounts."""
+        return self._arcs.rows.where("length_from IS NOT NULL").select("src", "dst")
+
+    def top_account(self, measure: str) -> int | None:
+        """The account that leads in a SQL expression of ``n_followers`` and ``n_followees``, ties by smaller id."""
+        top = self._accounts.rows.orderBy(F.expr(measure).desc(), "vertex").first()
+        return top.vertex if top else None
+
+    def distances(self, source: int | None) -> DataFrame:
+        """``(vertex, hops_from, hops_to)``: the fewest edges from ``source`` and to it; null without a path."""
+        return _search(self._arcs, self._accounts, source)
 
 
 def spread_distances(edges: DataFrame) -> DataFrame:
-    """``(vertex, hops_to_hub, hops_from_hub)``, where the hub is the most followed account, ties by smaller id."""
-    followers = two_way_arcs(edges).where("along").groupBy("dst").count()
-    hub = followers.orderBy(F.desc("count"), "dst").first()
-    distances = hop_distances(edges, hub.dst if hub else 0)
+    """``(vertex, hops_to_hub, hops_from_hub)``, where the hub is the most followed account."""
+    search = TwoWaySearch(edges)
+    distances = search.distances(search.top_account("n_followers"))
     return distances.selectExpr("vertex", "hops_to AS hops_to_hub", "hops_from AS hops_from_hub")

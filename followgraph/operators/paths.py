@@ -88,16 +88,18 @@ def all_closing_pairs(edges: DataFrame) -> DataFrame:
 def longer_path_counts(edges: DataFrame, max_hops: int = 5) -> DataFrame:
     """``(hops, n_paths)``: the exact number of edge sequences of each length, as ``decimal(38,0)``.
 
-    Each hop hands on one number per account: how many sequences end there.
+    Each hop hands on one number per account: how many sequences end there. Decimal arithmetic is slow, so
+    it starts only at the hop where one account's number could exceed 64 bits.
     """
-    counted = save(edge_multiplicity(edges))
-    joins = Joins.over(counted)
-    arriving = counted.rows.selectExpr("dst", "CAST(multiplicity AS decimal(38,0)) AS n_paths")
-    totals = []
-    for hops in range(1, max_hops + 1):
-        ending = arriving.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(n_paths) AS n_paths"))
-        ending, at_most = joins.measured(ending, counted.n_rows)
-        totals.append(ending.selectExpr(f"{hops} AS hops", "coalesce(sum(n_paths), 0) AS n_paths"))
-        extended = joins.lookup(counted.rows, ending, "src", at_most=at_most)
-        arriving = extended.selectExpr("dst", "n_paths * multiplicity AS n_paths")
-    return reduce(DataFrame.union, totals)
+    counted = save(edge_multiplicity(edges), most=F.expr("coalesce(max(multiplicity), 0)"))
+    joins = Joins.over(counted, "src")
+    total = "coalesce(sum(CAST(n_paths AS decimal(38,0))), 0)"
+    arriving, totals = counted.rows.selectExpr("dst", "multiplicity AS n_paths"), []
+    for hops in range(1, max_hops):
+        by_end = arriving.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(n_paths) AS n_paths"))
+        ending = save(by_end, total=F.expr(total))
+        totals.append(ending.rows.selectExpr(f"{hops} AS hops", f"{total} AS n_paths"))
+        width = "bigint" if int(ending.measures["total"]) * counted.measures["most"] < 2**63 else "decimal(38,0)"
+        extended = joins.lookup(counted.rows, ending.rows, "src", at_most=ending.n_rows)
+        arriving = extended.selectExpr("dst", f"CAST(n_paths AS {width}) * multiplicity AS n_paths")
+    return reduce(DataFrame.union, [*totals, arriving.selectExpr(f"{max_hops} AS hops", f"{total} AS n_paths")])

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from followgraph.operators.edges import as_edges, degree_steps, degrees, simple_edges
+from followgraph.operators.edges import as_edges, cap_edges, degree_steps, degrees, simple_edges
 from followgraph.operators.ties import Ties
 from followgraph.operators.triangles import closed_path_count
 from followgraph.scaling.joins import Joins
@@ -37,8 +37,9 @@ def _growth_by_level(steps: DataFrame) -> DataFrame:
     return grown.selectExpr("level", *GROWTH)
 
 
-def count_report(edges: DataFrame) -> DataFrame:
+def count_report(edges: DataFrame, cap: int | None = None) -> DataFrame:
     """``(name, value)`` for the totals ``edges``, ``paths`` and ``closed_paths``."""
+    edges = cap_edges(edges, cap)
     sizes = degrees(edges).selectExpr("sum(out_degree) AS edges", "sum(in_degree * out_degree) AS paths")
     closed = closed_path_count(edges).selectExpr("'closed_paths'", "n_closed_paths")
     return sizes.fillna(0).unpivot([], None, "name", "value").union(closed)

@@ -4,13 +4,21 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.followgraph.broadcastBytes"
 GROUP_ROWS = "spark.followgraph.groupRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 MIB = 1 << 20
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that read a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that read a shuffle. A local session that leaves it open gets one per core."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def max_splits(spark: SparkSession) -> int:

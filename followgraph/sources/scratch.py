@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.errors import NoSharedFolderError
+from followgraph.settings import is_local
 from followgraph.sources.files import OwnFolder
 
 _run_folders: dict[str, OwnFolder] = {}
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise NoSharedFolderError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 

@@ -36,10 +36,14 @@ def parse(lines: DataFrame, record_format: RecordFormat, keep_empty: bool = Fals
     With ``keep_empty``, a blank line still gives a row, so that its file is not lost from a report.
     """
     carried = [name for name in lines.columns if name != "line_text"]
-    records = lines.select(*carried, F.explode(record_format.cut(F.col("line_text"))).alias("record"))
+    records = lines.select(*carried, record_format.records(F.col("line_text")).alias("record"))
     # Behind a generator the pattern runs once, instead of being copied into every later filter.
-    ids = F.inline(F.array(record_format.ids(F.col("record"))))
-    return (records if keep_empty else records.where("record <> ''")).select("*", ids)
+    matched = records.withColumn("pieces", F.explode(F.array(record_format.pieces(F.col("record")))))
+    trimmed = F.btrim("record", F.lit(" \t"))
+    if not keep_empty:
+        matched = matched.where(F.col("pieces").isNotNull() | (trimmed != ""))
+    ids = [F.expr(f"try_cast(pieces[{place}] AS bigint) AS {name}") for place, name in enumerate(record_format.fields)]
+    return matched.select(*carried, trimmed.alias("record"), *ids)
 
 
 def good_records(lines: DataFrame, record_format: RecordFormat, on_error: OnError = "drop") -> DataFrame:

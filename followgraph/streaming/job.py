@@ -8,6 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from followgraph import settings
+
 # State is kept off the heap. No job emits on a watermark, so none needs batches without data.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +25,10 @@ _starting = Lock()
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the user has left open. A query copies them when it starts."""
-    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = STREAM_DEFAULTS | {settings.SHUFFLE_PARTITIONS: settings.shuffle_partitions(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STREAM_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
