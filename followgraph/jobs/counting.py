@@ -29,7 +29,7 @@ def count_two_hop_paths(spark: SparkSession, input_dir: str, output_dir: str, st
     """Count all two-hop paths exactly, to tell whether an exact triangle count is affordable."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
     edges = output.load(input_dir, EDGE_TOKENS, strict)
-    return output.finish(_named("COUNT", two_hop_count(edges.rows)), edges.key)
+    return output.finish(_named("COUNT", two_hop_count(edges.rows)))
 
 
 def count_capped_edges(
@@ -38,7 +38,7 @@ def count_capped_edges(
     """Count the edges that an id cap keeps."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
     edges = output.load(input_dir, EDGE_TOKENS, strict, cap)
-    return output.finish(_named("COUNT", edge_count(edges.rows)), edges.key)
+    return output.finish(_named("COUNT", edge_count(edges.rows)))
 
 
 def list_capped_paths(
@@ -48,7 +48,7 @@ def list_capped_paths(
     output = JobOutput(spark, output_dir).refuse_if_finished()
     edges = output.load(input_dir, EDGE_TOKENS, strict, cap)
     output.stage(PATHS).publish(edges.key, lambda path: write_paths(two_hop_paths(edges.rows), path, PATH_LABEL))
-    return output.finish(_named("COUNT", two_hop_count(edges.rows)), edges.key)
+    return output.finish(_named("COUNT", two_hop_count(edges.rows)))
 
 
 def count_closed_paths(
@@ -61,9 +61,11 @@ def count_closed_paths(
     """
     output = JobOutput(spark, output_dir)
     edges = output.load(f"{input_dir}/{EDGE_FILE}", EDGE_LINES, strict, cap)
-    stored = output.stage(INTERMEDIATE).publish(edges.key, lambda path: write_paths(open_paths(two_hop_paths(edges.rows)), path))
+    stored = output.stage(INTERMEDIATE).publish(
+        edges.key, lambda path: write_paths(open_paths(two_hop_paths(edges.rows)), path)
+    )
     closed = _named("TRIANGLE_COUNT", count_closed(read_paths(spark, stored.path), edges.rows))
-    return output.finish(closed.union(_named("DISTINCT_TRIANGLES", triangle_count(edges.rows))), edges.key)
+    return output.finish(closed.union(_named("DISTINCT_TRIANGLES", triangle_count(edges.rows))))
 
 
 def count_triangles(
@@ -77,4 +79,4 @@ def count_triangles(
     """Count the distinct triangles in one stage, storing no paths."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
     edges = output.load(f"{input_dir}/{EDGE_FILE}", EDGE_LINES, strict, cap)
-    return output.finish(_named("DISTINCT_TRIANGLES", triangle_count(edges.rows, strategy=strategy)), edges.key)
+    return output.finish(_named("DISTINCT_TRIANGLES", triangle_count(edges.rows, strategy=strategy)))

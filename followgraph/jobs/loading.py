@@ -8,9 +8,9 @@ from followgraph.jobs.output import JobOutput
 TABLE = "Table"
 
 
-def _load(spark: SparkSession, input_path: str, output_dir: str, record_format: RecordFormat, strict: bool) -> DataFrame:
+def _load(spark: SparkSession, path: str, output_dir: str, record_format: RecordFormat, strict: bool) -> DataFrame:
     output = JobOutput(spark, output_dir)
-    records = output.load(input_path, record_format, strict)
+    records = output.load(path, record_format, strict)
     table = output.stage(TABLE).publish(records.key, records.rows.write.parquet)
     return spark.read.schema(records.rows.schema).parquet(table.path)
 

@@ -64,7 +64,8 @@ class JobOutput:
             key=fingerprint(*fields, "bad.record"),
         )
         n_bad, key = sorted_out.measures["n_bad"], sorted_out.measures["key"]
-        quarantine = self.stage(QUARANTINE).publish(key, sorted_out.rows.where("NOT is_good").select("bad.*").write.parquet)
+        bad = sorted_out.rows.where("NOT is_good").select("bad.*")
+        quarantine = self.stage(QUARANTINE).publish(key, bad.write.parquet)
         if n_bad:
             message = f"{path} holds {n_bad} bad records; see {quarantine.path}"
             if strict:
@@ -72,9 +73,9 @@ class JobOutput:
             log.warning(message)
         return Loaded(sorted_out.rows.where("is_good").select(*fields), key)
 
-    def finish(self, totals: DataFrame, key: str) -> DataFrame:
+    def finish(self, totals: DataFrame) -> DataFrame:
         """Save and print ``(name, value)`` totals as ``NAME:value`` lines, and mark the folder as finished."""
-        result = self.stage(FINAL_RESULT).publish(key, totals.write.option("sep", ":").csv)
+        result = self.stage(FINAL_RESULT).add("totals", totals.write.option("sep", ":").csv)
         saved = self._spark.read.csv(result.path, schema="name string, value bigint", sep=":")
         for total in saved.collect():
             announce(total.name, total.value)

@@ -6,57 +6,83 @@ of such accounts. A class is a bit mask over the busy accounts. Paths through al
 listed, so the choice of busy accounts decides only the cost.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph import settings
-from followgraph.operators.paths import two_hop_counts_by_vertex
+from followgraph.scaling.copies import number_copies, spread_copies
 from followgraph.scaling.joins import Joins, is_among
+from followgraph.scaling.running import running_totals_per
 from followgraph.scaling.tiles import join_in_tiles
-from followgraph.sources.scratch import save
+from followgraph.sources.scratch import Saved, save
 
 _MASK_BITS = 63
+_PATHS_PER_EDGE = 4
 
 
-def busy_accounts(graph: DataFrame, n_edges: int) -> list[int]:
-    """The accounts with more paths through them than the graph has edges, as many as a mask can hold."""
-    threshold = max(n_edges, settings.group_rows(graph.sparkSession) ** 2)
-    busy = two_hop_counts_by_vertex(graph).where(f"n_paths > {threshold}")
-    return [row.vertex for row in busy.orderBy(F.desc("n_paths")).limit(_MASK_BITS).collect()]
+def busy_accounts(degrees: DataFrame, n_edges: int) -> list[int]:
+    """The accounts with several times more paths than the graph has edges, as many as a mask can hold."""
+    threshold = max(_PATHS_PER_EDGE * n_edges, settings.group_rows(degrees.sparkSession) ** 2)
+    n_paths = F.expr("double(in_degree) * out_degree")
+    busiest = degrees.where(n_paths > threshold).orderBy(n_paths.desc()).limit(_MASK_BITS)
+    return [row.vertex for row in busiest.collect()]
 
 
 class BusyClasses:
     """The classes of a graph's accounts, for a non-empty list of ``busy`` accounts.
 
-    ``masks`` has ``(vertex, follows, followed)``: the busy accounts that it follows, and that follow it.
-    The paths from x to z through busy accounts number ``bit_count(x.follows & z.followed)``.
+    Each account has two masks: ``follows`` for the busy accounts that it follows, and ``followed`` for those
+    that follow it. The paths from x to z through busy accounts number ``bit_count(x.follows & z.followed)``.
     """
 
     def __init__(self, graph: DataFrame, joins: Joins, busy: list[int]):
         self._joins = joins
-        self._busy = busy
-        bit_of = f"map({', '.join(f'{vertex}L, {1 << place}L' for place, vertex in enumerate(busy))})"
+        self._n_busy = len(busy)
+        bits = f"map({', '.join(f'{vertex}L, {1 << place}L' for place, vertex in enumerate(busy))})"
         touching = graph.where(is_among(busy, "src") | is_among(busy, "dst")).selectExpr(
-            f"""stack(2, src, coalesce(try_element_at({bit_of}, dst), 0), 0L,
-                         dst, 0L, coalesce(try_element_at({bit_of}, src), 0)) AS (vertex, follows, followed)"""
-        )
-        self.masks = save(
-            touching.groupBy("vertex").agg(F.expr("bit_or(follows) AS follows"), F.expr("bit_or(followed) AS followed"))
+            f"stack(2, src, try_element_at({bits}, dst), NULL, dst, NULL, try_element_at({bits}, src))"
+            " AS (vertex, follows, followed)"
         )
+        masks = (F.expr(f"coalesce(bit_or({mask}), 0) AS {mask}") for mask in ("follows", "followed"))
+        self._masks = save(touching.groupBy("vertex").agg(*masks))
 
     def with_mask(self, rows: DataFrame, end: str, mask: str) -> DataFrame:
         """Add one of the two masks of the account in column ``end``."""
-        table = self.masks.rows.select(F.col("vertex").alias(end), mask)
-        return self._joins.lookup(rows, table, end, how="left", at_most=self.masks.n_rows).fillna(0, mask)
+        table = self._masks.rows.select(F.col("vertex").alias(end), mask)
+        return self._joins.lookup(rows, table, end, how="left", at_most=self._masks.n_rows).fillna(0, mask)
 
     def _by_busy_account(self, mask: str) -> DataFrame:
-        classes = self.masks.rows.groupBy(mask).agg(F.expr(f"count(*) AS n_{mask}"))
-        places = classes.selectExpr("*", f"explode(sequence(0, {len(self._busy) - 1})) AS place")
+        classes = self._masks.rows.groupBy(mask).agg(F.expr("count(*) AS n_members"))
+        places = classes.selectExpr("*", f"explode(sequence(0, {self._n_busy - 1})) AS place")
         return places.where(f"bit_get({mask}, place) = 1")
 
-    def connected(self) -> DataFrame:
-        """``(follows, n_follows, followed)``: the pairs of classes that share a busy account, with the first's size."""
-        ends = save(self._by_busy_account("followed").select("place", "followed"))
-        starts = self._by_busy_account("follows")
-        pairs = join_in_tiles(starts, ends.rows, ["place"], self._joins, n_right=ends.n_rows, spread_by=["follows"])
-        return pairs.select("follows", "n_follows", "followed").distinct()
+    @cached_property
+    def _connected(self) -> Saved:
+        """``(follows, n_members, followed)``: the pairs of classes that share a busy account, and the first's size."""
+        starts, ends = self._by_busy_account("follows"), save(self._by_busy_account("followed").drop("n_members"))
+        pairs = join_in_tiles(starts, ends.rows, ["place"], self._joins, ends.n_rows, spread_by=["follows"])
+        return save(pairs.drop("place").distinct())
+
+    @cached_property
+    def _rankings(self) -> Saved:
+        """``(follows, z, n_busy, place)``: the accounts that each class reaches, by falling paths and then by id."""
+        members, classes = self._masks.rows.selectExpr("vertex AS z", "followed"), self._connected
+        reached = join_in_tiles(members, classes.rows, ["followed"], self._joins, classes.n_rows, spread_by=["z"])
+        targets = save(reached.selectExpr("follows", "z", "bit_count(follows & followed) AS n_busy"))
+        large_classes = Joins.over(targets, "follows").hubs
+        return save(running_totals_per(targets.rows, "follows", large_classes, [F.desc("n_busy"), "z"], place="1"))
+
+    def audiences(self) -> DataFrame:
+        """``(vertex, n)``: the other accounts that follow a busy follower of the vertex."""
+        sizes = self._connected.rows.groupBy("followed").agg(F.expr("sum(n_members) AS n"))
+        members = Joins.over(self._masks, "followed").lookup(self._masks.rows, sizes, "followed")
+        return members.selectExpr("vertex", "n - int((follows & followed) <> 0) AS n")
+
+    def best(self, quotas: DataFrame) -> DataFrame:
+        """``(x, z, n_busy)``: for each x, the first ``quota`` accounts by paths through busy accounts alone."""
+        asking = self.with_mask(quotas.selectExpr("x", "quota AS copies"), "x", "follows").where("follows <> 0")
+        places = number_copies(spread_copies(asking)).withColumnRenamed("copy_no", "place")
+        found = join_in_tiles(places, self._rankings.rows, ["follows", "place"], self._joins, self._rankings.n_rows)
+        return found.where("x <> z").select("x", "z", "n_busy")

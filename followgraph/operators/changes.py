@@ -21,9 +21,10 @@ def _cheaper_ends(seeds: Saved, graph: DataFrame, joins: Joins) -> DataFrame:
         .groupBy("vertex")
         .agg(F.expr("sum(n_in) AS n_in"), F.expr("sum(n_out) AS n_out"))
     )
-    sizes = joins.lookup(sizes, ends.distinct(), "vertex", how="left_semi")
+    # Ends too many to narrow by are also too many to broadcast, and then the sizes are counted.
+    sizes, n_sizes = joins.measured(sizes, joins.max_ids)
     return (
-        joins.attach(seeds.rows, sizes, "src", "dst")
+        joins.attach(seeds.rows, sizes, "src", "dst", at_most=n_sizes)
         .where("dst_n_out > 0 AND src_n_in > 0")
         .selectExpr("src AS x", "dst AS y", "mark", "dst_n_out <= src_n_in AS outward")
         .selectExpr("*", "if(outward, y, x) AS vertex")
@@ -39,8 +40,8 @@ def triangles_through(seeds: Saved, graph: DataFrame) -> DataFrame:
     """
     joins = Joins.over(seeds)
     around = graph.selectExpr("stack(2, src, true, dst, dst, false, src) AS (vertex, outward, z)")
-    starts = _cheaper_ends(seeds, graph, joins)
-    wedges = join_in_tiles(around, starts, ["vertex", "outward"], joins, n_right=seeds.n_rows, spread_by=[])
+    starts, n_starts = joins.measured(_cheaper_ends(seeds, graph, joins), seeds.n_rows)
+    wedges = join_in_tiles(around, starts, ["vertex", "outward"], joins, n_starts)
     missing_side = "if(outward, z, y) AS src", "if(outward, x, z) AS dst"
     candidates = save(wedges.where("z <> x AND z <> y").selectExpr("x", "y", "z", "mark", *missing_side))
     found = probe(candidates, graph).where("has_edge").withColumns(smallest_first())
@@ -72,5 +73,6 @@ def daily_triangle_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
     days = additions.groupBy("event_date").agg(
         F.expr("count_if(is_edge) AS n_new_edges"), F.expr("count_if(NOT is_edge) AS n_new_triangles")
     )
+    # The window holds one row per day.
     added_so_far = F.sum("n_new_triangles").over(Window.orderBy("event_date"))
     return days.withColumn("n_triangles", triangle_count(edges).scalar() + added_so_far)

@@ -83,7 +83,7 @@ def _spread_relatives(relay: Relay, labels: DataFrame, seed: int) -> DataFrame:
 
 
 def _first_relatives(graph: DataFrame, seed: int) -> Saved:
-    """For each ``vertex``, the first ``ancestor`` that reaches it and ``descendant`` that it reaches, in a random order."""
+    """Per ``vertex``, in a random order: the first ``ancestor`` that reaches it and ``descendant`` that it reaches."""
     arcs = save(two_way_arcs(graph))
     labels = save(vertices(graph).selectExpr("vertex", "vertex AS ancestor", "vertex AS descendant"))
     spread = labels.rows

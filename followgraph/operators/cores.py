@@ -50,9 +50,9 @@ def cycle_core(edges: DataFrame) -> DataFrame:
 
 def _lower_bounds(relay: Relay, bounds: DataFrame, floor: int) -> DataFrame:
     """Lower each bound to the largest k such that k neighbors have a bound of k or more."""
-    received = relay.send(bounds.select("vertex", "bound"))
+    received = relay.send(bounds.select("vertex", "bound")).groupBy("vertex", "bound")
     # A hub's window holds one row per distinct bound among its neighbors, not one per neighbor.
-    counted = received.groupBy("vertex", "bound").agg(F.expr("count_if(NOT is_own) AS n"), F.expr("max(is_own) AS is_own"))
+    counted = received.agg(F.expr("count_if(NOT is_own) AS n"), F.expr("max(is_own) AS is_own"))
     from_the_top = Window.partitionBy("vertex").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
     supported = counted.withColumn("n_at_least", F.sum("n").over(from_the_top))
     lowered = F.expr(f"greatest(max(least(bound, n_at_least)), {floor}) AS bound")

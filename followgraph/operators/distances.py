@@ -41,7 +41,7 @@ def _still_open(arcs: Saved, known: Saved) -> DataFrame:
 def _with_shortcuts(arcs: Saved) -> DataFrame:
     """Add an arc for every two in a row, which doubles how far one step reaches."""
     first, second = arcs.rows.toDF("src", "via", "from_1", "to_1"), arcs.rows.toDF("via", "dst", "from_2", "to_2")
-    joined = join_in_tiles(first, second, ["via"], Joins.over(arcs), n_right=arcs.n_rows, spread_by=["src"])
+    joined = join_in_tiles(first, second, ["via"], Joins.over(arcs), arcs.n_rows, spread_by=["src"])
     both = arcs.rows.union(joined.where("src <> dst").selectExpr("src", "dst", "from_1 + from_2", "to_1 + to_2"))
     shortest = F.expr("min(length_from) AS length_from"), F.expr("min(length_to) AS length_to")
     return both.where(_HAS_LENGTH).groupBy("src", "dst").agg(*shortest)

@@ -13,7 +13,7 @@ from followgraph.operators.edges import as_edges, cap_edges, degrees, edge_multi
 from followgraph.scaling.copies import expand_copies, split_copies
 from followgraph.scaling.joins import Joins, Strategy
 from followgraph.scaling.tiles import join_in_tiles
-from followgraph.sources.scratch import save
+from followgraph.sources.scratch import Saved, save
 
 _COPIES_PER_PIECE = 32
 
@@ -28,20 +28,24 @@ def two_hop_count(edges: DataFrame, cap: int | None = None) -> DataFrame:
     return two_hop_counts_by_vertex(cap_edges(edges, cap)).selectExpr("coalesce(sum(n_paths), 0) AS n_paths")
 
 
-def _counted_paths(counted_edges: DataFrame, strategy: Strategy) -> tuple[DataFrame, DataFrame]:
-    """``(x, y, z, copies)`` and the saved edges behind them, from rows ``(src, dst, copies, piece)``."""
-    legs = save(counted_edges)
-    first, second = legs.rows.toDF("x", "y", "n_first", "piece"), legs.rows.toDF("y", "z", "n_second", "part")
-    joins = Joins(legs.rows.select("src", "dst"), legs.n_rows, strategy)
-    paths = join_in_tiles(first, second, ["y"], joins, n_right=legs.n_rows, spread_by=["x", "piece"])
-    return paths.selectExpr("x", "y", "z", "n_first * n_second AS copies"), legs.rows
+def _pieces(edges: DataFrame) -> Saved:
+    """``(src, dst, copies, skipped)``: one row per distinct edge, or several for a much-repeated one."""
+    return save(split_copies(edge_multiplicity(edges).withColumnRenamed("multiplicity", "copies"), _COPIES_PER_PIECE))
 
 
 def two_hop_paths(edges: DataFrame, strategy: Strategy = "auto") -> DataFrame:
     """``(x, y, z)`` for every path. Busy middles and much-repeated edges are both shared among tasks."""
-    counted = edge_multiplicity(edges).withColumnRenamed("multiplicity", "copies")
-    paths, _ = _counted_paths(split_copies(counted, _COPIES_PER_PIECE), strategy)
-    return expand_copies(paths)
+    legs = _pieces(edges)
+    paths = join_in_tiles(
+        legs.rows.toDF("x", "y", "xy", "piece"),
+        legs.rows.toDF("y", "z", "yz", "other_piece"),
+        ["y"],
+        Joins(legs.rows.select("src", "dst"), legs.n_rows, strategy),
+        legs.n_rows,
+        spread_by=["x", "y", "piece"],
+        weights=("xy", "yz"),
+    )
+    return expand_copies(paths.selectExpr("x", "y", "z", "xy * yz AS copies"))
 
 
 def open_paths(paths: DataFrame) -> DataFrame:
@@ -81,8 +85,10 @@ def count_closed(paths: DataFrame, edges: DataFrame) -> DataFrame:
 
 def all_closing_pairs(edges: DataFrame) -> DataFrame:
     """``closing_pairs`` for all open paths of a graph. Repeated paths are multiplied out, not listed."""
-    paths, distinct_edges = _counted_paths(edge_multiplicity(edges).withColumn("piece", F.lit(0)), "auto")
-    return _tally_pairs(open_paths(paths), distinct_edges)
+    legs = save(edge_multiplicity(edges))
+    first, second = legs.rows.toDF("x", "y", "xy"), legs.rows.toDF("y", "z", "yz")
+    paths = join_in_tiles(first, second, ["y"], Joins.over(legs), legs.n_rows, spread_by=["x"])
+    return _tally_pairs(open_paths(paths).selectExpr("x", "z", "xy * yz AS copies"), legs.rows)
 
 
 def longer_path_counts(edges: DataFrame, max_hops: int = 5) -> DataFrame:

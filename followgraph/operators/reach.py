@@ -5,111 +5,110 @@ from pyspark.sql import functions as F
 
 from followgraph.operators.busy import BusyClasses, busy_accounts
 from followgraph.operators.edges import degrees, simple_edges
-from followgraph.scaling.copies import number_copies, spread_copies
 from followgraph.scaling.joins import Joins, is_among
-from followgraph.scaling.running import running_totals_per
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import save
 
+_WELL_CONNECTED = "least(percentile_approx(in_degree, 0.95, 100), percentile_approx(out_degree, 0.95, 100))"
+
 
 class _TwoHops:
     """A saved graph whose paths are listed through ordinary accounts and counted through busy ones."""
 
     def __init__(self, edges: DataFrame):
         self.graph = save(simple_edges(edges))
+        self.accounts = save(degrees(self.graph.rows))
         self.joins = Joins.over(self.graph)
-        busy = busy_accounts(self.graph.rows, self.graph.n_rows)
+        busy = busy_accounts(self.accounts.rows, self.graph.n_rows)
         self.classes = BusyClasses(self.graph.rows, self.joins, busy) if busy else None
         self.first_legs = self.graph.rows.toDF("x", "y")
         self.second_legs = self.graph.rows.toDF("y", "z").where(~is_among(busy, "y"))
 
-    def listed(self, first_legs: DataFrame, second_legs: DataFrame, n_second: int) -> DataFrame:
+    def only(self, legs: DataFrame, end: str, accounts: DataFrame) -> DataFrame:
+        """The legs whose ``end`` is the ``vertex`` of one of ``accounts``."""
+        wanted, at_most = self.joins.measured(accounts.select(F.col("vertex").alias(end)), self.accounts.n_rows)
+        return self.joins.lookup(legs, wanted, end, how="left_semi", at_most=at_most)
+
+    def listed(self, first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
         """``(x, z, n_busy)`` for each path, with the number of further paths through busy accounts."""
         n_busy = "0"
         if self.classes:
             first_legs = self.classes.with_mask(first_legs, "x", "follows")
             second_legs = self.classes.with_mask(second_legs, "z", "followed")
             n_busy = "bit_count(follows & followed)"
-        paths = join_in_tiles(first_legs, second_legs, ["y"], self.joins, n_right=n_second, spread_by=["x"])
+        at_most = self.graph.n_rows + self.accounts.n_rows
+        paths = join_in_tiles(first_legs, second_legs, ["y"], self.joins, at_most, spread_by=["x"])
         return paths.where("x <> z").selectExpr("x", "z", f"{n_busy} AS n_busy")
 
+    def candidates(self, first_legs: DataFrame, second_legs: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+        """``(x, z, n_paths)`` for pairs outside ``excluded``, among them the ``k`` best of each x.
 
-def _audience_through_busy(classes: BusyClasses) -> DataFrame:
-    """``(vertex, n)``: the other accounts that follow a busy follower of the vertex."""
-    sizes = classes.connected().groupBy("followed").agg(F.expr("sum(n_follows) AS n"))
-    members = Joins.over(classes.masks, "followed").lookup(classes.masks.rows, sizes, "followed")
-    return members.selectExpr("vertex", "n - int((follows & followed) <> 0) AS n")
+        Of the accounts that x reaches only through busy ones, no more can matter than k, plus x itself, plus
+        those that are excluded.
+        """
+        found = self.listed(first_legs, second_legs).withColumn("n_listed", F.lit(1))
+        if self.classes:
+            uses = first_legs.selectExpr("x", "true AS asks").union(excluded.selectExpr("x", "false")).groupBy("x")
+            quotas = uses.agg(F.expr(f"{k} + 1 + count_if(NOT asks) AS quota"), F.expr("bool_or(asks) AS asks"))
+            found = found.union(self.classes.best(quotas.where("asks")).withColumn("n_listed", F.lit(0)))
+        pairs = found.groupBy("x", "z").agg(F.expr("sum(n_listed) + max(n_busy) AS n_paths"))
+        return pairs.join(self.joins.sized(excluded, self.graph.n_rows), ["x", "z"], "left_anti")
 
 
 def two_hop_audience(edges: DataFrame) -> DataFrame:
     """``(vertex, n_followers, n_audience)``: the other accounts with a path of one or two edges to each."""
     hops = _TwoHops(edges)
-    accounts = save(degrees(hops.graph.rows).select("vertex", "in_degree"))
     # A second leg that stays in place turns each direct follower into a path as well.
-    second_legs = hops.second_legs.union(accounts.rows.selectExpr("vertex AS y", "vertex AS z"))
-    paths = hops.listed(hops.first_legs, second_legs, hops.graph.n_rows + accounts.n_rows)
-    reached = paths.where("n_busy = 0").select("x", "z").distinct().selectExpr("z AS vertex", "1L AS n")
+    second_legs = hops.second_legs.union(hops.accounts.rows.selectExpr("vertex AS y", "vertex AS z"))
+    pairs = hops.listed(hops.first_legs, second_legs).where("n_busy = 0").select("x", "z").distinct()
+    reached = pairs.selectExpr("z AS vertex", "1L AS n")
     if hops.classes:
-        reached = reached.union(_audience_through_busy(hops.classes))
+        reached = reached.union(hops.classes.audiences())
     return (
-        accounts.rows.unionByName(reached, allowMissingColumns=True)
+        hops.accounts.rows.unionByName(reached, allowMissingColumns=True)
         .groupBy("vertex")
         .agg(F.expr("sum(in_degree) AS n_followers"), F.expr("coalesce(sum(n), 0) AS n_audience"))
     )
 
 
-def _best_through_busy(hops: _TwoHops, quotas: DataFrame) -> DataFrame:
-    """``(x, z, n_busy)``: for each x, the first ``copies`` accounts by paths through busy accounts alone."""
-    masks = hops.classes.masks
-    connected = save(hops.classes.connected().select("follows", "followed"))
-    members = masks.rows.selectExpr("vertex AS z", "followed")
-    reachable = join_in_tiles(members, connected.rows, ["followed"], hops.joins, n_right=connected.n_rows, spread_by=["z"])
-    targets = save(reachable.selectExpr("follows", "z", "bit_count(follows & followed) AS n_busy"))
-    large_classes = Joins.over(targets, "follows").hubs
-    ranked = save(running_totals_per(targets.rows, "follows", large_classes, [F.desc("n_busy"), "z"], copy_no="1"))
-
-    wishes = number_copies(spread_copies(hops.classes.with_mask(quotas, "x", "follows").where("follows <> 0")))
-    best = join_in_tiles(wishes, ranked.rows, ["follows", "copy_no"], hops.joins, n_right=ranked.n_rows, spread_by=[])
-    return best.where("x <> z").select("x", "z", "n_busy")
-
-
-def _candidates(hops: _TwoHops, first_legs: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """``(x, z, n_paths)`` for pairs outside ``excluded``, among them the ``k`` best of each x.
-
-    Of the accounts that x reaches only through busy ones, no more can matter than k, plus x itself, plus
-    those that are excluded.
-    """
-    found = hops.listed(first_legs, hops.second_legs, hops.graph.n_rows).withColumn("n_listed", F.lit(1))
-    if hops.classes:
-        uses = first_legs.selectExpr("x", "true AS starts").union(excluded.selectExpr("x", "false"))
-        quotas = uses.groupBy("x").agg(F.expr(f"{k} + 1 + count_if(NOT starts) AS copies"), F.expr("max(starts) AS starts"))
-        best = _best_through_busy(hops, quotas.where("starts").drop("starts"))
-        found = found.union(best.withColumn("n_listed", F.lit(0)))
-    pairs = found.groupBy("x", "z").agg(F.expr("sum(n_listed) + max(n_busy) AS n_paths"))
-    return pairs.join(hops.joins.sized(excluded, hops.graph.n_rows), ["x", "z"], "left_anti")
-
-
 def follow_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     """``(src, place, dst, n_paths)``: the ``k`` accounts that most followees of src follow and src does not."""
     hops = _TwoHops(edges)
-    pairs = _candidates(hops, hops.first_legs, hops.graph.rows.toDF("x", "z"), k)
+    pairs = hops.candidates(hops.first_legs, hops.second_legs, hops.graph.rows.toDF("x", "z"), k)
     # Spark cuts each task's rows down to k per account before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("x").orderBy(F.desc("n_paths"), "z"))
-    return pairs.withColumn("place", place).where(f"place <= {k}").selectExpr("x AS src", "place", "z AS dst", "n_paths")
+    best = pairs.withColumn("place", place).where(f"place <= {k}")
+    return best.selectExpr("x AS src", "place", "z AS dst", "n_paths")
 
 
-def top_missing_closers(edges: DataFrame, k: int = 1000) -> DataFrame:
-    """``(place, src, dst, n_new_triangles)``: the ``k`` absent edges that would each close the most paths."""
-    # In the reversed graph, an absent edge x -> z closes the paths that lead from x to z.
-    hops = _TwoHops(edges.selectExpr("dst AS src", "src AS dst"))
-    existing = hops.graph.rows.selectExpr("dst AS x", "src AS z")
-    first_legs = hops.first_legs
+def _top_pairs(hops: _TwoHops, k: int, min_degree: int) -> DataFrame:
+    """The ``k`` best pairs without an edge z -> x. It is exact for all pairs with ``min_degree`` paths or more."""
+    starts = hops.accounts.rows.where(f"out_degree >= {min_degree}")
+    first_legs = hops.only(hops.first_legs, "x", starts)
+    second_legs = hops.only(hops.second_legs, "z", hops.accounts.rows.where(f"in_degree >= {min_degree}"))
+    existing = hops.only(hops.graph.rows.toDF("z", "x"), "x", starts)
     if hops.classes:
         # The k best pairs all start at the k accounts with the best single pair.
-        firsts = _candidates(hops, first_legs, existing, 1).groupBy("x").agg(F.expr("max(n_paths) AS best"))
-        leaders = save(firsts.orderBy(F.desc("best"), "x").limit(k))
-        first_legs = hops.joins.lookup(first_legs, leaders.rows.select("x"), "x", how="left_semi", at_most=k)
+        pairs = hops.candidates(first_legs, second_legs, existing, 1)
+        bests = pairs.groupBy(F.col("x").alias("vertex")).agg(F.expr("max(n_paths) AS best"))
+        first_legs = hops.only(hops.first_legs, "x", save(bests.orderBy(F.desc("best"), "vertex").limit(k)).rows)
     order = [F.desc("n_paths"), "x", "z"]
-    top = _candidates(hops, first_legs, existing, k).orderBy(*order).limit(k)
-    placed = top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    return placed.selectExpr("place", "x AS src", "z AS dst", "n_paths AS n_new_triangles")
+    top = hops.candidates(first_legs, second_legs, existing, k).orderBy(*order).limit(k)
+    return top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_missing_closers(edges: DataFrame, k: int = 1000) -> DataFrame:
+    """``(place, src, dst, n_new_triangles)``: the ``k`` absent edges that would each close the most paths.
+
+    A pair has no more paths than either account has edges, so the search starts among the well-connected
+    accounts. If its weakest find leaves room for others, it is repeated once with all that could match it.
+    """
+    # In the reversed graph, an absent edge x -> z closes the paths that lead from x to z.
+    hops = _TwoHops(edges.selectExpr("dst AS src", "src AS dst"))
+    min_degree = hops.accounts.rows.selectExpr(_WELL_CONNECTED).first()[0] or 1
+    while True:
+        top = save(_top_pairs(hops, k, min_degree), weakest=F.min("n_paths"))
+        needed = top.measures["weakest"] if top.n_rows == k else 1
+        if needed >= min_degree:
+            return top.rows.selectExpr("place", "x AS src", "z AS dst", "n_paths AS n_new_triangles")
+        min_degree = needed

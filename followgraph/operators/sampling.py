@@ -111,6 +111,6 @@ def sample_two_hop_paths(edges: DataFrame, n_draws: int = 10_000, seed: int = 0)
     wanted = joins.narrow(neighbors, places.rows.select("y"), places.n_rows)
     numbered = running_totals_per(wanted, "y", joins.hubs, ["kind", "neighbor"], place="1")
     ends = numbered.join(joins.sized(places.rows, places.n_rows), ["y", "place"]).groupBy("draw_no", "y")
-    closing = ends.agg(F.expr("max(if(is_start, neighbor, NULL)) AS dst"), F.expr("max(if(is_start, NULL, neighbor)) AS src"))
+    closing = ends.agg(F.expr("min_by(neighbor, is_start) AS src"), F.expr("max_by(neighbor, is_start) AS dst"))
     checked = probe(save(closing), arcs.rows.where("along"))
     return checked.selectExpr("draw_no", "dst AS x", "y", "src AS z", "has_edge AS is_closed")

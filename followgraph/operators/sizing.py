@@ -95,7 +95,8 @@ def distinct_growth(ties: Ties, levels: Levels, of_tie: str, of_triangle: str) -
 
     ``of_tie`` and ``of_triangle`` are SQL for the value that a threshold must keep for one to remain.
     """
-    levelled = ties.rows.select("low", "high", F.expr("int(up > 0) AS up"), F.expr("int(down > 0) AS down"), levels.of(of_tie))
+    once = {"up": F.expr("int(up > 0)"), "down": F.expr("int(down > 0)")}
+    levelled = ties.rows.withColumns(once | {"level": levels.of(of_tie)})
     steps = levelled.selectExpr("level", "stack(2, low, down, up, high, up, down) AS (vertex, n_in, n_out)")
     paths = _growth_by_level(steps).selectExpr("level", "n_edges", "n_paths", "0L AS n_triangles")
     round_trips = levelled.where("up = down").selectExpr("level", "0L", "-2L", "0L")

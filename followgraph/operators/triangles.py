@@ -63,7 +63,8 @@ def all_closed_paths(edges: DataFrame, strategy: Strategy = "auto") -> DataFrame
 def closed_path_reconciliation(edges: DataFrame, strategy: Strategy = "auto") -> DataFrame:
     """One row that splits ``n_closed_paths`` into 3 x ``n_triangles``, ``from_self_loops`` and ``from_repeats``."""
     ties = Ties(edges, strategy)
-    of_triangles = ties.cycles().selectExpr("1L AS found", "0L AS looped", "xy * yz + yz * zx + zx * xy - 3 AS repeated")
+    beyond_rotations = "xy * yz + yz * zx + zx * xy - 3 AS repeated"
+    of_triangles = ties.cycles().selectExpr("1L AS found", "0L AS looped", beyond_rotations)
     of_loops = _paths_over_loops(edges, ties).selectExpr("0L", "copies", "0L")
     return of_triangles.union(of_loops).selectExpr(
         "coalesce(sum(3 * found + looped + repeated), 0) AS n_closed_paths",

@@ -149,7 +149,8 @@ WITH {GRAPH},
 rising AS (SELECT * FROM neighbors WHERE vertex < neighbor),
 corners AS (
     SELECT unnest([a.vertex, b.vertex, b.neighbor]) AS vertex
-    FROM rising a JOIN rising b ON a.neighbor = b.vertex JOIN rising c ON c.vertex = a.vertex AND c.neighbor = b.neighbor)
+    FROM rising a JOIN rising b ON a.neighbor = b.vertex
+    JOIN rising c ON c.vertex = a.vertex AND c.neighbor = b.neighbor)
 SELECT vertex, n_neighbors, coalesce(n, 0) AS n_triangles,
     2 * n_triangles / nullif(n_neighbors * (n_neighbors - 1), 0) AS coefficient
 FROM (SELECT vertex, count(*) AS n_neighbors FROM neighbors GROUP BY vertex)

@@ -155,10 +155,12 @@ class Joins:
 
 
 def probe(probes: Saved, edges: DataFrame) -> DataFrame:
-    """Add ``has_edge`` to rows that name a ``src`` and a ``dst``. Few probes cost one scan and no shuffle of ``edges``."""
+    """Add ``has_edge`` to rows with a ``src`` and a ``dst``, from a stored table of distinct ``edges``.
+
+    A few probes cost one scan of the edges and no shuffle.
+    """
     joins = Joins.over(probes)
     wanted = probes.rows.select("src", "dst")
-    found = joins.narrow(edges.select("src", "dst"), wanted, probes.n_rows).distinct()
+    found = joins.narrow(edges.selectExpr("src", "dst", "true AS has_edge"), wanted, probes.n_rows)
     at_most = probes.n_rows if joins.fits(probes.n_rows * row_bytes(wanted)) else edges.count()
-    marked = found.withColumn("has_edge", F.lit(True))
-    return joins.lookup(probes.rows, marked, "src", "dst", how="left", at_most=at_most).fillna(False, "has_edge")
+    return joins.lookup(probes.rows, found, "src", "dst", how="left", at_most=at_most).fillna(False, "has_edge")

@@ -5,28 +5,34 @@ where it yields ten billion rows. Here its two sides are cut into strips, and ea
 tile that any task can take.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph import settings
 from followgraph.scaling.joins import Joins, row_bytes, scatter
 
-# Only the largest keys are cut. Any other yields under 1/20,000 of the output and is joined whole.
+# This bounds the broadcast list of keys to cut. Any other key is smaller than 20,000 others and is joined whole.
 _MAX_TILED_KEYS = 20_000
 
 
-def _strip_counts(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _strip_counts(left: DataFrame, right: DataFrame, keys: list[str], weights: tuple[str, str]) -> DataFrame:
     side, most = settings.group_rows(left.sparkSession), settings.max_splits(left.sparkSession)
-    both = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    sizes = both.groupBy(*keys).agg(
-        F.expr("greatest(count_if(is_left), 1D) AS n_left"),
-        F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
-    )
-    largest = sizes.where(f"n_left * n_right > {side * side}").orderBy(F.expr("n_left * n_right").desc(), *keys)
-    return largest.limit(_MAX_TILED_KEYS).selectExpr(
-        *keys,
-        f"int(least(ceil(n_left / {side}), {most})) AS _left_strips",
-        f"int(least(ceil(n_right / {side}), {most})) AS _right_strips",
+    from_left = left.selectExpr(*keys, f"{weights[0]} AS n_left", "0 AS n_right")
+    from_right = right.selectExpr(*keys, "0 AS n_left", f"{weights[1]} AS n_right")
+    return (
+        from_left.union(from_right)
+        .groupBy(*keys)
+        .agg(F.expr("greatest(sum(n_left), 1D) AS n_left"), F.expr("greatest(sum(n_right), 1D) AS n_right"))
+        .where(f"n_left * n_right > {side * side}")
+        .orderBy(F.expr("n_left * n_right").desc(), *keys)
+        .limit(_MAX_TILED_KEYS)
+        .selectExpr(
+            *keys,
+            f"int(least(ceil(n_left / {side}), {most})) AS _left_strips",
+            f"int(least(ceil(n_right / {side}), {most})) AS _right_strips",
+        )
     )
 
 
@@ -39,19 +45,27 @@ def _into_tiles(rows: DataFrame, strips: DataFrame, keys: list[str], own: str, o
 
 
 def join_in_tiles(
-    left: DataFrame, right: DataFrame, keys: list[str], joins: Joins, *, n_right: int, spread_by: list[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    joins: Joins,
+    n_right: int,
+    *,
+    spread_by: Sequence[str] = (),
+    weights: tuple[str, str] = ("1", "1"),
 ) -> DataFrame:
     """The inner join of two tables that may both hold many rows of a key.
 
-    ``n_right`` bounds the rows of ``right``. If they can be broadcast, ``left`` is partitioned by its
-    ``spread_by`` columns instead of being tiled, and a later grouping on those needs no shuffle.
+    ``n_right`` bounds the rows of ``right``. If they can be broadcast, nothing is tiled; ``left`` is then
+    partitioned by any ``spread_by`` columns, and a later grouping on those needs no shuffle. ``weights`` name
+    a column on each side that tells how many rows one row stands for.
     """
     n_bytes = n_right * row_bytes(right)
     if joins.fits(n_bytes):
         if spread_by:
             left = left.repartition(settings.shuffle_partitions(left.sparkSession), *spread_by)
         return left.join(F.broadcast(right), keys)
-    strips = _strip_counts(left, right, keys)
+    strips = _strip_counts(left, right, keys, weights)
     left_tiles = _into_tiles(left, strips, keys, "_left", "_right")
     right_tiles = joins.for_shuffle(_into_tiles(right, strips, keys, "_right", "_left"), n_bytes)
     return left_tiles.join(right_tiles, [*keys, "_left", "_right"]).drop("_left", "_right")

@@ -59,9 +59,9 @@ def good_records(lines: DataFrame, record_format: RecordFormat, on_error: OnErro
     return parsed.select(F.inline(F.when(record_format.is_good(), ids).otherwise(failure)))
 
 
-def bad_records(parsed: DataFrame, record_format: RecordFormat) -> DataFrame:
-    """``(file_name, record)`` for the parsed rows that belong in a quarantine."""
-    return parsed.where(~record_format.is_good()).select("file_name", "record")
+def bad_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
+    """``(file_name, record)`` for the records that belong in a quarantine."""
+    return parse(lines, record_format).where(~record_format.is_good()).select("file_name", "record")
 
 
 def read_edges(spark: SparkSession, path: str, on_error: OnError = "fail") -> DataFrame:

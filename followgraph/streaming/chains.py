@@ -33,7 +33,7 @@ def _new_chains(nearby: Saved, within: timedelta) -> DataFrame:
         "event_id AS second_event_id", "src AS y", "dst AS z", "time", "own_slot AS slot", "is_new AS second_is_new"
     )
     keys = ["y", "slot", "second_is_new"]
-    pairs = join_in_tiles(firsts, seconds, keys, Joins.over(nearby), n_right=nearby.n_rows, spread_by=["first_event_id"])
+    pairs = join_in_tiles(firsts, seconds, keys, Joins.over(nearby), nearby.n_rows, spread_by=["first_event_id"])
     chains = pairs.where(f"x <> z AND time - first_time BETWEEN 0 AND {micros(within)}")
     return chains.select("first_event_id", "second_event_id", "x", "y", "z")
 

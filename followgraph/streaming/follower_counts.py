@@ -17,6 +17,7 @@ from followgraph.sources.versioned import VersionedTable, newest_per
 from followgraph.streaming.job import StreamJob
 
 _COUNT_SCHEMA = "vertex bigint, n_followers bigint, net_change bigint, version bigint"
+_FIRST_COUNTS = ("count(*) AS n_followers", "0L AS net_change", "0L AS version")
 
 
 class FollowerCounts(StreamJob):
@@ -34,10 +35,9 @@ class FollowerCounts(StreamJob):
         self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, newest_per("vertex"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        if not self._counts.next_version():
-            self._decisions.commit(0, stored_decisions(self._stored_edges).distinct())
-            stored = self._decisions.changes().groupBy("dst").count()
-            self._counts.commit(0, stored.selectExpr("dst AS vertex", "count AS n_followers", "0L AS net_change", "0L AS version"))
+        self._decisions.commit(0, stored_decisions(self._stored_edges).distinct())
+        stored = self._decisions.changes(before=1).groupBy(F.col("dst").alias("vertex"))
+        self._counts.commit(0, stored.agg(*map(F.expr, _FIRST_COUNTS)))
         return {"Counts": event_decisions(stream).writeStream.foreachBatch(self._apply)}
 
     @scratch_scope()
@@ -45,19 +45,22 @@ class FollowerCounts(StreamJob):
         version = batch_id + 1
         arrived = save(batch)
         joins = Joins.over(arrived)
-        earlier = joins.narrow(self._decisions.changes(before=version), arrived.rows.select("src", "dst"), arrived.n_rows)
+        pairs, accounts = arrived.rows.select("src", "dst"), arrived.rows.selectExpr("dst AS vertex")
+
+        earlier = joins.narrow(self._decisions.changes(before=version), pairs, arrived.n_rows)
         transitions = edge_transitions(earlier, arrived.rows).where("is_touched")
         changes = transitions.selectExpr("dst AS vertex", "int(exists) - int(existed) AS change")
-
-        touched = arrived.rows.selectExpr("dst AS vertex")
-        previous = newest_per("vertex")(joins.narrow(self._counts.changes(before=version), touched, arrived.n_rows))
+        previous = newest_per("vertex")(joins.narrow(self._counts.changes(before=version), accounts, arrived.n_rows))
         updated = (
             previous.unionByName(changes, allowMissingColumns=True)
             .groupBy("vertex")
-            .agg(*(F.expr(f"coalesce(max({name}), 0) + sum(change) AS {name}") for name in ("n_followers", "net_change")))
-            .where("n_followers IS NOT NULL")
+            .agg(
+                F.expr("coalesce(max(n_followers), 0) + sum(change) AS n_followers"),
+                F.expr("coalesce(max(net_change), 0) + sum(change) AS net_change"),
+                F.expr(f"{version}L AS version"),
+            )
         )
-        self._counts.commit(version, updated.selectExpr("*", f"{version}L AS version"))
+        self._counts.commit(version, updated.where("net_change IS NOT NULL"))
         self._decisions.commit(version, arrived.rows)
 
     def result(self) -> DataFrame:

@@ -34,7 +34,8 @@ class HourlyFollows(StreamJob):
         super().__init__(spark, folder)
         self._late_after = late_after
         self._delay = f"{micros(late_after + max_disorder)} microseconds"
-        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, newest_per("dst", "hour_no", "clock_hour"))
+        newest = newest_per("dst", "hour_no", "clock_hour")
+        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, newest)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         valid, late = follows(stream), is_late(self._late_after)
@@ -50,7 +51,7 @@ class HourlyFollows(StreamJob):
         )
         return {
             "Counts": counts.writeStream.outputMode("update").foreachBatch(self._upsert),
-            "Late": valid.where(late).writeStream.format("parquet").option("path", f"{self.folder}/Late"),
+            "Late": self.append_to("Late", valid.where(late)),
         }
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.records import EDGE_TOKENS
 from followgraph.sources.tables import EDGE_SCHEMA
-from followgraph.sources.text import bad_records, good_records, parse
+from followgraph.sources.text import bad_records, good_records
 from followgraph.streaming.job import StreamJob
 
 
@@ -16,11 +16,10 @@ class EdgeIngest(StreamJob):
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        outputs = {
-            "Edges": good_records(stream, EDGE_TOKENS).dropDuplicates(),
-            "Quarantine": bad_records(parse(stream, EDGE_TOKENS), EDGE_TOKENS),
+        return {
+            "Edges": self.append_to("Edges", good_records(stream, EDGE_TOKENS).dropDuplicates()),
+            "Quarantine": self.append_to("Quarantine", bad_records(stream, EDGE_TOKENS)),
         }
-        return {name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}") for name, rows in outputs.items()}
 
     def result(self) -> DataFrame:
         """``(src, dst)`` for each distinct edge, self-loops included."""

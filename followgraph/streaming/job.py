@@ -51,6 +51,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result after the last complete batch."""
 
+    def append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends each row to one of the job's Parquet tables exactly once."""
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
+
     @staticmethod
     def drain(batch: DataFrame) -> None:
         """Run a repeated batch whose result is already written. Its state is saved only if it runs in full."""

@@ -1,5 +1,7 @@
 """Feed a stored table to a streaming job in deliveries, to backfill the job or rebuild its result."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def by_arrival(events: DataFrame, n_deliveries: int) -> list[DataFrame]:
     if first is None:
         return [events]
     cuts = [first + (last + 1 - first) * number // n_deliveries for number in range(n_deliveries + 1)]
-    return [events.where(arrival.between(start, stop - 1)) for start, stop in zip(cuts, cuts[1:])]
+    return [events.where(F.coalesce(arrival, F.lit(first)).between(start, stop - 1)) for start, stop in pairwise(cuts)]
 
 
 def by_hash(rows: DataFrame, n_deliveries: int) -> list[DataFrame]:

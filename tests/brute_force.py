@@ -55,7 +55,8 @@ def groups(items, group_of):
 
 
 def _membership(found):
-    return sorted((vertex, min(group), len(group)) for group in found for vertex in group)
+    named = {min(group): group for group in found}
+    return sorted((vertex, name, len(group)) for name, group in named.items() for vertex in group)
 
 
 def weak_components(graph):

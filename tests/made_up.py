@@ -82,7 +82,8 @@ def odd_edges(chance: random.Random) -> list[tuple]:
     crowd = [*range(4, 70), *range(29_000, 120_000, 3001), *AWKWARD_IDS]
     edges = [(chance.choice(crowd), chance.choice(crowd)) for _ in range(420)]
     for hub, size in ((1, 90), (2, 50), (3, 40)):
-        edges += [(fan, hub) for fan in chance.sample(crowd, size)] + [(hub, idol) for idol in chance.sample(crowd, size)]
+        edges += [(fan, hub) for fan in chance.sample(crowd, size)]
+        edges += [(hub, idol) for idol in chance.sample(crowd, size)]
     edges += [*permutations([1, 2, 3], 2), *permutations(range(200, 205), 2), *permutations([MIN_ID, 0, 5, MAX_ID], 2)]
     edges += ring(range(300, 307)) + ring(range(310, 313)) + [(306, 308), (308, 310), (5, 300)]
     edges += [*pairwise([6, *range(400, 411)]), *pairwise([*range(500, 505), 7]), (600, 601)]
@@ -98,7 +99,8 @@ def odd_events(chance: random.Random, edges: list[tuple]) -> list[tuple]:
     rows = []
     for _ in range(900):
         src, dst = chance.choice([chance.choice(edges), (chance.choice(accounts), 1), chance.choices(accounts, k=2)])
-        time = START + DAY * chance.randrange(7) + HOUR / 2 * chance.randrange(-3, 4) + MICROSECOND * chance.randrange(2)
+        time = START + DAY * chance.randrange(7) + HOUR / 2 * chance.randrange(-3, 4)
+        time += MICROSECOND * chance.randrange(2)
         kind = chance.choices(["follow", "unfollow", "mute", "Follow"], [14, 4, 1, 1])[0]
         fields = [None if chance.random() < 0.02 else value for value in (src, dst, kind, time)]
         rows.append((*fields, time + chance.choice(delays)))
@@ -117,14 +119,16 @@ def odd_tables() -> dict[str, list[tuple]]:
     paths = [f"{x},{y},{z}" for x, y in edges[:150] for middle, z in edges[:400] if y == middle]
     path_files = [("plain", text) for text in paths] + [("labelled", f"2HopPaths\t{text}") for text in paths[:50]]
     path_files += [("odd", text) for text in ODD_PATH_LINES] + [("broken", "x"), ("blank", " ")]
+    labels = [(account, int(account >= 200)) for account in (*range(4, 30), *range(200, 205))]
+    caps = [MIN_ID, 0, 3, 40, 70, 71, 30_000, 30_000, None, 62_500, 2**53 + 1, MAX_ID]
     return {
         "follow_edges": [*edges, (None, 1), (800, None), (None, None)],
         "follow_events": odd_events(chance, edges),
         "edge_lines": list(enumerate(ODD_EDGE_LINES + texts[200:])),
         "edge_token_lines": [(n, *line) for n, line in enumerate([*token_files, ("_clean", "1,2"), ("blank", "")])],
         "path_lines": [(n, *line) for n, line in enumerate(path_files)],
-        "account_labels": [*((n, 1) for n in range(200, 205)), *((n, 0) for n in range(4, 30)), (30, None), (35, 2), (995, 0)],
-        "cap_candidates": [(cap,) for cap in (MIN_ID, 0, 3, 40, 70, 71, 30_000, 30_000, None, 62_500, 2**53 + 1, MAX_ID)],
+        "account_labels": [*labels, (30, None), (35, 2), (995, 0)],
+        "cap_candidates": [(cap,) for cap in caps],
     }
 
 

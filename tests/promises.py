@@ -114,7 +114,8 @@ def approx_three_hop_audience(rows, data):
     assert [vertex for vertex, _ in rows] == data.vertices
     assert all(estimate == 0 for vertex, estimate in rows if not exact[vertex])
     assert all(abs(estimate - exact[vertex]) <= 0.25 * exact[vertex] + 3 for vertex, estimate in rows)
-    assert sum(abs(estimate - exact[vertex]) <= 0.1 * exact[vertex] + 1 for vertex, estimate in rows) >= 0.95 * len(rows)
+    n_close = sum(abs(estimate - exact[vertex]) <= 0.1 * exact[vertex] + 1 for vertex, estimate in rows)
+    assert n_close >= 0.95 * len(rows)
 
 
 def approx_hop_plot(rows, data):

@@ -1,0 +1,59 @@
+"""Counting by class and pruning by degree give the same answers as listing every path."""
+
+import random
+from collections import Counter
+
+import pytest
+
+from followgraph import settings
+from followgraph.operators import reach
+from followgraph.operators.busy import busy_accounts
+from followgraph.operators.edges import degrees
+from tests.brute_force import Graph, audiences
+from tests.support import edge_table, final_plan, rows_of, scaled_out
+
+
+@pytest.fixture(scope="module")
+def graph():
+    """A random crowd in which four accounts follow, and are followed by, overlapping halves of everyone."""
+    chance = random.Random(11)
+    edges = [(chance.randrange(200), chance.randrange(200)) for _ in range(700)]
+    for hub in range(4):
+        edges += [(fan, hub) for fan in chance.sample(range(200), 100)]
+        edges += [(hub, idol) for idol in chance.sample(range(200), 100)]
+    return Graph(edges)
+
+
+@pytest.fixture(params=["broadcast", "scaled_out"])
+def edges(request, spark, graph):
+    session = scaled_out(spark) if request.param == "scaled_out" else spark.newSession()
+    session.conf.set(settings.GROUP_ROWS, "4")
+    table = edge_table(session, graph.edges)
+    assert sorted(busy_accounts(degrees(table), len(graph.edges))) == [0, 1, 2, 3]
+    return table
+
+
+def test_audience(edges, graph):
+    direct, within_two = audiences(graph, 2)
+    assert rows_of(reach.two_hop_audience(edges)) == [(v, direct[v], within_two[v]) for v in graph.vertices]
+
+
+def test_suggestions(edges, graph):
+    expected = []
+    for x in graph.vertices:
+        paths = Counter(z for y in graph.followees[x] for z in graph.followees[y] - graph.followees[x] - {x})
+        best = sorted(paths, key=lambda z: (-paths[z], z))[:3]
+        expected += [(x, place, z, paths[z]) for place, z in enumerate(best, start=1)]
+    assert rows_of(reach.follow_suggestions(edges, k=3)) == expected
+
+
+def test_missing_closers(edges, graph):
+    paths = Counter((z, x) for x, _, z in graph.paths() if (z, x) not in graph.edges)
+    best = sorted(paths, key=lambda pair: (-paths[pair], pair))[:40]
+    expected = [(place, *pair, paths[pair]) for place, pair in enumerate(best, start=1)]
+    assert rows_of(reach.top_missing_closers(edges, k=40)) == expected
+
+
+def test_suggestions_are_cut_down_before_they_are_shuffled(spark, graph):
+    plan = final_plan(reach.follow_suggestions(edge_table(scaled_out(spark), sorted(graph.edges)[-400:])))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

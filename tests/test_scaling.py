@@ -21,7 +21,8 @@ def cluster(spark):
 
 
 def largest_share(frame):
-    sizes = [row["count"] for row in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = frame.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
