@@ -16,11 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
+    """The names in a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return [status.getPath().getName() for status in system.listStatus(location)]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -43,15 +43,18 @@ class Parts:
         self._spark = spark
         self._folder = folder
 
-    def _started(self) -> list[Part]:
+    def started(self) -> list[Part]:
+        """All parts, complete or not, newest first."""
         names = filter(None, map(_PART_NAME.fullmatch, files.list_names(self._spark, self._folder)))
-        return [Part(int(name[1]), name[2], f"{self._folder}/{name[0]}") for name in names]
+        return sorted((Part(int(name[1]), name[2], f"{self._folder}/{name[0]}") for name in names), reverse=True)
+
+    def is_finished(self, part: Part) -> bool:
+        """Tell whether a part was written to its end."""
+        return files.exists(self._spark, f"{part.path}/{SUCCESS_MARKER}")
 
     def finished(self) -> Iterator[Part]:
         """The complete parts, newest first."""
-        for part in reversed(self._started()):
-            if files.exists(self._spark, f"{part.path}/{SUCCESS_MARKER}"):
-                yield part
+        return filter(self.is_finished, self.started())
 
     def latest(self) -> Part | None:
         """The newest complete part."""
@@ -59,7 +62,7 @@ class Parts:
 
     def add(self, key: str, write: Writer) -> Part:
         """Have ``write`` fill a new part."""
-        attempt = 1 + max((part.attempt for part in self._started()), default=0)
+        attempt = 1 + max((part.attempt for part in self.started()), default=0)
         part = Part(attempt, key, f"{self._folder}/{attempt:08d}-{key}")
         write(part.path)
         files.touch(self._spark, f"{part.path}/{SUCCESS_MARKER}")

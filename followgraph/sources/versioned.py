@@ -1,6 +1,7 @@
 """Exactly-once appends and upserts on plain Parquet, for micro-batches and deliveries."""
 
 from collections.abc import Callable
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,10 @@ from pyspark.sql import functions as F
 from followgraph.sources.parts import Part, Parts
 from followgraph.sources.tables import read_parquet
 
-_WHOLE = "-whole"
 
-
-def _version(part: Part) -> int:
-    return int(part.key.removesuffix(_WHOLE))
+def _versions(part: Part) -> range:
+    first, last = part.key.split("-to-")
+    return range(int(first), int(last) + 1)
 
 
 def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -26,11 +26,11 @@ def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 
 class VersionedTable:
-    """A table that grows by one numbered batch of changes at a time.
+    """A table that grows by one batch of changes at a time, numbered from 0.
 
-    ``resolve`` folds the changes into the current rows, for example by keeping the newest row of each
-    key; without it the table is append-only. After ``max_parts`` batches the resolved table is written
-    whole, and readers skip everything before it.
+    ``resolve`` folds changes into current rows, for example by keeping the newest row of each key; without
+    it the table is append-only. Every ``fan_in``-th batch takes in the parts before it, and so on at every
+    scale. Readers therefore open few parts, and a row is rewritten only a few times in the table's life.
     """
 
     def __init__(
@@ -39,31 +39,27 @@ class VersionedTable:
         folder: str,
         schema: str,
         resolve: Callable[[DataFrame], DataFrame] = lambda changes: changes,
-        max_parts: int = 64,
+        fan_in: int = 16,
     ):
         self._spark = spark
         self._parts = Parts(spark, folder)
         self._schema = schema
         self._resolve = resolve
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def next_version(self) -> int:
         """The version after the last complete one; 0 for a new table."""
         latest = self._parts.latest()
-        return _version(latest) + 1 if latest else 0
-
-    def _paths(self, before: int | None) -> list[str]:
-        paths = []
-        for part in self._parts.finished():
-            if before is None or _version(part) < before:
-                paths.append(part.path)
-                if part.key.endswith(_WHOLE):
-                    break
-        return paths
+        return _versions(latest).stop if latest else 0
 
-    def changes(self, before: int | None = None) -> DataFrame:
+    def changes(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The unresolved rows. A batch passes its version as ``before``, so that a retry sees the same."""
-        return read_parquet(self._spark, self._paths(before), self._schema)
+        paths, stop = [], inf if before is None else before
+        for part in self._parts.started():
+            if since < _versions(part).stop <= stop and self._parts.is_finished(part):
+                paths.append(part.path)
+                stop = _versions(part).start
+        return read_parquet(self._spark, paths, self._schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version."""
@@ -71,16 +67,20 @@ class VersionedTable:
 
     def commit(self, version: int, changes: DataFrame) -> bool:
         """Add a batch of changes. Returns False, and writes nothing, if the version is already there."""
-        if len(self._paths(version)) >= self._max_parts:
-            return self.replace(version, self._resolve(changes.unionByName(self.changes(version))))
-        return self._write(version, str(version), changes)
+        span = 1
+        while (version + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        first = version + 1 - span
+        if first < version:
+            changes = self._resolve(changes.unionByName(self.changes(version, since=first)))
+        return self._write(first, version, changes)
 
     def replace(self, version: int, rows: DataFrame) -> bool:
-        """Like ``commit``, but ``rows`` become the whole table."""
-        return self._write(version, f"{version}{_WHOLE}", rows)
+        """Like ``commit``, for a table that each batch writes whole. A table uses only one of the two."""
+        return self._write(0, version, rows)
 
-    def _write(self, version: int, key: str, rows: DataFrame) -> bool:
-        if version < self.next_version():
+    def _write(self, first: int, last: int, rows: DataFrame) -> bool:
+        if last < self.next_version():
             return False
-        self._parts.add(key, rows.write.parquet)
+        self._parts.add(f"{first}-to-{last}", rows.write.parquet)
         return True

@@ -44,6 +44,9 @@ class HourlyFollows(StreamJob):
             valid.where(~late)
             .select("event_id", "dst", hour_no, F.least("event_time", "received_at").alias("clock"))
             .withWatermark("clock", self._delay)
+            # Copies are first dropped per input partition, so a flood of one event never meets in one task.
+            .withColumn("origin", F.spark_partition_id())
+            .dropDuplicates(["event_id", "clock", "origin"])
             .dropDuplicates(["event_id", "clock"])
             .groupBy("dst", "hour_no", F.window("clock", "1 hour"))
             .agg(F.expr("count(*) AS n_follows"))

@@ -1,8 +1,4 @@
-"""Streams of the files that appear in a folder, oldest first.
-
-A backlog is worked off in batches of bounded size. That also bounds how many copies of one row a task
-can meet at a time where a stream is shuffled into the state store.
-"""
+"""Streams of the files that appear in a folder, oldest first. A backlog is worked off in batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
 

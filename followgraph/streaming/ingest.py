@@ -1,29 +1,45 @@
 """Take in raw edge files as they arrive, and keep each edge once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.records import EDGE_TOKENS
 from followgraph.sources.tables import EDGE_SCHEMA
 from followgraph.sources.text import bad_records, good_records
+from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
+from followgraph.streaming.sums import fold_batch, with_running_sums
+
+_EDGE = ["src", "dst"]
 
 
 class EdgeIngest(StreamJob):
     """Appends unseen edges to ``Edges`` and bad tokens to ``Quarantine``, each exactly once.
 
-    The edges seen so far are in the state store, so a batch costs the same however large the table is.
+    The state store counts the copies of each edge, so a batch costs the same however large the table is. An
+    edge is new if all its copies are in this batch. ``dropDuplicates`` would send every copy to one task.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._edges = VersionedTable(spark, f"{folder}/Edges", EDGE_SCHEMA)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        edges = good_records(stream, EDGE_TOKENS).selectExpr("*", "1 AS copies")
+        counted = with_running_sums(edges, _EDGE, all_copies="copies")
         return {
-            "Edges": self.append_to("Edges", good_records(stream, EDGE_TOKENS).dropDuplicates()),
+            "Edges": counted.writeStream.outputMode("update").foreachBatch(self._append),
             "Quarantine": self.append_to("Quarantine", bad_records(stream, EDGE_TOKENS)),
         }
 
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        unseen = fold_batch(batch, _EDGE).where("copies = all_copies").select(*_EDGE)
+        if not self._edges.commit(batch_id, unseen):
+            self.drain(batch)
+
     def result(self) -> DataFrame:
         """``(src, dst)`` for each distinct edge, self-loops included."""
-        return self.spark.read.schema(EDGE_SCHEMA).parquet(f"{self.folder}/Edges")
+        return self._edges.read()
 
     def quarantined(self) -> DataFrame:
         """``(file_name, record)`` for each bad token."""

@@ -1,13 +1,13 @@
 """Exact edge and two-hop path counts over a stream of edges."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.operators.edges import as_edges, degree_steps
 from followgraph.operators.sizing import GROWTH
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
+from followgraph.streaming.sums import fold_batch, with_running_sums
 
 _TOTALS = ("n_vertices", "n_edges", "n_paths")
 
@@ -28,14 +28,11 @@ class PathTotals(StreamJob):
         self._totals = VersionedTable(spark, f"{folder}/Totals", ", ".join(f"{name} bigint" for name in _TOTALS))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        steps = degree_steps(as_edges(stream))
-        degrees = steps.groupBy("vertex").agg(F.expr("sum(n_in) AS all_in"), F.expr("sum(n_out) AS all_out"))
-        both = degrees.unionByName(steps, allowMissingColumns=True)
-        return {"Totals": both.writeStream.outputMode("update").foreachBatch(self._publish)}
+        degrees = with_running_sums(degree_steps(as_edges(stream)), ["vertex"], all_in="n_in", all_out="n_out")
+        return {"Totals": degrees.writeStream.outputMode("update").foreachBatch(self._publish)}
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        amounts = (F.sum(name).alias(name) for name in ("all_in", "all_out", "n_in", "n_out"))
-        added = batch.groupBy("vertex").agg(*amounts).selectExpr(*GROWTH)
+        added = fold_batch(batch, ["vertex"]).selectExpr(*GROWTH)
         totals = _summed(added.unionByName(self._totals.read(before=batch_id)))
         if not self._totals.replace(batch_id, totals):
             self.drain(batch)

@@ -87,9 +87,18 @@ def test_a_half_written_part_is_skipped_and_left_in_place(spark, tmp_path, stop_
 
 
 def test_versioned_table_upserts_once_and_compacts(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint, version int", newest_per("id"), max_parts=2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint, version int", newest_per("id"), fan_in=3)
     for version in (0, 1, 1, 2, 0, 2, 3):
         table.commit(version, spark.range(version, version + 2).selectExpr("id", f"{version} AS version"))
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert rows_of(table.read(before=2)) == [(0, 0), (1, 1), (2, 1)]
     assert table.changes().count() == 6
+
+
+def test_appended_rows_are_read_once_at_every_version_from_few_parts(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", fan_in=2)
+    for version in range(11):
+        table.commit(version, spark.range(version, version + 1, numPartitions=1))
+    for before in range(12):
+        assert rows_of(table.read(before)) == [(number,) for number in range(before)]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
