@@ -12,12 +12,13 @@ from followgraph.errors import FollowGraphError
 from followgraph.jobs import analyses, counting, loading
 from followgraph.jobs.merging import merge_deliveries
 from followgraph.jobs.output import announce
-from followgraph.operators.crawls import edge_file_validation
+from followgraph.operators.crawls import edge_file_validation, stored_paths_recheck
+from followgraph.operators.paths import open_paths, two_hop_paths
 from followgraph.plans import catalog
 from followgraph.scaling.joins import Strategy
 from followgraph.session import get_session
 from followgraph.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA
-from followgraph.sources.text import read_lines
+from followgraph.sources.text import read_edges, read_lines, write_paths
 from followgraph.streaming.chains import TwoHopChains
 from followgraph.streaming.follower_counts import FollowerCounts
 from followgraph.streaming.hourly_follows import HourlyFollows
@@ -41,6 +42,7 @@ ARGUMENTS = {
     "output_dir": {"help": "the folder for results"},
     "data_dir": {"help": "the folder with the tables, as <table>.parquet"},
     "edges": {"help": "a Parquet table with src and dst"},
+    "edge_file": {"help": "a text file with one edge per line"},
     "deliveries": {"nargs": "+", "help": "Parquet tables of follow events"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "--cap": {"type": _cap, "help": "keep only edges with both ids below this; 'none' keeps all"},
@@ -80,6 +82,17 @@ def _validate(spark: SparkSession, input_path: str, output_dir: str) -> None:
     edge_file_validation(read_lines(spark, input_path)).write.csv(output_dir, header=True)
 
 
+def _write_paths(spark: SparkSession, edges: str, output_dir: str) -> None:
+    """Write all two-hop paths of an edge table, except those back to the start, as x,y,z lines."""
+    write_paths(open_paths(two_hop_paths(spark.read.parquet(edges))), output_dir)
+
+
+def _recheck(spark: SparkSession, input_path: str, edge_file: str, output_dir: str) -> None:
+    """Write a CSV report on how many paths of each path file are still intact, and how many are closed."""
+    edges = read_edges(spark, edge_file, on_error="drop")
+    stored_paths_recheck(read_lines(spark, input_path), edges).write.csv(output_dir, header=True)
+
+
 def _merge(spark: SparkSession, edges: str, output_dir: str, deliveries: list[str]) -> None:
     """Merge deliveries of follow events into an edge table."""
     merge_deliveries(spark.read.parquet(edges), map(spark.read.parquet, deliveries), output_dir)
@@ -116,6 +129,8 @@ COMMANDS = {
     "load-edge-tokens": (loading.load_edge_tokens, "input_path output_dir --strict"),
     "load-paths": (loading.load_paths, "input_path output_dir --strict"),
     "validate": (_validate, "input_path output_dir"),
+    "write-paths": (_write_paths, "edges output_dir"),
+    "recheck-paths": (_recheck, "input_path edge_file output_dir"),
     "renumber": (_renumber, "edges output_dir"),
     "merge-events": (_merge, "edges output_dir deliveries"),
     "stream-ingest": (_streaming(EdgeIngest, None), "input_dir output_dir --every"),

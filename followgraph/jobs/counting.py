@@ -48,6 +48,7 @@ def list_capped_paths(
     output = JobOutput(spark, output_dir).refuse_if_finished()
     edges = output.load(input_dir, EDGE_TOKENS, strict, cap)
     output.stage(PATHS).publish(edges.key, lambda path: write_paths(two_hop_paths(edges.rows), path, PATH_LABEL))
+    # The degrees give the number of lines without reading them again.
     return output.finish(_named("COUNT", two_hop_count(edges.rows)))
 
 

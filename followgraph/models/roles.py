@@ -1,7 +1,8 @@
 """Group accounts into roles by k-means on their followers, followees, mutual follows and triangles.
 
 Accounts with equal measures are one weighted point. MLlib's seeding ignores weights and would spend
-centers on a handful of hubs, so the centers are seeded here from a coarse grid of the points.
+centers on a handful of hubs, so the centers are seeded here from the fullest cells of a grid over the
+points, a summary of fixed size. The k-means steps then run on Spark over all points.
 """
 
 import numpy as np
@@ -9,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.operators.ties import Ties
-from followgraph.sources.scratch import save
+from followgraph.sources.scratch import Saved, save
 
 MEASURES = ("n_followers", "n_followees", "n_mutual", "n_triangles")
 
 _GRID_STEP = 0.2
-_MAX_SEEDING_CELLS = 5000
+_MAX_SEEDING_CELLS = 2000
 _SEEDINGS = 12
 _SEEDING_STEPS = 40
-_SETTLED_SHARE = 0.001
+_SETTLED_SHARE = 0.005
 
 
 def _weighted_means(points: DataFrame, *groups: Column) -> DataFrame:
@@ -43,17 +44,21 @@ def _seeding(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.G
     return float(weights @ distances(centers).min(axis=1)), centers
 
 
-def _first_centers(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    grid = _weighted_means(points, *(F.expr(f"floor(log1p({name}) / {_GRID_STEP})") for name in MEASURES))
+def _first_centers(points: Saved, k: int, seed: int) -> list[list[float]]:
+    coordinate = "{}" if points.n_rows <= _MAX_SEEDING_CELLS else f"floor(log1p({{}}) / {_GRID_STEP})"
+    grid = _weighted_means(points.rows, *(F.expr(coordinate.format(name)) for name in MEASURES))
     fullest = grid.orderBy(F.desc("weight"), "mean").limit(_MAX_SEEDING_CELLS).collect()
     cells, weights = np.array([cell.mean for cell in fullest]), np.array([float(cell.weight) for cell in fullest])
     random = np.random.default_rng(seed)
     _, centers = min((_seeding(cells, weights, k, random) for _ in range(_SEEDINGS)), key=lambda run: run[0])
-    return sorted(centers.tolist(), key=sum)
+    return centers.tolist()
 
 
 def _nearest(centers: list[list[float]]) -> Column:
-    squares = (" + ".join(f"pow(log1p({name}) - {at}D, 2)" for name, at in zip(MEASURES, center)) for center in centers)
+    squares = [
+        " + ".join(f"pow(log1p({name}) - {at}D, 2)" for name, at in zip(MEASURES, center))
+        for center in sorted(centers, key=lambda center: (sum(center), center))
+    ]
     distances = F.expr(f"array({', '.join(squares)})")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
@@ -69,9 +74,10 @@ def account_roles(edges: DataFrame, n_roles: int = 5, seed: int = 0) -> DataFram
     if not accounts.n_rows:
         return accounts.rows.withColumn("role", F.lit(0))
 
-    points = save(accounts.rows.groupBy(*MEASURES).agg(F.expr("count(*) AS weight"))).rows
+    points = save(accounts.rows.groupBy(*MEASURES).agg(F.expr("count(*) AS weight")))
     role, n_moved = _nearest(_first_centers(points, n_roles, seed)), accounts.n_rows
     while n_moved > _SETTLED_SHARE * accounts.n_rows:
-        previous, role = role, _nearest([center.mean for center in sorted(_weighted_means(points, role).collect())])
-        n_moved = points.where(role != previous).selectExpr("coalesce(sum(weight), 0)").first()[0]
+        centers = [center.mean for center in _weighted_means(points.rows, role).collect()]
+        previous, role = role, _nearest(centers)
+        n_moved = points.rows.where(role != previous).selectExpr("coalesce(sum(weight), 0)").first()[0]
     return accounts.rows.withColumn("role", role)

@@ -1,11 +1,21 @@
 """Other layouts of the same graph: paged neighbor lists, and dense ids."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.operators.edges import as_edges, degrees
 from followgraph.scaling.joins import Joins
-from followgraph.scaling.running import running_totals, running_totals_per
+from followgraph.scaling.running import running_total_parts, running_totals
+
+
+def _pages(numbered: DataFrame, page_size: int) -> DataFrame:
+    page_no = F.expr(f"int((if(is_follower, follower_no, followee_no) - 1) DIV {page_size}) AS page_no")
+    return numbered.groupBy("vertex", page_no).agg(
+        F.expr("sort_array(collect_list(if(is_follower, neighbor, NULL))) AS followers"),
+        F.expr("sort_array(collect_list(if(is_follower, NULL, neighbor))) AS followees"),
+    )
 
 
 def adjacency_lists(edges: DataFrame, page_size: int = 1000) -> DataFrame:
@@ -15,19 +25,9 @@ def adjacency_lists(edges: DataFrame, page_size: int = 1000) -> DataFrame:
     """
     edges = as_edges(edges)
     entries = edges.selectExpr("stack(2, src, dst, false, dst, src, true) AS (vertex, neighbor, is_follower)")
-    numbered = running_totals_per(
-        entries,
-        "vertex",
-        Joins(edges).hubs,
-        ["neighbor"],
-        follower_no="int(is_follower)",
-        followee_no="int(NOT is_follower)",
-    )
-    page_no = F.expr(f"int((if(is_follower, follower_no, followee_no) - 1) DIV {page_size}) AS page_no")
-    return numbered.groupBy("vertex", page_no).agg(
-        F.expr("sort_array(collect_list(neighbor) FILTER (WHERE is_follower)) AS followers"),
-        F.expr("sort_array(collect_list(neighbor) FILTER (WHERE NOT is_follower)) AS followees"),
-    )
+    places = {"follower_no": "int(is_follower)", "followee_no": "int(NOT is_follower)"}
+    numbered = running_total_parts(entries, "vertex", Joins(edges).hubs, ["neighbor"], **places)
+    return reduce(DataFrame.union, (_pages(part, page_size) for part in numbered))
 
 
 def dense_ids(edges: DataFrame) -> DataFrame:

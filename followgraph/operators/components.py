@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from followgraph.functions.cycles import sides
 from followgraph.functions.hashing import shuffled
-from followgraph.operators.cores import cycle_core_edges
+from followgraph.operators.cores import without_dead_ends
 from followgraph.operators.distances import TwoWaySearch
-from followgraph.operators.edges import linked_pairs, two_way_arcs, vertices
+from followgraph.operators.edges import linked_pairs, vertices
 from followgraph.operators.ties import Ties
 from followgraph.scaling.joins import Joins
 from followgraph.scaling.relay import Relay, own
@@ -82,10 +82,9 @@ def _spread_relatives(relay: Relay, labels: DataFrame, seed: int) -> DataFrame:
     return received.agg(moved.alias("moved"), ancestor.alias("ancestor"), descendant.alias("descendant"))
 
 
-def _first_relatives(graph: DataFrame, seed: int) -> Saved:
+def _first_relatives(arcs: Saved, seed: int) -> Saved:
     """Per ``vertex``, in a random order: the first ``ancestor`` that reaches it and ``descendant`` that it reaches."""
-    arcs = save(two_way_arcs(graph))
-    labels = save(vertices(graph).selectExpr("vertex", "vertex AS ancestor", "vertex AS descendant"))
+    labels = save(vertices(arcs.rows).selectExpr("vertex", "vertex AS ancestor", "vertex AS descendant"))
     spread = labels.rows
     with Relay(arcs, labels) as relay:
         while True:
@@ -100,11 +99,12 @@ def _first_relatives(graph: DataFrame, seed: int) -> Saved:
             spread = jumped.selectExpr("vertex", "ancestor_ancestor AS ancestor", "descendant_descendant AS descendant")
 
 
-def _within_parts(graph: DataFrame, parts: DataFrame, n_accounts: int) -> DataFrame:
-    """The edges whose two ends have equal ``one`` and equal ``other`` in the per-vertex table ``parts``."""
-    edges = graph.select("src", "dst")
-    ends = Joins(edges).attach(edges, parts, "src", "dst", at_most=n_accounts)
-    return ends.where("src_one = dst_one AND src_other = dst_other").select("src", "dst")
+def _cycles_within(arcs: DataFrame, parts: DataFrame, n_accounts: int) -> Saved:
+    """The arcs that can lie on a cycle inside a part. Accounts share a part if their rows in ``parts`` agree."""
+    ends = Joins(arcs.select("src")).attach(arcs, parts, "src", "dst", at_most=n_accounts)
+    same_part = " AND ".join(f"src_{name} = dst_{name}" for name in parts.columns if name != "vertex")
+    inside = save(ends.where(same_part).select(*arcs.columns))
+    return save_over(inside, without_dead_ends(inside)) if inside.n_rows else inside
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -116,17 +116,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     search = TwoWaySearch(edges)
     pivot = search.top_account("double(n_followers) * n_followees")
-    reached = "hops_from IS NOT NULL AS one", "hops_to IS NOT NULL AS other"
+    reached = "hops_from IS NOT NULL AS is_downstream", "hops_to IS NOT NULL AS is_upstream"
     around = save(search.distances(pivot).selectExpr("vertex", *reached))
-    is_giant = F.expr("one AND other")
+    is_giant = F.expr("is_downstream AND is_upstream")
     found = [around.rows.select("vertex", F.when(is_giant, F.lit(pivot).cast("bigint")).alias("label"))]
 
-    rest = cycle_core_edges(_within_parts(search.edges(), around.rows.where(~is_giant), around.n_rows))
+    rest = _cycles_within(search.arcs(), around.rows.where(~is_giant), around.n_rows)
     while rest.n_rows:
-        labels = _first_relatives(rest.rows, seed=len(found))
-        parts = labels.rows.selectExpr("vertex", "ancestor AS one", "descendant AS other")
-        found.append(parts.where("one = other").select("vertex", "one"))
-        rest = cycle_core_edges(_within_parts(rest.rows, parts.where("one <> other"), labels.n_rows))
+        labels = _first_relatives(rest, seed=len(found))
+        found.append(labels.rows.where("ancestor = descendant").select("vertex", "ancestor"))
+        rest = _cycles_within(rest.rows, labels.rows.where("ancestor <> descendant").drop("moved"), labels.n_rows)
 
     labelled = reduce(DataFrame.union, found).groupBy("vertex").agg(F.expr("coalesce(max(label), vertex) AS label"))
     return name_groups(labelled, "component")

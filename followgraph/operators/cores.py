@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.functions.cycles import sides
-from followgraph.operators.edges import degrees, simple_edges, two_way_arcs
+from followgraph.operators.edges import two_way_arcs
 from followgraph.operators.ties import Ties
 from followgraph.scaling.joins import Joins
 from followgraph.scaling.relay import Relay, own
@@ -18,34 +18,73 @@ from followgraph.sources.scratch import Saved, save, save_over
 _STEPS_PER_SAVE = 6
 
 
-def _drop_dead_ends(state: Saved) -> DataFrame:
-    """Keep the edges that can go on in both directions, and let their pointers skip forced moves."""
-    joins, rows = Joins.over(state, "ahead", "behind"), state.rows
-    for pointer, end in (("ahead", "src"), ("behind", "dst")):
-        only_choice = F.expr(f"if(min({pointer}) = max({pointer}), min({pointer}), NULL) AS forced")
-        onward = state.rows.groupBy(end).agg(only_choice).withColumnRenamed(end, pointer)
-        onward, n_onward = joins.measured(onward, state.n_rows)
-        alive = joins.lookup(rows, onward, pointer, at_most=n_onward)
-        rows = alive.withColumn(pointer, F.coalesce("forced", pointer)).drop("forced")
-    return rows
+def _first_pointers(arcs: Saved) -> DataFrame:
+    """``(vertex, forward, next)``: where a walk can go from each account without a mutual follow, either way.
+
+    A row without a ``next`` keeps the account in the table once its other rows are gone.
+    """
+    joins = Joins.over(arcs, "src")
+    accounts = arcs.rows.groupBy("src").agg(F.expr("bool_or(along AND against) AS is_mutual"))
+    doubtful, n_doubtful = joins.measured(accounts.where("NOT is_mutual").select("src"), arcs.n_rows)
+    moves = joins.lookup(arcs.rows, doubtful, "src", how="left_semi", at_most=n_doubtful)
+    placeholders = doubtful.selectExpr("src", "NULL", "NULL")
+    return moves.selectExpr("src AS vertex", "along AS forward", "dst AS next").union(placeholders)
 
 
-def cycle_core_edges(graph: DataFrame) -> Saved:
-    """Those of the distinct edges in ``graph`` that lie on a walk without an end in either direction.
+def _prospects(pointers: DataFrame) -> DataFrame:
+    """Per ``vertex`` that is still in doubt: its best onward account ``ahead`` and ``behind``, null at a dead end.
 
-    Each edge points at the accounts ``ahead`` and ``behind`` on which that depends. A pointer jumps over
-    any account that leaves only one way to go, so a dangling chain halves in every pass.
+    That is the only choice if there is just one, and else the account itself. An account that points at itself
+    both ways has been shown to be endless, and is left out.
     """
-    state = save(graph.selectExpr("src", "dst", "dst AS ahead", "src AS behind"))
-    n_before = None
-    while state.n_rows not in (0, n_before):
-        n_before, state = state.n_rows, save_over(state, _drop_dead_ends(state))
-    return state
+    onward = "if(min({0}) <> max({0}), vertex, min({0})) AS {1}"
+    return (
+        pointers.groupBy("vertex")
+        .agg(
+            F.expr(onward.format("if(forward, next, NULL)", "ahead")),
+            F.expr(onward.format("if(forward, NULL, next)", "behind")),
+            F.expr("bool_or(next <=> vertex AND forward) AND bool_or(next <=> vertex AND NOT forward) AS is_endless"),
+        )
+        .where("NOT is_endless")
+    )
+
+
+def _follow_pointers(pointers: Saved) -> DataFrame:
+    """Drop the pointers at dead ends, skip forced moves, and turn a pointer at an endless account into a loop."""
+    joins = Joins.over(pointers, "vertex", "next")
+    prospects, at_most = joins.measured(_prospects(pointers.rows), pointers.n_rows)
+    moves = joins.lookup(pointers.rows.where("next IS NOT NULL"), prospects, "vertex", how="left_semi", at_most=at_most)
+    moved = joins.attach(moves, prospects, "next", at_most=at_most).selectExpr(
+        "vertex", "forward", "if(next_is_endless IS NULL, vertex, if(forward, next_ahead, next_behind)) AS next"
+    )
+    return moved.where("next IS NOT NULL").union(prospects.selectExpr("vertex", "NULL", "NULL"))
+
+
+def without_dead_ends(arcs: Saved) -> DataFrame:
+    """Those ``two_way_arcs`` whose accounts have a walk without an end both along and against the edges.
+
+    A mutual follow is such a walk, so only the other accounts are examined, and each drops out once it is
+    shown to lead to endless ones. Pointers skip forced moves, so a dangling chain halves in every pass.
+    """
+    pointers = save(_first_pointers(arcs))
+    while pointers.n_rows:
+        n_before = pointers.n_rows
+        pointers = save_over(pointers, _follow_pointers(pointers))
+        if pointers.n_rows == n_before:
+            break
+
+    joins, kept = Joins.over(arcs), arcs.rows
+    dead = _prospects(pointers.rows).where("ahead IS NULL OR behind IS NULL").select("vertex")
+    dead, n_dead = joins.measured(dead, pointers.n_rows)
+    for end in ("dst", "src"):
+        kept = joins.lookup(kept, dead.toDF(end), end, how="left_anti", at_most=n_dead)
+    return kept
 
 
 def cycle_core(edges: DataFrame) -> DataFrame:
     """``(vertex, in_degree, out_degree)`` within the largest set whose members all follow and are followed in it."""
-    return degrees(cycle_core_edges(simple_edges(edges)).rows)
+    core = without_dead_ends(save(two_way_arcs(edges))).groupBy(F.col("src").alias("vertex"))
+    return core.agg(F.expr("count_if(against) AS in_degree"), F.expr("count_if(along) AS out_degree"))
 
 
 def _lower_bounds(relay: Relay, bounds: DataFrame, floor: int) -> DataFrame:

@@ -82,9 +82,9 @@ class TwoWaySearch:
         counts = F.expr("count(length_to) AS n_followers"), F.expr("count(length_from) AS n_followees")
         self._accounts = save(self._arcs.rows.groupBy(F.col("src").alias("vertex")).agg(*counts))
 
-    def edges(self) -> DataFrame:
-        """``(src, dst)``: each distinct edge between different accounts."""
-        return self._arcs.rows.where("length_from IS NOT NULL").select("src", "dst")
+    def arcs(self) -> DataFrame:
+        """The ``two_way_arcs`` of the graph."""
+        return self._arcs.rows.selectExpr("src", "dst", "length_from <=> 1 AS along", "length_to <=> 1 AS against")
 
     def top_account(self, measure: str) -> int | None:
         """The account that leads in a SQL expression of ``n_followers`` and ``n_followees``, ties by smaller id."""

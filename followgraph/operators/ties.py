@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.functions.cycles import corners
-from followgraph.operators.edges import degrees, linked_pairs, without_loops
+from followgraph.operators.edges import as_edges, degrees, linked_pairs, without_loops
 from followgraph.scaling.joins import Joins, Strategy
 from followgraph.sources.scratch import save
 
@@ -27,13 +27,16 @@ class Ties:
 
     ``up`` counts the edges from the lower-ranked account to the higher, and ``down`` those back. A rank is
     the account's degree, or 0 up to ``light_degree``. Most accounts are light, so the table of ranks stays
-    small enough to broadcast on graphs whose full degree table would not.
+    small enough to broadcast on graphs whose full degree table would not. ``strategy`` applies to the joins
+    of ties with ties.
     """
 
     def __init__(self, edges: DataFrame, strategy: Strategy = "auto", light_degree: int = LIGHT_DEGREE):
-        edges = without_loops(edges)
-        self.joins = Joins(edges, strategy=strategy)
-        heavy = degrees(edges).selectExpr("vertex", "in_degree + out_degree AS rank").where(f"rank > {light_degree}")
+        edges = as_edges(edges)
+        self.joins = Joins(edges)
+        self._edge_joins = self.joins if strategy == "auto" else Joins(edges, self.joins.n_rows, strategy)
+        ranks = degrees(without_loops(edges)).selectExpr("vertex", "in_degree + out_degree AS rank")
+        heavy = ranks.where(f"rank > {light_degree}")
         heavy, n_heavy = self.joins.measured(heavy, self.joins.max_ids // (light_degree + 1))
         pairs = linked_pairs(edges).toDF("a", "b", "ab", "ba")
         ranked = self.joins.attach(pairs, heavy, "a", "b", at_most=n_heavy).fillna(0, ["a_rank", "b_rank"])
@@ -64,7 +67,7 @@ class Ties:
 
     def _meet_at_y(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """Join two sets of ties at their low end, where the ranking has ruled out hot keys."""
-        return first.join(self.joins.sized(second, self.n_rows), "y")
+        return first.join(self._edge_joins.sized(second, self.n_rows), "y")
 
     def wedges(self, first_legs: DataFrame | None = None) -> DataFrame:
         """The paths x -> y -> z of three accounts in which ``y`` ranks lowest.
@@ -80,7 +83,7 @@ class Ties:
     def close(self, wedges: DataFrame) -> DataFrame:
         """The wedges that an edge z -> x closes, with the number of such edges as ``zx``."""
         closing = self.rows.selectExpr("stack(2, low, high, up, high, low, down) AS (z, x, zx)").where("zx > 0")
-        return self.joins.lookup(wedges, closing, "z", "x", at_most=self.joins.n_rows)
+        return self._edge_joins.lookup(wedges, closing, "z", "x", at_most=self.joins.n_rows)
 
     def cycles(self) -> DataFrame:
         """Each directed triangle once: ``x, y, z``, their ranks, and the edges' copies ``xy, yz, zx``."""
@@ -93,7 +96,7 @@ class Ties:
             self.rows.selectExpr("low AS y", "high AS z", "high_rank AS z_rank", "up AS yz", "down AS zy"),
         ).where(outranks("z", "x"))
         third = self.rows.selectExpr("low AS x", "high AS z", "up AS xz", "down AS zx")
-        return self.joins.lookup(corner.drop("x_rank", "z_rank"), third, "x", "z", at_most=self.n_rows)
+        return self._edge_joins.lookup(corner.drop("x_rank", "z_rank"), third, "x", "z", at_most=self.n_rows)
 
     def accounts(self, triangles: DataFrame | None = None) -> DataFrame:
         """Per ``vertex``: distinct followers, followees and mutuals, open paths, and corners of ``triangles``."""

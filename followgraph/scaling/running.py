@@ -1,6 +1,7 @@
 """Running totals that never put a whole table, or a whole hub, into one window partition."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,10 +40,13 @@ def running_totals(rows: DataFrame, order: Order, **totals: str) -> DataFrame:
     return _ranged(rows, [], order, totals)
 
 
-def running_totals_per(rows: DataFrame, key: str, hubs: list[int], order: Order, **totals: str) -> DataFrame:
-    """``running_totals`` that start again for each ``key``. Only the ``hubs`` are cut into ranges."""
-    if not hubs:
-        return _windowed(rows, [key], order, totals)
+def running_total_parts(rows: DataFrame, key: str, hubs: list[int], order: Order, **totals: str) -> list[DataFrame]:
+    """The rows of ``running_totals_per`` for the ordinary keys, still partitioned by key, and for any hubs."""
     is_hub = is_among(hubs, key)
     ordinary = _windowed(rows.where(~is_hub), [key], order, totals)
-    return ordinary.unionByName(_ranged(rows.where(is_hub), [key], order, totals))
+    return [ordinary, _ranged(rows.where(is_hub), [key], order, totals)] if hubs else [ordinary]
+
+
+def running_totals_per(rows: DataFrame, key: str, hubs: list[int], order: Order, **totals: str) -> DataFrame:
+    """``running_totals`` that start again for each ``key``. Only the ``hubs`` are cut into ranges."""
+    return reduce(DataFrame.unionByName, running_total_parts(rows, key, hubs, order, **totals))

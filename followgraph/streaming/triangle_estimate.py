@@ -1,7 +1,6 @@
 """A running estimate of the triangle count over an endless edge stream, from a sample of fixed size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.hashing import shuffled

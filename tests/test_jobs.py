@@ -100,6 +100,13 @@ def test_validation_report(spark, run, source, out):
     assert rows_of(spark.read.csv(str(out), header=True)) == [("edges.csv", "8", "0", "0", "0", "1", "false")]
 
 
+def test_written_paths_can_be_rechecked_against_another_edge_file(spark, run, edge_file, source, out):
+    assert run("write-paths", edge_file, out / "paths") == (0, [])
+    assert run("recheck-paths", out / "paths", source / "edges.csv", out / "report") == (0, [])
+    report = spark.read.csv(str(out / "report"), header=True, inferSchema=True)
+    assert rows_of(report.groupBy().sum("n_paths", "n_intact", "n_closed")) == [(8, 3, 3)]
+
+
 def test_budget_picks_the_largest_cap_that_fits_or_says_that_none_does(run, edge_file):
     sizes = ["PATHS_UNDER_10:8", "PATHS_UNDER_4:3"]
     chosen = ["CAP:4", "IS_EXACT:False", "MAX_PATHS:7", "N_PATHS:3", "N_TRIANGLES:1"]
