@@ -90,7 +90,7 @@ def _first_relatives(arcs: Saved, seed: int) -> Saved:
         while True:
             for _ in range(_STEPS_PER_JUMP):
                 spread = _spread_relatives(relay, spread, seed)
-            labels = save_over(labels, spread, moved=F.max("moved"))
+            labels = relay.save(spread, moved=F.max("moved"))
             if not labels.measures["moved"]:
                 return labels
             # An ancestor's ancestor is an ancestor, so labels can jump instead of creeping along a cycle.

@@ -115,7 +115,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 lowered = bounds.rows
                 for _ in range(_STEPS_PER_SAVE):
                     lowered = _lower_bounds(relay, lowered, floor)
-                bounds = save_over(bounds, lowered, moving=F.expr("min(if(bound < previous, bound, NULL))"))
+                bounds = relay.save(lowered, moving=F.expr("min(if(bound < previous, bound, NULL))"))
                 lowest_moving = bounds.measures["moving"]
         if lowest_moving is None:
             return reduce(DataFrame.union, final, bounds.rows).selectExpr("vertex", "int(bound) AS core_number")

@@ -56,7 +56,7 @@ def _search(arcs: Saved, accounts: Saved, source: int | None) -> DataFrame:
         with Relay(arcs, accounts) as relay:
             for _ in range(_STEPS_PER_SAVE):
                 distances, horizon = _advance(relay, distances, horizon), horizon + stride
-            known = save(distances, farthest=F.expr("max(greatest(hops_from, hops_to))"))
+            known = relay.save(distances, farthest=F.expr("max(greatest(hops_from, hops_to))"))
         found.append(known.rows)
         if known.measures["farthest"] != horizon:
             return reduce(DataFrame.union, found).groupBy("vertex").agg(*map(F.expr, _SHORTEST))

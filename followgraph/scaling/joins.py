@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ _REQUESTED_BROADCAST_FACTOR = 16
 _HASH_TABLE_BYTES = 96 * settings.MIB
 _MAX_HUBS_PER_COLUMN = 10_000
 _SAMPLED_ROWS_PER_HUB = 200
+_SALTS_PER_SPLIT = 4
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +36,7 @@ def is_among(ids: Sequence[int], *columns: str) -> Column:
     return F.expr(" AND ".join(f"{name} IN ({listed})" for name in columns) if ids else "false")
 
 
-def scatter(rows: DataFrame, n_pieces: Column | int) -> Column:
+def scatter(rows: DataFrame, n_pieces: Column) -> Column:
     """A piece number for each row. Equal rows in different input partitions part ways too.
 
     It depends on a row's values and partition, never on row order, so a retried task repeats it.
@@ -76,19 +78,22 @@ class Joins:
         return self.n_rows * len(self._ids.columns)
 
     @cached_property
-    def hubs(self) -> list[int]:
-        """The ids frequent enough to unbalance a shuffle, found in a sample of bounded size.
-
-        A miss costs time, never rows. Each hub holds a fixed share of the sample, so there are few.
-        """
-        shares = min(settings.max_splits(self._spark), _MAX_HUBS_PER_COLUMN)
-        hub_rows = max(settings.group_rows(self._spark), self.n_rows / shares)
+    def _salts(self) -> dict[int, int]:
+        """The number of pieces to cut each hub into, in proportion to its share of a sample of bounded size."""
+        n_splits = settings.max_splits(self._spark)
+        hub_rows = max(settings.group_rows(self._spark), self.n_rows / min(n_splits, _MAX_HUBS_PER_COLUMN))
         if self.max_ids < hub_rows:
-            return []
+            return {}
         fraction = min(1.0, _SAMPLED_ROWS_PER_HUB / hub_rows)
         sampled = self._ids.sample(fraction, seed=0).select(F.explode(F.array(*self._ids.columns)).alias("id"))
         frequent = sampled.dropna().groupBy("id").count().where(F.col("count") >= hub_rows * fraction)
-        return sorted(row.id for row in frequent.collect())
+        rows_per_salt = fraction * self.n_rows / n_splits / _SALTS_PER_SPLIT
+        return {hub: ceil(count / rows_per_salt) for hub, count in sorted(frequent.collect())}
+
+    @property
+    def hubs(self) -> list[int]:
+        """The ids frequent enough to unbalance a shuffle. There are few, and a miss costs time, never rows."""
+        return list(self._salts)
 
     def fits(self, n_bytes: int) -> bool:
         """Tell whether a table of this size may be broadcast."""
@@ -113,15 +118,19 @@ class Joins:
         n_bytes = at_most * row_bytes(table)
         return F.broadcast(table) if self.fits(n_bytes) else self.for_shuffle(table, n_bytes)
 
+    def _n_salts(self, keys: Sequence[str]) -> Column:
+        """A pair of ids is no more frequent than the rarer of the two."""
+        salts = f"map({', '.join(f'{hub}L, {count}' for hub, count in self._salts.items())})"
+        rarest = F.expr(f"array_min(array({', '.join(f'{salts}[{key}]' for key in keys)}))")
+        return F.when(is_among(self.hubs, *keys), rarest).otherwise(1)
+
     def salted(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Add a salt that scatters the rows whose keys are hubs."""
-        salt = scatter(rows, settings.max_splits(self._spark))
-        return rows.withColumn(SALT, F.when(is_among(self.hubs, *keys), salt).otherwise(0))
+        return rows.withColumn(SALT, scatter(rows, self._n_salts(keys)))
 
     def replicated(self, table: DataFrame, *keys: str) -> DataFrame:
-        """Repeat the rows whose keys are hubs once for every salt."""
-        last = F.when(is_among(self.hubs, *keys), settings.max_splits(self._spark) - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        """Repeat the rows whose keys are hubs once for each of their salts."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts(keys) - 1)))
 
     def lookup(
         self, rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", at_most: int | None = None

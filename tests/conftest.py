@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.buffer.pageSize": "2m",
         "spark.log.level": "ERROR",
     }
     return get_session("followgraph-tests", settings)

@@ -69,8 +69,10 @@ def test_sketches_beyond_their_exact_range(spark):
     edges = spark.range(200_000).selectExpr("id AS src", "if(id % 400 = 0, -1, id DIV 2) AS dst")
     sizes = rows_of(sketches.approx_cap_sizes(edges, [100_000, 10**6]))
     assert sizes == [(cap, *[pytest.approx(n, rel=0.05)] * 2) for cap, n in ((100_000, 100_000), (10**6, 200_000))]
-    assert rows_of(sketches.approx_cap_sizes(edges.union(edges).repartition(3), [100_000, 10**6])) == sizes
+    scattered_twice = edges.union(edges).repartition(600)
+    assert rows_of(sketches.approx_cap_sizes(scattered_twice, [100_000, 10**6])) == sizes
     assert rows_of(sketches.approx_heavy_accounts(edges)) == [("in", -1, pytest.approx(500, abs=100))]
+    assert rows_of(sketches.approx_heavy_accounts(scattered_twice)) == [("in", -1, pytest.approx(1000, abs=200))]
 
 
 def test_ring_scores_beat_the_baseline_and_ignore_held_out_labels(spark, folder, data):

@@ -104,7 +104,8 @@ def test_written_paths_can_be_rechecked_against_another_edge_file(spark, run, ed
     assert run("write-paths", edge_file, out / "paths") == (0, [])
     assert run("recheck-paths", out / "paths", source / "edges.csv", out / "report") == (0, [])
     report = spark.read.csv(str(out / "report"), header=True, inferSchema=True)
-    assert rows_of(report.groupBy().sum("n_paths", "n_intact", "n_closed")) == [(8, 3, 3)]
+    # Beside the three rotations of 1,2,3, the edge 2 -> 3 closes both copies of the broken path 3,9,2.
+    assert rows_of(report.groupBy().sum("n_paths", "n_intact", "n_closed")) == [(8, 3, 5)]
 
 
 def test_budget_picks_the_largest_cap_that_fits_or_says_that_none_does(run, edge_file):
