@@ -14,30 +14,44 @@ FEATURES = {
     "triangles": "log1p(n_triangles)",
     "closure": "n_triangles / (n_paths + 1)",
     "reciprocity": "n_mutual / (n_followers + n_followees - n_mutual + 1)",
+    "members_nearby": "log1p(n_members)",
+    "outsiders_nearby": "log1p(n_outsiders)",
 }
 
 
+def _labelled_neighbors(ties: Ties, training_labels: DataFrame) -> DataFrame:
+    """``(vertex, n_members, n_outsiders)``. No account is its own neighbor, so none sees its own label."""
+    known = training_labels.withColumnRenamed("vertex", "neighbor")
+    nearby = ties.joins.lookup(ties.ends().select("vertex", "neighbor"), known, "neighbor", at_most=known.count())
+    counts = F.expr("count_if(label) AS n_members"), F.expr("count_if(NOT label) AS n_outsiders")
+    return nearby.groupBy("vertex").agg(*counts)
+
+
 def score_ring_accounts(edges: DataFrame, labels: DataFrame, hold_out_every: int = 5) -> Scored:
     """Learn ``in_ring`` from ``labels`` and give ``(vertex, held_out, score)`` for every known account.
 
     Labels of ids divisible by ``hold_out_every`` influence no score; they measure the model against an
     account's plain number of triangles. That number also stands in if a class has no training label.
     """
-    ties = Ties(edges)
+    is_held_out = f"label IS NOT NULL AND vertex % {hold_out_every} = 0"
+    is_training = f"label IS NOT NULL AND vertex % {hold_out_every} <> 0"
     verdicts = labels.selectExpr("account_id AS vertex", "if(in_ring IN (0, 1), in_ring = 1, NULL) AS label")
-    described = ties.accounts(ties.cycles()).join(verdicts, "vertex", "full").fillna(0)
+    ties = Ties(edges)
     accounts = save(
-        described.selectExpr(
+        ties.accounts(ties.cycles())
+        .join(_labelled_neighbors(ties, verdicts.where(is_training)), "vertex", "left")
+        .join(verdicts, "vertex", "full")
+        .fillna(0)
+        .selectExpr(
             "vertex",
             "label",
-            f"label IS NOT NULL AND vertex % {hold_out_every} = 0 AS held_out",
+            f"{is_held_out} AS held_out",
             "n_triangles / (n_triangles + 1) AS baseline",
             *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
         )
     ).rows
 
-    cells = tally(accounts.where("label IS NOT NULL AND NOT held_out"), list(FEATURES), step=0.05)
-    fitted = fit_logistic(cells, list(FEATURES))
+    fitted = fit_logistic(tally(accounts.where(is_training), list(FEATURES), step=0.05), list(FEATURES))
     score = F.col("baseline") if fitted is None else fitted
     areas = roc_areas(accounts.where("held_out").withColumn("weight", F.lit(1.0)), score, F.col("baseline"))
     return Scored(accounts.select("vertex", "held_out", score.alias("score")), *areas)

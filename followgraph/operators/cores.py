@@ -1,22 +1,17 @@
-"""The dense parts of the graph, found by peeling away the rest. Repeats and self-loops are ignored.
+"""The parts of the graph that hold its cycles, found by peeling away the rest. Repeats and self-loops are ignored.
 
 Every loop runs until nothing changes; none has a limit on its passes.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.functions.cycles import sides
 from followgraph.operators.edges import two_way_arcs
 from followgraph.operators.ties import Ties
 from followgraph.scaling.joins import Joins
-from followgraph.scaling.relay import Relay, own
 from followgraph.sources.scratch import Saved, save, save_over
 
-_STEPS_PER_SAVE = 6
-
 
 def _first_pointers(arcs: Saved) -> DataFrame:
     """``(vertex, forward, next)``: where a walk can go from each account without a mutual follow, either way.
@@ -87,46 +82,6 @@ def cycle_core(edges: DataFrame) -> DataFrame:
     return core.agg(F.expr("count_if(against) AS in_degree"), F.expr("count_if(along) AS out_degree"))
 
 
-def _lower_bounds(relay: Relay, bounds: DataFrame, floor: int) -> DataFrame:
-    """Lower each bound to the largest k such that k neighbors have a bound of k or more."""
-    received = relay.send(bounds.select("vertex", "bound")).groupBy("vertex", "bound")
-    # A hub's window holds one row per distinct bound among its neighbors, not one per neighbor.
-    counted = received.agg(F.expr("count_if(NOT is_own) AS n"), F.expr("max(is_own) AS is_own"))
-    from_the_top = Window.partitionBy("vertex").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
-    supported = counted.withColumn("n_at_least", F.sum("n").over(from_the_top))
-    lowered = F.expr(f"greatest(max(least(bound, n_at_least)), {floor}) AS bound")
-    return supported.groupBy("vertex").agg(own("bound").alias("previous"), lowered)
-
-
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(vertex, core_number)``: the largest k for which an account is in a set where all have k neighbors.
-
-    Degrees are upper bounds that sink to the core numbers (Montresor, De Pellegrini and Miorandi, 2013).
-    A bound that sinks to k cannot pull another below k, so all accounts at or under the lowest moving
-    bound are final and leave the graph.
-    """
-    arcs = save(two_way_arcs(edges).select("src", "dst"))
-    bounds = save(arcs.rows.groupBy(F.col("dst").alias("vertex")).agg(F.expr("count(*) AS bound")))
-    final, floor = [], 1
-    while True:
-        with Relay(arcs, bounds) as relay:
-            lowest_moving = floor
-            while lowest_moving == floor:
-                lowered = bounds.rows
-                for _ in range(_STEPS_PER_SAVE):
-                    lowered = _lower_bounds(relay, lowered, floor)
-                bounds = relay.save(lowered, moving=F.expr("min(if(bound < previous, bound, NULL))"))
-                lowest_moving = bounds.measures["moving"]
-        if lowest_moving is None:
-            return reduce(DataFrame.union, final, bounds.rows).selectExpr("vertex", "int(bound) AS core_number")
-
-        floor = lowest_moving
-        final.append(bounds.rows.where(f"bound <= {floor}"))
-        bounds = save(bounds.rows.where(f"bound > {floor}").select("vertex", "bound"))
-        ends = Joins.over(arcs).attach(arcs.rows, bounds.rows, "src", "dst", at_most=bounds.n_rows)
-        arcs = save_over(arcs, ends.where("src_bound IS NOT NULL AND dst_bound IS NOT NULL").select("src", "dst"))
-
-
 def _support(triangles: DataFrame) -> DataFrame:
     return triangles.select(sides()).groupBy("src", "dst").agg(F.expr("count(*) AS n_triangles"))
 

@@ -17,9 +17,14 @@ Strategy = Literal["auto", "shuffle", "broadcast"]
 SALT = "_salt"
 
 _REQUESTED_BROADCAST_FACTOR = 16
+
+# A hash join cannot spill, so this is the most that one task is asked to hash.
 _HASH_TABLE_BYTES = 96 * settings.MIB
+
+# Together these bound the sample in which hubs are sought at two million rows.
 _MAX_HUBS_PER_COLUMN = 10_000
 _SAMPLED_ROWS_PER_HUB = 200
+
 _SALTS_PER_SPLIT = 4
 
 log = logging.getLogger(__name__)

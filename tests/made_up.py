@@ -92,6 +92,31 @@ def odd_edges(chance: random.Random) -> list[tuple]:
     return edges
 
 
+def deep_edges(length: int = 100) -> list[tuple]:
+    """Long chains into and out of a clique, linked rings, a chain of mutual follows, and many random islands."""
+    chance = random.Random(3)
+    ids = chance.sample(range(100, 10**6), 9 * length)
+    first_ring, second_ring, mutual, *_ = (ids[start : start + length] for start in range(0, len(ids), length))
+    outward, inward = sorted(ids[3 * length : 6 * length]), ids[6 * length :]
+    edges = [*permutations(range(20), 2), *pairwise([0, *outward]), *pairwise([*inward, 1])]
+    edges += [*ring(first_ring), *ring(second_ring), (first_ring[0], second_ring[0])]
+    edges += [*pairwise(mutual), *pairwise(reversed(mutual))]
+    for start in range(-6000, 0, 20):
+        island = range(start, start + chance.randint(3, 15))
+        edges += [tuple(chance.sample(island, 2)) for _ in range(chance.randint(len(island), 4 * len(island)))]
+    return edges
+
+
+def busy_edges() -> list[tuple]:
+    """A random crowd in which four accounts follow, and are followed by, overlapping halves of everyone."""
+    chance = random.Random(11)
+    edges = [(chance.randrange(200), chance.randrange(200)) for _ in range(700)]
+    for hub in range(4):
+        edges += [(fan, hub) for fan in chance.sample(range(200), 100)]
+        edges += [(hub, idol) for idol in chance.sample(range(200), 100)]
+    return edges
+
+
 def odd_events(chance: random.Random, edges: list[tuple]) -> list[tuple]:
     """Events that tie in time, arrive twice, early or late, lack fields, or sit right on a time limit."""
     accounts = [*range(1, 25), MIN_ID, MAX_ID, 900, 901]

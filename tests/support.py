@@ -15,11 +15,22 @@ class Stopped(Exception):
     """A stop in the middle of a job, made by a test."""
 
 
-def scaled_out(spark):
-    """A session in which nothing is broadcast and a handful of rows already make a key hot."""
+def as_configured(spark):
+    """A fresh session with the usual settings."""
+    return spark.newSession()
+
+
+def easily_hot(spark):
+    """A session in which a handful of rows can already make a key hot."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(settings.GROUP_ROWS, "4")
+    return session
+
+
+def scaled_out(spark):
+    """An ``easily_hot`` session that broadcasts nothing, in a time zone that is no whole hour from UTC."""
+    session = easily_hot(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
 

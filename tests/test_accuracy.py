@@ -12,7 +12,6 @@ from followgraph.models.embeddings import account_embeddings, similar_accounts
 from followgraph.models.rings import score_ring_accounts
 from followgraph.operators import sampling, sketches
 from followgraph.operators.communities import follow_communities
-from followgraph.plans import catalog
 from followgraph.sources.tables import follow_edges, follow_events, read_table
 from tests import brute_force, promises
 from tests.support import edge_table, rows_of
@@ -37,11 +36,6 @@ def circles():
     return edges + [(account, 999) for account in range(300)]
 
 
-@pytest.mark.parametrize("name", ["approx_three_hop_audience", "approx_hop_plot", "account_roles"])
-def test_promised_accuracy(spark, folder, data, name):
-    getattr(promises, name)(rows_of(catalog()[name](spark, str(folder))), data)
-
-
 def test_triangle_estimate_samples_and_repeats(spark):
     clique = spark.range(120 * 120).selectExpr("id DIV 120 AS src", "id % 120 AS dst")
     first, again, other = (

@@ -5,7 +5,7 @@ import pytest
 import followgraph as fg
 from followgraph.operators.communities import follow_communities
 from followgraph.operators.components import strong_components
-from followgraph.operators.cores import core_numbers
+from followgraph.operators.coreness import core_numbers
 from followgraph.operators.influence import influence_rank
 from followgraph.scaling.relay import Relay
 from followgraph.sources.tables import follow_edges

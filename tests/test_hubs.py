@@ -1,10 +1,16 @@
 """An account that follows 100,000 followers back has ten billion paths. Nothing here may list them."""
 
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 
 import followgraph as fg
 from followgraph.operators import motifs, reach, sampling
-from tests.support import edge_table, rows_of
+from followgraph.operators.busy import busy_accounts
+from followgraph.operators.influence import influence_rank
+from tests import brute_force, made_up
+from tests.support import easily_hot, edge_table, final_plan, rows_of, scaled_out
 
 N = 100_000
 
@@ -42,3 +48,27 @@ def test_path_sample(star):
     drawn = sampling.sample_two_hop_paths(star, n_draws=500).collect()
     assert {path.y for path in drawn} == {0}
     assert len({path.x for path in drawn}) > 490
+
+
+def test_only_accounts_with_very_many_paths_are_busy(spark):
+    edges = made_up.busy_edges()
+    assert sorted(busy_accounts(fg.degrees(edge_table(easily_hot(spark), edges)), len(edges))) == [0, 1, 2, 3]
+
+
+def test_few_closers_among_several_busy_accounts(spark):
+    graph = brute_force.Graph(made_up.busy_edges())
+    paths = Counter((z, x) for x, _, z in graph.paths() if (z, x) not in graph.edges)
+    best = sorted(paths, key=lambda pair: (-paths[pair], pair))[:40]
+    expected = [(place, *pair, paths[pair]) for place, pair in enumerate(best, start=1)]
+    assert rows_of(reach.top_missing_closers(edge_table(easily_hot(spark), graph.edges), k=40)) == expected
+
+
+def test_suggestions_are_cut_down_before_they_are_shuffled(spark):
+    plan = final_plan(reach.follow_suggestions(edge_table(scaled_out(spark), made_up.ring(range(9)))))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_influence_is_exact_far_downstream_of_a_hub(spark):
+    edges = [*((fan, 0) for fan in range(100, 1100)), *pairwise(range(45))]
+    scores = dict(rows_of(influence_rank(edge_table(spark, edges))))
+    assert scores == pytest.approx(brute_force.influence(brute_force.Graph(edges)), rel=0.005)

@@ -1,7 +1,7 @@
-"""Every ready-made query against its SQL definition or a brute-force version, on three data sets.
+"""Every ready-made query against its SQL definition or a brute-force version.
 
-The made-up odd tables run scaled out, so that salting, tiling and the other routes for huge graphs are
-held to the same answers as the broadcast routes are on the sample tables.
+Some data sets run scaled out, so that salting, tiling and the other routes for huge graphs are held to the
+same answers as the broadcast routes.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -10,35 +10,55 @@ import pytest
 
 from followgraph.plans import catalog
 from tests import made_up, promises
-from tests.support import assert_matches_definition, definition_of, scaled_out
+from tests.support import as_configured, assert_matches_definition, definition_of, easily_hot, scaled_out
 
 QUERIES = catalog()
+LOOPS = ["strong_components", "core_numbers", "spread_distances", "weak_components", "cycle_core", "cycle_truss"]
+REACH = ["top_missing_closers", "follow_suggestions", "two_hop_audience"]
+INEXACT = ["approx_hop_plot", "approx_three_hop_audience", "account_roles"]
+
+CASES = [
+    pytest.param(dataset, session, name, id=f"{dataset}-{session.__name__}-{name}")
+    for dataset, session, names in [
+        ("deep", as_configured, [*LOOPS, "triangle_communities"]),
+        ("busy", scaled_out, REACH),
+        ("busy", easily_hot, REACH),
+        ("larger", as_configured, INEXACT),
+        ("odd", scaled_out, QUERIES),
+        ("sample", as_configured, QUERIES),
+        ("edgeless", as_configured, QUERIES),
+    ]
+    for name in names
+]
 
 
 @pytest.fixture(scope="module")
 def folders(data_root, odd_dir, tmp_path_factory):
-    edgeless = made_up.write_tables(tmp_path_factory.mktemp("edgeless"), made_up.edgeless_tables())
-    return {"sample": data_root / "sf0.001", "odd": odd_dir, "edgeless": edgeless}
+    made = {
+        "deep": {"follow_edges": made_up.deep_edges()},
+        "busy": {"follow_edges": made_up.busy_edges()},
+        "edgeless": made_up.edgeless_tables(),
+    }
+    written = {name: made_up.write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in made.items()}
+    return written | {"sample": data_root / "sf0.001", "larger": data_root / "sf0.01", "odd": odd_dir}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases, started side by side: on inputs this small, one query keeps one core busy."""
 
-    def run(name, dataset):
-        session = scaled_out(spark) if dataset == "odd" else spark.newSession()
-        return QUERIES[name](session, str(folders[dataset])).toArrow()
+    def run(dataset, session, name):
+        return QUERIES[name](session(spark), str(folders[dataset])).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        yield {item: pool.submit(run, **item.callspec.params) for item in selected}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("dataset", ["odd", "sample", "edgeless"])
-def test_query(name, dataset, results, folders):
-    result = results[name, dataset].result()
+@pytest.mark.parametrize(("dataset", "session", "name"), CASES)
+def test_query(request, results, folders, dataset, session, name):
+    result = results[request.node].result()
     if sql := definition_of(QUERIES[name]):
         assert_matches_definition(result, sql, folders[dataset])
     else:

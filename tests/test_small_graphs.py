@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import followgraph as fg
+from followgraph.operators.cores import cycle_truss
 from followgraph.operators.motifs import four_cycle_count
 from followgraph.operators.paths import count_closed, longer_path_counts
 from tests.brute_force import Graph
@@ -73,6 +74,11 @@ def test_four_mutual_accounts_make_six_cycles(spark):
     assert value(four_cycle_count(edge_table(spark, list(permutations(range(4), 2))))) == 6
 
 
+def test_truss_with_a_higher_threshold(spark):
+    edges = edge_table(spark, [*permutations(range(5), 2), *permutations(range(3, 7), 2)])
+    assert rows_of(cycle_truss(edges, min_triangles=3)) == [(*edge, 3) for edge in permutations(range(5), 2)]
+
+
 def test_long_path_counts_exceed_64_bits(spark):
     loops = spark.range(100_001).selectExpr("1L AS src", "1L AS dst")
     assert rows_of(longer_path_counts(loops)) == [(hops, 100_001**hops) for hops in range(1, 6)]
