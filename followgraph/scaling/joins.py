@@ -83,22 +83,26 @@ class Joins:
         return self.n_rows * len(self._ids.columns)
 
     @cached_property
-    def _salts(self) -> dict[int, int]:
-        """The number of pieces to cut each hub into, in proportion to its share of a sample of bounded size."""
-        n_splits = settings.max_splits(self._spark)
-        hub_rows = max(settings.group_rows(self._spark), self.n_rows / min(n_splits, _MAX_HUBS_PER_COLUMN))
+    def _hub_shares(self) -> dict[int, float]:
+        """The share of the rows that each hub holds, from a sample of bounded size."""
+        max_hubs = min(settings.max_splits(self._spark), _MAX_HUBS_PER_COLUMN)
+        hub_rows = max(settings.group_rows(self._spark), self.n_rows / max_hubs)
         if self.max_ids < hub_rows:
             return {}
         fraction = min(1.0, _SAMPLED_ROWS_PER_HUB / hub_rows)
         sampled = self._ids.sample(fraction, seed=0).select(F.explode(F.array(*self._ids.columns)).alias("id"))
         frequent = sampled.dropna().groupBy("id").count().where(F.col("count") >= hub_rows * fraction)
-        rows_per_salt = fraction * self.n_rows / n_splits / _SALTS_PER_SPLIT
-        return {hub: ceil(count / rows_per_salt) for hub, count in sorted(frequent.collect())}
+        return {hub: count / fraction / self.n_rows for hub, count in sorted(frequent.collect())}
 
     @property
     def hubs(self) -> list[int]:
         """The ids frequent enough to unbalance a shuffle. There are few, and a miss costs time, never rows."""
-        return list(self._salts)
+        return list(self._hub_shares)
+
+    @property
+    def is_lopsided(self) -> bool:
+        """Tell whether a single id holds more rows than one task's fair share."""
+        return max(self._hub_shares.values(), default=0) > 1 / settings.shuffle_partitions(self._spark)
 
     def fits(self, n_bytes: int) -> bool:
         """Tell whether a table of this size may be broadcast."""
@@ -124,8 +128,9 @@ class Joins:
         return F.broadcast(table) if self.fits(n_bytes) else self.for_shuffle(table, n_bytes)
 
     def _n_salts(self, keys: Sequence[str]) -> Column:
-        """A pair of ids is no more frequent than the rarer of the two."""
-        salts = f"map({', '.join(f'{hub}L, {count}' for hub, count in self._salts.items())})"
+        """Salts in proportion to a hub's rows. A pair of ids is no more frequent than the rarer of the two."""
+        n_salts = _SALTS_PER_SPLIT * settings.max_splits(self._spark)
+        salts = f"map({', '.join(f'{hub}L, {ceil(share * n_salts)}' for hub, share in self._hub_shares.items())})"
         rarest = F.expr(f"array_min(array({', '.join(f'{salts}[{key}]' for key in keys)}))")
         return F.when(is_among(self.hubs, *keys), rarest).otherwise(1)
 

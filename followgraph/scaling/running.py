@@ -31,7 +31,8 @@ def _ranged(rows: DataFrame, groups: list[str], order: Order, totals: dict[str,
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*groups, "_range", *(F.sum(name).over(earlier).alias(f"_{name}") for name in totals))
 
-    local = _windowed(ranged, [*groups, "_range"], order, totals).join(F.broadcast(offsets), [*groups, "_range"])
+    one_per_task = ranged.repartitionById(n_ranges, "_range")
+    local = _windowed(one_per_task, [*groups, "_range"], order, totals).join(F.broadcast(offsets), [*groups, "_range"])
     return local.selectExpr(*rows.columns, *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in totals))
 
 

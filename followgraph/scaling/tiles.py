@@ -56,14 +56,15 @@ def join_in_tiles(
 ) -> DataFrame:
     """The inner join of two tables that may both hold many rows of a key.
 
-    ``n_right`` bounds the rows of ``right``. If they can be broadcast, nothing is tiled; ``left`` is then
-    partitioned by any ``spread_by`` columns, and a later grouping on those needs no shuffle. ``weights`` name
-    a column on each side that tells how many rows one row stands for.
+    ``n_right`` bounds the rows of ``right``. If they can be broadcast, nothing is tiled. Unless one id is too
+    large for that, ``left`` is then partitioned by any ``spread_by`` columns, so that a later grouping on those
+    needs no shuffle. ``weights`` name a column on each side that tells how many rows one row stands for.
     """
     n_bytes = n_right * row_bytes(right)
     if joins.fits(n_bytes):
         if spread_by:
-            left = left.repartition(settings.shuffle_partitions(left.sparkSession), *spread_by)
+            columns = left.columns if joins.is_lopsided else spread_by
+            left = left.repartition(settings.shuffle_partitions(left.sparkSession), *columns)
         return left.join(F.broadcast(right), keys)
     strips = _strip_counts(left, right, keys, weights)
     left_tiles = _into_tiles(left, strips, keys, "_left", "_right")

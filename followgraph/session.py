@@ -1,11 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     # Lets the steps of an iterative job share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -15,6 +15,11 @@ DEFAULTS = {
 
 
 def get_session(name: str = "followgraph", settings: dict[str, str] | None = None) -> SparkSession:
-    """Return the running session or start one. Master and resources are left to spark-submit."""
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+    """Return the running session or start one. ``settings`` beat spark-submit's, and those beat the defaults."""
+    if running := SparkSession.getActiveSession():
+        return running
+    chosen = {"spark.ui.showConsoleProgress": "false"} | (settings or {})
+    # What spark-submit was given can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    defaults = {key: SparkConf().get(key, value) for key, value in DEFAULTS.items()}
+    return SparkSession.builder.appName(name).config(map=defaults | chosen).getOrCreate()

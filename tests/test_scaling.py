@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from followgraph.scaling.copies import number_copies, split_copies, spread_copies
 from followgraph.scaling.joins import Joins
 from followgraph.scaling.levels import MAX_THRESHOLDS, Levels, listed_caps
+from followgraph.scaling.relay import Relay
 from followgraph.scaling.running import running_totals, running_totals_per
 from followgraph.scaling.tiles import join_in_tiles
+from followgraph.sources.scratch import save
 from tests.support import rows_of, scaled_out
 
 
@@ -43,6 +45,20 @@ def test_tiles_spread_the_output_of_one_key(cluster):
     assert largest_share(joined) < 0.2
 
 
+def test_a_broadcast_path_join_does_not_keep_a_dominant_start_in_one_task(spark):
+    left = spark.range(9000).selectExpr("if(id < 4500, 0, id) AS x", "id AS y")
+    right = spark.range(9000).selectExpr("id AS y", "id AS z")
+    assert largest_share(join_in_tiles(left, right, ["y"], Joins(left), 9000, spread_by=["x"])) < 0.2
+
+
+@pytest.mark.parametrize("columns", [("src", "dst"), ("dst", "src")])
+def test_a_relay_spreads_the_arcs_of_a_dominant_account(either_way, columns):
+    arcs = save(either_way.range(1, 150_000).selectExpr("id", "0L").toDF(*columns))
+    accounts = save(either_way.range(150_000).toDF("vertex"))
+    with Relay(arcs, accounts) as relay:
+        assert largest_share(relay.send(accounts.rows)) < 0.2
+
+
 def test_copies_of_one_row_are_spread_and_numbered(cluster):
     numbered = number_copies(spread_copies(cluster.sql("SELECT 'a' AS value, 5000L AS copies")))
     assert rows_of(numbered) == [("a", number) for number in range(1, 5001)]
@@ -63,7 +79,7 @@ def test_running_totals_per_key_cut_hubs_into_ranges(cluster):
     rows = cluster.range(1000).selectExpr("if(id < 900, 0, id % 3) AS key", "id")
     numbered = running_totals_per(rows, "key", [0, 1], ["id"], place="1")
     assert rows_of(numbered) == rows_of(rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)"))
-    assert largest_share(numbered) < 0.5
+    assert largest_share(numbered) < 0.2
 
 
 @pytest.mark.parametrize(("inclusive", "expected"), [(False, [0, 3, 7, 10]), (True, [0, 4, 8, 10])])
