@@ -51,6 +51,7 @@ ARGUMENTS = {
     "--caps": {"type": int, "nargs": "+", "required": True, "help": "the id caps to choose from"},
     "--max-paths": {"type": int, "required": True, "help": "the most two-hop paths that a run may have"},
     "--n-slices": {"type": int, "help": "the number of separately saved slices"},
+    "--capacity": {"type": int, "help": "the most edges to keep in the sample"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -106,12 +107,11 @@ def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> No
 def _streaming(job: type[StreamJob], schema: str | None) -> Callable[..., None]:
     """A command that runs ``job`` on the Parquet files with this schema in a folder, or on text files."""
 
-    def command(
-        spark: SparkSession, input_dir: str, output_dir: str, edges: str | None = None, every: str | None = None
-    ) -> None:
+    def command(spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None, **options) -> None:
         stream = watch_parquet_files(spark, input_dir, schema) if schema else watch_text_files(spark, input_dir)
-        stored = [spark.read.parquet(edges)] if edges else []
-        job(spark, output_dir, *stored).run(stream, every)
+        if "edges" in options:
+            options["stored_edges"] = spark.read.parquet(options.pop("edges"))
+        job(spark, output_dir, **options).run(stream, every)
 
     command.__doc__ = job.__doc__
     return command
@@ -135,7 +135,7 @@ COMMANDS = {
     "merge-events": (_merge, "edges output_dir deliveries"),
     "stream-ingest": (_streaming(EdgeIngest, None), "input_dir output_dir --every"),
     "stream-path-totals": (_streaming(PathTotals, EDGE_SCHEMA), "input_dir output_dir --every"),
-    "stream-triangle-estimate": (_streaming(TriangleEstimate, EDGE_SCHEMA), "input_dir output_dir --every"),
+    "stream-triangle-estimate": (_streaming(TriangleEstimate, EDGE_SCHEMA), "input_dir output_dir --every --capacity"),
     "stream-hourly-follows": (_streaming(HourlyFollows, EVENT_SCHEMA), "input_dir output_dir --every"),
     "stream-chains": (_streaming(TwoHopChains, EVENT_SCHEMA), "input_dir output_dir --every"),
     "stream-follower-counts": (_streaming(FollowerCounts, EVENT_SCHEMA), "edges input_dir output_dir --every"),

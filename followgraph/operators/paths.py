@@ -36,15 +36,9 @@ def _pieces(edges: DataFrame) -> Saved:
 def two_hop_paths(edges: DataFrame, strategy: Strategy = "auto") -> DataFrame:
     """``(x, y, z)`` for every path. Busy middles and much-repeated edges are both shared among tasks."""
     legs = _pieces(edges)
-    paths = join_in_tiles(
-        legs.rows.toDF("x", "y", "xy", "piece"),
-        legs.rows.toDF("y", "z", "yz", "other_piece"),
-        ["y"],
-        Joins(legs.rows.select("src", "dst"), legs.n_rows, strategy),
-        legs.n_rows,
-        spread_by=["x", "y", "piece"],
-        weights=("xy", "yz"),
-    )
+    first, second = legs.rows.toDF("x", "y", "xy", "piece"), legs.rows.toDF("y", "z", "yz", "other_piece")
+    joins = Joins(legs.rows.select("src", "dst"), legs.n_rows, strategy)
+    paths = join_in_tiles(first, second, ["y"], joins, legs.n_rows, spread_by=first.columns, weights=("xy", "yz"))
     return expand_copies(paths.selectExpr("x", "y", "z", "xy * yz AS copies"))
 
 

@@ -90,6 +90,24 @@ def triangle_cap_curve(edges: DataFrame, caps: Iterable[int]) -> DataFrame:
     return levels.totals(by_level.rows).withColumn("share", share)
 
 
+def triangle_search_cost(edges: DataFrame) -> DataFrame:
+    """One row that sizes an exact triangle count without running it.
+
+    ``n_edges`` and ``n_paths`` count the distinct edges and paths between different accounts. Of those paths,
+    the search has to check only the ``n_wedges`` whose middle account ranks lowest; ``max_wedges`` is the most
+    at one account.
+    """
+    ties = Ties(edges)
+    wedges = F.expr("count_if(down > 0) * count_if(up > 0) - count_if(down > 0 AND up > 0) AS n_wedges")
+    by_middle = ties.rows.groupBy(F.col("low").alias("vertex")).agg(wedges)
+    return by_middle.unionByName(ties.accounts(), allowMissingColumns=True).selectExpr(
+        "coalesce(sum(n_followees), 0) AS n_edges",
+        "coalesce(sum(n_paths), 0) AS n_paths",
+        "coalesce(sum(n_wedges), 0) AS n_wedges",
+        "coalesce(max(n_wedges), 0) AS max_wedges",
+    )
+
+
 def distinct_growth(ties: Ties, levels: Levels, of_tie: str, of_triangle: str) -> DataFrame:
     """The distinct edges, paths of three different accounts and triangles that each level adds.
 

@@ -25,10 +25,10 @@ def outranks(one: str, other: str) -> str:
 class Ties:
     """A saved table with one row per pair of linked accounts: ``(low, low_rank, high, high_rank, up, down)``.
 
-    ``up`` counts the edges from the lower-ranked account to the higher, and ``down`` those back. A rank is
-    the account's degree, or 0 up to ``light_degree``. Most accounts are light, so the table of ranks stays
-    small enough to broadcast on graphs whose full degree table would not. ``strategy`` applies to the joins
-    of ties with ties.
+    ``up`` counts the edges from the lower-ranked account to the higher, and ``down`` those back. A rank is the
+    account's degree without self-loops, or 0 up to ``light_degree``. Most accounts are light, so the table of
+    ranks stays small enough to broadcast on graphs whose full degree table would not. ``strategy`` applies to
+    the joins of ties with ties.
     """
 
     def __init__(self, edges: DataFrame, strategy: Strategy = "auto", light_degree: int = LIGHT_DEGREE):

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from followgraph.jobs.analyses import count_within_budget, report_counts
 from followgraph.operators import sizing
 from followgraph.operators.edges import as_edges
+from followgraph.operators.ties import LIGHT_DEGREE
 from followgraph.plans.terms import CAPS, GRAPH
 from followgraph.scaling.levels import listed_caps
 from followgraph.sources.tables import cap_candidates, follow_edges
@@ -86,6 +87,26 @@ FROM caps LEFT JOIN triangles ON greatest(x, y, z) < cap GROUP BY cap
 """
 
 
+def triangle_search_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many of the graph's paths an exact triangle count has to check, without running it."""
+    return sizing.triangle_search_cost(follow_edges(spark, data_dir))
+
+
+TRIANGLE_SEARCH_COST_SQL = f"""
+WITH {GRAPH},
+ranks AS (
+    SELECT vertex, row_number() OVER (ORDER BY greatest(count(*), {LIGHT_DEGREE}), vertex DESC) AS rank
+    FROM ends WHERE vertex <> neighbor GROUP BY vertex),
+wedges AS (
+    SELECT count(*) AS n
+    FROM simple_paths JOIN ranks a ON a.vertex = x JOIN ranks b ON b.vertex = y JOIN ranks c ON c.vertex = z
+    WHERE b.rank < least(a.rank, c.rank) GROUP BY y)
+SELECT (SELECT count(*) FROM simple) AS n_edges, (SELECT count(*) FROM simple_paths) AS n_paths,
+    coalesce(sum(n), 0)::BIGINT AS n_wedges, coalesce(max(n), 0) AS max_wedges
+FROM wedges
+"""
+
+
 def hub_removal_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh leaving out high-degree accounts as an alternative to an id cap."""
     return sizing.hub_removal_sweep(follow_edges(spark, data_dir))

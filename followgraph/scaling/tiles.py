@@ -63,7 +63,7 @@ def join_in_tiles(
     n_bytes = n_right * row_bytes(right)
     if joins.fits(n_bytes):
         if spread_by:
-            columns = left.columns if joins.is_lopsided else spread_by
+            columns = spread_by if spread_by == left.columns or not joins.is_lopsided else left.columns
             left = left.repartition(settings.shuffle_partitions(left.sparkSession), *columns)
         return left.join(F.broadcast(right), keys)
     strips = _strip_counts(left, right, keys, weights)

@@ -28,7 +28,8 @@ class TriangleEstimate(StreamJob):
     Accounts are colored by hash, and the sample holds the edges within one color. With c colors it keeps
     one edge in c but one triangle in only c squared (Pagh and Tsourakakis, "Colorful triangle counting",
     2012). When it overflows, every color splits in two. The sample depends only on the set of edges seen,
-    so repeats, order and batch boundaries change nothing, and the count is exact while all edges fit.
+    so repeats, order and batch boundaries change nothing, and the count is exact while all edges fit. Beyond that,
+    the relative error is of the order of ``n_colors / sqrt(est_triangles)``; if that is too much, raise the capacity.
     """
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int = 250_000, seed: int = 0):

@@ -15,10 +15,12 @@ from followgraph.streaming.path_totals import PathTotals
 from followgraph.streaming.replay import by_arrival, by_hash, replay
 from followgraph.streaming.triangle_alerts import TriangleAlerts
 from followgraph.streaming.triangle_estimate import TriangleEstimate
-from tests.made_up import DAY, MICROSECOND, START, write_table
+from tests.made_up import DAY, MICROSECOND, START, ring, write_table
 from tests.promises import Dataset
 from tests.support import assert_matches_definition, rows_of
 
+FOLLOW = (1, 2, 0, "follow", START, START)
+
 # The job, its definition, and the table that it writes last in a batch.
 CASES = [
     (PathTotals, streams.STREAM_TWO_HOP_COUNT_SQL, "Totals"),
@@ -66,6 +68,18 @@ def test_ingest_picks_up_new_files_and_quarantines_bad_tokens(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_stream_commands_pass_on_stored_edges_and_options(spark, tmp_path):
+    edges, events, out = tmp_path / "edges", tmp_path / "events", tmp_path / "out"
+    for folder, table, rows in ((edges, "follow_edges", ring(range(40))), (events, "follow_events", [FOLLOW])):
+        folder.mkdir()
+        write_table(folder / "0.parquet", table, rows)
+    assert main(["stream-triangle-alerts", str(edges), str(events), f"{out}/alerts"]) == 0
+    alerts = TriangleAlerts(spark, f"{out}/alerts", spark.read.parquet(str(edges))).result()
+    assert rows_of(alerts.drop("seen_at")) == [(0, 1, 2)]
+    assert main(["stream-triangle-estimate", str(edges), f"{out}/estimate", "--capacity", "10"]) == 0
+    assert TriangleEstimate(spark, f"{out}/estimate").result().first().n_sampled_edges <= 10
+
+
 def test_a_running_job_publishes_after_each_batch(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
