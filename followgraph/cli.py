@@ -17,6 +17,7 @@ from followgraph.operators.paths import open_paths, two_hop_paths
 from followgraph.plans import catalog
 from followgraph.scaling.joins import Strategy
 from followgraph.session import get_session
+from followgraph.sources.parts import resolve
 from followgraph.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA
 from followgraph.sources.text import read_edges, read_lines, write_paths
 from followgraph.streaming.chains import TwoHopChains
@@ -56,6 +57,10 @@ ARGUMENTS = {
 }
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(resolve(spark, path))
+
+
 def _print_row(result: DataFrame) -> None:
     for row in result.take(1):
         for name, value in row.asDict().items():
@@ -64,18 +69,18 @@ def _print_row(result: DataFrame) -> None:
 
 def _within_budget(spark: SparkSession, edges: str, caps: list[int], max_paths: int) -> None:
     """Count the triangles under the largest cap that fits a path budget."""
-    _print_row(analyses.count_within_budget(spark.read.parquet(edges), caps, max_paths))
+    _print_row(analyses.count_within_budget(_table(spark, edges), caps, max_paths))
 
 
 def _sliced_count(spark: SparkSession, edges: str, **options) -> None:
     """Count all triangles in saved slices. Run it again to go on after a stop."""
-    slices = analyses.count_triangles_in_slices(spark.read.parquet(edges), **options)
+    slices = analyses.count_triangles_in_slices(_table(spark, edges), **options)
     _print_row(slices.selectExpr("sum(n_triangles) AS distinct_triangles"))
 
 
 def _renumber(spark: SparkSession, edges: str, output_dir: str) -> None:
     """Rewrite an edge table under dense ids by falling degree."""
-    analyses.renumber_graph(spark.read.parquet(edges), output_dir)
+    analyses.renumber_graph(_table(spark, edges), output_dir)
 
 
 def _validate(spark: SparkSession, input_path: str, output_dir: str) -> None:
@@ -85,7 +90,7 @@ def _validate(spark: SparkSession, input_path: str, output_dir: str) -> None:
 
 def _write_paths(spark: SparkSession, edges: str, output_dir: str) -> None:
     """Write all two-hop paths of an edge table, except those back to the start, as x,y,z lines."""
-    write_paths(open_paths(two_hop_paths(spark.read.parquet(edges))), output_dir)
+    write_paths(open_paths(two_hop_paths(_table(spark, edges))), output_dir)
 
 
 def _recheck(spark: SparkSession, input_path: str, edge_file: str, output_dir: str) -> None:
@@ -96,7 +101,7 @@ def _recheck(spark: SparkSession, input_path: str, edge_file: str, output_dir: s
 
 def _merge(spark: SparkSession, edges: str, output_dir: str, deliveries: list[str]) -> None:
     """Merge deliveries of follow events into an edge table."""
-    merge_deliveries(spark.read.parquet(edges), map(spark.read.parquet, deliveries), output_dir)
+    merge_deliveries(_table(spark, edges), (_table(spark, path) for path in deliveries), output_dir)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
@@ -110,7 +115,7 @@ def _streaming(job: type[StreamJob], schema: str | None) -> Callable[..., None]:
     def command(spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None, **options) -> None:
         stream = watch_parquet_files(spark, input_dir, schema) if schema else watch_text_files(spark, input_dir)
         if "edges" in options:
-            options["stored_edges"] = spark.read.parquet(options.pop("edges"))
+            options["stored_edges"] = _table(spark, options.pop("edges"))
         job(spark, output_dir, **options).run(stream, every)
 
     command.__doc__ = job.__doc__

@@ -13,5 +13,9 @@ class FinishedOutputError(FollowGraphError):
     """The output folder already holds a finished run."""
 
 
+class UnfinishedInputError(FollowGraphError):
+    """The input is the output of a job that stopped before it was complete."""
+
+
 class NoSharedFolderError(FollowGraphError):
     """A cluster session names no folder that all executors can reach."""

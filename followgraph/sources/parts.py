@@ -1,6 +1,6 @@
 """Outputs that survive a stop without anything being overwritten, renamed or deleted.
 
-Every write goes to a new subfolder ``<attempt>-<key>`` and counts once it holds ``_SUCCESS``. A
+Every write goes to a new subfolder ``attempt-<number>-<key>`` and counts once it holds ``_SUCCESS``. A
 half-written subfolder is never read, which also holds on object stores without an atomic rename.
 """
 
@@ -12,10 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from followgraph.errors import UnfinishedInputError
 from followgraph.sources import files
 
 SUCCESS_MARKER = "_SUCCESS"
-_PART_NAME = re.compile(r"(\d{8})-(.+)")
+_PART_NAME = re.compile(r"attempt-(\d{8})-(.+)")
 
 Writer = Callable[[str], None]
 
@@ -45,7 +46,7 @@ class Parts:
 
     def started(self) -> list[Part]:
         """All parts, complete or not, newest first."""
-        names = filter(None, map(_PART_NAME.fullmatch, files.list_names(self._spark, self._folder)))
+        names = filter(None, map(_PART_NAME.fullmatch, files.list_names(self._spark, self._folder, "attempt-*")))
         return sorted((Part(int(name[1]), name[2], f"{self._folder}/{name[0]}") for name in names), reverse=True)
 
     def is_finished(self, part: Part) -> bool:
@@ -63,7 +64,7 @@ class Parts:
     def add(self, key: str, write: Writer) -> Part:
         """Have ``write`` fill a new part."""
         attempt = 1 + max((part.attempt for part in self.started()), default=0)
-        part = Part(attempt, key, f"{self._folder}/{attempt:08d}-{key}")
+        part = Part(attempt, key, f"{self._folder}/attempt-{attempt:08d}-{key}")
         write(part.path)
         files.touch(self._spark, f"{part.path}/{SUCCESS_MARKER}")
         log.info("Wrote %s", part.path)
@@ -73,3 +74,13 @@ class Parts:
         """Make ``key`` the newest part, which takes no work if it already is."""
         latest = self.latest()
         return latest if latest and latest.key == key else self.add(key, write)
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """The newest complete part if ``path`` is a folder of parts, so that one job can read another's output."""
+    parts = Parts(spark, path)
+    if not parts.started():
+        return path
+    if latest := parts.latest():
+        return latest.path
+    raise UnfinishedInputError(f"No attempt in {path} was written to its end.")

@@ -1,4 +1,4 @@
-"""Readers and writers of edge files and path files. A path may name a file, a folder or a glob."""
+"""Readers and writers of edge files and path files. A path may name a file, a folder, a glob or a job's stage."""
 
 from typing import Literal
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.functions.records import EDGE_LINES, EDGE_TOKENS, PATH_LINES, RecordFormat, path_line
+from followgraph.sources.parts import resolve
 
 OnError = Literal["fail", "drop"]
 
@@ -19,7 +20,7 @@ def as_lines(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_text)`` for each line of the text files at ``path``."""
-    return as_lines(spark.read.text(path))
+    return as_lines(spark.read.text(resolve(spark, path)))
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -8,6 +8,7 @@ from followgraph.cli import main
 from followgraph.jobs.analyses import count_triangles_in_slices, estimate_from_edge_sample, report_counts
 from followgraph.jobs.merging import MergedEdges
 from followgraph.jobs.output import JobOutput
+from followgraph.sources.text import read_paths
 from tests.made_up import HOUR, START, write_table
 from tests.support import Stopped, edge_table, rows_of
 
@@ -83,6 +84,7 @@ def test_stored_paths_are_reused_only_if_complete_and_current(spark, run, source
     assert n_attempts(out, "Intermediate") == 2
     stored = rows_of(spark.read.text(latest(spark, out, "Intermediate")))
     assert stored == [("1,2,3",), ("1,2,3",), ("2,3,1",), ("3,1,2",), ("3,1,2",)]
+    assert read_paths(spark, f"{out}/Intermediate").count() == 5
 
     assert run("closed-path-count", source, out, "--cap", 30001) == (0, ["DISTINCT_TRIANGLES:2", "TRIANGLE_COUNT:8"])
     (source / "edges.csv").write_text("1,2\n2,3\n3,1")
@@ -95,6 +97,16 @@ def test_loading_twice_keeps_one_copy(spark, run, source, out):
     assert spark.read.parquet(latest(spark, out, "Table")).count() == 8
 
 
+def test_one_job_reads_the_stage_of_another_but_only_once_it_is_complete(run, source, out, stop_before_marker):
+    count = ("sliced-triangle-count", out / "Table", out / "count", "--n-slices", 1)
+    stop_before_marker("Table")
+    with pytest.raises(Stopped):
+        run("load-edge-tokens", source, out)
+    assert run(*count) == (1, [])
+    assert run("load-edge-tokens", source, out) == (0, [])
+    assert run(*count) == (0, ["DISTINCT_TRIANGLES:2"])
+
+
 def test_validation_report(spark, run, source, out):
     assert run("validate", source, out) == (0, [])
     assert rows_of(spark.read.csv(str(out), header=True)) == [("edges.csv", "8", "0", "0", "0", "1", "false")]
@@ -139,7 +151,7 @@ def test_merge_survives_late_events_repeats_and_a_stop(spark, run, edge_file, ou
     late = [(3, 1, 2, "follow", START, now), (4, 5, 6, "unfollow", START, now), (5, 9, 2, "unfollow", START, now)]
     write_table(second, "follow_events", [*late, (6, None, 6, "follow", now, now)])
 
-    stop_before_marker("Edges/00000003")
+    stop_before_marker("Edges/attempt-00000003")
     with pytest.raises(Stopped):
         run("merge-events", edge_file, out, first, second)
     assert run("merge-events", edge_file, out, first, second, first) == (0, [])
