@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from followgraph.llm.kernels.arrays import bounds, distinct, lists, owners, ranges, structs
 from followgraph.llm.kernels.fm_index import FMIndex
 from followgraph.llm.kernels.words import NOT_ALPHANUMERIC, Words, split_words
-from followgraph.llm.support.columns import packed, unpacked, utf8
+from followgraph.llm.support.columns import once, packed, unpacked, utf8
 from followgraph.llm.support.spans import outside_spans
 from followgraph.llm.support.tasks import BLOCK_BYTES, per_row, shared
 from followgraph.sources.scratch import save, save_over
@@ -115,8 +115,7 @@ def _searched(rows: DataFrame, items: DataFrame, search: Search) -> DataFrame:
         return _search_shard(phrases(), texts, spans)
 
     result = per_row(hits, _FOUND, utf8("row.text"), F.col("spans"), block_bytes=search.shard_bytes)
-    # Behind a generator the search runs once, instead of being copied into a later filter.
-    found = rows.select("row", F.col("item_ids").alias("earlier_ids"), F.inline(F.array(result)))
+    found = rows.select("row", F.col("item_ids").alias("earlier_ids"), once(result))
     return found.withColumn("item_ids", F.sort_array(F.array_union("earlier_ids", "item_ids"))).drop("earlier_ids")
 
 

@@ -9,10 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.llm.support.columns import let, text_or_empty
+from followgraph.llm.support.columns import WORD, let, once, text_or_empty
 from followgraph.llm.support.lookups import Lookup, settle
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 
@@ -97,8 +96,8 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(all_words, lambda words: let(worded_lines, lambda lines: counted(words, lines)))
 
 
@@ -129,8 +128,7 @@ def judge_by_host(docs: DataFrame, host: Column, rules: Rules = Rules()) -> Data
     equal to the limit passes. Repeated rows all count and are all returned. Other columns are ignored, and an empty
     table gives no rows.
     """
-    statistics = F.inline(F.array(text_statistics(F.col("text"))))
-    counted = docs.select("doc_id", host.cast("string").alias("host"), statistics)
+    counted = docs.select("doc_id", host.cast("string").alias("host"), once(text_statistics(F.col("text"))))
     measured = settle(counted.withColumns({"base_failed": rules.base_failed(), "any_failed": rules.any_failed()})).rows
     hosted = measured.where("host IS NOT NULL")
     hosts = settle(hosted.groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if("any_failed").alias("n_failed")))

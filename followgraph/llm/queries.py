@@ -6,14 +6,23 @@ from pyspark.sql import functions as F
 from followgraph.llm import tables
 from followgraph.llm.decontamination import find_contamination
 from followgraph.llm.host_rules import domain_of, judge_by_host
+from followgraph.llm.language_model import fit_language_model, score_texts
 from followgraph.llm.licences import scan_licences
 from followgraph.llm.mixing import schedule, tempered_mixture
+from followgraph.llm.near_duplicates import Similarity, near_duplicate_groups
+from followgraph.llm.quality import Resample, fit_log_ratios
+from followgraph.llm.repeats import remove_repeats
 from followgraph.llm.sharding import assign_shards
-from followgraph.llm.support.columns import utf8
+from followgraph.llm.support.columns import is_held_out, utf8
+from followgraph.llm.toxicity import fit_toxicity, score_toxicity
 
 N_SHARDS = 40
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.documents(spark, data_dir).select("doc_id", "text")
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
@@ -26,18 +35,52 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the held-out fifth."""
+    docs, held_out = tables.documents(spark, data_dir), is_held_out(5)
+    model = fit_toxicity(docs, tables.labels(spark, data_dir).where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 13-word passage of the benchmark, and from which items."""
-    found = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+    found = find_contamination(_texts(spark, data_dir), tables.benchmark(spark, data_dir))
     items = _count("item_ids").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.8 between sets of word pairs."""
+    grouped = near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=2))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the text labelled as good, and whether the draw keeps it."""
+    docs = _texts(spark, data_dir)
+    return Resample(docs, fit_log_ratios(docs, tables.labels(spark, data_dir).where("quality = 1"))).verdicts()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What goes from each document, and a digest of what stays, when all repeats of 200 bytes or more are cut out."""
+    cut = remove_repeats(_texts(spark, data_dir), min_bytes=200)
+    digests = _count("spans").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", *digests)
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether it stays once its source has been judged as a host."""
     return judge_by_host(tables.documents(spark, data_dir), domain_of(F.col("source")))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model, and under word counts, of nine tenths of them."""
+    docs = _texts(spark, data_dir).withColumn("held_out", is_held_out(10))
+    model = fit_language_model(docs.where("NOT held_out"))
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is or holds, joined by commas."""
     return scan_licences(tables.documents(spark, data_dir)).withColumn("licences", F.array_join("licences", ","))

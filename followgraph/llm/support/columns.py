@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 _DIGEST_BYTES = 16
 
 
@@ -29,6 +31,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(fields: Column) -> Column:
+    """The fields of a costly struct as columns, behind a generator so that no later filter gets a copy of the work."""
+    return F.inline(F.array(fields))
+
+
 def is_held_out(n_folds: int) -> Column:
     """True for the fold that nothing is learnt from: the CRC-32 of ``doc_id`` is a multiple of ``n_folds``, or null."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == 0, F.lit(True))
@@ -43,5 +50,5 @@ def unpacked(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     """The caller's columns of a ``packed`` table, then the results, which replace any of the same name."""
     results = {name: F.col(name) for name in names} | results
     spare = {f"result_{uuid4().hex}": name for name in results}
-    beside = rows.select("row.*", *(results[name].alias(alias) for alias, name in spare.items()))
-    return beside.drop(*results).withColumnsRenamed(spare)
+    computed = rows.select("row", *(results[name].alias(alias) for alias, name in spare.items()))
+    return computed.select("row.*", *spare).drop(*results).withColumnsRenamed(spare)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.llm.support.columns import digest, utf8
+from followgraph.llm.support.columns import digest, packed, utf8
 from followgraph.llm.support.lookups import Lookup, settle
 from followgraph.sources.scratch import Saved
 
@@ -20,16 +20,16 @@ def distinct_texts(docs: DataFrame, features: Column) -> Saved:
     return settle(texts.withColumn("text_no", F.monotonically_increasing_id()))
 
 
-def with_bytes(wanted: DataFrame, docs: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """Replace ``digest`` and ``first_id``, in some rows of ``distinct_texts``, by the ``bytes`` of the text.
+def with_first_copy(wanted: DataFrame, docs: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    """Replace ``digest`` and ``first_id``, in some rows of ``distinct_texts``, by that one document as ``row``.
 
     Only the copy with the first id is asked for, so a much-copied text is no hot key.
     """
 
     def address(text_digest: Column, doc_id: str) -> Column:
-        return F.concat(text_digest, utf8(F.col(doc_id).cast("string"))).alias("address")
+        return F.concat(text_digest, utf8(F.col(doc_id).cast("string")))
 
-    addressed = wanted.select("*", address(F.col("digest"), "first_id"), F.lit(1).alias("uses"))
+    addressed = wanted.withColumns({"address": address(F.col("digest"), "first_id"), "uses": F.lit(1)})
     requests = Lookup(addressed.drop("digest", "first_id"), "address", extra_bytes)
-    offered = docs.select(address(digest(utf8()), "doc_id"), utf8().alias("bytes"))
+    offered = packed(docs, address=address(digest(utf8()), "doc_id"))
     return requests.onto(offered).dropDuplicates(["address"]).drop("address")
