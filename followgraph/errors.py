@@ -19,3 +19,11 @@ class UnfinishedInputError(FollowGraphError):
 
 class NoSharedFolderError(FollowGraphError):
     """A cluster session names no folder that all executors can reach."""
+
+
+class UnknownLayoutError(FollowGraphError):
+    """The input is laid out in a way that would be read only in part."""
+
+
+class NotConvergedError(FollowGraphError):
+    """An iteration used up its steps before it had settled."""

@@ -12,6 +12,9 @@ from followgraph.operators.ties import Ties
 from followgraph.scaling.joins import Joins
 from followgraph.sources.scratch import Saved, save, save_over
 
+# Triangles are rewritten, and their support recounted, only once this share of the edges has turned weak.
+_REWRITE_SHARE = 0.1
+
 
 def _first_pointers(arcs: Saved) -> DataFrame:
     """``(vertex, forward, next)``: where a walk can go from each account without a mutual follow, either way.
@@ -86,20 +89,39 @@ def _support(triangles: DataFrame) -> DataFrame:
     return triangles.select(sides()).groupBy("src", "dst").agg(F.expr("count(*) AS n_triangles"))
 
 
+def _spread_weakness(alive: Saved, support: Saved, joins: Joins, weak: Saved, min_triangles: int) -> DataFrame:
+    """The edges that are left with too few triangles without those on the ``weak`` edges, which are among them.
+
+    Triangles and support are only scanned. What is grouped is what lies around the weak edges.
+    """
+    all_sides = alive.rows.select("*", sides())
+    struck = joins.lookup(all_sides, weak.rows, "src", "dst", how="left_semi", at_most=weak.n_rows)
+    losses = _support(struck.select("x", "y", "z").distinct()).withColumnRenamed("n_triangles", "n_lost")
+    # An edge had fewer than min_triangles left when it turned weak, and each of those has three sides.
+    touched = support.rows.join(joins.sized(losses, 3 * min_triangles * weak.n_rows), ["src", "dst"])
+    return touched.where(f"n_triangles - n_lost < {min_triangles}").select("src", "dst")
+
+
 def cycle_truss(edges: DataFrame, min_triangles: int = 2) -> DataFrame:
     """``(src, dst, n_triangles)`` for the largest edge set where each edge lies in ``min_triangles`` triangles.
 
-    Triangles are listed once. Each pass then strikes out those with a weak edge.
+    Triangles are listed once. A pass then adds the next layer of weak edges and writes nothing else.
     """
     if min_triangles < 1:
         raise ValueError("min_triangles must be at least 1")
     alive = save(Ties(edges).cycles().select("x", "y", "z"))
-    n_before = None
-    while alive.n_rows not in (0, n_before):
-        joins, kept = Joins.over(alive, "x", "y", "z"), alive.rows
-        weak = _support(alive.rows).where(f"n_triangles < {min_triangles}").select("src", "dst")
-        weak, n_weak = joins.measured(weak, 3 * alive.n_rows)
+    is_settled = False
+    while alive.n_rows and not is_settled:
+        joins, support = Joins.over(alive, "x", "y", "z"), save(_support(alive.rows))
+        weak = save(support.rows.where(f"n_triangles < {min_triangles}").select("src", "dst"))
+        is_settled = not weak.n_rows
+        while not is_settled and weak.n_rows < _REWRITE_SHARE * support.n_rows:
+            n_before, weak = weak.n_rows, save_over(weak, _spread_weakness(alive, support, joins, weak, min_triangles))
+            is_settled = weak.n_rows == n_before
+        kept = alive.rows
         for side in ("xy", "yz", "zx"):
-            kept = joins.lookup(kept, weak.toDF(*side), *side, how="left_anti", at_most=n_weak)
-        n_before, alive = alive.n_rows, save_over(alive, kept)
+            kept = joins.lookup(kept, weak.rows.toDF(*side), *side, how="left_anti", at_most=weak.n_rows)
+        alive = save_over(alive, kept)
+        support.discard()
+        weak.discard()
     return _support(alive.rows)

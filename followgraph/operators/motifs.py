@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.operators.ties import Ties, outranks
+from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.tables import literal_table
 
 # The customary code of an open triad, by the sorted kinds of the two ties at its center.
@@ -77,7 +78,7 @@ def four_cycle_count(edges: DataFrame) -> DataFrame:
     ties = Ties(edges)
     upper = ties.rows.selectExpr("low AS vertex", "high AS top", "high_rank AS top_rank", "up", "down")
     halves = (
-        ties.joins.lookup(ties.ends(), upper, "vertex", at_most=ties.n_rows)
+        join_in_tiles(ties.ends(), upper, ["vertex"], ties.joins, ties.n_rows, spread_by=["neighbor"])
         .where(outranks("top", "neighbor"))
         .selectExpr("top", "neighbor", "down > 0 AND n_out > 0 AS leaves", "n_in > 0 AND up > 0 AS returns")
         .where("leaves OR returns")

@@ -9,19 +9,45 @@ Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last Reducer" (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followgraph import settings
 from followgraph.functions.cycles import corners
 from followgraph.operators.edges import as_edges, degrees, linked_pairs, without_loops
-from followgraph.scaling.joins import Joins, Strategy
+from followgraph.scaling.joins import Joins, Strategy, row_bytes
+from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import save
 
 LIGHT_DEGREE = 16
 
+# A tie meets no more ties than its low end has, so these bound the paths in all and at any one account.
+_WORKLOAD = {"max_wedges": "ifnull(sum(double(low_rank)), 0)", "max_fan": "ifnull(max(low_rank), 0)"}
+
+# Up to this many paths per tie, the tasks that scan the ties may form the paths too.
+_WEDGES_PER_SCANNED_TIE = 64
+
 
 def outranks(one: str, other: str) -> str:
     """SQL: the account in column ``one`` ranks above that in ``other``. Equal ranks go by smaller id."""
     return f"({one}_rank > {other}_rank OR ({one}_rank = {other}_rank AND {one} < {other}))"
 
 
+def ranked_ties(edges: DataFrame, light_degree: int = LIGHT_DEGREE, joins: Joins | None = None) -> DataFrame:
+    """The rows of ``Ties``. ``joins`` are those of the edges, if the caller has them already."""
+    edges = as_edges(edges)
+    joins = joins or Joins(edges)
+    ranks = degrees(without_loops(edges)).selectExpr("vertex", "in_degree + out_degree AS rank")
+    heavy, n_heavy = joins.measured(ranks.where(f"rank > {light_degree}"), joins.max_ids // (light_degree + 1))
+    pairs = linked_pairs(edges).toDF("a", "b", "ab", "ba")
+    ranked = joins.attach(pairs, heavy, "a", "b", at_most=n_heavy).fillna(0, ["a_rank", "b_rank"])
+    return ranked.selectExpr("*", f"{outranks('b', 'a')} AS rises").selectExpr(
+        "if(rises, a, b) AS low",
+        "if(rises, a_rank, b_rank) AS low_rank",
+        "if(rises, b, a) AS high",
+        "if(rises, b_rank, a_rank) AS high_rank",
+        "if(rises, ab, ba) AS up",
+        "if(rises, ba, ab) AS down",
+    )
+
+
 class Ties:
     """A saved table with one row per pair of linked accounts: ``(low, low_rank, high, high_rank, up, down)``.
 
@@ -32,26 +58,25 @@ class Ties:
     """
 
     def __init__(self, edges: DataFrame, strategy: Strategy = "auto", light_degree: int = LIGHT_DEGREE):
-        edges = as_edges(edges)
-        self.joins = Joins(edges)
-        self._edge_joins = self.joins if strategy == "auto" else Joins(edges, self.joins.n_rows, strategy)
-        ranks = degrees(without_loops(edges)).selectExpr("vertex", "in_degree + out_degree AS rank")
-        heavy = ranks.where(f"rank > {light_degree}")
-        heavy, n_heavy = self.joins.measured(heavy, self.joins.max_ids // (light_degree + 1))
-        pairs = linked_pairs(edges).toDF("a", "b", "ab", "ba")
-        ranked = self.joins.attach(pairs, heavy, "a", "b", at_most=n_heavy).fillna(0, ["a_rank", "b_rank"])
-        saved = save(
-            ranked.selectExpr("*", f"{outranks('b', 'a')} AS rises").selectExpr(
-                "if(rises, a, b) AS low",
-                "if(rises, a_rank, b_rank) AS low_rank",
-                "if(rises, b, a) AS high",
-                "if(rises, b_rank, a_rank) AS high_rank",
-                "if(rises, ab, ba) AS up",
-                "if(rises, ba, ab) AS down",
-            )
-        )
-        self.rows = saved.rows
-        self.n_rows = saved.n_rows
+        joins = Joins(as_edges(edges))
+        saved = save(ranked_ties(edges, light_degree, joins), **{name: F.expr(sql) for name, sql in _WORKLOAD.items()})
+        self._adopt(saved.rows, saved.n_rows, joins.n_rows, strategy, **saved.measures)
+
+    @classmethod
+    def from_table(cls, rows: DataFrame, strategy: Strategy = "auto") -> "Ties":
+        """The ties in a stored table of ``ranked_ties``."""
+        n_rows, n_edges, *workload = rows.selectExpr("count(*)", "ifnull(sum(up + down), 0)", *_WORKLOAD.values()).first()
+        ties = cls.__new__(cls)
+        ties._adopt(rows, n_rows, n_edges, strategy, *workload)
+        return ties
+
+    def _adopt(self, rows: DataFrame, n_rows: int, n_edges: int, strategy: Strategy, max_wedges: float, max_fan: int):
+        """From here on everything, the search for hubs included, reads the ties and not the edges."""
+        self.rows, self.n_rows, self.n_edges = rows, n_rows, n_edges
+        self.joins = Joins(rows.select("low", "high"), n_rows)
+        self._edge_joins = self.joins if strategy == "auto" else Joins(rows.select("low", "high"), n_rows, strategy)
+        self._is_dense = max_wedges > _WEDGES_PER_SCANNED_TIE * n_rows
+        self._has_wide_fan = max_fan > settings.group_rows(rows.sparkSession)
 
     def edges(self) -> DataFrame:
         """``(src, dst)``: each distinct edge between different accounts."""
@@ -66,24 +91,38 @@ class Ties:
         )
 
     def _meet_at_y(self, first: DataFrame, second: DataFrame) -> DataFrame:
-        """Join two sets of ties at their low end, where the ranking has ruled out hot keys."""
-        return first.join(self._edge_joins.sized(second, self.n_rows), "y")
-
-    def wedges(self, first_legs: DataFrame | None = None) -> DataFrame:
+        """Join two sets of ties at their low end. Its output is the square of its input, so tasks go by the output."""
+        joins = self._edge_joins
+        broadcasts = joins.fits(self.n_rows * row_bytes(second))
+        if self._is_dense if broadcasts else self._has_wide_fan:
+            return join_in_tiles(first, second, ["y"], joins, self.n_rows, spread_by=first.columns)
+        if not broadcasts:
+            n_tasks = settings.shuffle_partitions(first.sparkSession)
+            first, second = first.repartition(n_tasks, "y"), second.repartition(n_tasks, "y")
+        return first.join(joins.sized(second, self.n_rows), "y")
+
+    def wedges(self, first_legs: DataFrame | None = None, second_legs: DataFrame | None = None) -> DataFrame:
         """The paths x -> y -> z of three accounts in which ``y`` ranks lowest.
 
-        ``first_legs``, a subset of ``rows``, restricts the ties that may serve as x -> y.
+        ``first_legs`` and ``second_legs``, subsets of ``rows``, restrict the ties that may serve as x -> y and y -> z.
         """
         inward = (self.rows if first_legs is None else first_legs).where("down > 0")
+        outward = (self.rows if second_legs is None else second_legs).where("up > 0")
         return self._meet_at_y(
-            self.rows.where("up > 0").selectExpr("low AS y", "high AS z", "high_rank AS z_rank", "up AS yz"),
+            outward.selectExpr("low AS y", "high AS z", "high_rank AS z_rank", "up AS yz"),
             inward.selectExpr("low AS y", "low_rank AS y_rank", "high AS x", "high_rank AS x_rank", "down AS xy"),
         ).where("x <> z")
 
+    def wedges_whose_least_id(self, condition: str) -> DataFrame:
+        """The wedges whose smallest id meets a SQL condition on ``{}``, which is put to a leg before the join."""
+        legs = self.rows.where(condition.format("least(low, high)"))
+        on_first_leg = self.wedges(first_legs=legs).where("least(x, y) < z")
+        return on_first_leg.unionByName(self.wedges(second_legs=legs.where("high < low")).where("z < x"))
+
     def close(self, wedges: DataFrame) -> DataFrame:
         """The wedges that an edge z -> x closes, with the number of such edges as ``zx``."""
         closing = self.rows.selectExpr("stack(2, low, high, up, high, low, down) AS (z, x, zx)").where("zx > 0")
-        return self._edge_joins.lookup(wedges, closing, "z", "x", at_most=self.joins.n_rows)
+        return self._edge_joins.lookup(wedges, closing, "z", "x", at_most=min(self.n_edges, 2 * self.n_rows))
 
     def cycles(self) -> DataFrame:
         """Each directed triangle once: ``x, y, z``, their ranks, and the edges' copies ``xy, yz, zx``."""

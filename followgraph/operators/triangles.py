@@ -44,7 +44,7 @@ def triangles_by_edge(edges: DataFrame) -> DataFrame:
 def _paths_over_loops(edges: DataFrame, ties: Ties) -> DataFrame:
     """``(x, y, z, copies)``: the closed paths that join a self-loop to one half of a mutual follow."""
     loops = as_edges(edges).where("src = dst").groupBy(F.col("src").alias("vertex")).agg(F.expr("count(*) AS n"))
-    loops, n_loops = ties.joins.measured(loops, ties.joins.n_rows)
+    loops, n_loops = ties.joins.measured(loops, ties.n_edges)
     mutual = ties.ends().where("n_out > 0 AND n_in > 0")
     return ties.joins.lookup(mutual, loops, "vertex", at_most=n_loops).selectExpr(
         "stack(2, vertex, vertex, neighbor, n * n_out, neighbor, vertex, vertex, n_in * n) AS (x, y, z, copies)"

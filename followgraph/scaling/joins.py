@@ -18,8 +18,8 @@ SALT = "_salt"
 
 _REQUESTED_BROADCAST_FACTOR = 16
 
-# A hash join cannot spill, so this is the most that one task is asked to hash.
-_HASH_TABLE_BYTES = 96 * settings.MIB
+# What a hash table adds to a row: a copy of a key of two ids, a header, a link, and up to four slots of 16 bytes.
+HASH_ENTRY_BYTES = 104
 
 # Together these bound the sample in which hubs are sought at two million rows.
 _MAX_HUBS_PER_COLUMN = 10_000
@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 
 
 def row_bytes(table: DataFrame) -> int:
-    """The size of a row of fixed-width columns in Spark's memory format."""
-    return 8 * (1 + len(table.columns))
+    """The size of a row of fixed-width columns in the hash table of a join."""
+    return HASH_ENTRY_BYTES + 8 * (1 + len(table.columns))
 
 
 def is_among(ids: Sequence[int], *columns: str) -> Column:
@@ -65,7 +65,7 @@ class Joins:
         self._strategy = strategy
         self._spark = ids.sparkSession
         factor = {"auto": 1, "shuffle": 0, "broadcast": _REQUESTED_BROADCAST_FACTOR}[strategy]
-        self._broadcast_bytes = factor * settings.broadcast_bytes(self._spark)
+        self._broadcast_bytes = settings.broadcast_bytes(self._spark, factor)
 
     @classmethod
     def over(cls, saved: Saved, *id_columns: str) -> "Joins":
@@ -119,7 +119,7 @@ class Joins:
         """Ask for a hash join if a task's share of ``table`` is small, else for a merge, which can spill."""
         if self._strategy == "broadcast":
             log.warning("A table of up to %d bytes is too large to broadcast; shuffling it.", n_bytes)
-        small_shares = n_bytes < _HASH_TABLE_BYTES * settings.shuffle_partitions(self._spark)
+        small_shares = n_bytes < settings.task_hash_bytes(self._spark) * settings.shuffle_partitions(self._spark)
         return table.hint("shuffle_hash" if small_shares else "merge")
 
     def sized(self, table: DataFrame, at_most: int) -> DataFrame:

@@ -60,13 +60,13 @@ def join_in_tiles(
     large for that, ``left`` is then partitioned by any ``spread_by`` columns, so that a later grouping on those
     needs no shuffle. ``weights`` name a column on each side that tells how many rows one row stands for.
     """
-    n_bytes = n_right * row_bytes(right)
-    if joins.fits(n_bytes):
+    if joins.fits(n_right * row_bytes(right)):
         if spread_by:
             columns = spread_by if spread_by == left.columns or not joins.is_lopsided else left.columns
             left = left.repartition(settings.shuffle_partitions(left.sparkSession), *columns)
         return left.join(F.broadcast(right), keys)
     strips = _strip_counts(left, right, keys, weights)
     left_tiles = _into_tiles(left, strips, keys, "_left", "_right")
-    right_tiles = joins.for_shuffle(_into_tiles(right, strips, keys, "_right", "_left"), n_bytes)
+    # Tiling copies rows by a factor that is not known here, so this has to be a join that can spill.
+    right_tiles = _into_tiles(right, strips, keys, "_right", "_left").hint("merge")
     return left_tiles.join(right_tiles, [*keys, "_left", "_right"]).drop("_left", "_right")

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.followgraph.broadcastBytes"
+TASK_HASH_BYTES = "spark.followgraph.taskHashBytes"
 GROUP_ROWS = "spark.followgraph.groupRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -10,8 +11,8 @@ MIB = 1 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether the whole session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,11 +27,26 @@ def max_splits(spark: SparkSession) -> int:
     return 4 * shuffle_partitions(spark)
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest table to broadcast; 0 in a session that has switched broadcast joins off."""
+def _heap_bytes(spark: SparkSession) -> int:
+    """The smallest heap among the session's processes."""
+    context = spark.sparkContext
+    own = getattr(context._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return own if is_local(spark) else min(own, context._jsc.sc().executorMemory() * MIB)
+
+
+def broadcast_bytes(spark: SparkSession, factor: int = 1) -> int:
+    """The largest hash table to broadcast: ``factor`` times the setting, but no more than an eighth of any heap.
+
+    It is 0 in a session that has switched broadcast joins off.
+    """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * MIB)))
+    return min(factor * int(spark.conf.get(BROADCAST_BYTES, str(256 * MIB))), _heap_bytes(spark) // 8)
+
+
+def task_hash_bytes(spark: SparkSession) -> int:
+    """The most that one task is asked to hash. A hash join cannot spill, so anything larger is sorted and merged."""
+    return int(spark.conf.get(TASK_HASH_BYTES, str(128 * MIB)))
 
 
 def group_rows(spark: SparkSession) -> int:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from followgraph.session import get_session
-from followgraph.sources import files
+from followgraph.sources import files, scratch
 from tests import made_up
 from tests.support import Stopped, scaled_out
 
@@ -34,9 +34,9 @@ def stop_before_marker(monkeypatch):
     doomed, touch = [], files.touch
 
     def touch_or_stop(spark, path):
-        if doomed and doomed[0] in path:
+        if doomed and doomed[0] in path and Path(path).name.startswith(("_SUCCESS", "_DONE")):
             doomed.clear()
-            Path(path).unlink()
+            Path(path).unlink(missing_ok=True)
             raise Stopped(path)
         touch(spark, path)
 
@@ -44,8 +44,23 @@ def stop_before_marker(monkeypatch):
     return doomed.append
 
 
+@pytest.fixture
+def saved_sizes(monkeypatch):
+    """The number of rows of each table that goes to scratch space."""
+    sizes, saved = [], scratch.Saved
+
+    def record(rows, n_rows, *rest):
+        sizes.append(n_rows)
+        return saved(rows, n_rows, *rest)
+
+    monkeypatch.setattr(scratch, "Saved", record)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

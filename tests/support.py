@@ -35,6 +35,13 @@ def scaled_out(spark):
     return session
 
 
+def merging(spark):
+    """A ``scaled_out`` session in which no table is small enough to hash."""
+    session = scaled_out(spark)
+    session.conf.set(settings.TASK_HASH_BYTES, "0")
+    return session
+
+
 def edge_table(spark, edges):
     """A DataFrame from pairs, or from text such as ``"1,2 2,3"``."""
     if isinstance(edges, str):
@@ -57,6 +64,22 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metric(frame, node_name, metric):
+    """A measure that Spark took while running a DataFrame, summed over the operators whose name starts so."""
+
+    def below(node):
+        if node.nodeName().startswith(node_name):
+            yield node.metrics().apply(metric).value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan()
+    return sum(below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
 def definition_of(query):
     """The DuckDB statement that stands beside a query, if there is one."""
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)

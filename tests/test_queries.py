@@ -10,11 +10,12 @@ import pytest
 
 from followgraph.plans import catalog
 from tests import made_up, promises
-from tests.support import as_configured, assert_matches_definition, definition_of, easily_hot, scaled_out
+from tests.support import as_configured, assert_matches_definition, definition_of, easily_hot, merging, scaled_out
 
 QUERIES = catalog()
 LOOPS = ["strong_components", "core_numbers", "spread_distances", "weak_components", "cycle_core", "cycle_truss"]
 REACH = ["top_missing_closers", "follow_suggestions", "two_hop_audience"]
+JOINING = ["triangles", "closed_paths", "two_hop_paths", "triad_census", "follow_suggestions", "weak_components"]
 INEXACT = ["approx_hop_plot", "approx_three_hop_audience", "account_roles"]
 
 CASES = [
@@ -24,6 +25,7 @@ CASES = [
         ("busy", scaled_out, REACH),
         ("busy", easily_hot, REACH),
         ("larger", as_configured, INEXACT),
+        ("odd", merging, JOINING),
         ("odd", scaled_out, QUERIES),
         ("sample", as_configured, QUERIES),
         ("edgeless", as_configured, QUERIES),

@@ -1,18 +1,21 @@
 """The building blocks give plain answers and spread a hot key over the tasks."""
 
-from itertools import accumulate
+from itertools import accumulate, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from followgraph.operators.cores import cycle_truss
+from followgraph.operators.ties import Ties
 from followgraph.scaling.copies import number_copies, split_copies, spread_copies
-from followgraph.scaling.joins import Joins
+from followgraph.scaling.joins import Joins, row_bytes
 from followgraph.scaling.levels import MAX_THRESHOLDS, Levels, listed_caps
 from followgraph.scaling.relay import Relay
 from followgraph.scaling.running import running_totals, running_totals_per
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import save
-from tests.support import rows_of, scaled_out
+from tests import brute_force
+from tests.support import edge_table, final_plan, merging, plan_metric, rows_of, scaled_out
 
 
 @pytest.fixture
@@ -92,3 +95,29 @@ def test_levels_count_under_each_threshold(spark, inclusive, expected):
 def test_an_endless_list_of_caps_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="at most"):
         listed_caps(spark.range(2 * MAX_THRESHOLDS).toDF("cap"))
+
+
+def test_the_size_estimate_covers_the_hash_table_that_spark_builds(spark):
+    n_rows = 530_000
+    table = spark.range(n_rows).selectExpr("id AS src", "id + 1 AS dst", "id AS copies")
+    joined = spark.range(9).selectExpr("id AS src", "id AS dst").join(F.broadcast(table), ["src", "dst"], "left")
+    assert 0.75 < plan_metric(joined, "BroadcastExchange", "dataSize") / (n_rows * row_bytes(table)) < 1.05
+
+
+def test_the_largest_tables_are_merged(spark):
+    assert "SortMergeJoin" in final_plan(Ties(edge_table(merging(spark), "1,2 2,3 3,1")).cycles())
+
+
+def test_all_tasks_share_the_paths_of_a_clique(either_way):
+    clique = either_way.range(120 * 120).selectExpr("id DIV 120 AS src", "id % 120 AS dst")
+    assert largest_share(Ties(clique).wedges()) < 0.16
+
+
+def test_peeling_a_tube_leaves_the_settled_triangles_alone(spark, saved_sizes):
+    rings = [[100 + 4 * level + place for place in range(4)] for level in range(8)]
+    ties = [(ring[place], ring[place - 1]) for ring in rings for place in range(4)]
+    ties += [(lower[at], upper[at - turn]) for lower, upper in zip(rings, rings[1:]) for at in range(4) for turn in (0, 1)]
+    edges = [*permutations(range(50), 2), *ties, *(tie[::-1] for tie in ties)]
+    assert rows_of(cycle_truss(edge_table(spark, edges))) == brute_force.cycle_truss(brute_force.Graph(edges))
+    # The ties, the triangles, their support, and the triangles that remain.
+    assert len(saved_sizes) > 10 and sum(size > 2 * len(ties) for size in saved_sizes) == 4
