@@ -2,8 +2,8 @@
 
 An account with a million followers and a million followees joins 10^12 pairs. But accounts that follow
 the same busy accounts reach exactly the same others through them, so the work is done once per class
-of such accounts. A class is a bit mask over the busy accounts. Paths through all other accounts are
-listed, so the choice of busy accounts decides only the cost.
+of such accounts. That pays only while classes are few, which is measured before any path is formed. Paths
+through all other accounts are listed, so the choice of busy accounts decides only the cost.
 """
 
 from functools import cached_property
@@ -12,77 +12,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph import settings
+from followgraph.functions.hashing import shuffled
 from followgraph.scaling.copies import number_copies, spread_copies
-from followgraph.scaling.joins import Joins, is_among
+from followgraph.scaling.joins import Joins
 from followgraph.scaling.running import running_totals_per
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import Saved, save
 
-_MASK_BITS = 63
-_PATHS_PER_EDGE = 4
-
-
-def busy_accounts(degrees: DataFrame, n_edges: int) -> list[int]:
-    """The accounts with several times more paths than the graph has edges, as many as a mask can hold."""
-    threshold = max(_PATHS_PER_EDGE * n_edges, settings.group_rows(degrees.sparkSession) ** 2)
-    n_paths = F.expr("double(in_degree) * out_degree")
-    busiest = degrees.where(n_paths > threshold).orderBy(n_paths.desc()).limit(_MASK_BITS)
-    return [row.vertex for row in busiest.collect()]
+# A path from a class is formed several times and ranked, so it costs about as much as this many listed ones.
+_CLASS_PATH_COST = 4
 
 
 class BusyClasses:
-    """The classes of a graph's accounts, for a non-empty list of ``busy`` accounts.
+    """The classes of a graph's accounts by which of the ``busy`` accounts they follow, however many those are.
 
-    Each account has two masks: ``follows`` for the busy accounts that it follows, and ``followed`` for those
-    that follow it. The paths from x to z through busy accounts number ``bit_count(x.follows & z.followed)``.
+    ``busy`` has each one's ``vertex`` and ``out_degree``. A class is named by its smallest member, and ``n_paths``
+    is the number of paths that start at those members and lead through a busy account.
     """
 
-    def __init__(self, graph: DataFrame, joins: Joins, busy: list[int]):
-        self._joins = joins
-        self._n_busy = len(busy)
-        bits = f"map({', '.join(f'{vertex}L, {1 << place}L' for place, vertex in enumerate(busy))})"
-        touching = graph.where(is_among(busy, "src") | is_among(busy, "dst")).selectExpr(
-            f"stack(2, src, try_element_at({bits}, dst), NULL, dst, NULL, try_element_at({bits}, src))"
-            " AS (vertex, follows, followed)"
-        )
-        masks = (F.expr(f"coalesce(bit_or({mask}), 0) AS {mask}") for mask in ("follows", "followed"))
-        self._masks = save(touching.groupBy("vertex").agg(*masks))
-
-    def with_mask(self, rows: DataFrame, end: str, mask: str) -> DataFrame:
-        """Add one of the two masks of the account in column ``end``."""
-        table = self._masks.rows.select(F.col("vertex").alias(end), mask)
-        return self._joins.lookup(rows, table, end, how="left", at_most=self._masks.n_rows).fillna(0, mask)
-
-    def _by_busy_account(self, mask: str) -> DataFrame:
-        classes = self._masks.rows.groupBy(mask).agg(F.expr("count(*) AS n_members"))
-        places = classes.selectExpr("*", f"explode(sequence(0, {self._n_busy - 1})) AS place")
-        return places.where(f"bit_get({mask}, place) = 1")
+    def __init__(self, graph: Saved, joins: Joins, busy: DataFrame, n_busy: int):
+        self._graph, self._joins, self._n_busy = graph, joins, n_busy
+        self._busy = busy.selectExpr("vertex AS y", "out_degree")
+        # Two independent 64-bit hashes name the set of busy followees without listing it.
+        names = (F.bit_xor(shuffled(seed, "y")).alias(f"name_{seed}") for seed in (1, 2))
+        followers = self._through_busy(graph.rows.toDF("x", "y")).groupBy("x")
+        self._followers = save(followers.agg(*names, F.expr("sum(out_degree) AS n_paths")))
+        described = F.expr("min(x) AS class"), F.expr("count(*) AS n_members"), F.expr("max(n_paths) AS n_paths")
+        self._classes = save(self._followers.rows.groupBy("name_1", "name_2").agg(*described), total=F.sum("n_paths"))
+        self.n_paths = self._classes.measures["total"]
 
-    @cached_property
-    def _connected(self) -> Saved:
-        """``(follows, n_members, followed)``: the pairs of classes that share a busy account, and the first's size."""
-        starts, ends = self._by_busy_account("follows"), save(self._by_busy_account("followed").drop("n_members"))
-        pairs = join_in_tiles(starts, ends.rows, ["place"], self._joins, ends.n_rows, spread_by=["follows"])
-        return save(pairs.drop("place").distinct())
+    def _through_busy(self, legs: DataFrame, how: str = "inner") -> DataFrame:
+        return self._joins.lookup(legs, self._busy, "y", how=how, at_most=self._n_busy)
+
+    def ordinary(self, legs: DataFrame) -> DataFrame:
+        """The legs whose account ``y`` is not busy."""
+        return self._through_busy(legs, "left_anti")
 
     @cached_property
-    def _rankings(self) -> Saved:
-        """``(follows, z, n_busy, place)``: the accounts that each class reaches, by falling paths and then by id."""
-        members, classes = self._masks.rows.selectExpr("vertex AS z", "followed"), self._connected
-        reached = join_in_tiles(members, classes.rows, ["followed"], self._joins, classes.n_rows, spread_by=["z"])
-        targets = save(reached.selectExpr("follows", "z", "bit_count(follows & followed) AS n_busy"))
-        large_classes = Joins.over(targets, "follows").hubs
-        return save(running_totals_per(targets.rows, "follows", large_classes, [F.desc("n_busy"), "z"], place="1"))
+    def _members(self) -> Saved:
+        joins, classes = Joins.over(self._followers, "name_1", "name_2"), self._classes.rows.drop("n_paths")
+        named = joins.lookup(self._followers.rows, classes, "name_1", "name_2", at_most=self._classes.n_rows)
+        return save(named.select("x", "class"))
+
+    def _with_class(self, rows: DataFrame, how: str) -> DataFrame:
+        return self._joins.lookup(rows, self._members.rows, "x", how=how, at_most=self._members.n_rows)
+
+    def _reached(self, classes: DataFrame) -> DataFrame:
+        """Extend rows of some classes by each account ``z`` that the class reaches, with ``n_busy`` paths to it."""
+        first_legs = self._through_busy(self._graph.rows.toDF("class", "y"), "left_semi")
+        starts = self._joins.lookup(first_legs, classes, "class", at_most=self._classes.n_rows)
+        second_legs = self._through_busy(self._graph.rows.toDF("y", "z"), "left_semi")
+        n_starts = min(self._graph.n_rows, self._classes.n_rows * self._n_busy)
+        paths = join_in_tiles(second_legs, starts, ["y"], self._joins, n_starts, spread_by=["z"])
+        return paths.groupBy(*classes.columns, "z").agg(F.expr("count(*) AS n_busy"))
+
+    def with_busy_paths(self, pairs: DataFrame) -> DataFrame:
+        """Add ``n_busy``, the number of paths from ``x`` to ``z`` through busy accounts."""
+        reached = self._joins.sized(self._reached(self._classes.rows.select("class")), self.n_paths)
+        # An account without a class names none, so it can stand in for the missing key and spread those rows.
+        classed = self._with_class(pairs, "left").withColumn("class", F.coalesce("class", "x"))
+        return classed.join(reached, ["class", "z"], "left").selectExpr(*pairs.columns, "ifnull(n_busy, 0) AS n_busy")
 
     def audiences(self) -> DataFrame:
-        """``(vertex, n)``: the other accounts that follow a busy follower of the vertex."""
-        sizes = self._connected.rows.groupBy("followed").agg(F.expr("sum(n_members) AS n"))
-        members = Joins.over(self._masks, "followed").lookup(self._masks.rows, sizes, "followed")
-        return members.selectExpr("vertex", "n - int((follows & followed) <> 0) AS n")
+        """Rows ``(vertex, n)`` that add up to the other accounts that follow a busy follower of the vertex."""
+        everyone = self._reached(self._classes.rows.select("class", "n_members"))
+        themselves = self.with_busy_paths(self._members.rows.selectExpr("x", "x AS z")).where("n_busy > 0")
+        return everyone.selectExpr("z AS vertex", "n_members AS n").union(themselves.selectExpr("z", "-1L"))
 
     def best(self, quotas: DataFrame) -> DataFrame:
         """``(x, z, n_busy)``: for each x, the first ``quota`` accounts by paths through busy accounts alone."""
-        asking = self.with_mask(quotas.selectExpr("x", "quota AS copies"), "x", "follows").where("follows <> 0")
-        places = number_copies(spread_copies(asking)).withColumnRenamed("copy_no", "place")
-        found = join_in_tiles(places, self._rankings.rows, ["follows", "place"], self._joins, self._rankings.n_rows)
+        asking = save(self._with_class(quotas.select("x", "quota"), "inner"))
+        targets = self._reached(asking.rows.groupBy("class").agg(F.expr("max(quota) AS quota")))
+        spark = quotas.sparkSession
+        # No more classes than there are splits can each exceed one split's share.
+        fair_share = max(settings.group_rows(spark) ** 2, self.n_paths / settings.max_splits(spark))
+        large = [row["class"] for row in self._classes.rows.where(F.col("n_paths") > fair_share).collect()]
+        ranked = running_totals_per(targets, "class", large, [F.desc("n_busy"), "z"], place="1")
+        leading = save(ranked.where("place <= quota").drop("quota"))
+
+        places = number_copies(spread_copies(asking.rows.withColumnRenamed("quota", "copies")))
+        keyed = places.withColumnRenamed("copy_no", "place")
+        found = join_in_tiles(keyed, leading.rows, ["class", "place"], self._joins, leading.n_rows)
         return found.where("x <> z").select("x", "z", "n_busy")
+
+
+def cheapest_classes(graph: Saved, joins: Joins, degrees: DataFrame) -> BusyClasses | None:
+    """The classes for the choice of busy accounts that makes the least work, or None if listing every path does.
+
+    Accounts join from the busiest down, in levels of four times fewer paths, and a level is tried only if it could
+    halve the work.
+    """
+    n_paths = F.expr("double(in_degree) * out_degree")
+    level = F.when(n_paths > settings.group_rows(degrees.sparkSession) ** 2, F.ceil(F.log(4.0, n_paths))).otherwise(0)
+    levels = sorted(degrees.groupBy(level).agg(F.count("*"), F.sum(n_paths)).collect(), reverse=True)
+    cheapest, n_busy = None, 0
+    least_cost = n_listed = sum(paths for _, _, paths in levels)
+    for lowest, accounts, paths in levels:
+        n_busy, n_listed = n_busy + accounts, n_listed - paths
+        if lowest and 2 * n_listed < least_cost:
+            classes = BusyClasses(graph, joins, degrees.where(level >= lowest), n_busy)
+            if 2 * (cost := n_listed + _CLASS_PATH_COST * classes.n_paths) < least_cost:
+                cheapest, least_cost = classes, cost
+    return cheapest

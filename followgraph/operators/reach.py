@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from followgraph.operators.busy import BusyClasses, busy_accounts
+from followgraph.operators.busy import cheapest_classes
 from followgraph.operators.edges import degrees, simple_edges
-from followgraph.scaling.joins import Joins, is_among
+from followgraph.scaling.joins import Joins
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import save
 
@@ -19,10 +19,9 @@ class _TwoHops:
         self.graph = save(simple_edges(edges))
         self.accounts = save(degrees(self.graph.rows))
         self.joins = Joins.over(self.graph)
-        busy = busy_accounts(self.accounts.rows, self.graph.n_rows)
-        self.classes = BusyClasses(self.graph.rows, self.joins, busy) if busy else None
-        self.first_legs = self.graph.rows.toDF("x", "y")
-        self.second_legs = self.graph.rows.toDF("y", "z").where(~is_among(busy, "y"))
+        self.classes = cheapest_classes(self.graph, self.joins, self.accounts.rows)
+        self.first_legs, second_legs = self.graph.rows.toDF("x", "y"), self.graph.rows.toDF("y", "z")
+        self.second_legs = self.classes.ordinary(second_legs) if self.classes else second_legs
 
     def only(self, legs: DataFrame, end: str, accounts: DataFrame) -> DataFrame:
         """The legs whose ``end`` is the ``vertex`` of one of ``accounts``."""
@@ -30,15 +29,11 @@ class _TwoHops:
         return self.joins.lookup(legs, wanted, end, how="left_semi", at_most=at_most)
 
     def listed(self, first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
-        """``(x, z, n_busy)`` for each path, with the number of further paths through busy accounts."""
-        n_busy = "0"
-        if self.classes:
-            first_legs = self.classes.with_mask(first_legs, "x", "follows")
-            second_legs = self.classes.with_mask(second_legs, "z", "followed")
-            n_busy = "bit_count(follows & followed)"
+        """``(x, z, n_listed, n_busy)`` for each pair that the legs join, with its further paths through busy accounts."""
         at_most = self.graph.n_rows + self.accounts.n_rows
         paths = join_in_tiles(first_legs, second_legs, ["y"], self.joins, at_most, spread_by=["x"])
-        return paths.where("x <> z").selectExpr("x", "z", f"{n_busy} AS n_busy")
+        pairs = paths.where("x <> z").groupBy("x", "z").agg(F.expr("count(*) AS n_listed"))
+        return self.classes.with_busy_paths(pairs) if self.classes else pairs.withColumn("n_busy", F.lit(0))
 
     def candidates(self, first_legs: DataFrame, second_legs: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
         """``(x, z, n_paths)`` for pairs outside ``excluded``, among them the ``k`` best of each x.
@@ -46,12 +41,12 @@ class _TwoHops:
         Of the accounts that x reaches only through busy ones, no more can matter than k, plus x itself, plus
         those that are excluded.
         """
-        found = self.listed(first_legs, second_legs).withColumn("n_listed", F.lit(1))
+        pairs = self.listed(first_legs, second_legs).selectExpr("x", "z", "n_listed + n_busy AS n_paths")
         if self.classes:
             uses = first_legs.selectExpr("x", "true AS asks").union(excluded.selectExpr("x", "false")).groupBy("x")
             quotas = uses.agg(F.expr(f"{k} + 1 + count_if(NOT asks) AS quota"), F.expr("bool_or(asks) AS asks"))
-            found = found.union(self.classes.best(quotas.where("asks")).withColumn("n_listed", F.lit(0)))
-        pairs = found.groupBy("x", "z").agg(F.expr("sum(n_listed) + max(n_busy) AS n_paths"))
+            found = pairs.union(self.classes.best(quotas.where("asks")))
+            pairs = found.groupBy("x", "z").agg(F.expr("max(n_paths) AS n_paths"))
         return pairs.join(self.joins.sized(excluded, self.graph.n_rows), ["x", "z"], "left_anti")
 
 
@@ -60,7 +55,7 @@ def two_hop_audience(edges: DataFrame) -> DataFrame:
     hops = _TwoHops(edges)
     # A second leg that stays in place turns each direct follower into a path as well.
     second_legs = hops.second_legs.union(hops.accounts.rows.selectExpr("vertex AS y", "vertex AS z"))
-    pairs = hops.listed(hops.first_legs, second_legs).where("n_busy = 0").select("x", "z").distinct()
+    pairs = hops.listed(hops.first_legs, second_legs).where("n_busy = 0")
     reached = pairs.selectExpr("z AS vertex", "1L AS n")
     if hops.classes:
         reached = reached.union(hops.classes.audiences())

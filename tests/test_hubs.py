@@ -1,5 +1,6 @@
 """An account that follows 100,000 followers back has ten billion paths. Nothing here may list them."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -7,8 +8,10 @@ import pytest
 
 import followgraph as fg
 from followgraph.operators import motifs, reach, sampling
-from followgraph.operators.busy import busy_accounts
+from followgraph.operators.busy import cheapest_classes
 from followgraph.operators.influence import influence_rank
+from followgraph.scaling.joins import Joins
+from followgraph.sources.scratch import save
 from tests import brute_force, made_up
 from tests.support import easily_hot, edge_table, final_plan, rows_of, scaled_out
 
@@ -50,9 +53,29 @@ def test_path_sample(star):
     assert len({path.x for path in drawn}) > 490
 
 
+def busy_accounts(spark, edges):
+    graph = save(edge_table(spark, brute_force.Graph(edges).edges))
+    classes = cheapest_classes(graph, Joins.over(graph), fg.degrees(graph.rows))
+    accounts = graph.rows.selectExpr("src AS y")
+    return [vertex for (vertex,) in rows_of(accounts.subtract(classes.ordinary(accounts)))] if classes else []
+
+
 def test_only_accounts_with_very_many_paths_are_busy(spark):
-    edges = made_up.busy_edges()
-    assert sorted(busy_accounts(fg.degrees(edge_table(easily_hot(spark), edges)), len(edges))) == [0, 1, 2, 3]
+    assert busy_accounts(easily_hot(spark), made_up.busy_edges()) == [0, 1, 2, 3]
+
+
+def test_hubs_that_give_each_account_a_class_of_its_own_are_not_busy(spark):
+    chance = random.Random(3)
+    ties = [(hub, fan) for hub in range(16) for fan in chance.sample(range(16, 316), 150)]
+    assert busy_accounts(easily_hot(spark), ties + [tie[::-1] for tie in ties]) == []
+
+
+def test_a_hundred_hubs_are_all_busy_and_nothing_stored_grows_with_their_paths(spark, saved_sizes):
+    fans = spark.range(100, 110_100).selectExpr("id", "id % 100 AS hub")
+    stars = fans.selectExpr("stack(2, id, hub, hub, id) AS (src, dst)")
+    suggested = reach.follow_suggestions(stars, k=1).select("src", "dst")
+    assert rows_of(suggested) == rows_of(fans.selectExpr("id", "if(id < 200, id + 100, hub + 100)"))
+    assert saved_sizes.count(100) == 1 and max(saved_sizes) == 220_000
 
 
 def test_few_closers_among_several_busy_accounts(spark):
