@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import get_args
 
 from pyspark.errors import PySparkException
@@ -12,12 +13,14 @@ from followgraph.errors import FollowGraphError
 from followgraph.jobs import analyses, counting, loading
 from followgraph.jobs.merging import merge_deliveries
 from followgraph.jobs.output import announce
+from followgraph.jobs.refreshing import refresh_triangles
+from followgraph.jobs.tables import open_table
 from followgraph.operators.crawls import edge_file_validation, stored_paths_recheck
+from followgraph.operators.history import edges_as_of
 from followgraph.operators.paths import open_paths, two_hop_paths
 from followgraph.plans import catalog
 from followgraph.scaling.joins import Strategy
 from followgraph.session import get_session
-from followgraph.sources.parts import resolve
 from followgraph.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA
 from followgraph.sources.text import read_edges, read_lines, write_paths
 from followgraph.streaming.chains import TwoHopChains
@@ -37,6 +40,11 @@ def _cap(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 ARGUMENTS = {
     "input_dir": {"help": "the folder with the input files"},
     "input_path": {"help": "a text file, a folder of them, or a glob"},
@@ -44,6 +52,9 @@ ARGUMENTS = {
     "data_dir": {"help": "the folder with the tables, as <table>.parquet"},
     "edges": {"help": "a Parquet table with src and dst"},
     "edge_file": {"help": "a text file with one edge per line"},
+    "events": {"help": "a Parquet table of follow events"},
+    "history": {"help": "the History table that the history command writes"},
+    "instant": {"type": _instant, "help": "such as 2025-03-10T12:00, in UTC unless it names an offset"},
     "deliveries": {"nargs": "+", "help": "Parquet tables of follow events"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "--cap": {"type": _cap, "help": "keep only edges with both ids below this; 'none' keeps all"},
@@ -57,10 +68,6 @@ ARGUMENTS = {
 }
 
 
-def _table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(resolve(spark, path))
-
-
 def _print_row(result: DataFrame) -> None:
     for row in result.take(1):
         for name, value in row.asDict().items():
@@ -69,39 +76,54 @@ def _print_row(result: DataFrame) -> None:
 
 def _within_budget(spark: SparkSession, edges: str, caps: list[int], max_paths: int) -> None:
     """Count the triangles under the largest cap that fits a path budget."""
-    _print_row(analyses.count_within_budget(_table(spark, edges), caps, max_paths))
+    _print_row(analyses.count_within_budget(open_table(spark, edges), caps, max_paths))
 
 
 def _sliced_count(spark: SparkSession, edges: str, **options) -> None:
     """Count all triangles in saved slices. Run it again to go on after a stop."""
-    slices = analyses.count_triangles_in_slices(_table(spark, edges), **options)
+    slices = analyses.count_triangles_in_slices(open_table(spark, edges), **options)
     _print_row(slices.selectExpr("sum(n_triangles) AS distinct_triangles"))
 
 
 def _renumber(spark: SparkSession, edges: str, output_dir: str) -> None:
     """Rewrite an edge table under dense ids by falling degree."""
-    analyses.renumber_graph(_table(spark, edges), output_dir)
+    analyses.renumber_graph(open_table(spark, edges), output_dir)
 
 
 def _validate(spark: SparkSession, input_path: str, output_dir: str) -> None:
     """Write a CSV report on the good and bad records of each edge file."""
-    edge_file_validation(read_lines(spark, input_path)).write.csv(output_dir, header=True)
+    edge_file_validation(read_lines(spark, input_path, every_file=True)).write.csv(output_dir, header=True)
 
 
 def _write_paths(spark: SparkSession, edges: str, output_dir: str) -> None:
     """Write all two-hop paths of an edge table, except those back to the start, as x,y,z lines."""
-    write_paths(open_paths(two_hop_paths(_table(spark, edges))), output_dir)
+    write_paths(open_paths(two_hop_paths(open_table(spark, edges))), output_dir)
 
 
 def _recheck(spark: SparkSession, input_path: str, edge_file: str, output_dir: str) -> None:
     """Write a CSV report on how many paths of each path file are still intact, and how many are closed."""
     edges = read_edges(spark, edge_file, on_error="drop")
-    stored_paths_recheck(read_lines(spark, input_path), edges).write.csv(output_dir, header=True)
+    stored_paths_recheck(read_lines(spark, input_path, every_file=True), edges).write.csv(output_dir, header=True)
 
 
 def _merge(spark: SparkSession, edges: str, output_dir: str, deliveries: list[str]) -> None:
     """Merge deliveries of follow events into an edge table."""
-    merge_deliveries(_table(spark, edges), (_table(spark, path) for path in deliveries), output_dir)
+    merge_deliveries(open_table(spark, edges), (open_table(spark, path) for path in deliveries), output_dir)
+
+
+def _refresh(spark: SparkSession, input_dir: str, events: str, output_dir: str) -> None:
+    """Build an edge table from edge files, and count its triangles after each week of events."""
+    refresh_triangles(spark, input_dir, open_table(spark, events), output_dir)
+
+
+def _history(spark: SparkSession, edges: str, events: str, output_dir: str) -> None:
+    """Write the periods in which each follow existed."""
+    analyses.write_history(open_table(spark, edges), open_table(spark, events), output_dir)
+
+
+def _edges_as_of(spark: SparkSession, history: str, instant: datetime, output_dir: str) -> None:
+    """Write the edges that existed at an instant."""
+    edges_as_of(open_table(spark, history), instant).write.parquet(output_dir)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
@@ -115,7 +137,7 @@ def _streaming(job: type[StreamJob], schema: str | None) -> Callable[..., None]:
     def command(spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None, **options) -> None:
         stream = watch_parquet_files(spark, input_dir, schema) if schema else watch_text_files(spark, input_dir)
         if "edges" in options:
-            options["stored_edges"] = _table(spark, options.pop("edges"))
+            options["stored_edges"] = open_table(spark, options.pop("edges"))
         job(spark, output_dir, **options).run(stream, every)
 
     command.__doc__ = job.__doc__
@@ -138,6 +160,9 @@ COMMANDS = {
     "recheck-paths": (_recheck, "input_path edge_file output_dir"),
     "renumber": (_renumber, "edges output_dir"),
     "merge-events": (_merge, "edges output_dir deliveries"),
+    "refresh-triangles": (_refresh, "input_dir events output_dir"),
+    "history": (_history, "edges events output_dir"),
+    "edges-as-of": (_edges_as_of, "history instant output_dir"),
     "stream-ingest": (_streaming(EdgeIngest, None), "input_dir output_dir --every"),
     "stream-path-totals": (_streaming(PathTotals, EDGE_SCHEMA), "input_dir output_dir --every"),
     "stream-triangle-estimate": (_streaming(TriangleEstimate, EDGE_SCHEMA), "input_dir output_dir --every --capacity"),

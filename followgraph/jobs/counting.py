@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followgraph.functions.records import EDGE_LINES, EDGE_TOKENS, PATH_LABEL
+from followgraph.functions.records import EDGE_LINES, EDGE_TOKENS, PATH_LABEL, path_line
 from followgraph.jobs.output import JobOutput
-from followgraph.operators.edges import edge_count
 from followgraph.operators.paths import count_closed, open_paths, two_hop_count, two_hop_paths
 from followgraph.operators.triangles import triangle_count
 from followgraph.scaling.joins import Strategy
-from followgraph.sources.text import read_paths, write_paths
+from followgraph.sources.text import read_paths
 
 # The default id caps of the capped programs.
 CLOSED_PATH_CAP = 30_000
@@ -21,15 +20,15 @@ INTERMEDIATE = "Intermediate"
 PATHS = "Paths"
 
 
-def _named(name: str, total: DataFrame) -> DataFrame:
-    return total.selectExpr(f"'{name}' AS name", f"{total.columns[0]} AS value")
+def _value(total: DataFrame) -> int:
+    return total.collect()[0][0]
 
 
 def count_two_hop_paths(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Count all two-hop paths exactly, to tell whether an exact triangle count is affordable."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
-    edges = output.load(input_dir, EDGE_TOKENS, strict)
-    return output.finish(_named("COUNT", two_hop_count(edges.rows)))
+    edges = output.screen(input_dir, EDGE_TOKENS, strict)
+    return output.finish(COUNT=_value(two_hop_count(edges.rows)))
 
 
 def count_capped_edges(
@@ -37,8 +36,7 @@ def count_capped_edges(
 ) -> DataFrame:
     """Count the edges that an id cap keeps."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
-    edges = output.load(input_dir, EDGE_TOKENS, strict, cap)
-    return output.finish(_named("COUNT", edge_count(edges.rows)))
+    return output.finish(COUNT=output.screen(input_dir, EDGE_TOKENS, strict, cap).n_rows)
 
 
 def list_capped_paths(
@@ -47,9 +45,9 @@ def list_capped_paths(
     """Write the two-hop paths under an id cap as labelled lines, and count them."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
     edges = output.load(input_dir, EDGE_TOKENS, strict, cap)
-    output.stage(PATHS).publish(edges.key, lambda path: write_paths(two_hop_paths(edges.rows), path, PATH_LABEL))
+    output.stage(PATHS).publish(edges.key, lambda: two_hop_paths(edges.rows).select(path_line(PATH_LABEL)), "text")
     # The degrees give the number of lines without reading them again.
-    return output.finish(_named("COUNT", two_hop_count(edges.rows)))
+    return output.finish(COUNT=_value(two_hop_count(edges.rows)))
 
 
 def count_closed_paths(
@@ -63,10 +61,10 @@ def count_closed_paths(
     output = JobOutput(spark, output_dir)
     edges = output.load(f"{input_dir}/{EDGE_FILE}", EDGE_LINES, strict, cap)
     stored = output.stage(INTERMEDIATE).publish(
-        edges.key, lambda path: write_paths(open_paths(two_hop_paths(edges.rows)), path)
+        edges.key, lambda: open_paths(two_hop_paths(edges.rows)).select(path_line(None)), "text"
     )
-    closed = _named("TRIANGLE_COUNT", count_closed(read_paths(spark, stored.path), edges.rows))
-    return output.finish(closed.union(_named("DISTINCT_TRIANGLES", triangle_count(edges.rows))))
+    n_closed = _value(count_closed(read_paths(spark, stored), edges.rows))
+    return output.finish(TRIANGLE_COUNT=n_closed, DISTINCT_TRIANGLES=_value(triangle_count(edges.rows)))
 
 
 def count_triangles(
@@ -80,4 +78,4 @@ def count_triangles(
     """Count the distinct triangles in one stage, storing no paths."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
     edges = output.load(f"{input_dir}/{EDGE_FILE}", EDGE_LINES, strict, cap)
-    return output.finish(_named("DISTINCT_TRIANGLES", triangle_count(edges.rows, strategy=strategy)))
+    return output.finish(DISTINCT_TRIANGLES=_value(triangle_count(edges.rows, strategy=strategy)))

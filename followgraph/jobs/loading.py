@@ -10,9 +10,9 @@ TABLE = "Table"
 
 def _load(spark: SparkSession, path: str, output_dir: str, record_format: RecordFormat, strict: bool) -> DataFrame:
     output = JobOutput(spark, output_dir)
-    records = output.load(path, record_format, strict)
-    table = output.stage(TABLE).publish(records.key, records.rows.write.parquet)
-    return spark.read.schema(records.rows.schema).parquet(table.path)
+    records = output.screen(path, record_format, strict)
+    table = output.stage(TABLE).publish(records.key, lambda: records.rows)
+    return spark.read.schema(records.rows.schema).parquet(table)
 
 
 def load_edge_lines(spark: SparkSession, input_path: str, output_dir: str, strict: bool = False) -> DataFrame:

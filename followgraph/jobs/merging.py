@@ -3,18 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from followgraph.operators.events import (
-    DECISION_SCHEMA,
-    event_decisions,
-    is_incomplete,
-    latest_decisions,
-    stored_decisions,
-)
+
+from followgraph.jobs.tables import decided_edges, present_edges
+from followgraph.operators.events import event_decisions, is_incomplete, latest_decisions, stored_decisions
 from followgraph.sources.parts import Parts, fingerprint
 from followgraph.sources.tables import EVENT_SCHEMA, read_parquet
-from followgraph.sources.versioned import VersionedTable
 
 
 class MergedEdges:
@@ -26,7 +19,7 @@ class MergedEdges:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._decisions = VersionedTable(spark, f"{folder}/Edges", DECISION_SCHEMA, latest_decisions)
+        self._decisions = decided_edges(spark, f"{folder}/Edges")
         self._quarantine = Parts(spark, f"{folder}/Quarantine")
 
     def create(self, edges: DataFrame) -> None:
@@ -44,7 +37,11 @@ class MergedEdges:
 
     def edges(self) -> DataFrame:
         """``(src, dst, followed_at)`` for the edges that exist now. A stored edge without events has no time."""
-        return self._decisions.read().where("is_present").select("src", "dst", F.col("event_time").alias("followed_at"))
+        return present_edges(self._decisions.read())
+
+    def decisions(self) -> DataFrame:
+        """The decisions so far, of which the latest per pair is in force."""
+        return self._decisions.changes()
 
     def quarantined(self) -> DataFrame:
         """The distinct events that were set aside."""

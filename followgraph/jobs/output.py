@@ -1,16 +1,19 @@
 """The output folder of a job: its quarantine, its stages and its totals."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.errors import BadRecordsError, FinishedOutputError
 from followgraph.functions.records import RecordFormat
 from followgraph.sources import files
-from followgraph.sources.parts import SUCCESS_MARKER, Parts, fingerprint
+from followgraph.sources.parts import SUCCESS_MARKER, fingerprint
 from followgraph.sources.scratch import save
+from followgraph.sources.stages import Stage
+from followgraph.sources.tables import literal_table
 from followgraph.sources.text import parse, read_lines
 
 QUARANTINE = "Quarantine"
@@ -29,19 +32,25 @@ class Loaded:
     """The good records of an input, and a ``key`` that is the same whenever those records are."""
 
     rows: DataFrame
+    n_rows: int
     key: str
 
 
+def _measures(fields: Sequence[str]) -> dict[str, Column]:
+    counts = {"n_good": F.expr("count_if(is_good)"), "n_bad": F.expr("count_if(NOT is_good)")}
+    return counts | {"key": fingerprint(*fields, "bad.record")}
+
+
 class JobOutput:
-    """Each stage is a subfolder of write-once parts, so a job that failed can simply be run again."""
+    """Each stage is a subfolder that counts only once it is complete, so a job that failed can simply be run again."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def stage(self, name: str) -> Parts:
-        """The parts of one stage."""
-        return Parts(self._spark, f"{self._folder}/{name}")
+    def stage(self, name: str) -> Stage:
+        """One of the subfolders."""
+        return Stage(self._spark, self._folder, name)
 
     def refuse_if_finished(self) -> "JobOutput":
         """Raise if a job has already run to its end in this folder."""
@@ -49,35 +58,47 @@ class JobOutput:
             raise FinishedOutputError(f"{self._folder} already holds a finished run.")
         return self
 
-    def load(self, path: str, record_format: RecordFormat, strict: bool, cap: int | None = None) -> Loaded:
-        """Parse the text at ``path`` once, quarantine its bad records, and keep the good ones under ``cap``.
-
-        A ``strict`` job stops after the quarantine is written, so that the cause can be looked up there.
-        """
+    def _sorted_out(self, path: str, record_format: RecordFormat, cap: int | None) -> DataFrame:
         fields = record_format.fields
         parsed = parse(read_lines(self._spark, path), record_format).withColumn("is_good", record_format.is_good())
         if cap is not None:
             parsed = parsed.where(~F.col("is_good") | (F.greatest(*fields) < cap))
-        sorted_out = save(
-            parsed.selectExpr("is_good", *fields, "if(is_good, NULL, struct(file_name, record)) AS bad"),
-            n_bad=F.expr("count_if(NOT is_good)"),
-            key=fingerprint(*fields, "bad.record"),
-        )
-        n_bad, key = sorted_out.measures["n_bad"], sorted_out.measures["key"]
-        bad = sorted_out.rows.where("NOT is_good").select("bad.*")
-        quarantine = self.stage(QUARANTINE).publish(key, bad.write.parquet)
-        if n_bad:
-            message = f"{path} holds {n_bad} bad records; see {quarantine.path}"
+        return parsed.selectExpr("is_good", *fields, "if(is_good, NULL, struct(file_name, record)) AS bad")
+
+    def _quarantine(self, path: str, records: DataFrame, measured: dict, strict: bool) -> None:
+        folder = self.stage(QUARANTINE).publish(measured["key"], lambda: records.where("NOT is_good").select("bad.*"))
+        if measured["n_bad"]:
+            message = f"{path} holds {measured['n_bad']} bad records; see {folder}"
             if strict:
                 raise BadRecordsError(message)
             log.warning(message)
-        return Loaded(sorted_out.rows.where("is_good").select(*fields), key)
-
-    def finish(self, totals: DataFrame) -> DataFrame:
-        """Save and print ``(name, value)`` totals as ``NAME:value`` lines, and mark the folder as finished."""
-        result = self.stage(FINAL_RESULT).add("totals", totals.write.option("sep", ":").csv)
-        saved = self._spark.read.csv(result.path, schema="name string, value bigint", sep=":")
-        for total in saved.collect():
-            announce(total.name, total.value)
+
+    def screen(self, path: str, record_format: RecordFormat, strict: bool, cap: int | None = None) -> Loaded:
+        """Quarantine the bad records of the text at ``path``, and count the good ones under ``cap`` on the way.
+
+        The good records are not stored, so each use of them parses the text again. A ``strict`` job stops after the
+        quarantine is written, so that the cause can be looked up there.
+        """
+        records, seen = self._sorted_out(path, record_format, cap), Observation()
+        measures = (measure.alias(name) for name, measure in _measures(record_format.fields).items())
+        bad = save(records.observe(seen, *measures).where("NOT is_good"))
+        measured = seen.get
+        self._quarantine(path, bad.rows, measured, strict)
+        return Loaded(records.where("is_good").select(*record_format.fields), measured["n_good"], measured["key"])
+
+    def load(self, path: str, record_format: RecordFormat, strict: bool, cap: int | None = None) -> Loaded:
+        """``screen`` for a job that reads the records many times: they are parsed once and kept in scratch space."""
+        saved = save(self._sorted_out(path, record_format, cap), **_measures(record_format.fields))
+        self._quarantine(path, saved.rows, saved.measures, strict)
+        good = saved.rows.where("is_good").select(*record_format.fields)
+        return Loaded(good, saved.measures["n_good"], saved.measures["key"])
+
+    def finish(self, **totals: int) -> DataFrame:
+        """Save and print totals as ``NAME:value`` lines, mark the folder as finished, and return ``(name, value)``."""
+        table = literal_table(self._spark, totals.items(), "name string, value bigint")
+        key = "-".join(f"{name}-{value}" for name, value in totals.items())
+        self.stage(FINAL_RESULT).publish(key, lambda: table.select(F.concat_ws(":", "name", "value")), "text")
+        for name, value in totals.items():
+            announce(name, value)
         files.touch(self._spark, f"{self._folder}/{SUCCESS_MARKER}")
-        return saved
+        return table

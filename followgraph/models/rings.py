@@ -27,11 +27,12 @@ def _labelled_neighbors(ties: Ties, training_labels: DataFrame) -> DataFrame:
     return nearby.groupBy("vertex").agg(*counts)
 
 
-def score_ring_accounts(edges: DataFrame, labels: DataFrame, hold_out_every: int = 5) -> Scored:
+def score_ring_accounts(edges: DataFrame, labels: DataFrame, hold_out_every: int = 5, step: float = 0.05) -> Scored:
     """Learn ``in_ring`` from ``labels`` and give ``(vertex, held_out, score)`` for every known account.
 
     Labels of ids divisible by ``hold_out_every`` influence no score; they measure the model against an
     account's plain number of triangles. That number also stands in if a class has no training label.
+    Training takes the features to the nearest ``step``, and scoring takes them exactly.
     """
     is_held_out = f"label IS NOT NULL AND vertex % {hold_out_every} = 0"
     is_training = f"label IS NOT NULL AND vertex % {hold_out_every} <> 0"
@@ -51,7 +52,7 @@ def score_ring_accounts(edges: DataFrame, labels: DataFrame, hold_out_every: int
         )
     ).rows
 
-    fitted = fit_logistic(tally(accounts.where(is_training), list(FEATURES), step=0.05), list(FEATURES))
+    fitted = fit_logistic(tally(accounts.where(is_training), list(FEATURES), step), list(FEATURES))
     score = F.col("baseline") if fitted is None else fitted
     areas = roc_areas(accounts.where("held_out").withColumn("weight", F.lit(1.0)), score, F.col("baseline"))
-    return Scored(accounts.select("vertex", "held_out", score.alias("score")), *areas)
+    return Scored(accounts.select("vertex", "held_out", score.alias("score")), fitted is not None, *areas)

@@ -1,83 +1,91 @@
 """Group accounts into roles by k-means on their followers, followees, mutual follows and triangles.
 
 Accounts with equal measures are one weighted point. MLlib's seeding ignores weights and would spend
-centers on a handful of hubs, so the centers are seeded here from the fullest cells of a grid over the
-points, a summary of fixed size. The k-means steps then run on Spark over all points.
+centers on a handful of hubs, so weighted k-means++ is done here. Several runs advance side by side, each
+step in one Spark job over all points, and the run that ends best is kept.
 """
 
-import numpy as np
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followgraph.functions.hashing import uniform
 from followgraph.operators.ties import Ties
-from followgraph.sources.scratch import Saved, save
+from followgraph.sources.scratch import save
 
 MEASURES = ("n_followers", "n_followees", "n_mutual", "n_triangles")
 
-_GRID_STEP = 0.2
-_MAX_SEEDING_CELLS = 2000
-_SEEDINGS = 12
-_SEEDING_STEPS = 40
+_RUNS = 12
 _SETTLED_SHARE = 0.005
 
+Centers = list[list[float]]
 
-def _weighted_means(points: DataFrame, *groups: Column) -> DataFrame:
-    means = ", ".join(f"sum(weight * log1p({name})) / sum(weight)" for name in MEASURES)
-    return points.groupBy(*groups).agg(F.expr(f"array({means}) AS mean"), F.expr("sum(weight) AS weight"))
 
+def _squares(runs: list[Centers], run: str = "run") -> Column:
+    """The squared distance of a ``point`` from each center of a run."""
+    # As one constant value the centers stay out of the generated code, which is therefore compiled only once.
+    centers = f"from_json('{json.dumps(runs)}', 'array<array<array<double>>>')[{run}]"
+    square = " + ".join(f"pow(point[{axis}] - center[{axis}], 2)" for axis in range(len(MEASURES)))
+    return F.expr(f"transform({centers}, center -> {square})")
 
-def _seeding(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ run over the grid cells: its cost and its centers."""
 
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centers) ** 2).sum(axis=2)
+def _nearest(squares: str) -> Column:
+    return F.expr(f"int(array_position({squares}, array_min({squares})) - 1)")
 
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * distances(cells[chosen]).min(axis=1)
-    centers = cells[chosen]
-    for _ in range(_SEEDING_STEPS):
-        nearest = distances(centers).argmin(axis=1)
-        shares = (nearest == np.unique(nearest)[:, None]) * weights
-        centers = shares @ cells / shares.sum(axis=1, keepdims=True)
-    return float(weights @ distances(centers).min(axis=1)), centers
 
+def _in_each_run(points: DataFrame, runs: list[Centers]) -> DataFrame:
+    return points.selectExpr("*", f"explode(sequence(0, {len(runs) - 1})) AS run").withColumn("squares", _squares(runs))
 
-def _first_centers(points: Saved, k: int, seed: int) -> list[list[float]]:
-    coordinate = "{}" if points.n_rows <= _MAX_SEEDING_CELLS else f"floor(log1p({{}}) / {_GRID_STEP})"
-    grid = _weighted_means(points.rows, *(F.expr(coordinate.format(name)) for name in MEASURES))
-    fullest = grid.orderBy(F.desc("weight"), "mean").limit(_MAX_SEEDING_CELLS).collect()
-    cells, weights = np.array([cell.mean for cell in fullest]), np.array([float(cell.weight) for cell in fullest])
-    random = np.random.default_rng(seed)
-    _, centers = min((_seeding(cells, weights, k, random) for _ in range(_SEEDINGS)), key=lambda run: run[0])
-    return centers.tolist()
 
+def _seeded(points: DataFrame, k: int, seed: int) -> list[Centers]:
+    """Each next center is a point drawn by weight times squared distance, as the winner of an exponential race."""
+    runs = [[] for _ in range(_RUNS)]
+    odds = F.col("weight") * F.ifnull(F.array_min("squares"), F.lit(1))
+    for step in range(k):
+        arrival = -F.log1p(-uniform(seed, F.lit(step), "run", "point")) / odds
+        winner = F.min_by("point", arrival)
+        for run, center in _in_each_run(points, runs).where(odds > 0).groupBy("run").agg(winner).collect():
+            runs[run].append(center)
+    return runs
 
-def _nearest(centers: list[list[float]]) -> Column:
-    squares = [
-        " + ".join(f"pow(log1p({name}) - {at}D, 2)" for name, at in zip(MEASURES, center))
-        for center in sorted(centers, key=lambda center: (sum(center), center))
-    ]
-    distances = F.expr(f"array({', '.join(squares)})")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+def _best_settled(points: DataFrame, runs: list[Centers]) -> Centers:
+    """Move the centers to their means. A run ends when hardly any account changes its role."""
+    earlier, ended = [[] for _ in runs], []
+    means = F.array(*(F.expr(f"sum(weight * point[{axis}]) / sum(weight)") for axis in range(len(MEASURES))))
+    unrest = F.col("weight") * F.when(_nearest("squares") == _nearest("before"), -_SETTLED_SHARE).otherwise(1)
+    measures = means.alias("mean"), F.expr("sum(weight * array_min(squares)) AS cost"), F.sum(unrest).alias("unrest")
+    while runs:
+        placed = _in_each_run(points, runs).withColumn("before", _squares(earlier))
+        roles = sorted(placed.groupBy("run", _nearest("squares")).agg(*measures).collect())
+        stepped, earlier, runs = runs, [], []
+        for run, centers in enumerate(stepped):
+            own = [role for role in roles if role.run == run]
+            if sum(role.unrest for role in own) > 0:
+                earlier.append(centers)
+                runs.append([role.mean for role in own])
+            else:
+                ended.append((sum(role.cost for role in own), [role.mean for role in own]))
+    return min(ended)[1]
 
-def account_roles(edges: DataFrame, n_roles: int = 5, seed: int = 0) -> DataFrame:
-    """Each ``vertex`` with its four measures and a ``role``, numbered from the least connected upwards.
 
-    Distances are between the logarithms of 1 plus each measure. Centers move until hardly any account
-    changes its role.
+def assign_roles(accounts: DataFrame, n_roles: int = 5, seed: int = 0) -> DataFrame:
+    """Add a ``role`` to rows with the four measures, numbered from the least connected upwards.
+
+    Distances are between the logarithms of 1 plus each measure.
     """
+    located = accounts.withColumn("point", F.array(*map(F.log1p, MEASURES)))
+    points = save(located.groupBy("point").agg(F.expr("count(*) AS weight")))
+    if not points.n_rows:
+        return accounts.withColumn("role", F.lit(0))
+    centers = sorted(_best_settled(points.rows, _seeded(points.rows, n_roles, seed)), key=sum)
+    measured = located.withColumn("squares", _squares([centers], "0"))
+    return measured.select(*accounts.columns, _nearest("squares").alias("role"))
+
+
+def account_roles(edges: DataFrame, n_roles: int = 5, seed: int = 0) -> DataFrame:
+    """Each ``vertex`` with its four measures and its role."""
     ties = Ties(edges)
-    accounts = save(ties.accounts(ties.cycles()).select("vertex", *MEASURES))
-    if not accounts.n_rows:
-        return accounts.rows.withColumn("role", F.lit(0))
-
-    points = save(accounts.rows.groupBy(*MEASURES).agg(F.expr("count(*) AS weight")))
-    role, n_moved = _nearest(_first_centers(points, n_roles, seed)), accounts.n_rows
-    while n_moved > _SETTLED_SHARE * accounts.n_rows:
-        centers = [center.mean for center in _weighted_means(points.rows, role).collect()]
-        previous, role = role, _nearest(centers)
-        n_moved = points.rows.where(role != previous).selectExpr("coalesce(sum(weight), 0)").first()[0]
-    return accounts.rows.withColumn("role", role)
+    return assign_roles(save(ties.accounts(ties.cycles()).select("vertex", *MEASURES)).rows, n_roles, seed)

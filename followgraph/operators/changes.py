@@ -40,23 +40,29 @@ def triangles_through(seeds: Saved, graph: DataFrame) -> DataFrame:
     """
     joins = Joins.over(seeds)
     around = graph.selectExpr("stack(2, src, true, dst, dst, false, src) AS (vertex, outward, z)")
-    starts, n_starts = joins.measured(_cheaper_ends(seeds, graph, joins), seeds.n_rows)
-    wedges = join_in_tiles(around, starts, ["vertex", "outward"], joins, n_starts)
+    starts = save(_cheaper_ends(seeds, graph, joins))
+    near = joins.narrow(around, starts.rows.select("vertex", "outward"), starts.n_rows)
+    wedges = join_in_tiles(near, starts.rows, ["vertex", "outward"], joins, starts.n_rows, spread_by=near.columns)
     missing_side = "if(outward, z, y) AS src", "if(outward, x, z) AS dst"
     candidates = save(wedges.where("z <> x AND z <> y").selectExpr("x", "y", "z", "mark", *missing_side))
     found = probe(candidates, graph).where("has_edge").withColumns(smallest_first())
     return found.groupBy("x", "y", "z").agg(F.expr("min(mark) AS min_mark"), F.expr("max(mark) AS max_mark"))
 
 
-def triangle_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """``(x, y, z, change)`` for the triangles that ``events`` have ``gained`` or ``lost``, smallest id first."""
-    either = save(edge_transitions(stored_decisions(edges), event_decisions(events)).where("existed OR exists"))
+def changed_triangles(either: Saved) -> DataFrame:
+    """``triangle_changes`` from the saved ``edge_transitions`` of the edges that existed before or exist now."""
     changed = save(either.rows.where("existed <> exists").selectExpr("src", "dst", "exists AS mark"))
     # A cycle with both an added and a removed edge was never a triangle at either time.
     found = triangles_through(changed, either.rows).where("min_mark = max_mark")
     return found.selectExpr("x", "y", "z", "if(max_mark, 'gained', 'lost') AS change")
 
 
+def triangle_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """``(x, y, z, change)`` for the triangles that ``events`` have ``gained`` or ``lost``, smallest id first."""
+    transitions = edge_transitions(stored_decisions(edges), event_decisions(events))
+    return changed_triangles(save(transitions.where("existed OR exists")))
+
+
 def daily_triangle_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
     """Per UTC day with a new edge: the edges and triangles that follows added, and all triangles so far.
 

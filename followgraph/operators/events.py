@@ -31,9 +31,14 @@ def is_late(late_after: timedelta = LATE_AFTER) -> Column:
     return F.expr(f"unix_micros(received_at) - unix_micros(event_time) > {micros(late_after)}")
 
 
+def is_valid() -> Column:
+    """True for a complete follow or unfollow between different accounts."""
+    return ~is_incomplete() & F.expr("src <> dst AND kind IN ('follow', 'unfollow')")
+
+
 def valid_events(events: DataFrame) -> DataFrame:
-    """The complete follows and unfollows between different accounts. Redelivered copies remain."""
-    return events.where(~is_incomplete()).where("src <> dst AND kind IN ('follow', 'unfollow')")
+    """The valid events. Redelivered copies remain."""
+    return events.where(is_valid())
 
 
 def follows(events: DataFrame) -> DataFrame:

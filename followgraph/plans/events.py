@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from followgraph.jobs.analyses import write_history
 from followgraph.jobs.merging import merge_deliveries
 from followgraph.operators import changes
-from followgraph.plans.terms import CHANGED_GRAPH
+from followgraph.plans.terms import CHANGED_GRAPH, EVENTS, GRAPH
 from followgraph.sources.scratch import scratch_path
 from followgraph.sources.tables import follow_edges, follow_events
 from followgraph.streaming.replay import by_arrival
@@ -19,6 +20,24 @@ def merge_follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_FOLLOW_EVENTS_SQL = f"WITH {CHANGED_GRAPH} SELECT src, dst, followed_at FROM merged"
 
 
+def follow_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the periods in which each follow existed, so that the graph can be studied as of any moment."""
+    return write_history(follow_edges(spark, data_dir), follow_events(spark, data_dir), scratch_path(spark, "output"))
+
+
+FOLLOW_HISTORY_SQL = f"""
+WITH {GRAPH}, {EVENTS},
+states AS (
+    SELECT src, dst, event_time, arg_max(kind, event_id) = 'follow' AS present FROM valid GROUP BY ALL
+    UNION ALL SELECT src, dst, NULL, true FROM simple),
+turns AS (
+    FROM states QUALIFY present <> lag(present, 1, false) OVER (PARTITION BY src, dst ORDER BY event_time NULLS FIRST))
+SELECT src, dst, ((row_number() OVER pair + 1) // 2)::INTEGER AS period_no, event_time AS valid_from,
+    lead(event_time) OVER pair AS valid_to
+FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST) QUALIFY present
+"""
+
+
 def triangle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the triangles that the logged follows and unfollows created and destroyed."""
     return changes.triangle_changes(follow_edges(spark, data_dir), follow_events(spark, data_dir))

@@ -6,12 +6,11 @@ Each query restores its table as text files in scratch space and hands that fold
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.functions.records import EDGE_LINES, EDGE_TOKENS
-from followgraph.jobs import counting, loading
-from followgraph.jobs.output import JobOutput
+from followgraph.jobs import counting, loading, refreshing
 from followgraph.operators import crawls
-from followgraph.plans.terms import CSV_RECORDS, PATH_RECORDS, TOKEN_RECORDS, graph_terms
+from followgraph.plans.terms import CSV_RECORDS, EVENTS, PATH_RECORDS, TOKEN_RECORDS, graph_terms
 from followgraph.sources.scratch import scratch_path
-from followgraph.sources.tables import read_table
+from followgraph.sources.tables import follow_events, read_table
 from followgraph.sources.text import good_records, write_lines
 
 
@@ -44,7 +43,7 @@ def capped_two_hop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token crawl's two-hop paths under an id cap as labelled lines, and read them back."""
     output_dir = scratch_path(spark, "output")
     counting.list_capped_paths(spark, _token_folder(spark, data_dir), output_dir)
-    return spark.read.text(JobOutput(spark, output_dir).stage(counting.PATHS).latest().path).toDF("line")
+    return spark.read.text(f"{output_dir}/{counting.PATHS}").toDF("line")
 
 
 CAPPED_TWO_HOP_JOB_SQL = f"""
@@ -166,3 +165,30 @@ SELECT file_name, count(x) AS n_paths, count(*) FILTER (is_intact) AS n_intact,
 FROM (SELECT DISTINCT file_name FROM path_lines) LEFT JOIN checked USING (file_name)
 GROUP BY file_name
 """
+
+
+def triangle_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build an edge table from the token crawl, and count its paths and triangles after each week's events."""
+    folder, events = _token_folder(spark, data_dir), follow_events(spark, data_dir)
+    return refreshing.refresh_triangles(spark, folder, events, scratch_path(spark, "output"))
+
+
+TRIANGLE_REFRESH_JOB_SQL = f"""
+WITH {TOKEN_RECORDS}, {graph_terms("token_records")}, {EVENTS},
+dated AS (SELECT *, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS received_in FROM valid),
+weeks AS (SELECT DISTINCT received_in AS week_start FROM dated),
+decided AS (
+    FROM weeks JOIN dated ON received_in <= week_start
+    QUALIFY row_number() OVER (PARTITION BY week_start, src, dst ORDER BY event_time DESC, event_id DESC) = 1),
+weekly AS (
+    SELECT week_start, src, dst FROM (FROM weeks, simple) FULL JOIN decided USING (week_start, src, dst)
+    WHERE kind IS DISTINCT FROM 'unfollow'),
+walked AS (
+    SELECT a.week_start, count(*) AS n_paths, count(c.src) // 3 AS n_triangles
+    FROM weekly a JOIN weekly b ON a.week_start = b.week_start AND a.dst = b.src AND a.src <> b.dst
+    LEFT JOIN weekly c ON a.week_start = c.week_start AND c.src = b.dst AND c.dst = a.src GROUP BY ALL)
+SELECT week_start, coalesce(n_edges, 0) AS n_edges, coalesce(n_paths, 0) AS n_paths,
+    coalesce(n_triangles, 0) AS n_triangles
+FROM weeks LEFT JOIN (SELECT week_start, count(*) AS n_edges FROM weekly GROUP BY ALL) USING (week_start)
+LEFT JOIN walked USING (week_start)
+"""

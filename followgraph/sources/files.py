@@ -15,13 +15,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in a folder that match a glob pattern; none if the folder is missing."""
+def _matching(spark: SparkSession, folder: str, pattern: str):
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    matching = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return [status.getPath().getName() for status in system.listStatus(location, matching)]
+    return system.listStatus(location, getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern; none if the folder is missing."""
+    return [status.getPath().getName() for status in _matching(spark, folder, pattern)]
+
+
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of names that ``list_names`` would give, without fetching them."""
+    return len(_matching(spark, folder, pattern))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another, unused path on the same file system."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Outputs that survive a stop without anything being overwritten, renamed or deleted.
+"""Outputs in many parts that survive a stop without anything being overwritten, renamed or deleted.
 
 Every write goes to a new subfolder ``attempt-<number>-<key>`` and counts once it holds ``_SUCCESS``. A
 half-written subfolder is never read, which also holds on object stores without an atomic rename.
@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.errors import UnfinishedInputError
 from followgraph.sources import files
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -69,18 +68,3 @@ class Parts:
         files.touch(self._spark, f"{part.path}/{SUCCESS_MARKER}")
         log.info("Wrote %s", part.path)
         return part
-
-    def publish(self, key: str, write: Writer) -> Part:
-        """Make ``key`` the newest part, which takes no work if it already is."""
-        latest = self.latest()
-        return latest if latest and latest.key == key else self.add(key, write)
-
-
-def resolve(spark: SparkSession, path: str) -> str:
-    """The newest complete part if ``path`` is a folder of parts, so that one job can read another's output."""
-    parts = Parts(spark, path)
-    if not parts.started():
-        return path
-    if latest := parts.latest():
-        return latest.path
-    raise UnfinishedInputError(f"No attempt in {path} was written to its end.")

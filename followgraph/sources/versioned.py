@@ -1,18 +1,18 @@
 """Exactly-once appends and upserts on plain Parquet, for micro-batches and deliveries."""
 
+from bisect import bisect_left
 from collections.abc import Callable
-from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followgraph.errors import UnfinishedInputError
+from followgraph.sources import files
 from followgraph.sources.parts import Part, Parts
 from followgraph.sources.tables import read_parquet
 
-
-def _versions(part: Part) -> range:
-    first, last = part.key.split("-to-")
-    return range(int(first), int(last) + 1)
+# What a batch supersedes stays for this many more batches, for readers that are still at work.
+_GRACE_VERSIONS = 16
 
 
 def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -25,12 +25,19 @@ def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return resolve
 
 
+def kind_of(spark: SparkSession, folder: str) -> str | None:
+    """The ``kind`` of the versioned table in a folder, if it holds one that other jobs may read."""
+    return next((name.removeprefix("_KIND-") for name in files.list_names(spark, folder, "_KIND-*")), None)
+
+
 class VersionedTable:
     """A table that grows by one batch of changes at a time, numbered from 0.
 
     ``resolve`` folds changes into current rows, for example by keeping the newest row of each key; without
     it the table is append-only. Every ``fan_in``-th batch takes in the parts before it, and so on at every
-    scale. Readers therefore open few parts, and a row is rewritten only a few times in the table's life.
+    scale. A part names its first version, which leads to the part before it, so the folder is never listed and a
+    read or a commit opens few parts however long the history is. Superseded parts that this object wrote are removed.
+    ``sorted_by`` lays the rows out so that a filter on that column skips most of them.
     """
 
     def __init__(
@@ -40,47 +47,81 @@ class VersionedTable:
         schema: str,
         resolve: Callable[[DataFrame], DataFrame] = lambda changes: changes,
         fan_in: int = 16,
+        sorted_by: str | None = None,
+        kind: str | None = None,
     ):
         self._spark = spark
-        self._parts = Parts(spark, folder)
+        self._folder = folder
         self._schema = schema
         self._resolve = resolve
         self._fan_in = fan_in
+        self._sorted_by = sorted_by
+        self._kind = kind
+        self._written: dict[range, files.OwnFolder] = {}
+
+    def _part(self, version: int) -> Part | None:
+        return Parts(self._spark, f"{self._folder}/version-{version}").latest()
+
+    def _is_unused(self, version: int) -> bool:
+        return not files.exists(self._spark, f"{self._folder}/_begun/{version}")
 
     def next_version(self) -> int:
         """The version after the last complete one; 0 for a new table."""
-        latest = self._parts.latest()
-        return _versions(latest).stop if latest else 0
+        beyond = 1
+        while not self._is_unused(beyond):
+            beyond *= 2
+        n_begun = bisect_left(range(beyond), True, key=self._is_unused)
+        return n_begun - 1 if n_begun and not self._part(n_begun - 1) else n_begun
 
     def changes(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The unresolved rows. A batch passes its version as ``before``, so that a retry sees the same."""
-        paths, stop = [], inf if before is None else before
-        for part in self._parts.started():
-            if since < _versions(part).stop <= stop and self._parts.is_finished(part):
-                paths.append(part.path)
-                stop = _versions(part).start
+        paths, stop = [], self.next_version() if before is None else before
+        while stop > since:
+            if not (part := self._part(stop - 1)):
+                raise UnfinishedInputError(f"Version {stop - 1} of {self._folder} is unfinished or has expired.")
+            paths.append(part.path)
+            stop = int(part.key.removeprefix("from-"))
         return read_parquet(self._spark, paths, self._schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version."""
         return self._resolve(self.changes(before))
 
-    def commit(self, version: int, changes: DataFrame) -> bool:
-        """Add a batch of changes. Returns False, and writes nothing, if the version is already there."""
+    def commit(self, version: int, changes: DataFrame, keep: str = "true") -> bool:
+        """Add a batch of changes. Returns False, and writes nothing, if the version is already there.
+
+        Earlier rows that fail the SQL condition ``keep`` are let go when their part is taken in.
+        """
         span = 1
         while (version + 1) % (span * self._fan_in) == 0:
             span *= self._fan_in
         first = version + 1 - span
+        if version < self.next_version():
+            return False
         if first < version:
-            changes = self._resolve(changes.unionByName(self.changes(version, since=first)))
-        return self._write(first, version, changes)
+            changes = self._resolve(changes.unionByName(self.changes(version, since=first).where(keep)))
+        self._write(range(first, version + 1), changes)
+        return True
 
     def replace(self, version: int, rows: DataFrame) -> bool:
         """Like ``commit``, for a table that each batch writes whole. A table uses only one of the two."""
-        return self._write(0, version, rows)
-
-    def _write(self, first: int, last: int, rows: DataFrame) -> bool:
-        if last < self.next_version():
+        if version < self.next_version():
             return False
-        self._parts.add(f"{first}-to-{last}", rows.write.parquet)
+        self._write(range(version + 1), rows)
         return True
+
+    def _write(self, versions: range, rows: DataFrame) -> None:
+        last = versions[-1]
+        if self._sorted_by:
+            is_delta = len(versions) == 1 and last > 0
+            rows = rows.sortWithinPartitions(self._sorted_by) if is_delta else rows.orderBy(self._sorted_by)
+        if self._kind and last == 0:
+            files.touch(self._spark, f"{self._folder}/_KIND-{self._kind}")
+        files.touch(self._spark, f"{self._folder}/_begun/{last}")
+        if not files.exists(self._spark, folder := f"{self._folder}/version-{last}"):
+            self._written[versions] = files.OwnFolder(self._spark, folder)
+        Parts(self._spark, folder).add(f"from-{versions.start}", rows.write.parquet)
+
+        settled = next((held[:-1] for held in self._written if held[-1] == last - _GRACE_VERSIONS), ())
+        for superseded in [held for held in self._written if held[-1] in settled]:
+            self._written.pop(superseded).remove()

@@ -3,18 +3,17 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.times import micros, period_number
 from followgraph.operators.events import LATE_AFTER, follows, is_late
 from followgraph.scaling.joins import Joins
 from followgraph.scaling.tiles import join_in_tiles
-from followgraph.sources.scratch import Saved, save, scratch_scope
+from followgraph.sources.scratch import Saved, scratch_scope
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
+from followgraph.streaming.recent import MAX_DISORDER, RecentFollows
 
-_FOLLOW_SCHEMA = "event_id bigint, src bigint, dst bigint, time bigint"
 _CHAIN_SCHEMA = "first_event_id bigint, second_event_id bigint, x bigint, y bigint, z bigint"
 
 
@@ -42,7 +41,7 @@ class TwoHopChains(StreamJob):
     """Appends each chain to ``Chains`` once, whichever of its two follows arrives first.
 
     A stream-stream join would keep all of a hub's follows in one state partition, and would lose chains
-    once a sender's wrong clock had moved its watermark. So follows are kept in the table ``Follows``, and
+    once a sender's wrong clock had moved its watermark. So recent follows are kept in a table, and
     each batch reads back just the span of event time that it can pair with.
     """
 
@@ -52,29 +51,29 @@ class TwoHopChains(StreamJob):
         folder: str,
         within: timedelta = timedelta(hours=1),
         late_after: timedelta = LATE_AFTER,
+        max_disorder: timedelta = MAX_DISORDER,
     ):
         super().__init__(spark, folder)
         self._within = within
         self._late_after = late_after
-        self._follows = VersionedTable(spark, f"{folder}/Follows", _FOLLOW_SCHEMA)
+        self._recent = RecentFollows(spark, folder, late_after, max_disorder)
         self._chains = VersionedTable(spark, f"{folder}/Chains", _CHAIN_SCHEMA)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         timely = follows(stream).where(~is_late(self._late_after))
-        timed = timely.selectExpr("event_id", "src", "dst", "unix_micros(event_time) AS time")
-        return {"Chains": timed.writeStream.foreachBatch(self._extend)}
+        return {"Chains": timely.writeStream.foreachBatch(self._extend)}
 
     @scratch_scope()
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
-        reach = micros(self._within)
-        arrived = save(batch, start=F.expr(f"min(time) - {reach}"), stop=F.expr(f"max(time) + {reach}"))
-        span = F.col("time").between(arrived.measures["start"], arrived.measures["stop"])
-        earlier = self._follows.read(before=batch_id).where(span)
-        both = arrived.rows.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
-        nearby = save(both.groupBy(*earlier.columns).agg(F.expr("bool_and(is_new) AS is_new")))
-        self._chains.commit(batch_id, _new_chains(nearby, self._within))
-        self._follows.commit(batch_id, nearby.rows.where("is_new").drop("is_new"))
+        def publish(nearby: Saved) -> None:
+            self._chains.commit(batch_id, _new_chains(nearby, self._within))
+
+        self._recent.take_in(batch, batch_id, self._within, publish)
 
     def result(self) -> DataFrame:
         """``(first_event_id, second_event_id, x, y, z)`` for each chain."""
         return self._chains.read()
+
+    def overdue_follows(self) -> DataFrame:
+        """The distinct follows that reached this job too far out of order to be paired."""
+        return self._recent.overdue()

@@ -8,20 +8,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.times import micros, period_number
 from followgraph.operators.events import LATE_AFTER, follows, is_late
+from followgraph.sources.scratch import Saved, scratch_scope
 from followgraph.sources.tables import EVENT_SCHEMA
-from followgraph.sources.versioned import VersionedTable, newest_per
+from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
+from followgraph.streaming.recent import MAX_DISORDER, RecentFollows
 
 _HOUR = timedelta(hours=1)
-_COUNT_SCHEMA = "dst bigint, hour_no bigint, clock_hour timestamp, n_follows bigint, version bigint"
+_COUNT_SCHEMA = "dst bigint, hour_start timestamp, n_follows bigint"
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("dst", "hour_start").agg(F.expr("sum(n_follows) AS n_follows"))
+
+
+def _new_counts(nearby: Saved) -> DataFrame:
+    hour_start = F.timestamp_micros(period_number("time", _HOUR) * micros(_HOUR)).alias("hour_start")
+    return _added_up(nearby.rows.where("is_new").select("dst", hour_start, F.lit(1).alias("n_follows")))
 
 
 class HourlyFollows(StreamJob):
-    """Upserts hourly counts into ``Counts`` and appends late follows to ``Late``.
+    """Adds each batch's new follows to the hourly ``Counts``, and appends late follows to ``Late``.
 
-    The stream must be in order of ``received_at``, give or take ``max_disorder``. State is dropped by a
-    watermark on the earlier of an event's two times, so a sender whose clock runs ahead cannot push the
-    watermark past other senders' follows.
+    Lateness is judged by a row's own two times, so batches may come in any order within ``max_disorder``. Every
+    valid follow is counted, late or overdue.
     """
 
     def __init__(
@@ -29,43 +39,32 @@ class HourlyFollows(StreamJob):
         spark: SparkSession,
         folder: str,
         late_after: timedelta = LATE_AFTER,
-        max_disorder: timedelta = timedelta(hours=24),
+        max_disorder: timedelta = MAX_DISORDER,
     ):
         super().__init__(spark, folder)
         self._late_after = late_after
-        self._delay = f"{micros(late_after + max_disorder)} microseconds"
-        newest = newest_per("dst", "hour_no", "clock_hour")
-        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, newest)
+        self._recent = RecentFollows(spark, folder, late_after, max_disorder)
+        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, _added_up)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         valid, late = follows(stream), is_late(self._late_after)
-        hour_no = period_number("unix_micros(event_time)", _HOUR).alias("hour_no")
-        counts = (
-            valid.where(~late)
-            .select("event_id", "dst", hour_no, F.least("event_time", "received_at").alias("clock"))
-            .withWatermark("clock", self._delay)
-            # Copies are first dropped per input partition, so a flood of one event never meets in one task.
-            .withColumn("origin", F.spark_partition_id())
-            .dropDuplicates(["event_id", "clock", "origin"])
-            .dropDuplicates(["event_id", "clock"])
-            .groupBy("dst", "hour_no", F.window("clock", "1 hour"))
-            .agg(F.expr("count(*) AS n_follows"))
-            .selectExpr("dst", "hour_no", "window.start AS clock_hour", "n_follows")
-        )
         return {
-            "Counts": counts.writeStream.outputMode("update").foreachBatch(self._upsert),
+            "Counts": valid.where(~late).writeStream.foreachBatch(self._count),
             "Late": self.append_to("Late", valid.where(late)),
         }
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._counts.commit(batch_id, batch.selectExpr("*", f"{batch_id}L AS version")):
-            self.drain(batch)
+    @scratch_scope()
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        self._recent.take_in(batch, batch_id, timedelta(0), lambda seen: self._counts.commit(batch_id, _new_counts(seen)))
 
     def result(self) -> DataFrame:
         """``(dst, hour_start, n_follows)`` per UTC hour of ``event_time``, open hours included."""
-        hour_start = F.timestamp_micros(F.col("hour_no") * micros(_HOUR)).alias("hour_start")
-        return self._counts.read().groupBy("dst", hour_start).agg(F.expr("sum(n_follows) AS n_follows"))
+        return self._counts.read()
 
     def late_follows(self) -> DataFrame:
         """The distinct follows that came too late to be counted."""
         return self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.folder}/Late").distinct()
+
+    def overdue_follows(self) -> DataFrame:
+        """The distinct follows that the log took in on time, but that reached this job too far out of order."""
+        return self._recent.overdue()

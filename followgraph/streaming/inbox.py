@@ -1,4 +1,4 @@
-"""Streams of the files that appear in a folder, oldest first. A backlog is worked off in batches of bounded size."""
+"""Streams of the files that appear in or below a folder, oldest first. A backlog comes in batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +10,10 @@ BATCH_BYTES = 2048 * MIB
 
 def watch_text_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of ``(file_name, line_text)``."""
-    return as_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder))
+    return as_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, recursiveFileLookup=True))
 
 
 def watch_parquet_files(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of rows with the given schema."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)

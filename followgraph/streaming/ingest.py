@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.records import EDGE_TOKENS
-from followgraph.sources.tables import EDGE_SCHEMA
+from followgraph.jobs.tables import appended_edges
 from followgraph.sources.text import bad_records, good_records
-from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
 from followgraph.streaming.sums import fold_batch, with_running_sums
 
@@ -22,7 +21,7 @@ class EdgeIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._edges = VersionedTable(spark, f"{folder}/Edges", EDGE_SCHEMA)
+        self._edges = appended_edges(spark, f"{folder}/Edges")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         edges = good_records(stream, EDGE_TOKENS).selectExpr("*", "1 AS copies")

@@ -1,0 +1,29 @@
+"""Reading only the part of a sorted table that a batch touches."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Beyond this many accounts, a filter costs more to plan than it saves, and the table is scanned.
+_MAX_LISTED_IDS = 512
+
+
+def few_ids(ids: DataFrame) -> list[int] | None:
+    """The different values of a single column in order, or None if they are too many to list in a filter."""
+    found = ids.distinct().take(_MAX_LISTED_IDS + 1)
+    return sorted(row[0] for row in found) if len(found) <= _MAX_LISTED_IDS else None
+
+
+def _search_tree(column: str, ids: list[int]) -> str:
+    if len(ids) <= 8:
+        return f"{column} IN ({', '.join(f'{value}L' for value in ids)})" if ids else "false"
+    lower, upper = ids[: len(ids) // 2], ids[len(ids) // 2 :]
+    below, above = _search_tree(column, lower), _search_tree(column, upper)
+    return f"(({column} < {upper[0]}L AND {below}) OR ({column} >= {upper[0]}L AND {above}))"
+
+
+def touches(column: str, ids: list[int] | None) -> Column:
+    """True where ``column`` holds one of ``few_ids``, and everywhere if they were too many.
+
+    Parquet judges a long IN list only by its two ends. As a search tree, it skips every page between the ids too.
+    """
+    return F.lit(True) if ids is None else F.expr(_search_tree(column, ids))

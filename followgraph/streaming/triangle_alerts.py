@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from followgraph.jobs.tables import appended_edges
 from followgraph.operators.changes import triangles_through
 from followgraph.operators.edges import simple_edges
 from followgraph.operators.events import follows
-from followgraph.scaling.joins import probe
+from followgraph.scaling.joins import is_among, probe
 from followgraph.sources.scratch import save, scratch_scope
-from followgraph.sources.tables import EDGE_SCHEMA
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
+from followgraph.streaming.touched import few_ids, touches
 
 
 class TriangleAlerts(StreamJob):
@@ -19,26 +20,38 @@ class TriangleAlerts(StreamJob):
 
     A triangle is complete in exactly one batch, the one that brings its last edge, so it is reported once.
     The stream should be in order of ``received_at``, or ``seen_at`` may be off. Unfollows are ignored.
+    The edges are kept sorted by either end, so a small batch reads only the pages around its own accounts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_edges: DataFrame):
         super().__init__(spark, folder)
         self._stored_edges = stored_edges
-        self._edges = VersionedTable(spark, f"{folder}/Edges", EDGE_SCHEMA)
+        self._edges = appended_edges(spark, f"{folder}/Edges", sorted_by="src")
+        self._edges_by_dst = appended_edges(spark, f"{folder}/EdgesByDst", sorted_by="dst")
         self._alerts = VersionedTable(spark, f"{folder}/Alerts", "x bigint, y bigint, z bigint, seen_at timestamp")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._edges.commit(0, simple_edges(self._stored_edges))
+        self._edges_by_dst.commit(0, self._edges.read())
         return {"Alerts": follows(stream).select("src", "dst", "received_at").writeStream.foreachBatch(self._alert)}
 
+    def _edges_around(self, accounts: list[int] | None, before: int) -> DataFrame:
+        """All that a triangle on an edge between two of the accounts can consist of."""
+        outward = self._edges.read(before).where(touches("src", accounts))
+        if accounts is None:
+            return outward
+        return outward.union(self._edges_by_dst.read(before).where(touches("dst", accounts) & ~is_among(accounts, "src")))
+
     @scratch_scope()
     def _alert(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         followed = save(batch.groupBy("src", "dst").agg(F.expr("min(received_at) AS mark")))
-        new_edges = save(probe(followed, self._edges.read(before=version)).where("NOT has_edge").drop("has_edge"))
-        self._edges.commit(version, new_edges.rows.select("src", "dst"))
-        completed = triangles_through(new_edges, self._edges.read(before=version + 1))
-        self._alerts.commit(version, completed.selectExpr("x", "y", "z", "max_mark AS seen_at"))
+        accounts = few_ids(followed.rows.selectExpr("explode(array(src, dst))"))
+        new_edges = save(probe(followed, self._edges_around(accounts, version)).where("NOT has_edge").drop("has_edge"))
+        for table in self._edges, self._edges_by_dst:
+            table.commit(version, new_edges.rows.select("src", "dst"))
+        completed = triangles_through(new_edges, self._edges_around(accounts, version + 1))
+        self._alerts.commit(batch_id, completed.selectExpr("x", "y", "z", "max_mark AS seen_at"))
 
     def result(self) -> DataFrame:
         """``(x, y, z, seen_at)``, smallest id first; ``seen_at`` is when the last edge became known."""

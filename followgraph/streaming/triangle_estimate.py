@@ -1,16 +1,32 @@
 """A running estimate of the triangle count over an endless edge stream, from a sample of fixed size."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.functions.hashing import shuffled
 from followgraph.operators.edges import without_loops
-from followgraph.operators.triangles import triangle_count
+from followgraph.operators.ties import Ties
 from followgraph.sources.scratch import save, scratch_scope
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
 
-_ESTIMATE_SCHEMA = "batch_no bigint, n_colors bigint, n_sampled_edges bigint, est_edges double, est_triangles double"
+_ESTIMATE_SCHEMA = """batch_no bigint, n_colors bigint, n_sampled_edges bigint, est_edges double, est_triangles double,
+    n_sampled_triangles bigint, standard_error double"""
+
+
+def _triangle_sums(sample: DataFrame) -> tuple[int, int, int]:
+    """The triangles, and the ordered pairs of them that share all three accounts or exactly two."""
+    n_cycles = "int(least(xy, yz, zx) > 0) + int(least(xz, zy, yx) > 0) AS n"
+    ties = Ties(sample).triads().selectExpr("stack(3, y, x, y, z, x, z) AS (low, high)", n_cycles).groupBy("low", "high")
+    on_ties = ties.agg(F.expr("sum(n) AS n"), F.expr("sum(n * n) AS n_alike"))
+    sums = on_ties.selectExpr("sum(n) DIV 3", "sum(n_alike) DIV 3", "sum(n * n - n_alike)").first()
+    return tuple(total or 0 for total in sums)
+
+
+def _standard_error(n_alike: int, n_adjacent: int, n_colors: int) -> float:
+    """Triangles that share accounts are sampled together. An empty sample counts as one triangle, not as certainty."""
+    return (max(n_alike, 1) * n_colors**2 * (n_colors**2 - 1) + n_adjacent * n_colors**3 * (n_colors - 1)) ** 0.5
 
 
 def _colors_needed(candidates: DataFrame, n_colors: int, capacity: int) -> tuple[int, int]:
@@ -29,7 +45,7 @@ class TriangleEstimate(StreamJob):
     one edge in c but one triangle in only c squared (Pagh and Tsourakakis, "Colorful triangle counting",
     2012). When it overflows, every color splits in two. The sample depends only on the set of edges seen,
     so repeats, order and batch boundaries change nothing, and the count is exact while all edges fit. Beyond that,
-    the relative error is of the order of ``n_colors / sqrt(est_triangles)``; if that is too much, raise the capacity.
+    ``standard_error`` tells how far off the estimate may be; if that is too much, raise the capacity.
     """
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int = 250_000, seed: int = 0):
@@ -52,12 +68,15 @@ class TriangleEstimate(StreamJob):
         n_colors, n_edges = _colors_needed(candidates.rows, n_colors, self._capacity)
         sample = candidates.rows.where(f"max_colors >= {n_colors}")
         self._sample.replace(batch_id, sample)
-        estimate = triangle_count(sample).selectExpr(
+        n_triangles, n_alike, n_adjacent = _triangle_sums(sample)
+        estimate = batch.sparkSession.range(1, numPartitions=1).selectExpr(
             f"{batch_id}L AS batch_no",
             f"{n_colors}L AS n_colors",
             f"{n_edges}L AS n_sampled_edges",
             f"{n_edges * n_colors}D AS est_edges",
-            f"n_triangles * {n_colors**2}D AS est_triangles",
+            f"{n_triangles * n_colors**2}D AS est_triangles",
+            f"{n_triangles}L AS n_sampled_triangles",
+            f"{_standard_error(n_alike, n_adjacent, n_colors)}D AS standard_error",
         )
         self._estimates.commit(batch_id, estimate)
 

@@ -125,8 +125,9 @@ def approx_hop_plot(rows, data):
 
 
 def stream_triangle_estimate(rows, data):
-    _, _, n_sampled, est_edges, est_triangles = rows[-1]
+    _, _, n_sampled, est_edges, est_triangles, n_sampled_triangles, standard_error = rows[-1]
     assert n_sampled <= 250_000
+    assert n_sampled < len(data.edges) or (n_sampled_triangles, standard_error) == (len(data.triangles), 0)
     assert (est_edges, est_triangles) == approx((len(data.edges), len(data.triangles)), rel=0.1)
 
 

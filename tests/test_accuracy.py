@@ -7,12 +7,15 @@ from math import comb
 import numpy as np
 import pytest
 
+from followgraph.errors import NotConvergedError
 from followgraph.models.closing_edges import predict_closing_edges
 from followgraph.models.embeddings import account_embeddings, similar_accounts
+from followgraph.models.logistic import fit_logistic, tally
 from followgraph.models.rings import score_ring_accounts
+from followgraph.models.roles import MEASURES, assign_roles
 from followgraph.operators import sampling, sketches
 from followgraph.operators.communities import follow_communities
-from followgraph.sources.tables import follow_edges, follow_events, read_table
+from followgraph.sources.tables import follow_edges, follow_events, literal_table, read_table
 from tests import brute_force, promises
 from tests.support import edge_table, rows_of
 
@@ -96,6 +99,24 @@ def test_closing_edge_scores_beat_the_baseline_and_ignore_held_out_events(spark,
     assert np.allclose([row[3] for row in rows_of(blind.scores)], [row[3] for row in rows])
 
 
+def test_loops_that_run_out_of_steps_raise(spark, circles):
+    examples = spark.range(500).selectExpr("id / 100 AS a", "id % 7 AS b", "id % 7 + id % 5 > id / 50 AS label")
+    with pytest.raises(NotConvergedError):
+        fit_logistic(tally(examples, ["a", "b"], 0.1), ["a", "b"], max_steps=2)
+    with pytest.raises(NotConvergedError):
+        follow_communities(edge_table(spark, circles), max_sweeps=1)
+
+
+def test_roles_do_not_overlook_a_far_cloud_of_single_accounts(spark):
+    chance = np.random.default_rng(0)
+    measures = np.vstack([chance.integers(0, 8, (15_000, 4)), np.exp(chance.normal(14, 3, (4000, 4))).astype(int)])
+    accounts = literal_table(spark, measures.tolist(), ", ".join(f"{name} bigint" for name in MEASURES))
+    rows = np.array(rows_of(assign_roles(accounts)))
+    squares, own = brute_force.squares_to_means(np.log1p(rows[:, :4]), rows[:, 4])
+    assert (squares.argmin(axis=1) == own).mean() >= 0.95
+    assert squares[np.arange(len(rows)), own].sum() <= 1.1 * brute_force.best_kmeans_cost(np.log1p(measures), 5)
+
+
 def test_communities_recover_planted_circles_despite_a_hub(spark, circles):
     home = {row.vertex: row.community for row in follow_communities(edge_table(spark, circles)).collect()}
     assert sum(home[account] == account - account % 15 for account in range(300)) >= 285

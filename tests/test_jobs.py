@@ -7,9 +7,9 @@ import pytest
 from followgraph.cli import main
 from followgraph.jobs.analyses import count_triangles_in_slices, estimate_from_edge_sample, report_counts
 from followgraph.jobs.merging import MergedEdges
-from followgraph.jobs.output import JobOutput
+from followgraph.jobs.tables import open_table
 from followgraph.sources.text import read_paths
-from tests.made_up import HOUR, START, write_table
+from tests.made_up import DAY, HOUR, START, write_table
 from tests.support import Stopped, edge_table, rows_of
 
 LINES = ["src,dst", "1,2", "1,2", "2,3", "3,1", "3,30000", "30000,2", "3,62500", "100000,1"]
@@ -42,12 +42,8 @@ def run(spark, capsys):
     return status_and_lines
 
 
-def latest(spark, out, stage):
-    return JobOutput(spark, str(out)).stage(stage).latest().path
-
-
 def n_attempts(out, stage):
-    return len(list((out / stage).iterdir()))
+    return 1 + len(list(out.glob(f"_Earlier/{stage}/*")))
 
 
 @pytest.mark.parametrize(
@@ -63,8 +59,8 @@ def n_attempts(out, stage):
 )
 def test_program_prints_saves_quarantines_and_refuses_a_second_run(spark, run, source, out, command, line):
     assert run(*command.split(), source, out) == (0, [line])
-    assert rows_of(spark.read.text(latest(spark, out, "FinalResult"))) == [(line,)]
-    assert rows_of(spark.read.parquet(latest(spark, out, "Quarantine"))) == [("edges.csv", "src,dst")]
+    assert rows_of(spark.read.text(f"{out}/FinalResult")) == [(line,)]
+    assert rows_of(spark.read.parquet(f"{out}/Quarantine")) == [("edges.csv", "src,dst")]
     assert run(*command.split(), source, out) == (1, [])
 
 
@@ -82,11 +78,15 @@ def test_stored_paths_are_reused_only_if_complete_and_current(spark, run, source
             run("closed-path-count", source, out)
     assert run("closed-path-count", source, out) == totals
     assert n_attempts(out, "Intermediate") == 2
-    stored = rows_of(spark.read.text(latest(spark, out, "Intermediate")))
+    stored = rows_of(spark.read.text(f"{out}/Intermediate"))
     assert stored == [("1,2,3",), ("1,2,3",), ("2,3,1",), ("3,1,2",), ("3,1,2",)]
     assert read_paths(spark, f"{out}/Intermediate").count() == 5
 
     assert run("closed-path-count", source, out, "--cap", 30001) == (0, ["DISTINCT_TRIANGLES:2", "TRIANGLE_COUNT:8"])
+    assert run("closed-path-count", source, out) == totals
+    assert n_attempts(out, "Intermediate") == 3
+    assert rows_of(spark.read.text(f"{out}/Intermediate")) == stored
+    assert rows_of(spark.read.text(f"{out}/FinalResult")) == [(line,) for line in totals[1]]
     (source / "edges.csv").write_text("1,2\n2,3\n3,1")
     assert run("closed-path-count", source, out, "--cap", 30001) == (0, ["DISTINCT_TRIANGLES:1", "TRIANGLE_COUNT:3"])
 
@@ -94,7 +94,7 @@ def test_stored_paths_are_reused_only_if_complete_and_current(spark, run, source
 def test_loading_twice_keeps_one_copy(spark, run, source, out):
     assert run("load-edge-lines", source / "edges.csv", out) == run("load-edge-lines", source, out) == (0, [])
     assert n_attempts(out, "Table") == n_attempts(out, "Quarantine") == 1
-    assert spark.read.parquet(latest(spark, out, "Table")).count() == 8
+    assert spark.read.parquet(f"{out}/Table").count() == 8
 
 
 def test_one_job_reads_the_stage_of_another_but_only_once_it_is_complete(run, source, out, stop_before_marker):
@@ -107,11 +107,74 @@ def test_one_job_reads_the_stage_of_another_but_only_once_it_is_complete(run, so
     assert run(*count) == (0, ["DISTINCT_TRIANGLES:2"])
 
 
+def test_a_merged_table_is_read_whole_and_without_its_removals(run, edge_file, out, tmp_path):
+    first, second = tmp_path / "first.parquet", tmp_path / "second.parquet"
+    write_table(first, "follow_events", [(1, 5, 6, "follow", START, START), (2, 6, 7, "follow", START, START)])
+    write_table(second, "follow_events", [(3, 7, 5, "follow", START, START), (4, 1, 2, "unfollow", START, START)])
+    assert run("merge-events", edge_file, out, first, second) == (0, [])
+    assert run("sliced-triangle-count", out / "Edges", out / "count", "--n-slices", 1) == (0, ["DISTINCT_TRIANGLES:2"])
+
+
+def test_an_ingested_table_is_read_whole(run, source, out):
+    for name, text in (("a.txt", "5,6 6,7"), ("later/b.txt", "7,5")):
+        (source / name).parent.mkdir(exist_ok=True)
+        (source / name).write_text(text)
+        assert run("stream-ingest", source, out) == (0, [])
+    assert run("sliced-triangle-count", out / "Edges", out / "count", "--n-slices", 1) == (0, ["DISTINCT_TRIANGLES:3"])
+
+
+def test_files_in_subfolders_are_never_passed_over(run, source, edge_file, out):
+    (source / "sub").mkdir()
+    (source / "sub" / "more.txt").write_text("7,8 8,9")
+    assert run("capped-edge-count", source, out) == (1, [])
+    assert run("capped-edge-count", source / "*", out) == (0, ["COUNT:8"])
+    assert run("sliced-triangle-count", edge_file.parent, out / "count") == (1, [])
+
+
+@pytest.mark.parametrize("command", ["capped-edge-count", "two-hop-count", "load-edge-lines"])
+def test_only_bad_records_pass_through_scratch_space(run, source, out, saved_sizes, command):
+    assert run(command, source, out)[0] == 0
+    assert saved_sizes == [1]
+
+
 def test_validation_report(spark, run, source, out):
     assert run("validate", source, out) == (0, [])
     assert rows_of(spark.read.csv(str(out), header=True)) == [("edges.csv", "8", "0", "0", "0", "1", "false")]
 
 
+def test_validation_lists_empty_files_and_keeps_namesakes_apart(spark, run, tmp_path, out):
+    for day, text in (("day1", "1,2"), ("day2", "")):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "a b.txt").write_text(text)
+    assert run("validate", tmp_path / "day*", out) == (0, [])
+    report = spark.read.csv(str(out), header=True).select("file_name", "n_edges", "is_clean")
+    assert rows_of(report) == [("day1/a b.txt", "1", "true"), ("day2/a b.txt", "0", "true")]
+
+
+def test_the_weekly_refresh_resumes_and_leaves_a_table_for_other_jobs(spark, run, source, out, stop_before_marker):
+    events, week = out.parent / "events.parquet", 7 * DAY
+    log = [(1, 1, 2, "unfollow", START, START), (2, 1, 2, "follow", START + HOUR, START + week)]
+    write_table(events, "follow_events", [*log, (3, None, 2, "follow", START, START + 2 * week)])
+    stop_before_marker("Weeks/attempt-00000003")
+    with pytest.raises(Stopped):
+        run("refresh-triangles", source, events, out)
+    assert run("refresh-triangles", source, events, out) == (0, ["TRIANGLES_2025-02-24:1", "TRIANGLES_2025-03-03:2"])
+    assert run("refresh-triangles", source, events, out) == (0, [])
+    assert open_table(spark, f"{out}/Edges").count() == 7
+    assert rows_of(MergedEdges(spark, str(out)).quarantined().select("event_id")) == [(3,)]
+    write_table(events, "follow_events", [*log, (4, 2, 3, "unfollow", START, START)])
+    assert run("refresh-triangles", source, events, out) == (1, [])
+
+
+def test_the_history_gives_the_edges_of_any_instant(spark, run, edge_file, out):
+    events = out.parent / "events.parquet"
+    write_table(events, "follow_events", [(1, 1, 2, "unfollow", START, START), (2, 1, 2, "follow", START + DAY, START)])
+    assert run("history", edge_file, events, out) == (0, [])
+    for day, n_edges in {"2025-02-28": 5, "2025-03-01": 4, "2025-03-02": 5}.items():
+        assert run("edges-as-of", out / "History", day, out / day) == (0, [])
+        assert spark.read.parquet(str(out / day)).count() == n_edges
+
+
 def test_written_paths_can_be_rechecked_against_another_edge_file(spark, run, edge_file, source, out):
     assert run("write-paths", edge_file, out / "paths") == (0, [])
     assert run("recheck-paths", out / "paths", source / "edges.csv", out / "report") == (0, [])
@@ -133,15 +196,15 @@ def test_sliced_count_goes_on_after_a_stop(spark, run, edge_file, out, stop_befo
     with pytest.raises(Stopped):
         run("sliced-triangle-count", edge_file, out)
     assert run("sliced-triangle-count", edge_file, out) == (0, ["DISTINCT_TRIANGLES:2"])
-    assert n_attempts(out, "Slices") == 5
+    assert (len(list(out.glob("Slices/*"))), n_attempts(out, "Ties")) == (5, 1)
     other_graph = edge_table(spark, "-1,0 0,1 1,-1")
     assert rows_of(count_triangles_in_slices(other_graph, str(out))) == [(0, 0), (1, 0), (2, 0), (3, 1)]
 
 
 def test_renumbering_writes_the_mapping_and_all_edges(spark, run, edge_file, out):
     assert run("renumber", edge_file, out) == (0, [])
-    assert rows_of(spark.read.parquet(latest(spark, out, "Mapping"))) == [(1, 2, 3), (2, 4, 0), (3, 3, 1), (9, 3, 2)]
-    assert rows_of(spark.read.parquet(latest(spark, out, "Edges"))) == [(0, 1), (1, 2), (1, 3), (2, 0), (2, 0), (3, 0)]
+    assert rows_of(spark.read.parquet(f"{out}/Mapping")) == [(1, 2, 3), (2, 4, 0), (3, 3, 1), (9, 3, 2)]
+    assert rows_of(spark.read.parquet(f"{out}/Edges")) == [(0, 1), (1, 2), (1, 3), (2, 0), (2, 0), (3, 0)]
 
 
 def test_merge_survives_late_events_repeats_and_a_stop(spark, run, edge_file, out, tmp_path, stop_before_marker):
@@ -151,14 +214,14 @@ def test_merge_survives_late_events_repeats_and_a_stop(spark, run, edge_file, ou
     late = [(3, 1, 2, "follow", START, now), (4, 5, 6, "unfollow", START, now), (5, 9, 2, "unfollow", START, now)]
     write_table(second, "follow_events", [*late, (6, None, 6, "follow", now, now)])
 
-    stop_before_marker("Edges/attempt-00000003")
+    stop_before_marker("Edges/version-2")
     with pytest.raises(Stopped):
         run("merge-events", edge_file, out, first, second)
     assert run("merge-events", edge_file, out, first, second, first) == (0, [])
     table = MergedEdges(spark, str(out))
     assert rows_of(table.edges().select("src", "dst")) == [(2, 3), (3, 1), (3, 9), (5, 6)]
     assert rows_of(table.quarantined().select("event_id")) == [(6,)]
-    assert n_attempts(out, "Edges") == 4
+    assert len(list(out.glob("Edges/version-*/attempt-*"))) == 4
 
 
 def test_any_query_can_be_written_out(spark, run, odd_dir, out):

@@ -7,11 +7,14 @@ import pytest
 
 import followgraph as fg
 from followgraph.errors import NoSharedFolderError
+from followgraph.sources import files
 from followgraph.sources.files import OwnFolder
 from followgraph.sources.parts import Parts, fingerprint
 from followgraph.sources.scratch import save, shared_root
+from followgraph.sources.stages import Stage
 from followgraph.sources.versioned import VersionedTable, newest_per
-from tests.support import Stopped, edge_table, rows_of
+from followgraph.streaming.touched import touches
+from tests.support import Stopped, edge_table, plan_metric, rows_of
 
 
 def text_file(folder, *lines):
@@ -77,15 +80,21 @@ def test_fingerprint_ignores_order_but_not_repeats_or_direction(spark):
 
 def test_a_half_written_part_is_skipped_and_left_in_place(spark, tmp_path, stop_before_marker):
     parts, write = Parts(spark, str(tmp_path)), spark.range(1).write.parquet
-    first = parts.publish("a", write)
+    first = parts.add("a", write)
     stop_before_marker("-b")
     with pytest.raises(Stopped):
-        parts.publish("b", write)
-    assert parts.publish("a", write) == first
-    assert [parts.publish("b", write).attempt, parts.publish("a", write).attempt] == [3, 4]
+        parts.add("b", write)
+    assert parts.latest() == first
+    assert [parts.add("b", write).attempt, parts.add("a", write).attempt] == [3, 4]
     assert len(list(tmp_path.iterdir())) == 4
 
 
+def test_a_stage_that_lacks_a_file_is_written_again(spark, tmp_path):
+    stage = Stage(spark, str(tmp_path), "Table")
+    next(Path(stage.publish("a", lambda: spark.range(9, numPartitions=3))).glob("part-*")).unlink()
+    assert spark.read.parquet(stage.publish("a", lambda: spark.range(9))).count() == 9
+
+
 def test_versioned_table_upserts_once_and_compacts(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint, version int", newest_per("id"), fan_in=3)
     for version in (0, 1, 1, 2, 0, 2, 3):
@@ -102,3 +111,26 @@ def test_appended_rows_are_read_once_at_every_version_from_few_parts(spark, tmp_
     for before in range(12):
         assert rows_of(table.read(before)) == [(number,) for number in range(before)]
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+
+
+def test_a_long_history_costs_few_file_calls_and_superseded_parts_expire(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    (tmp_path / "_begun").mkdir()
+    for version in range(10_000):
+        (tmp_path / "_begun" / str(version)).touch()
+    for version in range(9_999, 10_020):
+        table.replace(version, spark.range(version, version + 1, numPartitions=1))
+    assert len(list(tmp_path.glob("version-*"))) == 17
+
+    calls, locate = [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda *arguments: calls.append(arguments[1]) or locate(*arguments))
+    assert rows_of(table.read()) == [(10_019,)]
+    assert len(calls) < 40 and str(tmp_path) not in calls
+
+
+def test_a_sorted_table_is_read_only_where_it_is_touched(spark, tmp_path):
+    table, ids = VersionedTable(spark, str(tmp_path), "id bigint", sorted_by="id"), list(range(7, 4_000_000, 300_000))
+    table.commit(0, spark.range(4_000_000).selectExpr("id * 999983 % 4000000 AS id"))
+    touched = table.read().where(touches("id", ids))
+    assert rows_of(touched) == [(value,) for value in ids]
+    assert plan_metric(table.read().where(touches("id", ids)), "Scan", "numOutputRows") < 400_000

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from followgraph.cli import main
 from followgraph.plans import streams
-from followgraph.sources.tables import EDGE_SCHEMA, follow_edges, follow_events
+from followgraph.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA, follow_edges, follow_events
 from followgraph.streaming.chains import TwoHopChains
 from followgraph.streaming.follower_counts import FollowerCounts
 from followgraph.streaming.hourly_follows import HourlyFollows
@@ -106,6 +106,25 @@ def test_late_follows_go_to_the_side_output(spark, tmp_path):
     assert rows_of(job.late_follows().select("event_id")) == [(2,)]
 
 
+def test_an_unordered_backlog_in_small_batches_loses_no_follow(spark, odd_dir, tmp_path):
+    follow_events(spark, odd_dir).repartition(3).write.parquet(str(tmp_path / "inbox"))
+    job = HourlyFollows(spark, str(tmp_path / "job"))
+    job.run(watch_parquet_files(spark, str(tmp_path / "inbox"), EVENT_SCHEMA, batch_bytes=1))
+    assert_matches_definition(job.result().toArrow(), streams.STREAM_HOURLY_FOLLOWS_SQL, odd_dir)
+
+
+def test_old_follows_expire_and_one_behind_them_is_set_aside(spark, tmp_path):
+    job, deliveries = HourlyFollows(spark, str(tmp_path / "job"), max_disorder=DAY), []
+    memory = job._recent._follows
+    memory._fan_in = 2
+    for event_id, time in enumerate([START, START + 9 * DAY, START]):
+        write_table(tmp_path / str(event_id), "follow_events", [(event_id, 1, 2, "follow", time, time)])
+        deliveries.append(spark.read.parquet(str(tmp_path / str(event_id))))
+    assert rows_of(replay(job, deliveries).select("n_follows")) == [(1,), (1,)]
+    assert rows_of(job.overdue_follows().select("event_id")) == [(2,)]
+    assert rows_of(memory.read().select("event_id")) == [(1,)]
+
+
 def test_estimate_stays_within_capacity_whatever_the_batches(spark, data_root, tmp_path):
     edges = follow_edges(spark, data_root / "sf0.01")
     in_two, in_one = (
@@ -114,4 +133,7 @@ def test_estimate_stays_within_capacity_whatever_the_batches(spark, data_root, t
     )
     assert all(n_colors > 1 and n_sampled <= 12_000 for _, n_colors, n_sampled, *_ in in_two)
     assert in_two[-1][1:] == in_one[-1][1:]
-    assert in_two[-1][-1] == pytest.approx(len(Dataset(data_root / "sf0.01").triangles), rel=0.25)
+    *_, estimate, n_sampled_triangles, standard_error = in_two[-1]
+    n_triangles = len(Dataset(data_root / "sf0.01").triangles)
+    assert estimate == pytest.approx(n_triangles, rel=0.25) and 0 < n_sampled_triangles < estimate
+    assert abs(estimate - n_triangles) < 3 * standard_error < n_triangles
