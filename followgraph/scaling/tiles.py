@@ -17,15 +17,15 @@ from followgraph.scaling.joins import Joins, row_bytes, scatter
 _MAX_TILED_KEYS = 20_000
 
 
-def _strip_counts(left: DataFrame, right: DataFrame, keys: list[str], weights: tuple[str, str]) -> DataFrame:
-    side, most = settings.group_rows(left.sparkSession), settings.max_splits(left.sparkSession)
+def _strip_counts(left: DataFrame, right: DataFrame, keys: list[str], weights: tuple[str, str], side: int) -> DataFrame:
+    most = settings.max_splits(left.sparkSession)
     from_left = left.selectExpr(*keys, f"{weights[0]} AS n_left", "0 AS n_right")
     from_right = right.selectExpr(*keys, "0 AS n_left", f"{weights[1]} AS n_right")
     return (
         from_left.union(from_right)
         .groupBy(*keys)
         .agg(F.expr("greatest(sum(n_left), 1D) AS n_left"), F.expr("greatest(sum(n_right), 1D) AS n_right"))
-        .where(f"n_left * n_right > {side * side}")
+        .where(f"greatest(n_left, n_right) > {side}")
         .orderBy(F.expr("n_left * n_right").desc(), *keys)
         .limit(_MAX_TILED_KEYS)
         .selectExpr(
@@ -53,19 +53,21 @@ def join_in_tiles(
     *,
     spread_by: Sequence[str] = (),
     weights: tuple[str, str] = ("1", "1"),
+    strip_rows: int | None = None,
 ) -> DataFrame:
     """The inner join of two tables that may both hold many rows of a key.
 
     ``n_right`` bounds the rows of ``right``. If they can be broadcast, nothing is tiled. Unless one id is too
     large for that, ``left`` is then partitioned by any ``spread_by`` columns, so that a later grouping on those
     needs no shuffle. ``weights`` name a column on each side that tells how many rows one row stands for.
+    A strip has about ``strip_rows`` rows, by default the session's group size.
     """
     if joins.fits(n_right * row_bytes(right)):
         if spread_by:
             columns = spread_by if spread_by == left.columns or not joins.is_lopsided else left.columns
             left = left.repartition(settings.shuffle_partitions(left.sparkSession), *columns)
         return left.join(F.broadcast(right), keys)
-    strips = _strip_counts(left, right, keys, weights)
+    strips = _strip_counts(left, right, keys, weights, strip_rows or settings.group_rows(left.sparkSession))
     left_tiles = _into_tiles(left, strips, keys, "_left", "_right")
     # Tiling copies rows by a factor that is not known here, so this has to be a join that can spill.
     right_tiles = _into_tiles(right, strips, keys, "_right", "_left").hint("merge")
