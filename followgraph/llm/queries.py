@@ -29,8 +29,8 @@ def _count(values: Column | str) -> Column:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards of nearly equal bytes, with equal texts kept together."""
-    sharded = assign_shards(tables.documents(spark, data_dir).withColumn("text_crc32", F.crc32(utf8())), N_SHARDS)
-    return sharded.selectExpr(
+    docs = _texts(spark, data_dir).withColumn("text_crc32", F.crc32(utf8()))
+    return assign_shards(docs, N_SHARDS, keep_text=False).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
 

@@ -123,13 +123,13 @@ def stored_order() -> Column:
     return F.struct(part.alias("part"), split.alias("split"), row.alias("row"))
 
 
-def assign_shards(docs: DataFrame, n_shards: int, order: Column | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, order: Column | None = None, keep_text: bool = True) -> DataFrame:
     """Add each document's ``size`` (its UTF-8 bytes plus 16), its ``shard``, and its ``slot`` from 0 in the shard.
 
     Equal texts form a group that is never divided and stands where its first member does in ``order``, by default
     ``doc_id``. Shards are contiguous runs of groups, and no other such cut has a smaller largest shard. A group that
     outweighs a whole shard lies alone, and the remaining shards are balanced without it. No shard is empty unless
-    there are fewer groups than shards.
+    there are fewer groups than shards. Without ``keep_text`` the result lacks ``text``, and no text is shuffled.
 
     Null and empty texts are one group. Nulls come first in the order, and ties go by the digest of the text. Each
     copy of a repeated row has a slot of its own. An empty table gives no rows; clashing columns are replaced.
@@ -141,6 +141,8 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Column | None = None) -
     size = F.length(utf8()).cast("bigint") + RECORD_OVERHEAD
     order = F.col("doc_id") if order is None else order
     members = packed(docs, digest=digest(utf8()), piece=piece, size=size, order=order)
+    if not keep_text:
+        members = members.withColumn("row", F.col("row").dropFields("text"))
     layout = _laid_out(members)
     first_ranks = _first_ranks(layout.where("stop > start"), n_shards)
 
