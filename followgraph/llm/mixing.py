@@ -96,7 +96,8 @@ def _queued(rows: DataFrame, ties: list[Column]) -> DataFrame:
     sources = sources.withColumn("n_ranges", F.ceil(share * settings.max_splits(rows.sparkSession)))
     ranged = rows.join(F.broadcast(sources), "source_no").withColumn("range", F.expr("shiftright(draw * n_ranges, 32)"))
     so_far = F.sum("count").over(Window.partitionBy("source_no").orderBy("range"))
-    offsets = ranged.groupBy("source_no", "range").count().withColumn("before", so_far - F.col("count"))
+    # One row for each source and each split at most, whatever the number of documents.
+    offsets = ranged.groupBy("source_no", "range").count().coalesce(1).withColumn("before", so_far - F.col("count"))
     in_range = F.row_number().over(Window.partitionBy("source_no", "range").orderBy("draw", *ties)) - 1
     return ranged.join(F.broadcast(offsets), ["source_no", "range"]).withColumn("rank", F.col("before") + in_range)
 
