@@ -29,7 +29,7 @@ class MergedEdges:
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery of events, and quarantine those with a null. One that was applied is skipped."""
         key = delivery.select(fingerprint("event_id")).first()[0]
-        if any(part.key == key for part in self._quarantine.finished()):
+        if any(self._quarantine.finished(key)):
             return
         self._decisions.commit(self._decisions.next_version(), latest_decisions(event_decisions(delivery)))
         # Written last, the delivery's quarantine is also its receipt.

@@ -43,18 +43,19 @@ class Parts:
         self._spark = spark
         self._folder = folder
 
-    def started(self) -> list[Part]:
-        """All parts, complete or not, newest first."""
-        names = filter(None, map(_PART_NAME.fullmatch, files.list_names(self._spark, self._folder, "attempt-*")))
+    def started(self, key: str = "*") -> list[Part]:
+        """All parts, or all with one key, complete or not, newest first."""
+        listed = files.list_names(self._spark, self._folder, f"attempt-????????-{key}")
+        names = filter(None, map(_PART_NAME.fullmatch, listed))
         return sorted((Part(int(name[1]), name[2], f"{self._folder}/{name[0]}") for name in names), reverse=True)
 
     def is_finished(self, part: Part) -> bool:
         """Tell whether a part was written to its end."""
         return files.exists(self._spark, f"{part.path}/{SUCCESS_MARKER}")
 
-    def finished(self) -> Iterator[Part]:
+    def finished(self, key: str = "*") -> Iterator[Part]:
         """The complete parts, newest first."""
-        return filter(self.is_finished, self.started())
+        return filter(self.is_finished, self.started(key))
 
     def latest(self) -> Part | None:
         """The newest complete part."""
@@ -62,7 +63,7 @@ class Parts:
 
     def add(self, key: str, write: Writer) -> Part:
         """Have ``write`` fill a new part."""
-        attempt = 1 + max((part.attempt for part in self.started()), default=0)
+        attempt = 1 + files.count(self._spark, self._folder, "attempt-*")
         part = Part(attempt, key, f"{self._folder}/attempt-{attempt:08d}-{key}")
         write(part.path)
         files.touch(self._spark, f"{part.path}/{SUCCESS_MARKER}")

@@ -151,6 +151,25 @@ def account_embeddings(rows, data):
     assert all(len(vector) == 32 and abs(np.linalg.norm(vector) - 1) < 1e-5 for _, vector in rows)
 
 
+def similar_accounts(rows, data):
+    account_embeddings([row[:2] for row in rows], data)
+    if not rows:
+        return
+    index, k = {vertex: at for at, vertex in enumerate(data.vertices)}, min(10, len(rows) - 1)
+    vectors, listed = np.array([row[1] for row in rows]), np.array([[index[other] for other in row[2]] for row in rows])
+    distances = 1 - vectors @ vectors.T + 9 * np.eye(len(rows))
+    assert all(len(set(row[2])) == k and row[3] == sorted(row[3]) for row in rows)
+    assert np.allclose([row[3] for row in rows], np.take_along_axis(distances, listed, 1), atol=1e-4)
+    assert np.mean([row[3] for row in rows]) <= 1.15 * np.sort(distances)[:, :k].mean() + 1e-4
+
+    circles = np.eye(len(rows), dtype=np.float32)
+    for src, dst in data.edges:
+        circles[index[src], index[dst]] = circles[index[dst], index[src]] = 1
+    shared = circles / circles.sum(axis=1) @ circles
+    overlap = shared / (np.diag(shared)[:, None] + np.diag(shared) - shared) - np.eye(len(rows))
+    assert np.take_along_axis(overlap, listed, 1).sum() >= 0.4 * np.sort(overlap)[:, -k:].sum()
+
+
 def _ranks_no_worse(scores, baseline, labels, min_per_class, slack):
     if min(sum(labels), len(labels) - sum(labels)) >= min_per_class:
         assert brute_force.roc_area(scores, labels) >= brute_force.roc_area(baseline, labels) - slack

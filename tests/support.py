@@ -89,10 +89,10 @@ def _kind(arrow_type):
     return f"list of {arrow_type.value_type}" if pa.types.is_list(arrow_type) else str(arrow_type).split("[")[0]
 
 
-def assert_matches_definition(result: pa.Table, sql: str, data_dir: Path):
+def assert_matches_definition(result: pa.Table, sql: str, data_dir: Path, tables=tuple(SCHEMAS)):
     """Compare column names, column types and rows with what DuckDB makes of ``sql``."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in tables:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = pa.table(database.sql(sql))
     assert [(f.name, _kind(f.type)) for f in result.schema] == [(f.name, _kind(f.type)) for f in expected.schema]

@@ -16,7 +16,7 @@ QUERIES = catalog()
 LOOPS = ["strong_components", "core_numbers", "spread_distances", "weak_components", "cycle_core", "cycle_truss"]
 REACH = ["top_missing_closers", "follow_suggestions", "two_hop_audience"]
 JOINING = ["triangles", "closed_paths", "two_hop_paths", "triad_census", "follow_suggestions", "weak_components"]
-INEXACT = ["approx_hop_plot", "approx_three_hop_audience", "account_roles"]
+INEXACT = ["approx_hop_plot", "approx_three_hop_audience", "account_roles", "similar_accounts"]
 
 CASES = [
     pytest.param(dataset, session, name, id=f"{dataset}-{session.__name__}-{name}")
