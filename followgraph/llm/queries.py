@@ -1,4 +1,9 @@
-"""The corpus operators with their production settings, as functions of ``(spark, data_dir)``."""
+"""The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
+
+Where SQL can state a result, its plain DuckDB definition stands beside the query, and the tests hold the query to it.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,8 @@ from followgraph.llm.toxicity import fit_toxicity, score_toxicity
 
 N_SHARDS = 40
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.documents(spark, data_dir).select("doc_id", "text")
@@ -49,12 +56,55 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)),
+phrases AS (
+    SELECT item_id::VARCHAR AS item_id, least(len(words), 13) AS size,
+        array_to_string(words[start : start + 12], ' ') AS phrase
+    FROM texts, unnest(generate_series(1, greatest(len(words) - 12, 1))) starts(start)
+    WHERE texts.item_id IS NOT NULL AND len(words) > 0),
+passages AS (
+    SELECT doc_id, size, unnest(generate_series(1, len(words) - size + 1)) AS start,
+        unnest([array_to_string(words[s : s + size - 1], ' ') FOR s IN range(1, len(words) - size + 2)]) AS phrase
+    FROM texts, (SELECT DISTINCT size FROM phrases) WHERE doc_id IS NOT NULL),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM passages JOIN phrases USING (phrase, size))
+SELECT doc_id, max(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT hits.item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.8 between sets of word pairs."""
     grouped = near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=2))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[s : s + 1], ' ') FOR s IN range(1, greatest(len(words), 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards the text labelled as good, and whether the draw keeps it."""
     docs = _texts(spark, data_dir)
