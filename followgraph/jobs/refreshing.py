@@ -24,8 +24,9 @@ _EPOCH = date(1970, 1, 1)
 
 def _edges_and_paths(edges: DataFrame) -> DataFrame:
     """One row for a table of distinct edges. Paths back to their start are taken off as mutual follows."""
-    ends = linked_pairs(edges).toDF("a", "b", "ab", "ba").selectExpr("stack(2, a, ab, ba, b, ba, ab) AS (v, n_out, n_in)")
-    accounts = ends.groupBy("v").agg(
+    pairs = linked_pairs(edges).toDF("a", "b", "ab", "ba")
+    ends = pairs.selectExpr("stack(2, a, ab, ba, b, ba, ab) AS (vertex, n_out, n_in)")
+    accounts = ends.groupBy("vertex").agg(
         F.expr("sum(n_out) AS n_edges"), F.expr("sum(n_in) * sum(n_out) - sum(n_in * n_out) AS n_paths")
     )
     return accounts.selectExpr("ifnull(sum(n_edges), 0) AS n_edges", "ifnull(sum(n_paths), 0) AS n_paths")

@@ -6,7 +6,6 @@ step in one Spark job over all points, and the run that ends best is kept.
 """
 
 import json
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

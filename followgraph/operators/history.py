@@ -12,12 +12,13 @@ HISTORY_SCHEMA = "src bigint, dst bigint, period_no int, valid_from timestamp, v
 
 def _turns(decisions: DataFrame, within: list[str], present_at_first: bool | None) -> DataFrame:
     """The decisions that differ from the one before them, for each pair and value of the ``within`` columns."""
-    before = F.lag("is_present", 1, present_at_first).over(Window.partitionBy("src", "dst", *within).orderBy("event_time"))
+    in_time = Window.partitionBy("src", "dst", *within).orderBy("event_time")
+    before = F.lag("is_present", 1, present_at_first).over(in_time)
     return decisions.withColumn("before", before).where("NOT is_present <=> before").drop("before")
 
 
 def follow_history(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """A row for each unbroken period in which an edge existed, from ``valid_from`` up to but not including ``valid_to``.
+    """A row for each unbroken period in which an edge existed, from ``valid_from`` to just before ``valid_to``.
 
     A stored edge's first period has no start, and a period that lasts has no end. Of the events in one instant, the
     one with the largest id decides.
@@ -27,9 +28,8 @@ def follow_history(edges: DataFrame, events: DataFrame) -> DataFrame:
     # Repeats are first dropped minute by minute, so that a flood of events on one pair does not meet in one task.
     thinned = _turns(decided.withColumn("minute", F.expr("unix_seconds(event_time) DIV 60")), ["minute"], None)
     in_time = Window.partitionBy("src", "dst").orderBy("event_time")
-    periods = _turns(thinned, [], False).withColumns(
-        {"period_no": F.count_if("is_present").over(in_time).cast("int"), "valid_to": F.lead("event_time").over(in_time)}
-    )
+    period_no, valid_to = F.count_if("is_present").over(in_time).cast("int"), F.lead("event_time").over(in_time)
+    periods = _turns(thinned, [], False).withColumns({"period_no": period_no, "valid_to": valid_to})
     return periods.where("is_present").selectExpr("src", "dst", "period_no", "event_time AS valid_from", "valid_to")
 
 

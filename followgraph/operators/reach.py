@@ -29,7 +29,7 @@ class _TwoHops:
         return self.joins.lookup(legs, wanted, end, how="left_semi", at_most=at_most)
 
     def listed(self, first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
-        """``(x, z, n_listed, n_busy)`` for each pair that the legs join, with its further paths through busy accounts."""
+        """``(x, z, n_listed, n_busy)`` for each pair that the legs join, with its paths through busy accounts."""
         at_most = self.graph.n_rows + self.accounts.n_rows
         paths = join_in_tiles(first_legs, second_legs, ["y"], self.joins, at_most, spread_by=["x"])
         pairs = paths.where("x <> z").groupBy("x", "z").agg(F.expr("count(*) AS n_listed"))

@@ -65,7 +65,8 @@ class Ties:
     @classmethod
     def from_table(cls, rows: DataFrame, strategy: Strategy = "auto") -> "Ties":
         """The ties in a stored table of ``ranked_ties``."""
-        n_rows, n_edges, *workload = rows.selectExpr("count(*)", "ifnull(sum(up + down), 0)", *_WORKLOAD.values()).first()
+        sizes = rows.selectExpr("count(*)", "ifnull(sum(up + down), 0)", *_WORKLOAD.values())
+        n_rows, n_edges, *workload = sizes.first()
         ties = cls.__new__(cls)
         ties._adopt(rows, n_rows, n_edges, strategy, *workload)
         return ties

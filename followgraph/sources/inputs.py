@@ -13,9 +13,9 @@ def _listed(scan: DataFrame) -> list[str]:
 
 
 def input_files(spark: SparkSession, path: str) -> list[str]:
-    """The files that Spark reads at ``path``. Raises if it would skip any in subfolders, or if a job left it unfinished."""
+    """The files that Spark reads at ``path``. Raises if it would skip any, or if a job has left them unfinished."""
     require_finished(spark, path)
     found = _listed(spark.read.text(path))
     if skipped := set(_listed(spark.read.text(path, recursiveFileLookup=True))).difference(found):
-        raise UnknownLayoutError(f"{path} has files in subfolders, such as {min(skipped)}. Name those to read by a glob.")
+        raise UnknownLayoutError(f"{path} has files in subfolders, such as {min(skipped)}. Name them by a glob.")
     return found

@@ -43,7 +43,7 @@ class Stage:
         self._earlier = f"{output_dir}/_Earlier/{name}"
 
     def publish(self, key: str, rows: Callable[[], DataFrame], file_format: str = "parquet") -> str:
-        """Make the result named ``key`` the current one, and return its folder. ``rows`` is called only if it is new."""
+        """Make the result named ``key`` current and return its folder. ``rows`` is called only if it is new."""
         current = _finished_key(self._spark, self.path)
         if current == key:
             return self.path

@@ -30,7 +30,8 @@ def read_lines(spark: SparkSession, path: str, every_file: bool = False) -> Data
     depth = max(map(len, paths), default=1) - len(commonprefix([steps[:-1] for steps in paths]))
     lines = spark.read.text(path).select("_metadata.file_path", "value")
     if every_file:
-        lines = lines.union(literal_table(spark, [("/".join(steps), "") for steps in paths], "path string, line string"))
+        blanks = [("/".join(steps), "") for steps in paths]
+        lines = lines.union(literal_table(spark, blanks, "file_path string, value string"))
     # Paths come as URIs, in which a plus sign stands for itself.
     encoded = F.replace(F.substring_index("file_path", "/", -depth), F.lit("+"), F.lit("%2B"))
     file_name = F.when(encoded.contains("%"), F.url_decode(encoded)).otherwise(encoded)

@@ -15,6 +15,8 @@ from followgraph.streaming.touched import few_ids, touches
 _COUNT_SCHEMA = "vertex bigint, n_followers bigint, net_change bigint, version bigint"
 _FIRST_COUNTS = ("count(*) AS n_followers", "0L AS net_change", "0L AS version")
 
+_newest = newest_per("vertex")
+
 
 class FollowerCounts(StreamJob):
     """Upserts the accounts that a batch acts on into ``Counts``, starting from ``stored_edges``.
@@ -28,7 +30,7 @@ class FollowerCounts(StreamJob):
         super().__init__(spark, folder)
         self._stored_edges = stored_edges
         self._decisions = decided_edges(spark, f"{folder}/Decisions", sorted_by="src")
-        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, newest_per("vertex"), sorted_by="vertex")
+        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, _newest, sorted_by="vertex")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._decisions.commit(0, stored_decisions(self._stored_edges).distinct())
@@ -48,7 +50,7 @@ class FollowerCounts(StreamJob):
         earlier = joins.narrow(decisions, pairs, arrived.n_rows)
         transitions = edge_transitions(earlier, arrived.rows).where("is_touched")
         changes = transitions.selectExpr("dst AS vertex", "int(exists) - int(existed) AS change")
-        previous = newest_per("vertex")(joins.narrow(counts, accounts, arrived.n_rows))
+        previous = _newest(joins.narrow(counts, accounts, arrived.n_rows))
         updated = (
             previous.unionByName(changes, allowMissingColumns=True)
             .groupBy("vertex")

@@ -55,7 +55,10 @@ class HourlyFollows(StreamJob):
 
     @scratch_scope()
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        self._recent.take_in(batch, batch_id, timedelta(0), lambda seen: self._counts.commit(batch_id, _new_counts(seen)))
+        def publish(nearby: Saved) -> None:
+            self._counts.commit(batch_id, _new_counts(nearby))
+
+        self._recent.take_in(batch, batch_id, timedelta(0), publish)
 
     def result(self) -> DataFrame:
         """``(dst, hour_start, n_follows)`` per UTC hour of ``event_time``, open hours included."""

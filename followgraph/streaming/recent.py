@@ -36,7 +36,7 @@ class RecentFollows:
         self._overdue = VersionedTable(spark, f"{folder}/Overdue", EVENT_SCHEMA)
         self._horizon = VersionedTable(spark, f"{folder}/Horizon", "horizon bigint")
 
-    def take_in(self, timely: DataFrame, batch_id: int, reach: timedelta, publish: Callable[[Saved], object]) -> None:
+    def take_in(self, timely: DataFrame, batch_id: int, reach: timedelta, publish: Callable[[Saved], None]) -> None:
         """Hand ``publish`` the distinct follows of a batch and the earlier ones within ``reach`` of its span of time.
 
         They have ``event_id``, ``src``, ``dst``, the event's ``time`` in microseconds, and ``is_new``.
@@ -52,7 +52,8 @@ class RecentFollows:
         )
         span = F.col("time").between(arrived.measures["start"], arrived.measures["stop"])
         earlier = self._follows.read(before=batch_id).where(span)
-        both = arrived.rows.where(in_order).selectExpr(*_FOLLOW, "true AS is_new").union(earlier.selectExpr("*", "false"))
+        fresh = arrived.rows.where(in_order).selectExpr(*_FOLLOW, "true AS is_new")
+        both = fresh.union(earlier.selectExpr("*", "false"))
         nearby = save(both.groupBy(*earlier.columns).agg(F.expr("bool_and(is_new) AS is_new")))
         publish(nearby)
 

@@ -40,7 +40,8 @@ class TriangleAlerts(StreamJob):
         outward = self._edges.read(before).where(touches("src", accounts))
         if accounts is None:
             return outward
-        return outward.union(self._edges_by_dst.read(before).where(touches("dst", accounts) & ~is_among(accounts, "src")))
+        inward = self._edges_by_dst.read(before).where(touches("dst", accounts))
+        return outward.union(inward.where(~is_among(accounts, "src")))
 
     @scratch_scope()
     def _alert(self, batch: DataFrame, batch_id: int) -> None:

@@ -18,8 +18,8 @@ _ESTIMATE_SCHEMA = """batch_no bigint, n_colors bigint, n_sampled_edges bigint,
 def _triangle_sums(sample: DataFrame) -> tuple[int, int, int]:
     """The triangles, and the ordered pairs of them that share all three accounts or exactly two."""
     n_cycles = "int(least(xy, yz, zx) > 0) + int(least(xz, zy, yx) > 0) AS n"
-    ties = Ties(sample).triads().selectExpr("stack(3, y, x, y, z, x, z) AS (low, high)", n_cycles).groupBy("low", "high")
-    on_ties = ties.agg(F.expr("sum(n) AS n"), F.expr("sum(n * n) AS n_alike"))
+    ties = Ties(sample).triads().selectExpr("stack(3, y, x, y, z, x, z) AS (low, high)", n_cycles)
+    on_ties = ties.groupBy("low", "high").agg(F.expr("sum(n) AS n"), F.expr("sum(n * n) AS n_alike"))
     sums = on_ties.selectExpr("sum(n) DIV 3", "sum(n_alike) DIV 3", "sum(n * n - n_alike)").first()
     return tuple(total or 0 for total in sums)
 

@@ -1,6 +1,6 @@
 """The building blocks give plain answers and spread a hot key over the tasks."""
 
-from itertools import accumulate, permutations
+from itertools import accumulate, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,7 +116,7 @@ def test_all_tasks_share_the_paths_of_a_clique(either_way):
 def test_peeling_a_tube_leaves_the_settled_triangles_alone(spark, saved_sizes):
     rings = [[100 + 4 * level + place for place in range(4)] for level in range(8)]
     ties = [(ring[place], ring[place - 1]) for ring in rings for place in range(4)]
-    ties += [(lower[at], upper[at - turn]) for lower, upper in zip(rings, rings[1:]) for at in range(4) for turn in (0, 1)]
+    ties += [(lower[at], upper[at - turn]) for lower, upper in pairwise(rings) for at in range(4) for turn in (0, 1)]
     edges = [*permutations(range(50), 2), *ties, *(tie[::-1] for tie in ties)]
     assert rows_of(cycle_truss(edge_table(spark, edges))) == brute_force.cycle_truss(brute_force.Graph(edges))
     # The ties, the triangles, their support, and the triangles that remain.
