@@ -21,7 +21,7 @@ from followgraph.llm.support.tasks import per_row, summed
 from followgraph.scaling.running import running_totals
 
 # Weights are those of a passage of this many n-grams with the whole text's make-up, so that length does not decide.
-REFERENCE_LENGTH = 256
+PASSAGE_NGRAMS = 256
 
 _NOT_PUNCTUATION = bytes(code for code in range(256) if code in WHITE_SPACE or code not in NOT_ALPHANUMERIC)
 _START, _DITTO = 0, 1
@@ -94,13 +94,13 @@ class Resample:
         kernel = partial(_summed_ratios, np.rint(log_ratios * _FIXED_POINT).astype(np.int64))
         ratios = per_row(kernel, "n_ngrams bigint, log_ratio double", utf8("row.text"))
         rated = packed(docs, noise=-F.log(-F.log(uniform(seed)))).select("*", once(ratios))
-        log_weight = REFERENCE_LENGTH * F.try_divide("log_ratio", "n_ngrams")
+        log_weight = PASSAGE_NGRAMS * F.try_divide("log_ratio", "n_ngrams")
         self._keyed = rated.withColumns({"log_weight": log_weight, "gumbel_key": log_weight + F.col("noise")})
 
         self._keys = settle(
             self._keyed.select("row.doc_id", "n_ngrams", "log_ratio", "log_weight", "gumbel_key"),
             n_weighted=F.count("log_weight"),
-            n_alike=F.count(F.when(F.col("log_weight") >= REFERENCE_LENGTH * log(min_ratio), 1)),
+            n_alike=F.count(F.when(F.col("log_weight") >= PASSAGE_NGRAMS * log(min_ratio), 1)),
         )
         self.k = self._keys.measures["n_alike"] if k is None else min(k, self._keys.measures["n_weighted"])
         self._is_drawn: Column = F.ifnull(F.col("gumbel_key") >= self._kth_key(), F.lit(False))

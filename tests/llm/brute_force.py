@@ -54,8 +54,8 @@ def contamination(text, items, size):
 
 
 def runs_of(places):
-    starts, stops = (place for place in places if place - 1 not in places), (p + 1 for p in places if p + 1 not in places)
-    return tuple(zip(sorted(starts), sorted(stops)))
+    starts = sorted(place for place in places if place - 1 not in places)
+    return tuple(zip(starts, sorted(place + 1 for place in places if place + 1 not in places)))
 
 
 def repeat_cuts(texts, length):

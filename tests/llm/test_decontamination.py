@@ -40,7 +40,8 @@ def test_hits_are_those_of_a_plain_search(small, search):
         n_words, hit, item_ids = brute_force.contamination(row.text, ITEMS, 13)
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= n_words)
-        assert tuple((span.first_word, span.first_word + span.n_words) for span in row.spans) == brute_force.runs_of(hit)
+        word_runs = tuple((span.first_word, span.first_word + span.n_words) for span in row.spans)
+        assert word_runs == brute_force.runs_of(hit)
         missed = [word for at, word in enumerate(brute_force.plain_words(row.text)) if at not in hit]
         assert brute_force.plain_words(row.clean_text) == missed and (hit or row.clean_text == row.text)
 

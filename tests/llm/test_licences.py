@@ -6,14 +6,15 @@ from followgraph.sources.tables import literal_table
 from tests.llm.made_up import bag, corpus, numbered, odd_rows, prose
 from tests.support import final_plan
 
-MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+MIT = FULL_TEXTS["MIT"]
+REWORDED_BSD = FULL_TEXTS["BSD-3-Clause"].replace("holder", "owner").replace("2.", "*")
 
 # The copyright holders are made up. A case is a text, the licence that it is, and all that it holds.
 CASES = [
     (f"MIT Licence\r\n\r\nCopyright (c) 2031 Ada Example\r\n\r\n{MIT.upper()}", "MIT", ["MIT"]),
     ("// " + MIT.replace("sublicense", "sub-licence").replace(" and ", " &\n// ").replace('"', "“"), "MIT", ["MIT"]),
     (MIT.replace("or copyright holders", "or\ncopyright holders"), "MIT", ["MIT"]),
-    (f"© Example\nAll rights reserved.\n{BSD.replace('holder', 'owner').replace('2.', '*')}", "BSD-3-Clause", ["BSD-3-Clause"]),
+    (f"© Example\nAll rights reserved.\n{REWORDED_BSD}", "BSD-3-Clause", ["BSD-3-Clause"]),
     (MIT.replace("without restriction", "with restriction"), None, []),
     (f"{prose(1)}\n\n{MIT}\n\n{prose(2)}", None, ["MIT"]),
     (f"Licensed under CC BY-NC 4.0.\n{prose(1)}\nAll rights reserved.", None, ["CC-BY-NC-4.0", ALL_RIGHTS_RESERVED]),

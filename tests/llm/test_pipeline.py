@@ -25,7 +25,7 @@ PLANTED = [
 def folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = CLEAN + [(1000 + at, text, "books") for at, text in enumerate(PLANTED)]
-    documents = [{"doc_id": at, "text": text, "lang": "en", "source": name, "n_chars": len(text)} for at, text, name in rows]
+    documents = [dict(doc_id=at, text=text, lang="en", source=source, n_chars=len(text)) for at, text, source in rows]
     marks = pa.array([1] * 200, pa.int32())
     pq.write_table(pa.Table.from_pylist(documents), folder / "documents.parquet")
     pq.write_table(pa.table({"doc_id": range(200), "quality": marks}), folder / "labels.parquet")

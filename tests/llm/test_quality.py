@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from followgraph.llm import quality
-from followgraph.llm.quality import REFERENCE_LENGTH, Resample, fit_log_ratios
+from followgraph.llm.quality import PASSAGE_NGRAMS, Resample, fit_log_ratios
 from followgraph.sources.tables import literal_table
 from tests.llm.made_up import bag, binary, corpus, numbered, odd_rows, prose, words
 
@@ -30,7 +30,7 @@ def test_unlabelled_clean_text_stays_and_junk_goes(large):
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(small):
     log_ratios = np.zeros(1000)
     for buckets, _ in quality._ngrams(binary(["heavy"]), len(log_ratios)):
-        log_ratios[buckets] = log(3) / REFERENCE_LENGTH
+        log_ratios[buckets] = log(3) / PASSAGE_NGRAMS
     drawn = bag(Resample(corpus(small, numbered(["heavy", "light"] * 10_000)), log_ratios, k=800).kept(), "text")
     assert drawn.total() == 800 and drawn["heavy",] / 800 == pytest.approx(0.75, abs=0.05)
 

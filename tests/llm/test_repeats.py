@@ -11,7 +11,8 @@ from tests.llm.made_up import corpus, edited, numbered, odd_rows, prose
 def _assert_exact(spark, rows, length, **options):
     found = remove_repeats(corpus(spark, rows), length, **options).collect()
     expected = [(*row[:2], *cut) for row, cut in zip(rows, brute_force.repeat_cuts([row[1] for row in rows], length))]
-    assert Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in found) == Counter(expected)
+    cuts = [(*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in found]
+    assert Counter(cuts) == Counter(expected)
     assert all(row.n_bytes == len((row.text or "").encode()) == row.n_removed + len(row.kept_bytes) for row in found)
 
 
