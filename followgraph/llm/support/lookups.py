@@ -41,10 +41,9 @@ class Lookup:
         self._measures = {name: value or 0 for name, value in self._saved.measures.items()}
         self.rows, self.n_rows = self._saved.rows, self._saved.n_rows
 
-    def onto(self, rows: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
-        """Join the table, without ``uses``, onto ``rows``. ``renamed`` gives new names to its columns or its key."""
-        table, key = self.rows.withColumnsRenamed(renamed), renamed.get(self._key, self._key)
-        n_bytes = self._measures["n_bytes"]
+    def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the table, without ``uses``, onto ``rows``."""
+        table, key, n_bytes = self.rows, self._key, self._measures["n_bytes"]
         if n_bytes <= self._spark._jconf.autoBroadcastJoinThreshold():
             return rows.join(F.broadcast(table.drop("uses")), key, how)
         method = "shuffle_hash" if n_bytes < _TASK_HASH_BYTES * settings.shuffle_partitions(self._spark) else "merge"
@@ -52,13 +51,14 @@ class Lookup:
         if self._measures["most_uses"] <= share:
             return rows.join(table.drop("uses").hint(method), key, how)
 
-        # No more than max_splits keys can each have more than one such share of all uses.
-        n_salts = F.greatest(F.ceil(F.col("uses") / share), F.lit(1))
-        hot = table.where(F.col("uses") > share).select(key, n_salts.alias("n_salts"))
+        # A key gets a salt for each such share, rounded up to a power of two. Fewer than max_splits keys need any.
+        n_salts = F.expr(f"IF(uses > {share}, int(pow(2, ceil(log2(uses / {share})))), 1)")
+        row_salts = F.lit(1)
+        for n, hot_keys in table.where(F.col("uses") > share).groupBy(n_salts).agg(F.collect_list(key)).collect():
+            row_salts = F.when(F.col(key).isin(hot_keys), n).otherwise(row_salts)
         # The caller's packed columns may be of types that cannot be hashed.
         working = [name for name in rows.columns if name != "row"]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *working), F.ifnull("n_salts", F.lit(1)))
-        salted = rows.join(F.broadcast(hot), key, "left").withColumn("salt", salt).drop("n_salts")
+        salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *working), row_salts))
         copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("uses")
         return salted.join(copies.hint(method), [key, "salt"], how).drop("salt")
 
