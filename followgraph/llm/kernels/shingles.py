@@ -12,6 +12,7 @@ EMPTY_BIN = np.iinfo(np.uint64).max
 
 _LOW_HALF = 0xFFFFFFFF
 _VALUE_BITS = 48
+_THROWS_AT_ONCE = 1 << 15
 
 
 class ShingleSets(NamedTuple):
@@ -27,8 +28,8 @@ class ShingleSets(NamedTuple):
 
 
 def _numbered(codes: np.ndarray) -> tuple[np.ndarray, int]:
-    encoded = pa.array(codes).dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    different, numbers = np.unique_inverse(codes)
+    return numbers, len(different)
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> ShingleSets:
@@ -66,19 +67,21 @@ def sketches(sets: ShingleSets, n_bins: int) -> np.ndarray:
     A set leaves once it is full, after about n + t log t throws for n shingles and t bins. Two sketches agree in a
     bin with the probability of their Jaccard similarity, and the number of such bins obeys Chernoff bounds.
     """
-    sketch = np.full((len(sets.sizes), n_bins), EMPTY_BIN)
+    sketch = np.full((len(sets.sizes), n_bins), EMPTY_BIN, np.uint64)
     unfilled = np.flatnonzero(sets.sizes)
     hashes, row_starts = sets.hashes, owners(sets.sizes) * n_bins
-    for round_no, salt in enumerate(mix(np.arange(1, 2 * n_bins + 1, dtype=np.uint64))):
-        if not len(unfilled):
-            break
-        thrown = mix(hashes ^ salt)
-        bins = ((thrown & _LOW_HALF) * n_bins >> 32).view(np.int64) if round_no < n_bins else round_no - n_bins
-        np.minimum.at(sketch.ravel(), row_starts + bins, thrown >> (64 - _VALUE_BITS) | round_no << _VALUE_BITS)
+    rounds = np.arange(2 * n_bins, dtype=np.uint64)[:, None]
+    while len(unfilled):
+        # A later round never displaces an earlier one, so few shingles can take many rounds at once.
+        now, rounds = np.split(rounds, [1 + _THROWS_AT_ONCE // len(hashes)])
+        thrown = mix(hashes ^ mix(now + 1))
+        bins = (thrown & _LOW_HALF) * n_bins >> 32
+        bins[now[:, 0] >= n_bins] = now[now[:, 0] >= n_bins] - n_bins
+        values = thrown >> (64 - _VALUE_BITS) | now << _VALUE_BITS
+        np.minimum.at(sketch.ravel(), (row_starts + bins.view(np.int64)).ravel(), values.ravel())
         stays = sketch[unfilled].max(axis=1) == EMPTY_BIN
-        if not stays.all():
-            in_play = np.repeat(stays, sets.sizes[unfilled])
-            hashes, row_starts, unfilled = hashes[in_play], row_starts[in_play], unfilled[stays]
+        in_play = np.repeat(stays, sets.sizes[unfilled])
+        hashes, row_starts, unfilled = hashes[in_play], row_starts[in_play], unfilled[stays]
     return sketch
 
 
