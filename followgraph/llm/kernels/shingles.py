@@ -13,6 +13,7 @@ EMPTY_BIN = np.iinfo(np.uint64).max
 _LOW_HALF = 0xFFFFFFFF
 _VALUE_BITS = 48
 _THROWS_AT_ONCE = 1 << 15
+_COLUMNS_AT_ONCE = 1 << 12
 
 
 class ShingleSets(NamedTuple):
@@ -109,3 +110,18 @@ def overlaps(left: pa.Array, right: pa.Array, n_words: int) -> tuple[np.ndarray,
     is_shared = sets.members.take(np.searchsorted(sets.members, sought), mode="clip") == sought
     n_shared = sums(is_shared.astype(np.int64), sizes)
     return n_shared, sizes + sets.sizes[other] - n_shared
+
+
+def block_overlaps(left: pa.Array, right: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``overlaps`` as matrices, for each of ``left`` with each of ``right``: products over the shingles of both."""
+    sets = shingle_sets(pa.concat_arrays([left, right]), n_words)
+    text, code = sets.members >> 32, sets.members & _LOW_HALF
+    on_both_sides = np.isin(code, np.intersect1d(code[text < len(left)], code[text >= len(left)]))
+    (column, n_columns), text = _numbered(code[on_both_sides]), text[on_both_sides]
+    n_shared = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, n_columns, _COLUMNS_AT_ONCE):
+        holds = np.zeros((len(sets.sizes), min(_COLUMNS_AT_ONCE, n_columns - first)), np.float32)
+        taken = (first <= column) & (column < first + _COLUMNS_AT_ONCE)
+        holds[text[taken], column[taken] - first] = 1
+        n_shared += (holds[: len(left)] @ holds[len(left) :].T).astype(np.int64)
+    return n_shared, sets.sizes[: len(left), None] + sets.sizes[len(left) :] - n_shared

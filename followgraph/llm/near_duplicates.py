@@ -2,31 +2,34 @@
 
 No bucket is cut short and none is expanded into all its pairs. First each text is compared with the most central
 text of each of its buckets, which settles most groups of any size in linear work. After that, only pairs from
-different groups can change anything. Small buckets give those pairs directly, and crowded ones through a prefix
-filter (Xiao, Wang, Lin and Yu, 2008), which passes over a pair only if it cannot reach the threshold.
+different groups can change anything. Small buckets give those pairs directly. Crowded ones go through a prefix filter
+(Xiao, Wang, Lin and Yu, 2008), which passes over a pair only if it cannot reach the threshold. The few texts that it
+leaves in doubt about a whole crowd are compared with that crowd in blocks, which yield links between groups.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.llm.kernels.arrays import lists, ranges, structs
-from followgraph.llm.kernels.shingles import band_keys, overlaps, rarest_first, shingle_sets, sketches
+from followgraph.llm.kernels.shingles import band_keys, block_overlaps, overlaps, rarest_first, shingle_sets, sketches
 from followgraph.llm.support.columns import WORD, digest, once, packed, text_or_empty, unpacked, utf8
 from followgraph.llm.support.distinct_texts import distinct_texts, with_first_copy
 from followgraph.llm.support.lookups import Lookup, settle
 from followgraph.llm.support.tasks import per_row, summed
 from followgraph.operators.components import connected_labels
-from followgraph.scaling.joins import Joins
-from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import Saved
 
 _FREQUENCY_BUCKETS = 1 << 20
 
+# One side of a block holds about this many shingles, with each text counting as at least so many.
+_BLOCK_SHINGLES, _LEAST_SHINGLES = 1 << 17, 128
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -113,23 +116,58 @@ def _open_entries(members: DataFrame, labels: DataFrame, bodies: DataFrame, simi
     return settle(entries)
 
 
-def _pairs_across_groups(entries: Saved) -> DataFrame:
-    """Under each key, pair the texts outside the key's largest group with those of all other groups."""
-    groups = entries.rows.groupBy("key", "label").agg(F.expr("count(*) AS n"), F.expr("min(size) AS size"))
+def _links_in_block(similarity: Similarity, block: pa.Table) -> pa.Table:
+    left, right = (block.filter(pc.field("is_left") == side) for side in (True, False))
+    texts = (side["text"].combine_chunks() for side in (left, right))
+    n_shared, n_united = block_overlaps(*texts, similarity.shingle_words)
+    one, other = np.nonzero(100 * n_shared >= similarity.min_percent * n_united)
+    links = pa.table({"src": left["label"].take(one), "dst": right["label"].take(other)})
+    return links.filter(pc.field("src") != pc.field("dst")).group_by(["src", "dst"]).aggregate([])
+
+
+def _links_with_crowds(entries: DataFrame, bodies: DataFrame, similarity: Similarity) -> Saved:
+    """Compare each outsider with all texts under its keys, once however many keys they share.
+
+    Outsiders with the same least key form a party, which meets everyone under any key of its members.
+    """
+    of_text = "party", "text_no", "label", "size"
+    outsiders = entries.where("is_outsider").selectExpr("*", "min(key) OVER (PARTITION BY text_no) AS party")
+    met = outsiders.select("party", "key").distinct().join(entries, "key")
+    sides = outsiders.selectExpr(*of_text, "true AS is_left").union(met.selectExpr(*of_text, "false"))
+    sides = settle(sides.distinct()).rows
+    n_strips = f"ceil(sum(IF({{}}, greatest(size, {_LEAST_SHINGLES}), 0)) / {_BLOCK_SHINGLES})"
+    parties = sides.groupBy("party").agg(
+        F.expr(n_strips.format("is_left")).alias("n_left"),
+        F.expr(n_strips.format("NOT is_left")).alias("n_right"),
+        F.count("*").alias("uses"),
+    )
+    stripped = Lookup(parties, "party").onto(sides).join(bodies, "text_no").selectExpr(
+        "*",
+        "pmod(hash(text_no), IF(is_left, n_left, n_right)) AS own",
+        "explode(sequence(0, IF(is_left, n_right, n_left) - 1)) AS other",
+    )
+    block = "IF(is_left, own * n_right + other, other * n_right + own) AS block"
+    blocks = stripped.selectExpr("party", block, "is_left", "label", "text").groupBy("party", "block")
+    return settle(blocks.applyInArrow(lambda rows: _links_in_block(similarity, rows), "src bigint, dst bigint"))
+
+
+def _bridges(entries: DataFrame, bodies: DataFrame, similarity: Similarity) -> list[Saved]:
+    """Links between groups. Under any key, one end of such a link is an outsider to the key's largest group."""
+    groups = entries.groupBy("key", "label").agg(F.expr("count(*) AS n"), F.expr("min(size) AS size"))
     keys = groups.groupBy("key").agg(
         F.expr("max(struct(n, label)) AS main"), F.expr("min(size) AS least_size"), F.expr("sum(n) AS uses")
     )
-    live = settle(Lookup(keys.where("main.n < uses"), "key").onto(entries.rows).where("reach >= least_size"))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        described = (f"{column} AS {name}_{column}" for column in ("label", "size", "reach"))
-        return rows.selectExpr("key", f"text_no AS {name}", f"label = main.label AS {name}_is_main", *described)
+    mixed = Lookup(keys.where("main.n < uses").withColumn("is_crowded", F.col("uses") > similarity.small_bucket), "key")
+    in_reach = mixed.onto(entries).where("reach >= least_size").selectExpr("*", "label <> main.label AS is_outsider")
+    live = settle(in_reach, any_crowded=F.expr("bool_or(is_crowded AND is_outsider)"))
 
-    outsiders, everyone = side(live.rows, "src").where("NOT src_is_main"), side(live.rows, "dst")
-    joins = Joins(live.rows.select("key"), live.n_rows, "shuffle")
-    met = join_in_tiles(outsiders, everyone, ["key"], joins, live.n_rows)
-    in_reach = met.where("src_size <= dst_reach AND dst_size <= src_reach")
-    return in_reach.where("dst_is_main OR src_label < dst_label").select("src", "dst")
+    few = live.rows.where("NOT is_crowded").select("key", F.struct("text_no", "label", "size", "reach"))
+    met = few.toDF("key", "one").join(few.toDF("key", "other"), "key")
+    pairs = met.where("one.label < other.label AND one.size <= other.reach AND other.size <= one.reach")
+    found = [_confirmed(pairs.selectExpr("one.text_no AS src", "other.text_no AS dst"), bodies, similarity)]
+    if live.measures["any_crowded"]:
+        found.append(_links_with_crowds(live.rows.where("is_crowded"), bodies, similarity))
+    return [links for links in found if links.n_rows]
 
 
 def _labels(links: DataFrame) -> DataFrame:
@@ -148,8 +186,8 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     links = _confirmed(_pairs_with_leaders(members.rows, similarity.min_percent), bodies.rows, similarity)
     labels = _labels(links.rows)
     entries = _open_entries(members.rows, labels, bodies.rows, similarity)
-    if entries.n_rows and (bridges := _confirmed(_pairs_across_groups(entries), bodies.rows, similarity)).n_rows:
-        labels = _labels(labels.toDF("src", "dst").union(bridges.rows.select("src", "dst")))
+    if entries.n_rows and (bridges := _bridges(entries.rows, bodies.rows, similarity)):
+        labels = _labels(reduce(DataFrame.union, [*(more.rows.select("src", "dst") for more in bridges), labels]))
     for finished in members, bodies, links, entries:
         finished.discard()
     return texts.rows.join(labels, "text_no", "left").selectExpr(

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from followgraph.llm.kernels import anchors
 from followgraph.llm.kernels.fm_index import FMIndex
 from followgraph.llm.kernels.hidden_markov import HiddenMarkov
-from followgraph.llm.kernels.shingles import EMPTY_BIN, band_keys, overlaps, shingle_sets, sketches
+from followgraph.llm.kernels.shingles import EMPTY_BIN, band_keys, block_overlaps, overlaps, shingle_sets, sketches
 from followgraph.llm.kernels.suffix_sorting import SuffixOrder
 from followgraph.llm.kernels.words import NOT_ALPHANUMERIC, split_words
 from followgraph.llm.near_duplicates import Similarity
@@ -19,6 +19,7 @@ from tests.llm.made_up import binary, prose
 
 quickly = settings(max_examples=60, deadline=None, database=None)
 short_texts = st.text("ab A\n", max_size=30)
+repetitive_bytes = st.sampled_from([b"\x00", b"\xff", b"ab", b"a" * 20, b"0123456789" * 3])
 
 
 @quickly
@@ -41,7 +42,7 @@ def test_the_fm_index_locates_every_occurrence(text, phrase):
 
 
 @quickly
-@given(st.lists(st.sampled_from([b"\x00", b"\xff", b"ab", b"a" * 20, b"0123456789" * 3]), max_size=40), st.integers(8, 70))
+@given(st.lists(repetitive_bytes, max_size=40), st.integers(8, 70))
 def test_deep_shallow_sorting_orders_suffixes_and_marks_equal_ones(parts, length):
     text = b"".join(parts) + bytes(length)
     suffixes = np.arange(len(text) - length + 1)
@@ -71,6 +72,9 @@ def test_overlaps_are_exact(pairs, size):
     n_shared, n_united = overlaps(*map(binary, zip(*pairs)), size)
     sets = [(brute_force.shingles(one, size), brute_force.shingles(other, size)) for one, other in pairs]
     assert list(zip(n_shared, n_united)) == [(len(one & other), len(one | other)) for one, other in sets]
+    as_matrices = np.dstack(block_overlaps(*map(binary, zip(*pairs)), size)).tolist()
+    assert as_matrices == [[[len(one & other), len(one | other)] for _, other in sets] for one, _ in sets]
+    assert block_overlaps(binary([]), binary(pairs[0]), size)[0].shape == (0, 2)
 
 
 @pytest.mark.parametrize("n_united", [5, 100, 3000])

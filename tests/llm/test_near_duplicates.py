@@ -35,11 +35,25 @@ def test_two_large_groups_that_share_buckets_cost_few_comparisons(small, monkeyp
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    monkeypatch.delattr(near_duplicates, "_links_with_crowds")
     bases = prose("base", 200), edited(prose("base", 200), "cousin", 7)
     _assert_exact(small, numbered(edited(bases[at % 2], at, 1) for at in range(600)), Similarity())
     assert len(compared) == 2 and sum(compared) < 10 * 600
 
 
+def test_texts_that_link_to_only_a_few_of_a_crowd_are_found_in_blocks(large, monkeypatch):
+    n_links, compare = [], near_duplicates._links_with_crowds
+
+    def counting(*arguments):
+        n_links.append((links := compare(*arguments)).n_rows)
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_links_with_crowds", counting)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 4000)
+    _assert_exact(large, numbered(edited(prose("base", 150), at, 1 + at % 10) for at in range(600)), Similarity(2))
+    assert n_links[0] > 0
+
+
 def test_exactly_one_row_of_each_group_stays(small):
     rows = numbered([prose(1, 200), edited(prose(1, 200), 1, 1), prose(2)]) + odd_rows()
     docs = corpus(small, rows)
