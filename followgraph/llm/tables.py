@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-LABEL_SCHEMA = "doc_id bigint, quality int, toxic int"
+LABEL_SCHEMA = "doc_id bigint, quality bigint, toxic bigint"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
