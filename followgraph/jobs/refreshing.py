@@ -1,6 +1,6 @@
 """From raw edge files and a log of events to the graph's paths and triangles, week by week."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from followgraph.sources.scratch import save, scratch_scope
 from followgraph.sources.tables import literal_table, read_parquet
 
 _WEEK_SCHEMA = "week_start date, n_edges bigint, n_paths bigint, n_triangles bigint"
-_EPOCH = date(1970, 1, 1)
+_NET_GAIN = "ifnull(sum(if(change = 'gained', 1, -1)), 0)"
 
 
 def _edges_and_paths(edges: DataFrame) -> DataFrame:
@@ -32,50 +32,63 @@ def _edges_and_paths(edges: DataFrame) -> DataFrame:
     return accounts.selectExpr("ifnull(sum(n_edges), 0) AS n_edges", "ifnull(sum(n_paths), 0) AS n_paths")
 
 
-def _counts_after(decisions: DataFrame, delivery: DataFrame, monday: int, n_triangles_before: int) -> DataFrame:
-    """Triangles are not counted anew: only those through the week's changed edges are sought."""
-    either = save(edge_transitions(decisions, event_decisions(delivery)).where("existed OR exists"))
-    gained = changed_triangles(either).selectExpr("ifnull(sum(if(change = 'gained', 1, -1)), 0)").first()[0]
-    return _edges_and_paths(either.rows.where("exists")).selectExpr(
-        f"date_from_unix_date({monday}) AS week_start", "*", f"{n_triangles_before + gained}L AS n_triangles"
-    )
+class _WeeklyCounts:
+    """The counts that are saved so far, for the table that was built from the edge files named by ``input_key``."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, input_key: str):
+        self._spark = spark
+        self._parts = Parts(spark, f"{output_dir}/Weeks")
+        self._done = {part.key: part.path for part in self._parts.finished()}
+        if not self._done:
+            self._parts.add(input_key, literal_table(spark, [], _WEEK_SCHEMA).write.parquet)
+        elif not self._done.pop(input_key, None):
+            raise FinishedOutputError(f"{output_dir} was built from other edge files.")
+        self._n_triangles: int | None = None
+
+    def advance(self, table: MergedEdges, delivery: DataFrame, monday: date, delivery_key: str) -> str:
+        """Apply a week's events unless that is done, and return the folder with the counts after them."""
+        key = f"{monday}_{delivery_key}"
+        if key in self._done:
+            return self._done[key]
+        if any(date.fromisoformat(done.split("_")[0]) > monday for done in self._done):
+            raise FinishedOutputError(f"The week of {monday} has changed behind a later one.")
+        with scratch_scope():
+            if self._n_triangles is None:
+                self._n_triangles = triangle_count(table.edges()).first()[0]
+            # After that first count, only the triangles through a week's changed edges are sought.
+            either = save(edge_transitions(table.decisions(), event_decisions(delivery)).where("existed OR exists"))
+            self._n_triangles += changed_triangles(either).selectExpr(_NET_GAIN).first()[0]
+            table.merge(delivery)
+            counts = _edges_and_paths(either.rows.where("exists")).selectExpr(
+                f"DATE '{monday}' AS week_start", "*", f"{self._n_triangles}L AS n_triangles"
+            )
+            path = self._parts.add(key, counts.write.parquet).path
+        announce(f"TRIANGLES_{monday}", self._n_triangles)
+        return path
 
 
 def refresh_triangles(spark: SparkSession, input_dir: str, events: DataFrame, output_dir: str) -> DataFrame:
     """Load edge files into the table ``Edges``, apply each UTC week's events, and save the counts after each week.
 
-    A week is one delivery, by ``received_at``, and is reported if it has a valid event. Bad tokens go to
-    ``BadTokens/Quarantine`` and events with a null to ``Quarantine``. A later run goes on after the last complete week,
-    and takes in events that have since joined it. It refuses other edge files, or new events in an earlier week.
+    A week is one delivery, by ``received_at``, and is reported if it has a valid event. In the end ``Counts`` holds
+    all weeks. Bad tokens go to ``BadTokens/Quarantine`` and events with a null to ``Quarantine``. A later run goes on
+    after the last complete week, and takes in events that have since joined it. It refuses other edge files, or new
+    events in an earlier week.
     """
     loaded = JobOutput(spark, f"{output_dir}/BadTokens").screen(input_dir, EDGE_TOKENS, strict=False)
-    table, weeks = MergedEdges(spark, output_dir), Parts(spark, f"{output_dir}/Weeks")
-    done = {part.key: part for part in weeks.finished()}
-    if done and loaded.key not in done:
-        raise FinishedOutputError(f"{output_dir} was built from other edge files.")
-    if not done:
-        weeks.add(loaded.key, literal_table(spark, [], _WEEK_SCHEMA).write.parquet)
+    weeks, table = _WeeklyCounts(spark, output_dir, loaded.key), MergedEdges(spark, output_dir)
     table.create(loaded.rows)
 
-    day = utc_date("received_at")
-    monday = F.unix_date(day) - F.weekday(day)
-    deliveries = events.groupBy(monday).agg(fingerprint("event_id"), F.bool_or(is_valid())).collect()
-    last_done = max((int(key.split("_")[0]) for key in done if "_" in key), default=None)
-    reported, n_triangles = [], None
-    for week, delivery_key, is_reported in sorted(deliveries, key=lambda delivery: delivery[0] or 0):
-        delivery, key = events.where(monday.eqNullSafe(week)), f"{week}_{delivery_key}"
-        if not is_reported:
+    week = F.date_sub(utc_date("received_at"), F.weekday(utc_date("received_at")))
+    deliveries = events.groupBy(week.alias("week")).agg(fingerprint("event_id"), F.bool_or(is_valid())).orderBy("week")
+    reported, last_key = [], "none"
+    for monday, key, has_valid_event in deliveries.collect():
+        delivery = events.where(week.eqNullSafe(monday))
+        if has_valid_event:
+            reported.append(weeks.advance(table, delivery, monday, key))
+            last_key = key
+        else:
             table.merge(delivery)
-            continue
-        if key not in done:
-            if last_done is not None and week < last_done:
-                raise FinishedOutputError(f"The week of {_EPOCH + timedelta(week)} has changed behind a later one.")
-            with scratch_scope():
-                before = triangle_count(table.edges()).first()[0] if n_triangles is None else n_triangles
-                counts = _counts_after(table.decisions(), delivery, week, before)
-                table.merge(delivery)
-                done[key] = weeks.add(key, counts.write.parquet)
-            n_triangles = read_parquet(spark, [done[key].path], _WEEK_SCHEMA).first().n_triangles
-            announce(f"TRIANGLES_{_EPOCH + timedelta(week)}", n_triangles)
-        reported.append(done[key].path)
-    return read_parquet(spark, reported, _WEEK_SCHEMA)
+    all_weeks = read_parquet(spark, reported, _WEEK_SCHEMA)
+    folder = JobOutput(spark, output_dir).stage("Counts").publish(f"{len(reported)}-{last_key}", lambda: all_weeks)
+    return read_parquet(spark, [folder], _WEEK_SCHEMA)

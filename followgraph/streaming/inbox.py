@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.settings import MIB
+from followgraph.sources import files
 from followgraph.sources.text import as_lines
 
 BATCH_BYTES = 2048 * MIB
@@ -16,4 +17,5 @@ def watch_text_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH_
 def watch_parquet_files(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of rows with the given schema."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    # Spark descends into folders named column=value by itself, and a recursive lookup would lose those values.
+    return reader.parquet(folder, recursiveFileLookup=not files.count(spark, folder, "*=*"))
