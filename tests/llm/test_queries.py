@@ -1,11 +1,15 @@
 """The production queries on the sample corpus."""
 
+from hashlib import sha256
+from zlib import crc32
+
 import pyarrow.parquet as pq
 import pytest
 
 from followgraph.llm import queries
 from tests.brute_force import roc_area
-from tests.support import assert_matches_definition, definition_of
+from tests.llm import brute_force
+from tests.support import assert_matches_definition, definition_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -13,6 +17,12 @@ def folder(data_root):
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="module")
+def texts(folder):
+    documents = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pydict()
+    return dict(zip(documents["doc_id"], documents["text"]))
+
+
 @pytest.fixture(scope="module")
 def labels(folder):
     return pq.read_table(folder / "labels.parquet").to_pandas()
@@ -35,17 +45,44 @@ def test_resampling_keeps_good_text_and_rejects_bad_text_whose_labels_it_never_s
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.balanced_shards,
-        queries.repeated_passages,
-        queries.host_quality_rules,
-        queries.language_model_scores,
-        queries.licence_scan,
-        queries.source_mixing,
-    ],
-)
-def test_a_query_returns_each_document_once(small, folder, query):
-    doc_ids = pq.read_table(folder / "documents.parquet")["doc_id"].to_pylist()
-    assert sorted(row.doc_id for row in query(small, str(folder)).collect()) == sorted(doc_ids)
+def test_shards_are_nearly_equal_and_describe_each_document(small, folder, texts):
+    placed = queries.balanced_shards(small, str(folder)).toPandas().sort_values("doc_id")
+    described = [[doc_id, len(text.encode()) + 16, crc32(text.encode())] for doc_id, text in texts.items()]
+    n_bytes = placed.groupby("shard")["size"].sum()
+    assert placed[["doc_id", "size", "text_crc32"]].values.tolist() == described
+    assert n_bytes.index.tolist() == list(range(40)) and n_bytes.max() < 1.1 * n_bytes.mean()
+
+
+def test_repeated_passages_are_those_of_a_plain_count(small, data_root):
+    documents = pq.read_table(data_root / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pydict()
+    cuts = zip(documents["doc_id"], map(str.encode, documents["text"]), brute_force.repeat_cuts(documents["text"], 200))
+    assert rows_of(queries.repeated_passages(small, str(data_root / "sf0.001"))) == [
+        (doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, data, (spans, kept) in cuts
+    ]
+
+
+def test_ordinary_sources_lose_only_what_fails_the_base_rules(small, folder, texts):
+    judged = queries.host_quality_rules(small, str(folder)).select("doc_id", "n_repeat_words", "kept")
+    counts = {doc_id: brute_force.rule_counts(text) for doc_id, text in texts.items()}
+    assert rows_of(judged) == [(doc_id, repeated, not failed) for doc_id, (*_, repeated, failed) in counts.items()]
+
+
+def test_the_language_model_beats_word_counts_on_the_held_out_tenth(small, folder, texts):
+    scored = queries.language_model_scores(small, str(folder)).toPandas().sort_values("doc_id")
+    assert scored.held_out.tolist() == [crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts]
+    assert set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
+    assert scored.score[scored.held_out].sum() > scored.base_score[scored.held_out].sum()
+
+
+def test_every_notice_on_a_line_of_its_own_is_found(small, folder, texts):
+    found = dict(rows_of(queries.licence_scan(small, str(folder)).select("doc_id", "licences")))
+    assert found.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        assert "MIT" in found[doc_id] or "Released under the MIT License." not in text.split("\n")
+        assert not found[doc_id] or "licen" in text.lower() or "rights" in text.lower()
+
+
+def test_every_document_has_a_position_in_the_mixed_stream(small, folder, texts):
+    turns = queries.source_mixing(small, str(folder)).toPandas()
+    assert sorted(turns.doc_id) == list(texts) and turns.position.is_unique
