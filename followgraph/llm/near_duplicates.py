@@ -132,7 +132,8 @@ def _links_with_crowds(entries: DataFrame, bodies: DataFrame, similarity: Simila
     """
     of_text = "party", "text_no", "label", "size"
     outsiders = entries.where("is_outsider").selectExpr("*", "min(key) OVER (PARTITION BY text_no) AS party")
-    met = outsiders.select("party", "key").distinct().join(entries, "key")
+    visited = outsiders.groupBy("key").agg(F.collect_set("party").alias("parties"), F.max("n_texts").alias("uses"))
+    met = Lookup(visited, "key", 8 * F.size("parties")).onto(entries).withColumn("party", F.explode("parties"))
     sides = outsiders.selectExpr(*of_text, "true AS is_left").union(met.selectExpr(*of_text, "false"))
     sides = settle(sides.distinct()).rows
     n_strips = f"ceil(sum(IF({{}}, greatest(size, {_LEAST_SHINGLES}), 0)) / {_BLOCK_SHINGLES})"
@@ -157,8 +158,9 @@ def _bridges(entries: DataFrame, bodies: DataFrame, similarity: Similarity) -> l
     keys = groups.groupBy("key").agg(
         F.expr("max(struct(n, label)) AS main"), F.expr("min(size) AS least_size"), F.expr("sum(n) AS uses")
     )
-    mixed = Lookup(keys.where("main.n < uses").withColumn("is_crowded", F.col("uses") > similarity.small_bucket), "key")
-    in_reach = mixed.onto(entries).where("reach >= least_size").selectExpr("*", "label <> main.label AS is_outsider")
+    mixed = Lookup(keys.where("main.n < uses").withColumn("n_texts", F.col("uses")), "key")
+    marks = "label <> main.label AS is_outsider", f"n_texts > {similarity.small_bucket} AS is_crowded"
+    in_reach = mixed.onto(entries).where("reach >= least_size").selectExpr("*", *marks)
     live = settle(in_reach, any_crowded=F.expr("bool_or(is_crowded AND is_outsider)"))
 
     few = live.rows.where("NOT is_crowded").select("key", F.struct("text_no", "label", "size", "reach"))
