@@ -16,7 +16,7 @@ from followgraph.operators.edges import linked_pairs, vertices
 from followgraph.operators.ties import Ties
 from followgraph.scaling.joins import Joins
 from followgraph.scaling.relay import Relay, own
-from followgraph.sources.scratch import Saved, save, save_over
+from followgraph.sources.scratch import Saved, gathered, save, save_over
 
 _STEPS_PER_JUMP = 4
 
@@ -35,19 +35,20 @@ def _leaders(links: DataFrame, by_id: bool) -> DataFrame:
     return ends.agg(F.min_by(first, F.least(src_place, dst_place)).alias("label"))
 
 
-def connected_labels(edges: DataFrame) -> DataFrame:
+def connected_labels(edges: DataFrame, at_most: int = 1 << 63) -> DataFrame:
     """``(vertex, label)``, where accounts share a label if a chain of edges in any direction joins them.
 
     Each pass merges every account into a neighbor and goes on with the smaller graph between the merged
     accounts (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass
     goes by id, since old accounts tend to be central. The others go by hash, which halves even a sorted chain.
+    ``at_most`` bounds the edges, where that is known.
     """
-    links, merges = save(_links(edges)), []
+    links, merges = save(gathered(_links(edges), at_most)), []
     while links.n_rows or not merges:
         joins = Joins.over(links)
         leaders, n_leaders = joins.measured(_leaders(links.rows, by_id=not merges), joins.max_ids)
         merged = joins.attach(links.rows, leaders, "src", "dst", at_most=n_leaders)
-        links = save(_links(merged.selectExpr("src_label AS src", "dst_label AS dst")))
+        links = save(gathered(_links(merged.selectExpr("src_label AS src", "dst_label AS dst")), links.n_rows))
         merges.append((leaders, n_leaders))
 
     labels, n_labels = merges.pop()

@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.errors import NoSharedFolderError
-from followgraph.settings import is_local
+from followgraph.settings import is_local, shuffle_partitions
 from followgraph.sources.files import OwnFolder
 
+_ROWS_PER_FILE = 100_000
+_WORTH_GATHERING = 16
+
 _run_folders: dict[str, OwnFolder] = {}
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
@@ -72,6 +75,12 @@ class Saved:
         self.folder.remove()
 
 
+def gathered(rows: DataFrame, at_most: int) -> DataFrame:
+    """At most so many narrow rows, ready to be saved as a few files instead of a tiny one per shuffle partition."""
+    n_files = 1 + at_most // _ROWS_PER_FILE
+    return rows.repartition(n_files) if _WORTH_GATHERING * n_files <= shuffle_partitions(rows.sparkSession) else rows
+
+
 def save(rows: DataFrame, **measures: Column) -> Saved:
     """Write ``rows`` to scratch space, evaluating the aggregates in ``measures`` on the way."""
     spark = rows.sparkSession
