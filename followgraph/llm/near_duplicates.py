@@ -23,7 +23,7 @@ from followgraph.llm.support.distinct_texts import distinct_texts, with_first_co
 from followgraph.llm.support.lookups import Lookup, settle
 from followgraph.llm.support.tasks import per_row, summed
 from followgraph.operators.components import connected_labels
-from followgraph.sources.scratch import Saved
+from followgraph.sources.scratch import Saved, gathered
 
 _FREQUENCY_BUCKETS = 1 << 20
 
@@ -76,34 +76,38 @@ def _bucket_members(texts: DataFrame) -> Saved:
     entries = texts.select("text_no", "features.size", F.explode("features.keys").alias("key"))
     shared = Lookup(entries.groupBy("key").count().where("count > 1").withColumn("uses", F.col("count")), "key")
     pull = "sum(count) OVER (PARTITION BY text_no) AS pull"
-    members = settle(shared.onto(entries).selectExpr("key", "text_no", "size", pull))
+    members = settle(gathered(shared.onto(entries).selectExpr("key", "text_no", "size", pull), shared.n_uses))
     shared.discard()
     return members
 
 
-def _pairs_with_leaders(members: DataFrame, percent: int) -> DataFrame:
+def _pairs_with_leaders(members: Saved, percent: int) -> DataFrame:
     leader = F.max(F.struct("pull", "text_no", "size")).alias("leader")
-    led = Lookup(members.groupBy("key").agg(leader, F.count("*").alias("uses")), "key").onto(members)
+    leaders = members.rows.groupBy("key").agg(leader, F.count("*").alias("uses"))
+    led = Lookup(gathered(leaders, members.n_rows), "key").onto(members.rows)
     sizes_allow = f"100 * least(size, leader.size) >= {percent} * greatest(size, leader.size)"
-    return led.where(sizes_allow).selectExpr("text_no AS src", "leader.text_no AS dst").where("src <> dst")
+    pairs = led.where(sizes_allow).selectExpr("text_no AS src", "leader.text_no AS dst").where("src <> dst")
+    return pairs.selectExpr("*", "src AS src_label", "dst AS dst_label")
 
 
-def _confirmed(pairs: DataFrame, bodies: DataFrame, similarity: Similarity) -> Saved:
-    """The pairs whose texts are similar. A leader's rows carry text when they meet, so Spark sees and splits them."""
+def _confirmed(pairs: DataFrame, at_most: int, bodies: DataFrame, similarity: Similarity) -> Saved:
+    """Links between the labels of the similar pairs. A leader's rows carry text, so Spark sees and splits them."""
     both = pairs.distinct().join(bodies.toDF("src", "src_text"), "src").join(bodies.toDF("dst", "dst_text"), "dst")
     is_similar = per_row(partial(_are_similar, similarity), "boolean", F.col("src_text"), F.col("dst_text"))
-    return settle(both.select("src", "dst", once(F.struct(is_similar.alias("similar")))).where("similar"))
+    judged = both.select("src_label", "dst_label", once(F.struct(is_similar.alias("similar"))))
+    return settle(gathered(judged.where("similar").drop("similar").toDF("src", "dst"), at_most))
 
 
-def _open_entries(members: DataFrame, labels: DataFrame, bodies: DataFrame, similarity: Similarity) -> Saved:
+def _open_entries(members: Saved, labels: DataFrame, bodies: DataFrame, similarity: Similarity) -> Saved:
     """``(key, text_no, label, size, reach)`` such that any link still missing has both its texts under one key.
 
     A text can only be linked under a key to one whose size is within its ``reach``.
     """
-    labelled = members.join(labels, "text_no", "left").withColumn("label", F.coalesce("label", "text_no"))
+    labelled = members.rows.join(labels, "text_no", "left").withColumn("label", F.coalesce("label", "text_no"))
     buckets = labelled.groupBy("key").agg(F.expr("count(*) AS uses"), F.expr("min(label) < max(label) AS is_mixed"))
     mixed = buckets.where("is_mixed").selectExpr("key", "uses", f"uses > {similarity.small_bucket} AS is_crowded")
-    unsettled = settle(Lookup(mixed, "key").onto(labelled), any_crowded=F.max("is_crowded"))
+    in_mixed = Lookup(gathered(mixed, members.n_rows), "key").onto(labelled)
+    unsettled = settle(gathered(in_mixed, members.n_rows), any_crowded=F.max("is_crowded"))
     of_text = "text_no", "label", "size"
     reach = f"size * 100 DIV {similarity.min_percent} AS reach"
     entries = unsettled.rows.where("NOT is_crowded").selectExpr(*of_text, "key", reach)
@@ -125,7 +129,7 @@ def _links_in_block(similarity: Similarity, block: pa.Table) -> pa.Table:
     return links.filter(pc.field("src") != pc.field("dst")).group_by(["src", "dst"]).aggregate([])
 
 
-def _links_with_crowds(entries: DataFrame, bodies: DataFrame, similarity: Similarity) -> Saved:
+def _links_with_crowds(entries: DataFrame, n_entries: int, bodies: DataFrame, similarity: Similarity) -> Saved:
     """Compare each outsider with all texts under its keys, once however many keys they share.
 
     Outsiders with the same least key form a party, which meets everyone under any key of its members.
@@ -133,7 +137,8 @@ def _links_with_crowds(entries: DataFrame, bodies: DataFrame, similarity: Simila
     of_text = "party", "text_no", "label", "size"
     outsiders = entries.where("is_outsider").selectExpr("*", "min(key) OVER (PARTITION BY text_no) AS party")
     visited = outsiders.groupBy("key").agg(F.collect_set("party").alias("parties"), F.max("n_texts").alias("uses"))
-    met = Lookup(visited, "key", 8 * F.size("parties")).onto(entries).withColumn("party", F.explode("parties"))
+    visits = Lookup(gathered(visited, n_entries), "key", 8 * F.size("parties"))
+    met = visits.onto(entries).withColumn("party", F.explode("parties"))
     sides = outsiders.selectExpr(*of_text, "true AS is_left").union(met.selectExpr(*of_text, "false"))
     sides = settle(sides.distinct()).rows
     n_strips = f"ceil(sum(IF({{}}, greatest(size, {_LEAST_SHINGLES}), 0)) / {_BLOCK_SHINGLES})"
@@ -142,7 +147,7 @@ def _links_with_crowds(entries: DataFrame, bodies: DataFrame, similarity: Simila
         F.expr(n_strips.format("NOT is_left")).alias("n_right"),
         F.count("*").alias("uses"),
     )
-    stripped = Lookup(parties, "party").onto(sides).join(bodies, "text_no").selectExpr(
+    stripped = Lookup(gathered(parties, n_entries), "party").onto(sides).join(bodies, "text_no").selectExpr(
         "*",
         "pmod(hash(text_no), IF(is_left, n_left, n_right)) AS own",
         "explode(sequence(0, IF(is_left, n_right, n_left) - 1)) AS other",
@@ -152,28 +157,40 @@ def _links_with_crowds(entries: DataFrame, bodies: DataFrame, similarity: Simila
     return settle(blocks.applyInArrow(lambda rows: _links_in_block(similarity, rows), "src bigint, dst bigint"))
 
 
-def _bridges(entries: DataFrame, bodies: DataFrame, similarity: Similarity) -> list[Saved]:
-    """Links between groups. Under any key, one end of such a link is an outsider to the key's largest group."""
-    groups = entries.groupBy("key", "label").agg(F.expr("count(*) AS n"), F.expr("min(size) AS size"))
+def _bridges(entries: Saved, bodies: DataFrame, similarity: Similarity) -> list[Saved]:
+    """Links between labels. Under any key, one end of such a link is an outsider to the key's largest group."""
+    groups = entries.rows.groupBy("key", "label").agg(F.expr("count(*) AS n"), F.expr("min(size) AS size"))
     keys = groups.groupBy("key").agg(
         F.expr("max(struct(n, label)) AS main"), F.expr("min(size) AS least_size"), F.expr("sum(n) AS uses")
     )
-    mixed = Lookup(keys.where("main.n < uses").withColumn("n_texts", F.col("uses")), "key")
+    mixed = Lookup(gathered(keys.where("main.n < uses").withColumn("n_texts", F.col("uses")), entries.n_rows), "key")
     marks = "label <> main.label AS is_outsider", f"n_texts > {similarity.small_bucket} AS is_crowded"
-    in_reach = mixed.onto(entries).where("reach >= least_size").selectExpr("*", *marks)
-    live = settle(in_reach, any_crowded=F.expr("bool_or(is_crowded AND is_outsider)"))
+    in_reach = mixed.onto(entries.rows).where("reach >= least_size").selectExpr("*", *marks)
+    live = settle(gathered(in_reach, mixed.n_uses), any_crowded=F.expr("bool_or(is_crowded AND is_outsider)"))
 
     few = live.rows.where("NOT is_crowded").select("key", F.struct("text_no", "label", "size", "reach"))
     met = few.toDF("key", "one").join(few.toDF("key", "other"), "key")
     pairs = met.where("one.label < other.label AND one.size <= other.reach AND other.size <= one.reach")
-    found = [_confirmed(pairs.selectExpr("one.text_no AS src", "other.text_no AS dst"), bodies, similarity)]
+    ends = "one.text_no AS src", "other.text_no AS dst", "one.label AS src_label", "other.label AS dst_label"
+    found = [_confirmed(pairs.selectExpr(*ends), similarity.small_bucket * live.n_rows, bodies, similarity)]
     if live.measures["any_crowded"]:
-        found.append(_links_with_crowds(live.rows.where("is_crowded"), bodies, similarity))
+        found.append(_links_with_crowds(live.rows.where("is_crowded"), live.n_rows, bodies, similarity))
     return [links for links in found if links.n_rows]
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    return settle(connected_labels(links).toDF("text_no", "label")).rows
+def _labels(*links: Saved) -> Saved:
+    """``(text_no, label)`` for the ends of the links."""
+    n_links, edges = sum(some.n_rows for some in links), reduce(DataFrame.union, [some.rows for some in links])
+    return settle(gathered(connected_labels(edges, n_links).toDF("text_no", "label"), 2 * n_links))
+
+
+def _bridged(labels: Saved, bridges: list[Saved]) -> Saved:
+    sizes = labels.rows.groupBy("label").agg(F.count("*").alias("uses"))
+    merges = _labels(*bridges)
+    renames = Lookup(gathered(merges.rows.toDF("label", "merged").join(sizes, "label"), merges.n_rows), "label")
+    grouped = renames.onto(labels.rows, "left").selectExpr("text_no", "coalesce(merged, label) AS label")
+    loners = merges.rows.join(labels.rows, "text_no", "left_anti")
+    return settle(gathered(grouped.union(loners), labels.n_rows + merges.n_rows))
 
 
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,14 +202,14 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     fetched = with_first_copy(in_company.select("text_no", "digest", "first_id"), docs)
     bodies = settle(fetched.select("text_no", utf8("row.text").alias("text")))
 
-    links = _confirmed(_pairs_with_leaders(members.rows, similarity.min_percent), bodies.rows, similarity)
-    labels = _labels(links.rows)
-    entries = _open_entries(members.rows, labels, bodies.rows, similarity)
-    if entries.n_rows and (bridges := _bridges(entries.rows, bodies.rows, similarity)):
-        labels = _labels(reduce(DataFrame.union, [*(more.rows.select("src", "dst") for more in bridges), labels]))
+    links = _confirmed(_pairs_with_leaders(members, similarity.min_percent), members.n_rows, bodies.rows, similarity)
+    labels = _labels(links)
+    entries = _open_entries(members, labels.rows, bodies.rows, similarity)
+    if entries.n_rows and (bridges := _bridges(entries, bodies.rows, similarity)):
+        labels = _bridged(labels, bridges)
     for finished in members, bodies, links, entries:
         finished.discard()
-    return texts.rows.join(labels, "text_no", "left").selectExpr(
+    return texts.rows.join(labels.rows, "text_no", "left").selectExpr(
         "digest", "copies", "first_id", "features.size AS n_shingles", "coalesce(label, text_no) AS label"
     )
 

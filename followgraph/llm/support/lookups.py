@@ -39,7 +39,7 @@ class Lookup:
         row_bytes = F.lit(extra_bytes).cast("bigint") + _ENTRY_BYTES + 8 * len(table.columns)
         self._saved = settle(table, n_bytes=F.sum(row_bytes), all_uses=F.sum("uses"), most_uses=F.max("uses"))
         self._measures = {name: value or 0 for name, value in self._saved.measures.items()}
-        self.rows, self.n_rows = self._saved.rows, self._saved.n_rows
+        self.rows, self.n_rows, self.n_uses = self._saved.rows, self._saved.n_rows, self._measures["all_uses"]
 
     def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table, without ``uses``, onto ``rows``."""
@@ -47,7 +47,7 @@ class Lookup:
         if n_bytes <= self._spark._jconf.autoBroadcastJoinThreshold():
             return rows.join(F.broadcast(table.drop("uses")), key, how)
         method = "shuffle_hash" if n_bytes < _TASK_HASH_BYTES * settings.shuffle_partitions(self._spark) else "merge"
-        share = 1 + max(_UNSPLIT_USES, self._measures["all_uses"] // settings.max_splits(self._spark))
+        share = 1 + max(_UNSPLIT_USES, self.n_uses // settings.max_splits(self._spark))
         if self._measures["most_uses"] <= share:
             return rows.join(table.drop("uses").hint(method), key, how)
 
