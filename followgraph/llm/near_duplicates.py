@@ -1,50 +1,26 @@
 """Groups of near copies: banded similarity sketches propose links, and the full shingle sets confirm them.
 
 No bucket is cut short and none is expanded into all its pairs. First each text is compared with the most central
-text of each of its buckets, which settles most groups of any size in linear work. After that, only pairs from
-different groups can change anything. Small buckets give those pairs directly. Crowded ones go through a prefix filter
-(Xiao, Wang, Lin and Yu, 2008), which passes over a pair only if it cannot reach the threshold. The few texts that it
-leaves in doubt about a whole crowd are compared with that crowd in blocks, which yield links between groups.
+text of each of its buckets, which settles most groups of any size in linear work. Then the buckets that still hold
+several groups are searched exactly for links between those.
 """
 
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.llm.kernels.arrays import lists, ranges, structs
-from followgraph.llm.kernels.shingles import band_keys, block_overlaps, overlaps, rarest_first, shingle_sets, sketches
-from followgraph.llm.support.columns import WORD, digest, once, packed, text_or_empty, unpacked, utf8
+from followgraph.llm.kernels.arrays import lists, structs
+from followgraph.llm.kernels.shingles import band_keys, shingle_sets, sketches
+from followgraph.llm.linking.bridges import completed_labels
+from followgraph.llm.linking.similarity import Similarity, confirmed, labels_of
+from followgraph.llm.support.columns import WORD, digest, packed, text_or_empty, unpacked, utf8
 from followgraph.llm.support.distinct_texts import distinct_texts, with_first_copy
 from followgraph.llm.support.lookups import Lookup, settle
-from followgraph.llm.support.tasks import per_row, summed
-from followgraph.operators.components import connected_labels
+from followgraph.llm.support.tasks import per_row
 from followgraph.sources.scratch import Saved, gathered
 
-_FREQUENCY_BUCKETS = 1 << 20
-
-# One side of a block holds about this many shingles, with each text counting as at least so many.
-_BLOCK_SHINGLES, _LEAST_SHINGLES = 1 << 17, 128
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of ``shingle_words``-word shingles have ``min_percent`` of their union in common.
-
-    A pair with similarity s shares no bucket with a chance of about (1 - s^band_bins)^n_bands: with the defaults, one
-    in 80,000 at 0.8 and one in 10^8 at 0.85. ``small_bucket`` only chooses between two exact ways to search a bucket.
-    """
-
-    shingle_words: int = 5
-    min_percent: int = 80
-    n_bands: int = 48
-    band_bins: int = 7
-    small_bucket: int = 16
-
 
 def _sketched(similarity: Similarity, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, similarity.shingle_words)
@@ -52,25 +28,6 @@ def _sketched(similarity: Similarity, texts: pa.Array) -> pa.Array:
     return structs(size=sets.sizes, keys=lists(keys[sets.sizes > 0].ravel(), (sets.sizes > 0) * similarity.n_bands))
 
 
-def _are_similar(similarity: Similarity, left: pa.Array, right: pa.Array) -> pa.Array:
-    n_shared, n_united = overlaps(left, right, similarity.shingle_words)
-    return pa.array(100 * n_shared >= similarity.min_percent * n_united)
-
-
-def _shingle_counts(similarity: Similarity, texts: pa.Array) -> np.ndarray:
-    buckets = shingle_sets(texts, similarity.shingle_words).hashes % _FREQUENCY_BUCKETS
-    return np.bincount(buckets.view(np.int64), minlength=_FREQUENCY_BUCKETS)
-
-
-def _prefixes(similarity: Similarity, frequencies: np.ndarray, texts: pa.Array) -> pa.Array:
-    """The shingles that can be the rarest one shared with a similar text, and how large that text can then be."""
-    sets, percent = shingle_sets(texts, similarity.shingle_words), similarity.min_percent
-    n_taken = sets.sizes * (100 - percent) // 100 + 1
-    size = np.repeat(sets.sizes, n_taken)
-    reach = (size - ranges(0, n_taken)) * (100 + percent) // percent - size
-    return lists(structs(key=rarest_first(sets, frequencies, n_taken), reach=reach), n_taken)
-
-
 def _bucket_members(texts: DataFrame) -> Saved:
     """``(key, text_no, size, pull)`` for buckets of two or more. A central text has the most company, or ``pull``."""
     entries = texts.select("text_no", "features.size", F.explode("features.keys").alias("key"))
@@ -90,109 +47,6 @@ def _pairs_with_leaders(members: Saved, percent: int) -> DataFrame:
     return pairs.selectExpr("*", "src AS src_label", "dst AS dst_label")
 
 
-def _confirmed(pairs: DataFrame, at_most: int, bodies: DataFrame, similarity: Similarity) -> Saved:
-    """Links between the labels of the similar pairs. A leader's rows carry text, so Spark sees and splits them."""
-    both = pairs.distinct().join(bodies.toDF("src", "src_text"), "src").join(bodies.toDF("dst", "dst_text"), "dst")
-    is_similar = per_row(partial(_are_similar, similarity), "boolean", F.col("src_text"), F.col("dst_text"))
-    judged = both.select("src_label", "dst_label", once(F.struct(is_similar.alias("similar"))))
-    return settle(gathered(judged.where("similar").drop("similar").toDF("src", "dst"), at_most))
-
-
-def _open_entries(members: Saved, labels: DataFrame, bodies: DataFrame, similarity: Similarity) -> Saved:
-    """``(key, text_no, label, size, reach)`` such that any link still missing has both its texts under one key.
-
-    A text can only be linked under a key to one whose size is within its ``reach``.
-    """
-    labelled = members.rows.join(labels, "text_no", "left").withColumn("label", F.coalesce("label", "text_no"))
-    buckets = labelled.groupBy("key").agg(F.expr("count(*) AS uses"), F.expr("min(label) < max(label) AS is_mixed"))
-    mixed = buckets.where("is_mixed").selectExpr("key", "uses", f"uses > {similarity.small_bucket} AS is_crowded")
-    in_mixed = Lookup(gathered(mixed, members.n_rows), "key").onto(labelled)
-    unsettled = settle(gathered(in_mixed, members.n_rows), any_crowded=F.max("is_crowded"))
-    of_text = "text_no", "label", "size"
-    reach = f"size * 100 DIV {similarity.min_percent} AS reach"
-    entries = unsettled.rows.where("NOT is_crowded").selectExpr(*of_text, "key", reach)
-    if unsettled.measures["any_crowded"]:
-        crowd = settle(unsettled.rows.where("is_crowded").select(*of_text).distinct().join(bodies, "text_no")).rows
-        frequencies = summed(crowd.select("text"), partial(_shingle_counts, similarity), _FREQUENCY_BUCKETS)
-        kernel = partial(_prefixes, similarity, frequencies.astype(np.float32))
-        prefixes = per_row(kernel, "array<struct<key: bigint, reach: bigint>>", F.col("text"))
-        entries = entries.unionByName(crowd.select(*of_text, F.inline(prefixes)))
-    return settle(entries)
-
-
-def _links_in_block(similarity: Similarity, block: pa.Table) -> pa.Table:
-    left, right = (block.filter(pc.field("is_left") == side) for side in (True, False))
-    texts = (side["text"].combine_chunks() for side in (left, right))
-    n_shared, n_united = block_overlaps(*texts, similarity.shingle_words)
-    one, other = np.nonzero(100 * n_shared >= similarity.min_percent * n_united)
-    links = pa.table({"src": left["label"].take(one), "dst": right["label"].take(other)})
-    return links.filter(pc.field("src") != pc.field("dst")).group_by(["src", "dst"]).aggregate([])
-
-
-def _links_with_crowds(entries: DataFrame, n_entries: int, bodies: DataFrame, similarity: Similarity) -> Saved:
-    """Compare each outsider with all texts under its keys, once however many keys they share.
-
-    Outsiders with the same least key form a party, which meets everyone under any key of its members.
-    """
-    of_text = "party", "text_no", "label", "size"
-    outsiders = entries.where("is_outsider").selectExpr("*", "min(key) OVER (PARTITION BY text_no) AS party")
-    visited = outsiders.groupBy("key").agg(F.collect_set("party").alias("parties"), F.max("n_texts").alias("uses"))
-    visits = Lookup(gathered(visited, n_entries), "key", 8 * F.size("parties"))
-    met = visits.onto(entries).withColumn("party", F.explode("parties"))
-    sides = outsiders.selectExpr(*of_text, "true AS is_left").union(met.selectExpr(*of_text, "false"))
-    sides = settle(sides.distinct()).rows
-    n_strips = f"ceil(sum(IF({{}}, greatest(size, {_LEAST_SHINGLES}), 0)) / {_BLOCK_SHINGLES})"
-    parties = sides.groupBy("party").agg(
-        F.expr(n_strips.format("is_left")).alias("n_left"),
-        F.expr(n_strips.format("NOT is_left")).alias("n_right"),
-        F.count("*").alias("uses"),
-    )
-    stripped = Lookup(gathered(parties, n_entries), "party").onto(sides).join(bodies, "text_no").selectExpr(
-        "*",
-        "pmod(hash(text_no), IF(is_left, n_left, n_right)) AS own",
-        "explode(sequence(0, IF(is_left, n_right, n_left) - 1)) AS other",
-    )
-    block = "IF(is_left, own * n_right + other, other * n_right + own) AS block"
-    blocks = stripped.selectExpr("party", block, "is_left", "label", "text").groupBy("party", "block")
-    return settle(blocks.applyInArrow(lambda rows: _links_in_block(similarity, rows), "src bigint, dst bigint"))
-
-
-def _bridges(entries: Saved, bodies: DataFrame, similarity: Similarity) -> list[Saved]:
-    """Links between labels. Under any key, one end of such a link is an outsider to the key's largest group."""
-    groups = entries.rows.groupBy("key", "label").agg(F.expr("count(*) AS n"), F.expr("min(size) AS size"))
-    keys = groups.groupBy("key").agg(
-        F.expr("max(struct(n, label)) AS main"), F.expr("min(size) AS least_size"), F.expr("sum(n) AS uses")
-    )
-    mixed = Lookup(gathered(keys.where("main.n < uses").withColumn("n_texts", F.col("uses")), entries.n_rows), "key")
-    marks = "label <> main.label AS is_outsider", f"n_texts > {similarity.small_bucket} AS is_crowded"
-    in_reach = mixed.onto(entries.rows).where("reach >= least_size").selectExpr("*", *marks)
-    live = settle(gathered(in_reach, mixed.n_uses), any_crowded=F.expr("bool_or(is_crowded AND is_outsider)"))
-
-    few = live.rows.where("NOT is_crowded").select("key", F.struct("text_no", "label", "size", "reach"))
-    met = few.toDF("key", "one").join(few.toDF("key", "other"), "key")
-    pairs = met.where("one.label < other.label AND one.size <= other.reach AND other.size <= one.reach")
-    ends = "one.text_no AS src", "other.text_no AS dst", "one.label AS src_label", "other.label AS dst_label"
-    found = [_confirmed(pairs.selectExpr(*ends), similarity.small_bucket * live.n_rows, bodies, similarity)]
-    if live.measures["any_crowded"]:
-        found.append(_links_with_crowds(live.rows.where("is_crowded"), live.n_rows, bodies, similarity))
-    return [links for links in found if links.n_rows]
-
-
-def _labels(*links: Saved) -> Saved:
-    """``(text_no, label)`` for the ends of the links."""
-    n_links, edges = sum(some.n_rows for some in links), reduce(DataFrame.union, [some.rows for some in links])
-    return settle(gathered(connected_labels(edges, n_links).toDF("text_no", "label"), 2 * n_links))
-
-
-def _bridged(labels: Saved, bridges: list[Saved]) -> Saved:
-    sizes = labels.rows.groupBy("label").agg(F.count("*").alias("uses"))
-    merges = _labels(*bridges)
-    renames = Lookup(gathered(merges.rows.toDF("label", "merged").join(sizes, "label"), merges.n_rows), "label")
-    grouped = renames.onto(labels.rows, "left").selectExpr("text_no", "coalesce(merged, label) AS label")
-    loners = merges.rows.join(labels.rows, "text_no", "left_anti")
-    return settle(gathered(grouped.union(loners), labels.n_rows + merges.n_rows))
-
-
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``distinct_texts`` with their ``n_shingles`` and a ``label`` that is shared along links."""
     docs = docs.select("doc_id", "text")
@@ -202,12 +56,9 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     fetched = with_first_copy(in_company.select("text_no", "digest", "first_id"), docs)
     bodies = settle(fetched.select("text_no", utf8("row.text").alias("text")))
 
-    links = _confirmed(_pairs_with_leaders(members, similarity.min_percent), members.n_rows, bodies.rows, similarity)
-    labels = _labels(links)
-    entries = _open_entries(members, labels.rows, bodies.rows, similarity)
-    if entries.n_rows and (bridges := _bridges(entries, bodies.rows, similarity)):
-        labels = _bridged(labels, bridges)
-    for finished in members, bodies, links, entries:
+    links = confirmed(_pairs_with_leaders(members, similarity.min_percent), members.n_rows, bodies.rows, similarity)
+    labels = completed_labels(members, labels_of(links), bodies.rows, similarity)
+    for finished in members, bodies, links:
         finished.discard()
     return texts.rows.join(labels.rows, "text_no", "left").selectExpr(
         "digest", "copies", "first_id", "features.size AS n_shingles", "coalesce(label, text_no) AS label"

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from followgraph.llm import near_duplicates
+from followgraph.llm.linking import bridges
 from followgraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.made_up import bag, corpus, edited, numbered, odd_rows, prose
@@ -28,28 +29,29 @@ def test_groups_are_exact_for_a_crowd_around_the_threshold_a_chain_and_odd_rows(
 
 
 def test_two_large_groups_that_share_buckets_cost_few_comparisons(small, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
+    compared, confirm = [], near_duplicates.confirmed
 
     def counting(pairs, *rest):
         compared.append(pairs.distinct().count())
         return confirm(pairs, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    monkeypatch.delattr(near_duplicates, "_links_with_crowds")
+    monkeypatch.setattr(near_duplicates, "confirmed", counting)
+    monkeypatch.setattr(bridges, "confirmed", counting)
+    monkeypatch.delattr(bridges, "_links_with_crowds")
     bases = prose("base", 200), edited(prose("base", 200), "cousin", 7)
     _assert_exact(small, numbered(edited(bases[at % 2], at, 1) for at in range(600)), Similarity())
     assert len(compared) == 2 and sum(compared) < 10 * 600
 
 
 def test_texts_that_link_to_only_a_few_of_a_crowd_are_found_in_blocks(large, monkeypatch):
-    n_links, compare = [], near_duplicates._links_with_crowds
+    n_links, compare = [], bridges._links_with_crowds
 
     def counting(*arguments):
         n_links.append((links := compare(*arguments)).n_rows)
         return links
 
-    monkeypatch.setattr(near_duplicates, "_links_with_crowds", counting)
-    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 4000)
+    monkeypatch.setattr(bridges, "_links_with_crowds", counting)
+    monkeypatch.setattr(bridges, "_BLOCK_SHINGLES", 4000)
     _assert_exact(large, numbered(edited(prose("base", 150), at, 1 + at % 10) for at in range(600)), Similarity(2))
     assert n_links[0] > 0
 
