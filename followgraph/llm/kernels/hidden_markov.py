@@ -1,5 +1,6 @@
 """A hidden Markov model with scaled forward and backward recursions (Rabiner, 1989) over many sequences in step."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ class _TimeSteps:
         n_running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         self.sequence = longest_first[ranges(0, n_running)]
         self.symbols = symbols[bounds(sizes)[self.sequence] + owners(n_running)].astype(np.int64)
-        self.steps = [slice(*edges) for edges in pairwise(bounds(n_running).tolist())]
+        self.edges = bounds(n_running)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
@@ -40,36 +41,37 @@ class HiddenMarkov(NamedTuple):
         transition = _FIRST_STAY * np.eye(n_states) + (1 - _FIRST_STAY) / n_states
         return cls(np.full(n_states, 1 / n_states), transition, _normalised(unigram * distortion))
 
-    def _forward(self, timed: _TimeSteps) -> tuple[np.ndarray, np.ndarray]:
-        """The state probabilities given the symbols so far, and the scales: each symbol's probability given the past."""
-        beliefs, scales = self.emission.take(timed.symbols, axis=1), np.empty(len(timed.symbols))
-        expected, backward = self.initial[:, None], self.transition.T
-        for step in timed.steps:
-            joint = beliefs[:, step] * expected[:, : step.stop - step.start]
-            scales[step] = total = joint.sum(axis=0)
-            beliefs[:, step] = joint = joint / total
-            expected = backward @ joint
-        return beliefs, scales
+    def _forward(self, timed: _TimeSteps) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each step, the state probabilities given the symbols so far, and the scale: the symbol's probability."""
+        expected, onward = self.initial[:, None], self.transition.T
+        for start, stop in pairwise(map(int, timed.edges)):
+            beliefs = self.emission.take(timed.symbols[start:stop], axis=1)
+            beliefs *= expected[:, : stop - start]
+            scales = np.add.reduce(beliefs)
+            beliefs /= scales
+            expected = onward @ beliefs
+            yield slice(start, stop), beliefs, scales
 
     def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths of states."""
-        timed = _TimeSteps(symbols, sizes)
-        return np.bincount(timed.sequence, np.log10(self._forward(timed)[1]), len(sizes))
+        timed, all_scales = _TimeSteps(symbols, sizes), np.empty(len(symbols))
+        for step, _, scales in self._forward(timed):
+            all_scales[step] = scales
+        return np.bincount(timed.sequence, np.log10(all_scales), len(sizes))
 
     def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The E-step of Baum-Welch. A row for each state: how often it starts, moves to each state, emits each symbol."""
-        timed = _TimeSteps(symbols, sizes)
-        posterior, scales = self._forward(timed)
+        """The E-step of Baum-Welch: how often each state starts, moves to each state, and emits each symbol."""
+        timed, posterior = _TimeSteps(symbols, sizes), np.empty((len(self.initial), len(symbols)))
         moves, evidence = np.zeros_like(self.transition), np.empty((len(self.initial), 0))
-        for step in reversed(timed.steps):
-            beliefs, n_going_on = posterior[:, step], evidence.shape[1]
+        for step, beliefs, scales in reversed(list(self._forward(timed))):
+            n_going_on = evidence.shape[1]
             moves += beliefs[:, :n_going_on] @ evidence.T
             future = np.ones(beliefs.shape)
             future[:, :n_going_on] = self.transition @ evidence
-            evidence = self.emission.take(timed.symbols[step], axis=1) * future / scales[step]
-            beliefs *= future
+            evidence = self.emission.take(timed.symbols[step], axis=1) * future / scales
+            posterior[:, step] = beliefs * future
         emitted = [np.bincount(timed.symbols, of_state, self.emission.shape[1]) for of_state in posterior]
-        return np.column_stack([posterior[:, timed.steps[0]].sum(axis=1), moves * self.transition, emitted])
+        return np.column_stack([posterior[:, : timed.edges[1]].sum(axis=1), moves * self.transition, emitted])
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, prior_emissions: np.ndarray) -> "HiddenMarkov":

@@ -63,7 +63,7 @@ def _symbol_weights(head: _Head, n_tokens: int, n_types: int) -> np.ndarray:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for (texts,) in in_blocks(batch.columns, 2 * BLOCK_BYTES):
+        for (texts,) in in_blocks(batch.columns):
             words = split_words(texts)
             spellings = pa.concat_arrays([words.vocabulary.cast(pa.binary()), pa.array([b""])])
             yield pa.record_batch({"word": spellings, "count": np.append(np.bincount(words.ids), len(texts))})
@@ -131,7 +131,7 @@ def fit_language_model(
     unigram = weights / weights.sum()
 
     shared_head = shared(docs.sparkSession, head)
-    symbols = per_row(lambda block: _encoded(shared_head(), block), "binary", F.col("text"), block_bytes=2 * BLOCK_BYTES)
+    symbols = per_row(lambda block: _encoded(shared_head(), block), "binary", F.col("text"))
     encoded = settle(texts.select(symbols.alias("symbols")))
     chain = HiddenMarkov.around(unigram, n_states, seed)
     for _ in range(n_passes):
@@ -169,7 +169,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def kernel(texts: pa.Array) -> pa.Array:
         return _scored(head(), chain(), rare_weight, texts)
 
-    scores = once(per_row(kernel, _SCORED, utf8("row.text"), block_bytes=2 * BLOCK_BYTES))
+    scores = once(per_row(kernel, _SCORED, utf8("row.text")))
     unfinished = packed(docs).select(F.col("row").dropFields("text").alias("row"), scores)
     rows = settle(unfinished.withColumn("row_no", F.monotonically_increasing_id())).rows
 
