@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from followgraph import settings
 from followgraph.functions.cycles import corners
-from followgraph.operators.edges import as_edges, degrees, linked_pairs, without_loops
+from followgraph.operators.edges import as_edges, linked_pairs, without_loops
 from followgraph.scaling.joins import Joins, Strategy, row_bytes
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import save
@@ -30,13 +30,26 @@ def outranks(one: str, other: str) -> str:
     return f"({one}_rank > {other}_rank OR ({one}_rank = {other}_rank AND {one} < {other}))"
 
 
+def _heavy_accounts(links: DataFrame, light_degree: int) -> DataFrame:
+    """``(vertex, rank)`` above ``light_degree``, from rows of two accounts and a number of edges between them."""
+    ends = links.toDF("a", "b", "n_edges").selectExpr("stack(2, a, b) AS vertex", "n_edges")
+    return ends.groupBy("vertex").agg(F.expr("sum(n_edges) AS rank")).where(f"rank > {light_degree}")
+
+
 def ranked_ties(edges: DataFrame, light_degree: int = LIGHT_DEGREE, joins: Joins | None = None) -> DataFrame:
-    """The rows of ``Ties``. ``joins`` are those of the edges, if the caller has them already."""
-    edges = as_edges(edges)
-    joins = joins or Joins(edges)
-    ranks = degrees(without_loops(edges)).selectExpr("vertex", "in_degree + out_degree AS rank")
-    heavy, n_heavy = joins.measured(ranks.where(f"rank > {light_degree}"), joins.max_ids // (light_degree + 1))
+    """The rows of ``Ties``. ``joins`` are those of the edges, if the caller has them already.
+
+    Where the ranks may be too many to broadcast, the linked pairs are saved first. Ranks and hubs then come from that
+    table, so the edges are read only to be counted and to be paired.
+    """
+    joins = joins or Joins(as_edges(edges))
     pairs = linked_pairs(edges).toDF("a", "b", "ab", "ba")
+    heavy = _heavy_accounts(without_loops(edges).selectExpr("src", "dst", "1"), light_degree)
+    n_heavy = joins.max_ids // (light_degree + 1)
+    if not joins.fits(n_heavy * row_bytes(heavy)):
+        saved = save(pairs)
+        pairs, joins = saved.rows, Joins.over(saved, "a", "b")
+        heavy, n_heavy = joins.measured(_heavy_accounts(pairs.selectExpr("a", "b", "ab + ba"), light_degree), n_heavy)
     ranked = joins.attach(pairs, heavy, "a", "b", at_most=n_heavy).fillna(0, ["a_rank", "b_rank"])
     return ranked.selectExpr("*", f"{outranks('b', 'a')} AS rises").selectExpr(
         "if(rises, a, b) AS low",

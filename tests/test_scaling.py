@@ -108,6 +108,22 @@ def test_the_largest_tables_are_merged(spark):
     assert "SortMergeJoin" in final_plan(Ties(edge_table(merging(spark), "1,2 2,3 3,1")).cycles())
 
 
+def test_a_huge_graph_is_ranked_alike_and_in_two_scans_of_its_edges(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    edges = [*permutations(range(10), 2), *((fan, 0) for fan in range(10, 90)), *[(91, 90)] * 20, *[(92, 92)] * 20]
+    table = edge_table(scaled_out(spark), edges)
+    ties = Ties(table.mapInArrow(counted, table.schema))
+    assert n_read.value == 2 * len(edges)
+    assert rows_of(ties.rows) == rows_of(Ties(edge_table(spark, edges)).rows)
+    assert {(91, 20, 90, 20, 20, 0), (10, 0, 0, 98, 1, 0)} <= set(rows_of(ties.rows))
+
+
 def test_all_tasks_share_the_paths_of_a_clique(either_way):
     clique = either_way.range(120 * 120).selectExpr("id DIV 120 AS src", "id % 120 AS dst")
     assert largest_share(Ties(clique).wedges()) < 0.16
