@@ -173,7 +173,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unfinished = packed(docs).select(F.col("row").dropFields("text").alias("row"), scores)
     rows = settle(unfinished.withColumn("row_no", F.monotonically_increasing_id())).rows
 
-    # Every frequent word is in the head, so this join has no hot key.
+    # Words that were frequent in training are in the head. Spark's skew join splits one that is frequent only here.
     looked_up = rows.select("row_no", F.explode("tail").alias("word")).join(model.vocabulary, "word", "left")
     tails = looked_up.groupBy("row_no").agg(
         F.count("count").alias("tail_known"), F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("tail_log")

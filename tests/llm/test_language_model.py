@@ -7,6 +7,7 @@ import pytest
 from followgraph.llm.language_model import fit_language_model, score_texts
 from tests.llm import brute_force
 from tests.llm.made_up import corpus, numbered, odd_rows, prose
+from tests.support import final_plan, scaled_out
 
 
 def _tokens(text):
@@ -51,6 +52,16 @@ def test_hidden_states_learn_topics_and_beat_word_counts_on_unseen_text(small):
     assert all(row.score > row.base_score + 0.8 * 100 * log10(2) for row in scored)
 
 
+def test_a_hot_word_that_training_never_saw_is_looked_up_by_several_tasks(spark):
+    session = scaled_out(spark)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    model = fit_language_model(corpus(session, numbered(["two words"])), n_passes=0)
+    scored = score_texts(session.range(20_000, numPartitions=4).selectExpr("id AS doc_id", "'unseen' AS text"), model)
+    assert any("skew=true) [word" in line for line in final_plan(scored).splitlines())
+    assert scored.groupBy("n_tokens", "n_known").count().collect() == [(2, 1, 20_000)]
+
+
 def test_either_table_may_be_empty(small):
     model = fit_language_model(corpus(small, []), n_passes=1)
     (row,) = score_texts(corpus(small, numbered(["two words"])), model).collect()
