@@ -154,7 +154,13 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Column | None = None, k
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to new folders ``shard=<n>/file=<m>``, each in the order of its slots."""
-    numbered = sharded.withColumn("file", F.expr(f"slot DIV {rows_per_file}"))
-    in_order = numbered.repartition("shard", "file").sortWithinPartitions("shard", "file", "slot")
-    in_order.write.partitionBy("shard", "file").parquet(path)
+    """Write the result of ``assign_shards`` to new folders ``shard=<n>/file=<m>``, each in the order of its slots.
+
+    If the documents have a column ``file``, it is kept, and the folders' name gains underscores until it is free.
+    """
+    file, taken = "file", {name.lower() for name in sharded.columns}
+    while file in taken:
+        file += "_"
+    numbered = sharded.withColumn(file, F.expr(f"slot DIV {rows_per_file}"))
+    in_order = numbered.repartition("shard", file).sortWithinPartitions("shard", file, "slot")
+    in_order.write.partitionBy("shard", file).parquet(path)

@@ -45,6 +45,13 @@ def test_odd_rows_in_more_shards_than_groups_survive_a_round_trip(small, tmp_pat
     assert _shard_bytes(small.read.parquet(str(tmp_path / "shards")), odd_rows())
 
 
+def test_writing_keeps_a_column_with_the_name_of_the_folders(small, tmp_path):
+    sharded = small.range(5).selectExpr("0 AS shard", "id AS slot", "concat('crawl-', id) AS File")
+    write_shards(sharded, str(tmp_path / "shards"), rows_per_file=2)
+    written = small.read.parquet(str(tmp_path / "shards"))
+    assert bag(written, "File", "file_") == {(f"crawl-{slot}", slot // 2): 1 for slot in range(5)}
+
+
 def test_shards_can_follow_the_stored_order(small, tmp_path):
     docs = corpus(small, numbered(prose(at, at) for at in range(1, 60)))
     docs.orderBy("text").repartitionByRange(4, "text").sortWithinPartitions("text").write.parquet(str(tmp_path / "t"))
