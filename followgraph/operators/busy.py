@@ -17,7 +17,7 @@ from followgraph.scaling.copies import number_copies, spread_copies
 from followgraph.scaling.joins import Joins
 from followgraph.scaling.running import running_totals_per
 from followgraph.scaling.tiles import join_in_tiles
-from followgraph.sources.scratch import Saved, save
+from followgraph.sources.scratch import Saved, save, save_over
 
 # A path from a class is formed several times and ranked, so it costs about as much as this many listed ones.
 _CLASS_PATH_COST = 4
@@ -36,9 +36,9 @@ class BusyClasses:
         # Two independent 64-bit hashes name the set of busy followees without listing it.
         names = (F.bit_xor(shuffled(seed, "y")).alias(f"name_{seed}") for seed in (1, 2))
         followers = self._through_busy(graph.rows.toDF("x", "y")).groupBy("x")
-        self._followers = save(followers.agg(*names, F.expr("sum(out_degree) AS n_paths")))
+        self._followers = followers.agg(*names, F.expr("sum(out_degree) AS n_paths"))
         described = F.expr("min(x) AS class"), F.expr("count(*) AS n_members"), F.expr("max(n_paths) AS n_paths")
-        self._classes = save(self._followers.rows.groupBy("name_1", "name_2").agg(*described), total=F.sum("n_paths"))
+        self._classes = save(self._followers.groupBy("name_1", "name_2").agg(*described), total=F.sum("n_paths"))
         self.n_paths = self._classes.measures["total"]
 
     def _through_busy(self, legs: DataFrame, how: str = "inner") -> DataFrame:
@@ -50,9 +50,11 @@ class BusyClasses:
 
     @cached_property
     def _members(self) -> Saved:
-        joins, classes = Joins.over(self._followers, "name_1", "name_2"), self._classes.rows.drop("n_paths")
-        named = joins.lookup(self._followers.rows, classes, "name_1", "name_2", at_most=self._classes.n_rows)
-        return save(named.select("x", "class"))
+        """Followers are stored only here, so a choice that is weighed and turned down costs a single job."""
+        followers = save(self._followers)
+        joins, classes = Joins.over(followers, "name_1", "name_2"), self._classes.rows.drop("n_paths")
+        named = joins.lookup(followers.rows, classes, "name_1", "name_2", at_most=self._classes.n_rows)
+        return save_over(followers, named.select("x", "class"))
 
     def _with_class(self, rows: DataFrame, how: str) -> DataFrame:
         return self._joins.lookup(rows, self._members.rows, "x", how=how, at_most=self._members.n_rows)
