@@ -11,14 +11,17 @@ from followgraph.llm.kernels.arrays import bounds, owners, ranges
 _FIRST_STAY = 0.9
 _PRIOR_MOVES = 0.1
 
+# About the last _STEPPED symbols of a sequence are taken one by one, and all before them in stretches of _STRETCH.
+_STEPPED, _STRETCH = 1024, 128
+
 
 class _TimeSteps:
     """Sequences rearranged by time step, longest first, so that those still running are always a prefix."""
 
     def __init__(self, symbols: np.ndarray, sizes: np.ndarray):
-        longest_first = np.argsort(-sizes, kind="stable")
+        self.longest_first = np.argsort(-sizes, kind="stable")
         n_running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-        self.sequence = longest_first[ranges(0, n_running)]
+        self.sequence = self.longest_first[ranges(0, n_running)]
         self.symbols = symbols[bounds(sizes)[self.sequence] + owners(n_running)].astype(np.int64)
         self.edges = bounds(n_running)
 
@@ -41,9 +44,9 @@ class HiddenMarkov(NamedTuple):
         transition = _FIRST_STAY * np.eye(n_states) + (1 - _FIRST_STAY) / n_states
         return cls(np.full(n_states, 1 / n_states), transition, _normalised(unigram * distortion))
 
-    def _forward(self, timed: _TimeSteps) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def _forward(self, timed: _TimeSteps, expected: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each step, the state probabilities given the symbols so far, and the scale: the symbol's probability."""
-        expected, onward = self.initial[:, None], self.transition.T
+        onward = self.transition.T
         for start, stop in pairwise(map(int, timed.edges)):
             beliefs = self.emission.take(timed.symbols[start:stop], axis=1)
             beliefs *= expected[:, : stop - start]
@@ -52,18 +55,43 @@ class HiddenMarkov(NamedTuple):
             expected = onward @ beliefs
             yield slice(start, stop), beliefs, scales
 
+    def _crossings(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The recursion over each row of symbols from every state at once: a scaled matrix, and log10 of its scale."""
+        n_states = len(self.initial)
+        crossings, log_scales = np.tile(np.eye(n_states), (len(stretches), 1, 1)), np.zeros(len(stretches))
+        for symbols in stretches.T:
+            crossings *= self.emission.T[symbols, None]
+            crossings = (crossings.reshape(-1, n_states) @ self.transition).reshape(crossings.shape)
+            scales = crossings.sum(axis=(1, 2), keepdims=True)
+            crossings /= scales
+            log_scales += np.log10(scales.ravel())
+        return crossings, log_scales
+
     def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The exact likelihood of each sequence, summed over all paths of states."""
-        timed, all_scales = _TimeSteps(symbols, sizes), np.empty(len(symbols))
-        for step, _, scales in self._forward(timed):
+        """The exact likelihood of each sequence, summed over all paths of states.
+
+        A long sequence would go on alone, one symbol to a step. Its stretches are crossed side by side, then chained.
+        """
+        n_stretches = np.maximum(sizes - _STEPPED, 0) // _STRETCH
+        stretched = ranges(bounds(sizes)[:-1], _STRETCH * n_stretches)
+        expected, logs = np.tile(self.initial, (len(sizes), 1)), np.zeros(len(sizes))
+        crossings, log_scales = self._crossings(symbols[stretched].reshape(-1, _STRETCH))
+        for sequence, crossing, log_scale in zip(owners(n_stretches), crossings, log_scales):
+            weights = expected[sequence] @ crossing
+            expected[sequence] = _normalised(weights)
+            logs[sequence] += log_scale + np.log10(weights.sum())
+
+        timed = _TimeSteps(np.delete(symbols, stretched), sizes - _STRETCH * n_stretches)
+        all_scales = np.empty(len(timed.symbols))
+        for step, _, scales in self._forward(timed, expected[timed.longest_first].T):
             all_scales[step] = scales
-        return np.bincount(timed.sequence, np.log10(all_scales), len(sizes))
+        return logs + np.bincount(timed.sequence, np.log10(all_scales), len(sizes))
 
     def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The E-step of Baum-Welch: how often each state starts, moves to each state, and emits each symbol."""
         timed, posterior = _TimeSteps(symbols, sizes), np.empty((len(self.initial), len(symbols)))
         moves, evidence = np.zeros_like(self.transition), np.empty((len(self.initial), 0))
-        for step, beliefs, scales in reversed(list(self._forward(timed))):
+        for step, beliefs, scales in reversed(list(self._forward(timed, self.initial[:, None]))):
             n_going_on = evidence.shape[1]
             moves += beliefs[:, :n_going_on] @ evidence.T
             future = np.ones(beliefs.shape)

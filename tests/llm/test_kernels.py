@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from followgraph.llm.kernels import anchors
+from followgraph.llm.kernels import anchors, hidden_markov
 from followgraph.llm.kernels.fm_index import FMIndex
 from followgraph.llm.kernels.hidden_markov import HiddenMarkov
 from followgraph.llm.kernels.shingles import EMPTY_BIN, band_keys, block_overlaps, overlaps, shingle_sets, sketches
@@ -115,3 +115,21 @@ def test_the_recursions_equal_sums_over_all_paths_of_states():
     laid_out = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
     assert model.log10_likelihoods(*laid_out) == pytest.approx(np.log10(likelihoods))
     assert model.expected_counts(*laid_out) == pytest.approx(counts)
+
+
+def test_chained_stretches_equal_sums_over_all_paths_of_states(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_STEPPED", 1)
+    monkeypatch.setattr(hidden_markov, "_STRETCH", 2)
+    model, sizes = HiddenMarkov.around(np.full(4, 0.25), n_states=3, seed=0), np.array([3, 7, 1, 6, 2])
+    sequences = [np.random.default_rng(size).integers(0, 4, size) for size in sizes]
+    likelihoods = [sum(weight for _, weight in _paths(model, sequence)) for sequence in sequences]
+    assert model.log10_likelihoods(np.concatenate(sequences), sizes) == pytest.approx(np.log10(likelihoods), rel=1e-12)
+
+
+def test_a_very_long_sequence_between_empty_ones_scores_as_it_does_symbol_by_symbol(monkeypatch):
+    model = HiddenMarkov.around(np.full(50_000, 1 / 50_000), n_states=4, seed=0)
+    laid_out = np.random.default_rng(0).integers(0, 50_000, 30_000), np.array([0, 30_000, 0])
+    in_stretches = model.log10_likelihoods(*laid_out)
+    monkeypatch.setattr(hidden_markov, "_STEPPED", 30_000)
+    assert in_stretches == pytest.approx(model.log10_likelihoods(*laid_out), rel=1e-12)
+    assert np.isfinite(in_stretches[1]) and not in_stretches[::2].any()
