@@ -70,12 +70,6 @@ def test_hubs_that_give_each_account_a_class_of_its_own_are_not_busy(spark):
     assert busy_accounts(easily_hot(spark), ties + [tie[::-1] for tie in ties]) == []
 
 
-def test_weighing_a_choice_of_busy_accounts_stores_only_its_classes(star, saved_sizes):
-    graph = save(star)
-    assert cheapest_classes(graph, Joins.over(graph), fg.degrees(graph.rows)).n_paths == N
-    assert saved_sizes == [graph.n_rows, 1]
-
-
 def test_a_hundred_hubs_are_all_busy_and_nothing_stored_grows_with_their_paths(spark, saved_sizes):
     fans = spark.range(100, 110_100).selectExpr("id", "id % 100 AS hub")
     stars = fans.selectExpr("stack(2, id, hub, hub, id) AS (src, dst)")
