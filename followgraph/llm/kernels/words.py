@@ -1,4 +1,4 @@
-"""Splitting a block of UTF-8 texts into words, with A-Z lower-cased."""
+"""Splitting a block of UTF-8 texts into words, by default with A-Z lower-cased."""
 
 from typing import NamedTuple
 
@@ -38,9 +38,10 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
     """The maximal runs of bytes other than ``separators`` in a binary column without nulls."""
-    joined = b" ".join([b"", *texts.to_numpy(zero_copy_only=False), b""]).lower()
+    joined = b" ".join([b"", *texts.to_numpy(zero_copy_only=False), b""])
+    joined = joined if keep_case else joined.lower()
     in_word = np.frombuffer(joined.translate(bytes(code not in separators for code in range(256))), bool)
     starts, stops = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
     buffers = [None, pa.py_buffer(bounds(stops - starts)), pa.py_buffer(joined.translate(None, separators))]

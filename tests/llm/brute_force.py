@@ -5,6 +5,8 @@ from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+
 
 def lowered(text):
     return (text or "").encode().lower().decode()
@@ -87,3 +89,53 @@ def least_largest_part(sizes, n_parts):
         return min(max(sum(sizes[start:stop]), best(stop, left - 1)) for stop in range(start, len(sizes) + 1))
 
     return best(0, n_parts)
+
+
+def longest_lyndon_words(symbols):
+    """At each place, the longest word that is smaller than all of its proper suffixes."""
+    starting = ([symbols[at:stop] for stop in range(at + 1, len(symbols) + 1)] for at in range(len(symbols)))
+    return [max(word for word in words if all(word < word[cut:] for cut in range(1, len(word)))) for words in starting]
+
+
+def periodic_runs(words, min_words=24, min_repeats=3):
+    """``(start, length, period)`` by trying every period, the smallest first."""
+    ids, periods = np.unique_inverse(np.array(words, object)).inverse_indices, {}
+    for period in range(1, len(ids) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(ids[period:] == ids[:-period], prepend=False, append=False)).reshape(-1, 2)
+        for start, stop in edges[edges[:, 1] + period - edges[:, 0] >= max(min_words, min_repeats * period)].tolist():
+            periods.setdefault((start, stop + period - start), period)
+    return sorted(((*extent, period) for extent, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def phrase_counts(rows, max_words=5):
+    """The occurrences of each ``(lang, words)`` in ``(text, lang)`` rows; without words, those of all words."""
+    counts = Counter()
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for at in range(len(words)):
+                for size in range(min(max_words, len(words) - at) + 1):
+                    counts["und" if lang is None else lang, words[at : at + size]] += 1
+    return counts
+
+
+def collocations(counts, min_count, absorbed_percent=100):
+    """``(lang, phrase, count, score, cut, first_count, rest_count, lang_words)`` from ``phrase_counts``."""
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= min_count}
+    absorbed = {
+        (lang, inner)
+        for (lang, words), count in candidates.items()
+        for size in range(2, len(words))
+        for inner in windows(words, size)
+        if 100 * count >= absorbed_percent * counts[lang, inner]
+    }
+    for lang, words in candidates.keys() - absorbed:
+        count, n_words = counts[lang, words], counts[lang, ()]
+        parts = [(cut, counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        weakest = min((1000 * count * n_words // (first * rest), cut, first, rest) for cut, first, rest in parts)
+        yield lang, " ".join(words), count, *weakest, n_words
