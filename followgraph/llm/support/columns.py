@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The ISO 639 code for text in no known language.
+UNDETERMINED = "und"
+
 _DIGEST_BYTES = 16
 
 
@@ -36,9 +39,9 @@ def once(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
-def is_held_out(n_folds: int) -> Column:
-    """True for the fold that nothing is learnt from: the CRC-32 of ``doc_id`` is a multiple of ``n_folds``, or null."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == 0, F.lit(True))
+def is_held_out(n_folds: int, fold: int = 0) -> Column:
+    """True where nothing is learnt: ``doc_id`` is null, or its CRC-32 leaves ``fold`` when divided by ``n_folds``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))
 
 
 def packed(docs: DataFrame, **working: Column) -> DataFrame:
