@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.llm import tables
+from followgraph.llm.collocations import score_collocations, top_collocations
 from followgraph.llm.decontamination import find_contamination
 from followgraph.llm.host_rules import domain_of, judge_by_host
+from followgraph.llm.language_id import fit_language_id, identify_languages
 from followgraph.llm.language_model import fit_language_model, score_texts
 from followgraph.llm.licences import scan_licences
 from followgraph.llm.mixing import schedule, tempered_mixture
@@ -22,6 +24,7 @@ from followgraph.llm.support.columns import is_held_out, utf8
 from followgraph.llm.toxicity import fit_toxicity, score_toxicity
 
 N_SHARDS = 40
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 _LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
@@ -140,3 +143,46 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's turn in a stream whose sources follow square-root weights at every point."""
     docs = tables.documents(spark, data_dir).select("doc_id", "source")
     return schedule(docs, tempered_mixture(docs))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has seen nothing of the held-out quarter."""
+    docs, held_out = tables.documents(spark, data_dir), is_held_out(4, fold=2)
+    identified = identify_languages(_texts(spark, data_dir), fit_language_id(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest set phrases, with the counts of the phrase, of its two parts and of all words."""
+    best = top_collocations(score_collocations(tables.documents(spark, data_dir)), COLLOCATIONS_PER_LANGUAGE)
+    counts = "count AS a", "first_count AS l", "rest_count AS r", "lang_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array({_LOWERED_SQL}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+occurrences AS (
+    SELECT lang, size, unnest([words[s : s + size - 1] FOR s IN range(1, len(words) - size + 2)]) AS words
+    FROM pieces, range(1, 6) sizes(size)),
+counts AS MATERIALIZED (
+    SELECT lang, size, words, array_to_string(words, ' ') AS phrase, count(*) AS f FROM occurrences GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang),
+candidates AS MATERIALIZED (FROM counts WHERE size > 1 AND f >= 100),
+standing AS (
+    SELECT *, unnest(range(1, size)) AS k FROM candidates own WHERE NOT EXISTS (
+        FROM candidates longer WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))),
+weakest AS (
+    SELECT own.lang, own.phrase, own.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM standing own JOIN totals USING (lang)
+    JOIN counts head ON head.lang = own.lang AND head.words = own.words[: k]
+    JOIN counts rest ON rest.lang = own.lang AND rest.words = own.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY own.lang, own.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, encode(phrase)) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= {COLLOCATIONS_PER_LANGUAGE}
+"""

@@ -28,7 +28,9 @@ def labels(folder):
     return pq.read_table(folder / "labels.parquet").to_pandas()
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.near_duplicates])
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.near_duplicates, queries.phrase_collocations]
+)
 def test_a_query_matches_its_definition(small, folder, query):
     result = query(small, str(folder)).toArrow()
     assert_matches_definition(result, definition_of(query), folder, ["documents", "benchmark"])
@@ -86,3 +88,10 @@ def test_every_notice_on_a_line_of_its_own_is_found(small, folder, texts):
 def test_every_document_has_a_position_in_the_mixed_stream(small, folder, texts):
     turns = queries.source_mixing(small, str(folder)).toPandas()
     assert sorted(turns.doc_id) == list(texts) and turns.position.is_unique
+
+
+def test_languages_are_right_on_the_held_out_quarter(small, folder, texts):
+    langs = pq.read_table(folder / "documents.parquet", columns=["doc_id", "lang"]).to_pandas()
+    found = queries.language_identification(small, str(folder)).toPandas().merge(langs).sort_values("doc_id")
+    assert found.held_out.tolist() == [crc32(str(doc_id).encode()) % 4 == 2 for doc_id in texts]
+    assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.97 and found.score.between(0, 1).all()
