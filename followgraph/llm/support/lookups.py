@@ -1,6 +1,11 @@
 """Saved steps, and joins in which one key may be asked for by a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph import settings
@@ -13,16 +18,32 @@ _ENTRY_BYTES = 96
 _TASK_HASH_BYTES = 32 * settings.MIB
 _UNSPLIT_USES = 128
 
+_switching = Lock()
+_n_settling: Counter[SparkSession] = Counter()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the setting on until the last of a session's threads has left the block, unless the user has it on."""
+    with _switching:
+        if is_ours := spark in _n_settling or spark.conf.get(_FREE_SHUFFLES) != "true":
+            _n_settling[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            _n_settling[spark] -= is_ours
+            if not _n_settling[spark]:
+                del _n_settling[spark]
+                if is_ours:
+                    spark.conf.set(_FREE_SHUFFLES, "false")
+
 
 def settle(rows: DataFrame, **measures: Column) -> Saved:
     """Save ``rows`` in the shared folder, and free the shuffle files behind them, which nothing will read again."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return save(rows, **measures)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 class Lookup:
