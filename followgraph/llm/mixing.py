@@ -1,154 +1,187 @@
 """Interleaving sources so that every prefix of the corpus follows their target weights.
 
-This is proportionate-fair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996) of blocks of documents.
+This is proportionate-fair scheduling of blocks of documents. The schedule is worked out in parallel segments, from the
+weights as they are given: nothing is rounded, and it need not repeat.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from math import ceil
+from fractions import Fraction
+from math import ceil, inf, lcm
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph import settings
+from followgraph.llm.kernels.fair_schedule import FairSchedule
 from followgraph.llm.support.columns import packed, unpacked
+from followgraph.llm.support.lookups import settle
+from followgraph.scaling.copies import number_copies, spread_copies
+from followgraph.scaling.joins import Joins
 from followgraph.sources.tables import literal_table
 
-# These bound the two tables that are broadcast: the turns of one period, and the sources.
-MAX_PERIOD = 2_000_000
+# This bounds the table of sources, which is collected and broadcast.
 MAX_SOURCES = 100_000
 
-_WEIGHT_PARTS = 10_000
-_PARTS_PER_SOURCE = 10
+_SEGMENT_SLOTS = 1 << 16
+_SERVED = "deadline", "source_no", "block", "release", "slot"
+_RESULTS = "target_share", "epoch", "block", "release", "deadline", "slot", "position", "in_mixture"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """``n_slots`` blocks of ``block_rows`` documents, shared among the sources in the ratio of integer ``weights``.
+    """Up to ``n_slots`` blocks of ``block_rows`` documents, shared among the sources in the ratio of their ``weights``.
 
-    The key None stands for documents without a source. A source is read up to ``max_epochs`` times.
+    The key None stands for documents without a source. A source is read up to ``max_epochs`` times, or with None as
+    often as its weight asks for. The stream ends early rather than depart from the weights.
     """
 
-    weights: Mapping[str | None, int]
+    weights: Mapping[str | None, float | Fraction]
     n_slots: int
     block_rows: int = 1
-    max_epochs: int = 1
+    max_epochs: int | None = 1
 
     def __post_init__(self):
-        if not all(isinstance(weight, int) and weight >= 0 for weight in self.weights.values()):
-            raise ValueError("Weights must be whole numbers from 0, such as 70 and 30.")
-        if self.period > MAX_PERIOD:
-            raise ValueError(f"Weights may add up to {MAX_PERIOD}, not {self.period}.")
-        if self.n_slots < 0 or min(self.block_rows, self.max_epochs) < 1:
+        if len(self.weights) > MAX_SOURCES:
+            raise ValueError(f"There are more than {MAX_SOURCES} sources; gather them into coarser ones.")
+        if not all(0 <= weight < inf for weight in self.weights.values()):
+            raise ValueError("Weights must be finite numbers from 0, such as 0.7 and 0.3.")
+        if self.n_slots < 0 or self.block_rows < 1 or (self.max_epochs is not None and self.max_epochs < 1):
             raise ValueError("n_slots must not be negative, and block_rows and max_epochs must be positive.")
 
-    @property
-    def period(self) -> int:
-        """The number of slots after which every source has had exactly its share."""
-        return sum(self.weights.values())
-
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.5, block_rows: int = 1) -> Mixture:
-    """Target shares in proportion to each source's size to the power ``exponent``, as far as its documents reach.
+def tempered_mixture(
+    docs: DataFrame, exponent: float = 0.5, block_rows: int = 1, max_epochs: int | None = None
+) -> Mixture:
+    """A stream as long as the corpus, with shares in proportion to each source's size to the power ``exponent``.
 
-    Dominant sources are thinned and none is repeated. Shares are rounded down to a ten-thousandth or finer.
+    Dominant sources are thinned, small ones are kept whole and repeated, and sources of equal size lose nothing.
     """
     sizes = dict(docs.groupBy(F.col("source").cast("string")).count().take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources; gather them into coarser ones.")
-    scale = sum(sizes.values()) / (sum(size**exponent for size in sorted(sizes.values())) or 1)
-    quotas = {source: ceil(min(size, round(scale * size**exponent)) / block_rows) for source, size in sizes.items()}
-    n_periods = ceil(sum(quotas.values()) / max(_WEIGHT_PARTS, _PARTS_PER_SOURCE * len(sizes)))
-    weights = {source: max(1, quota // n_periods) for source, quota in quotas.items()}
-    return Mixture(weights, n_periods * sum(weights.values()), block_rows)
-
-
-def _one_period(weights: list[int]) -> pa.Table:
-    """Give each slot of a period to the released block with the earliest deadline; ties go to the earlier source.
-
-    Block j of a source with share w is released at floor(j / w) and due by ceil((j + 1) / w).
-    """
-    period = sum(weights)
-    released = defaultdict(list)
-    for source_no, weight in enumerate(weights):
-        for turn in range(weight):
-            release, deadline = turn * period // weight, -(-(turn + 1) * period // weight)
-            released[release].append((deadline, source_no, turn, release))
-    waiting, served = [], []
-    for slot in range(period):
-        for block in released.pop(slot, ()):
-            heapq.heappush(waiting, block)
-        served.append((*heapq.heappop(waiting), slot))
-    names = "deadline", "source_no", "turn", "release", "slot"
-    return pa.table({name: pa.array([block[at] for block in served], pa.int64()) for at, name in enumerate(names)})
-
-
-def _queued(rows: DataFrame, ties: list[Column]) -> DataFrame:
-    """Add each row's ``rank`` from 0 in its source, by ``draw``, and the source's number of rows as ``supply``.
-
-    A source is ranked in as many ranges of draws as its size calls for, so the largest spreads over many tasks.
-    """
-    share = F.col("supply") / F.sum("supply").over(Window.partitionBy())
-    sources = rows.groupBy("source_no").agg(F.count("*").alias("supply"))
-    sources = sources.withColumn("n_ranges", F.ceil(share * settings.max_splits(rows.sparkSession)))
-    ranged = rows.join(F.broadcast(sources), "source_no").withColumn("range", F.expr("shiftright(draw * n_ranges, 32)"))
-    so_far = F.sum("count").over(Window.partitionBy("source_no").orderBy("range"))
-    # One row for each source and each split at most, whatever the number of documents.
-    offsets = ranged.groupBy("source_no", "range").count().coalesce(1).withColumn("before", so_far - F.col("count"))
-    in_range = F.row_number().over(Window.partitionBy("source_no", "range").orderBy("draw", *ties)) - 1
-    return ranged.join(F.broadcast(offsets), ["source_no", "range"]).withColumn("rank", F.col("before") + in_range)
-
-
-def _turns(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
-    spark, block_rows, period = docs.sparkSession, mixture.block_rows, mixture.period
-    weighted = sorted(((source, weight) for source, weight in mixture.weights.items() if weight), key=repr)
-    numbered = [(source, source_no, weight) for source_no, (source, weight) in enumerate(weighted)]
-    sources = literal_table(spark, numbered, "name string, source_no bigint, weight bigint")
-    turns = spark.createDataFrame(_one_period([weight for _, weight in weighted]))
-
+    n_blocks = sum(ceil(size / block_rows) for size in sizes.values())
+    return Mixture({source: size**exponent for source, size in sizes.items()}, n_blocks, block_rows, max_epochs)
+
+
+def served_blocks(spark: SparkSession, fair: FairSchedule, n_slots: int) -> DataFrame:
+    """Each ``slot`` with the ``source_no``, ``block``, ``release`` and ``deadline`` of what it serves."""
+    length = _SEGMENT_SLOTS
+    n_segments = 1 + n_slots // length
+    n_tasks = min(n_segments, settings.shuffle_partitions(spark))
+
+    def slots_of(segment: int) -> range:
+        return range(n_slots)[max(segment * length, 0) : (segment + 1) * length]
+
+    def just_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in (number for batch in batches for number in batch["id"].to_pylist()):
+            lows = fair.low_points(slots_of(segment - 1))
+            yield pa.record_batch({"segment": [segment] * len(lows), "backlog": [*lows], "time": [*lows.values()]})
+
+    def serve(lows: pa.Table) -> pa.Table:
+        segments, backlogs, times = lows.to_pydict().values()
+        served = np.array([*fair.serve(slots_of(segments[0]), dict(zip(backlogs, times)))], np.int64)
+        return pa.table(dict(zip(_SERVED, served.reshape(-1, len(_SERVED)).T)))
+
+    lows = spark.range(n_segments, numPartitions=n_tasks).mapInArrow(just_before, "segment long, backlog long, time long")
+    superseded = F.lead("segment", default=n_segments).over(Window.partitionBy("backlog").orderBy("segment"))
+    lasting = lows.withColumn("segment", F.sequence("segment", superseded - 1)).withColumn("segment", F.explode("segment"))
+    by_segment = lasting.repartition(n_tasks, "segment").groupBy("segment")
+    return by_segment.applyInArrow(serve, ", ".join(f"{name} bigint" for name in _SERVED))
+
+
+class _Plan:
+    """The weighted sources that have documents, numbered by name, and the length of stream that they can supply."""
+
+    def __init__(self, rows: DataFrame, mixture: Mixture):
+        self._spark, self._block_rows = rows.sparkSession, mixture.block_rows
+        names = sorted((name for name, weight in mixture.weights.items() if weight), key=repr)
+        listed = literal_table(self._spark, enumerate(names), "number int, name string")
+        counts = dict(rows.join(F.broadcast(listed), F.expr("source <=> name"), "left").groupBy("number").count().collect())
+        self._supplies = {name: counts[number] for number, name in enumerate(names) if number in counts}
+
+        # A weight counts as the decimal that it prints as, so 0.7 and 0.3 are exactly 7 and 3.
+        exact = [Fraction(str(mixture.weights[name])) for name in self._supplies]
+        scale, total = lcm(*(weight.denominator for weight in exact)), sum(exact)
+        self._shares, self._fair = [weight / total for weight in exact], FairSchedule([int(w * scale) for w in exact])
+        self.n_slots = mixture.n_slots if exact else 0
+        for source_no, supply in enumerate(self._supplies.values() if mixture.max_epochs else ()):
+            self.n_slots = min(self.n_slots, self._fair.release(source_no, mixture.max_epochs * self._n_blocks(supply)))
+        if self.n_slots < mixture.n_slots or len(exact) < len(names):
+            shortfall = len(exact), len(names), self.n_slots, mixture.n_slots
+            log.warning("%d of %d weighted sources have documents, which fill %d of %d slots.", *shortfall)
+
+    def _n_blocks(self, supply: int) -> int:
+        return ceil(supply / self._block_rows)
+
+    def ranged(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``range`` of draws. A source has as many as its size or its share calls for."""
+        n_splits, n_rows = settings.max_splits(self._spark), sum(self._supplies.values())
+        described, first_range = [], n_splits
+        for source_no, ((name, supply), share) in enumerate(zip(self._supplies.items(), self._shares)):
+            n_ranges = ceil(n_splits * max(share, supply / n_rows))
+            described.append((name, source_no, float(share), first_range, n_ranges))
+            first_range += n_ranges
+        columns = "name string, source_no bigint, target_share double, first_range int, n_ranges int"
+        known = rows.join(F.broadcast(literal_table(self._spark, described, columns)), F.expr("source <=> name"), "left")
+        own = f"int(ifnull(first_range, 0) + shiftright(draw * ifnull(n_ranges, {n_splits}), 32))"
+        return known.withColumn("range", F.expr(own))
+
+    def seats(self, ranged: DataFrame) -> DataFrame:
+        """For each position of the stream, the ``range`` of the document that takes it, and its ``seat`` from 1 there."""
+        ranges = ranged.where("source_no IS NOT NULL").groupBy("source_no", "range").count()
+        before = "sum(count) OVER (PARTITION BY source_no ORDER BY range) - count AS before"
+        seats = number_copies(spread_copies(ranges.selectExpr("*", before).withColumnRenamed("count", "copies")))
+        ranked = seats.selectExpr("source_no", "range", "int(copy_no) AS seat", "before + copy_no - 1 AS rank")
+
+        sizes = enumerate(map(self._n_blocks, self._supplies.values()))
+        sized = F.broadcast(literal_table(self._spark, sizes, "source_no bigint, n_blocks bigint"))
+        served = served_blocks(self._spark, self._fair, self.n_slots).join(sized, "source_no")
+        taken = served.withColumn("own", F.expr("block % n_blocks")).join(
+            ranked.withColumn("own", F.expr(f"rank DIV {self._block_rows}")).hint("merge"), ["source_no", "own"]
+        )
+        position = f"slot * {self._block_rows} + rank % {self._block_rows} AS position"
+        return taken.selectExpr("range", "seat", "block DIV n_blocks AS epoch", position, *_SERVED).drop("source_no")
+
+
+def _turns(docs: DataFrame, mixture: Mixture, seed: int) -> tuple[DataFrame, int]:
+    """The packed rows of ``schedule``, and the number of slots. Turns travel to the documents, which move once."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32)
     rows = packed(docs, source=F.col("source").cast("string"), draw=draw)
-    rows = rows.join(F.broadcast(sources), F.expr("source <=> name"), "left").fillna(-1, "source_no")
-    queued = _queued(rows, [F.col("row")[name] for name in ("doc_id", "text") if name in docs.columns])
-
-    n_blocks = f"((supply + {block_rows - 1}) DIV {block_rows})"
-    last_block = f"ifnull(weight, 0) * {ceil(mixture.n_slots / (period or 1))}"
-    epochs = f"explode(sequence(0, int(least({last_block} DIV {n_blocks}, {mixture.max_epochs - 1})))) AS epoch"
-    blocks = queued.selectExpr("*", epochs).selectExpr("*", f"epoch * {n_blocks} + rank DIV {block_rows} AS block")
-    served = blocks.withColumn("turn", F.expr("block % weight")).join(F.broadcast(turns), ["source_no", "turn"], "left")
-    times = {name: F.expr(f"{name} + block DIV weight * {period}") for name in ("release", "deadline", "slot")}
-    timed = served.withColumns(times).selectExpr(
-        "*",
-        f"weight / {period or 1} AS target_share",
-        f"slot * {block_rows} + rank % {block_rows} AS position",
-        f"ifnull(slot < {mixture.n_slots}, false) AS in_mixture",
-    )
-    return timed.where("epoch = 0 OR in_mixture")
+    plan, n_parts = _Plan(rows, mixture), settings.shuffle_partitions(docs.sparkSession)
+    ranged = plan.ranged(rows)
+    seats = settle(plan.seats(ranged))
+
+    ties = [F.col("row")[name] for name in ("doc_id", "text") if name in docs.columns]
+    seat = F.row_number().over(Window.partitionBy("range").orderBy("draw", *ties))
+    seated = ranged.repartitionById(n_parts, "range").withColumn("seat", seat)
+    beside = Joins(seats.rows, strategy="shuffle").sized(seats.rows.repartitionById(n_parts, "range"), seats.n_rows)
+    return seated.join(beside, ["range", "seat"], "left").withColumn("in_mixture", F.isnotnull("slot")), plan.n_slots
 
 
 def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Give every document its turn in the interleaving of the column ``source``.
+    """Give every document its turns in the interleaving of the column ``source``.
 
-    A source's documents are shuffled and cut into blocks. Added are its ``target_share``, the document's ``epoch`` and
-    ``block``, the block's ``release``, ``deadline`` and ``slot``, the document's ``position`` in the stream, and
-    ``in_mixture``, which is false for a turn after the last slot. In any prefix of the slots, a source's number of
-    blocks differs from its target by less than one. Once a source has run out, its slots stay empty. The schedule
-    repeats with the period of the weights, so one period is worked out and every task extends it by arithmetic.
+    A source's documents are shuffled and cut into blocks, and each slot goes to the released block with the earliest
+    deadline; on a tie, to the source whose name comes first. Added are the source's ``target_share``, the document's
+    ``epoch`` and ``block``, the block's ``release``, ``deadline`` and ``slot``, the document's ``position`` in the
+    stream, and ``in_mixture``. In any prefix of the slots, a source's blocks are less than one away from its target.
 
-    A document has a further row for each later epoch inside the mixture. Null is a source like any other. Without a
-    weight, a document has nulls and is not in the mixture. Each copy of a repeated row has a turn of its own, and null
-    or tied ids go by text. An empty table gives no rows; clashing columns are replaced.
+    A document has a row for each epoch that takes it, or else one row with nulls that is not in the mixture. Null is a
+    source like any other, and the weight of a source without documents is ignored. Each copy of a repeated row has
+    turns of its own, and null or tied ids go by text. A very long text counts as one document, like an empty one. An
+    empty table gives no rows, and clashing columns are replaced.
     """
-    results = "target_share", "epoch", "block", "release", "deadline", "slot", "position", "in_mixture"
-    return unpacked(_turns(docs, mixture, seed), *results)
+    return unpacked(_turns(docs, mixture, seed)[0], *_RESULTS)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The documents that ``schedule`` puts in the mixture, unchanged, partitioned and sorted in its order."""
-    turns = _turns(docs, mixture, seed).where("in_mixture").select("row", "position")
+    """The documents, unchanged, once for each turn that ``schedule`` gives them, partitioned and sorted in its order."""
+    turns, n_slots = _turns(docs, mixture, seed)
     n_parts = settings.shuffle_partitions(docs.sparkSession)
-    part = F.expr(f"int(position DIV {mixture.n_slots * mixture.block_rows // n_parts + 1})")
-    return unpacked(turns.repartitionById(n_parts, part).sortWithinPartitions("position"))
+    part = F.expr(f"int(position DIV {n_slots * mixture.block_rows // n_parts + 1})")
+    stream = turns.where("in_mixture").select("row", "position")
+    return unpacked(stream.repartitionById(n_parts, part).sortWithinPartitions("position"))

@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from fractions import Fraction
 from functools import cache
 from itertools import combinations
+from math import ceil, floor
 
 import numpy as np
 
@@ -139,3 +141,35 @@ def collocations(counts, min_count, absorbed_percent=100):
         parts = [(cut, counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
         weakest = min((1000 * count * n_words // (first * rest), cut, first, rest) for cut, first, rest in parts)
         yield lang, " ".join(words), count, *weakest, n_words
+
+
+def earliest_deadline_first(weights, n_slots):
+    """The ``(source, block)`` of each slot, by looking at every source's next block."""
+    shares, n_served, served = [Fraction(weight) / sum(weights) for weight in weights], [0] * len(weights), []
+    for slot in range(n_slots):
+        released = [source for source, share in enumerate(shares) if floor(n_served[source] / share) <= slot]
+        source = min(released, key=lambda source: ceil((n_served[source] + 1) / shares[source]))
+        served.append((source, n_served[source]))
+        n_served[source] += 1
+    return served
+
+
+def baum_welch_counts(initial, transition, emission, sequences):
+    """Each state's expected starts, moves and emissions, and the log10 likelihood, one symbol at a time."""
+    starts, moves, emitted, likelihood = *map(np.zeros_like, (initial, transition, emission)), 0.0
+    for sequence in sequences:
+        forward, scales = [], []
+        for symbol in sequence:
+            joint = (forward[-1] @ transition if forward else initial) * emission[:, symbol]
+            scales.append(joint.sum())
+            forward.append(joint / joint.sum())
+        backward = np.ones_like(initial)
+        for at in reversed(range(len(sequence))):
+            emitted[:, sequence[at]] += forward[at] * backward
+            if at:
+                onward = transition * emission[:, sequence[at]] * backward / scales[at]
+                moves += forward[at - 1][:, None] * onward
+                backward = onward.sum(axis=1)
+        starts += forward[0] * backward
+        likelihood += np.log10(scales).sum()
+    return np.column_stack([starts, moves, emitted]), likelihood
