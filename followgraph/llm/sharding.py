@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from followgraph import settings
 from followgraph.llm.support.columns import digest, packed, unpacked, utf8
-from followgraph.llm.support.lookups import settle
+from followgraph.llm.support.lookups import Lookup, settle
 from followgraph.scaling.running import running_totals
 
 RECORD_OVERHEAD = 16
@@ -17,6 +17,7 @@ RECORD_OVERHEAD = 16
 _GROUPS_PER_PAGE = 128
 _PAGES_PER_FETCH = 64
 _CACHED_PAGES = 4096
+_STRETCH_BYTES = 80
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +77,8 @@ class _GreedyFill:
 
 def _first_ranks(groups: DataFrame, n_shards: int) -> list[int]:
     """How many documents come before each shard, at the smallest capacity for which a greedy fill succeeds."""
+    if n_shards < 1:
+        raise ValueError(f"n_shards must be positive, not {n_shards}")
     n_groups, n_bytes, largest = groups.agg(F.count("*"), F.max("stop"), F.expr("max(stop - start)")).first()
     if not n_groups:
         return [0]
@@ -116,6 +119,15 @@ def _last_at_most(ordered: list[int], value: Column) -> Column:
     )
 
 
+def _size() -> Column:
+    return F.length(utf8()).cast("bigint") + RECORD_OVERHEAD
+
+
+def _with_places(ranked: DataFrame, first_ranks: list[int]) -> DataFrame:
+    sharded = ranked.withColumn("shard", _last_at_most(first_ranks, F.col("rank")))
+    return unpacked(sharded, "size", "shard", slot=F.col("rank") - F.get(F.lit(first_ranks), "shard"))
+
+
 def stored_order() -> Column:
     """An ``order`` that follows the rows of a table as Spark wrote them: by part file, then by place in the file."""
     part = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("bigint")
@@ -131,16 +143,14 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Column | None = None, k
     outweighs a whole shard lies alone, and the remaining shards are balanced without it. No shard is empty unless
     there are fewer groups than shards. Without ``keep_text`` the result lacks ``text``, and no text is shuffled.
 
-    Null and empty texts are one group. Nulls come first in the order, and ties go by the digest of the text. Each
-    copy of a repeated row has a slot of its own. An empty table gives no rows; clashing columns are replaced.
+    Null and empty texts are one group. Nulls come first in the order, and ties go by the digest of the text. A very
+    long text is never divided. Each copy of a repeated row has a slot of its own. An empty table gives no rows, and
+    clashing columns are replaced.
     """
-    if n_shards < 1:
-        raise ValueError(f"n_shards must be positive, not {n_shards}")
     # A group is numbered in pieces, so that no task has to take all of a much-copied text.
     piece = F.pmod(F.xxhash64("doc_id"), F.lit(settings.shuffle_partitions(docs.sparkSession)))
-    size = F.length(utf8()).cast("bigint") + RECORD_OVERHEAD
     order = F.col("doc_id") if order is None else order
-    members = packed(docs, digest=digest(utf8()), piece=piece, size=size, order=order)
+    members = packed(docs, digest=digest(utf8()), piece=piece, size=_size(), order=order)
     if not keep_text:
         members = members.withColumn("row", F.col("row").dropFields("text"))
     layout = _laid_out(members)
@@ -148,9 +158,31 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Column | None = None, k
 
     placed = members.join(layout.select("digest", "piece", "first_rank").hint("merge"), ["digest", "piece"])
     in_piece = F.row_number().over(Window.partitionBy("digest", "piece").orderBy("order")) - 1
-    ranked = placed.withColumn("rank", F.col("first_rank") + in_piece)
-    sharded = ranked.withColumn("shard", _last_at_most(first_ranks, F.col("rank")))
-    return unpacked(sharded, "size", "shard", slot=F.col("rank") - F.get(F.lit(first_ranks), "shard"))
+    return _with_places(placed.withColumn("rank", F.col("first_rank") + in_piece), first_ranks)
+
+
+def cut_stream(docs: DataFrame, n_shards: int) -> DataFrame:
+    """``assign_shards`` for a written table whose order must stand, such as a mixture that repeats some documents.
+
+    Each row is a group by itself, and stays where it is: only sizes are shuffled, and every stretch of a file is told
+    its first rank. A table that two scans read in different stretches raises. Odd rows fare as in ``assign_shards``.
+    """
+    task = F.struct(F.xxhash64(F.input_file_name()).alias("file"), F.spark_partition_id().alias("partition"))
+    rows = packed(docs, size=_size(), order=stored_order(), task=task).selectExpr(
+        "row", "size", "struct(order.part, task.file, order.split, task.partition) AS stretch", "order.row AS place"
+    )
+    sizes = settle(rows.drop("row"))
+    placed = running_totals(sizes.rows, ["stretch", "place"], stop="size", n_ranked="1")
+    numbers = "n_ranked - 1 AS number", "n_ranked - 1 AS first_rank"
+    groups = settle(placed.selectExpr("stretch", "place", "stop - size AS start", "stop", *numbers))
+    stretches = groups.rows.groupBy("stretch").agg(
+        F.expr("min(number - place) AS shift"), F.expr("max(place) AS last_place"), F.expr("count(*) AS uses")
+    )
+    shifts, first_ranks = Lookup(stretches, "stretch", _STRETCH_BYTES), _first_ranks(groups.rows, n_shards)
+    for finished in sizes, groups:
+        finished.discard()
+    rank = "IF(place <= last_place, place + shift, raise_error('Write the stream to a table before it is cut.'))"
+    return _with_places(shifts.onto(rows, "left").withColumn("rank", F.expr(rank)), first_ranks)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

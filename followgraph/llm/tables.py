@@ -1,16 +1,24 @@
 """The Parquet tables of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABEL_SCHEMA = "doc_id bigint, quality bigint, toxic bigint"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus."""
+    """The corpus, with just the usual columns."""
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{data_dir}/documents.parquet")
 
 
+def whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with the usual columns, followed by any others that it has."""
+    path, usual = f"{data_dir}/documents.parquet", StructType.fromDDL(DOCUMENT_SCHEMA)
+    extra = [field for field in spark.read.parquet(path).schema if field.name.lower() not in usual.names]
+    return spark.read.schema(StructType([*usual, *extra])).parquet(path)
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks of 0 or 1 for the quality and the toxicity of some documents."""
     return spark.read.schema(LABEL_SCHEMA).parquet(f"{data_dir}/labels.parquet")

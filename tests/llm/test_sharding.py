@@ -3,9 +3,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from followgraph.llm import sharding
-from followgraph.llm.sharding import assign_shards, stored_order, write_shards
+from followgraph.llm.sharding import assign_shards, cut_stream, stored_order, write_shards
 from tests.llm import brute_force
 from tests.llm.made_up import bag, corpus, numbered, odd_rows, prose
+from tests.support import final_plan
 
 
 def _shard_bytes(sharded, rows):
@@ -60,6 +61,18 @@ def test_shards_can_follow_the_stored_order(small, tmp_path):
     assert texts == sorted(texts)
 
 
+@pytest.mark.parametrize("session", ["small", "large"])
+def test_a_stream_with_repeats_is_cut_in_its_order_and_no_cut_is_better(request, tmp_path, session):
+    spark, texts = request.getfixturevalue(session), [prose(at % 9, at % 9 * 7) for at in range(60)]
+    docs = corpus(spark, numbered(texts)).repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(str(tmp_path / "t"))
+    sharded = cut_stream(spark.read.parquet(str(tmp_path / "t")), 5)
+    placed = sharded.select("doc_id", "size", "shard", "slot").toPandas().sort_values(["shard", "slot"])
+    assert placed.doc_id.tolist() == list(range(60)) and (placed.slot == placed.groupby("shard").cumcount()).all()
+    assert placed.groupby("shard")["size"].sum().max() == brute_force.least_largest_part(placed["size"].tolist(), 5)
+    assert session == "large" or "ShuffleQueryStage" not in final_plan(sharded)
+
+
 def test_an_empty_table_gives_no_rows(small):
     assert not bag(assign_shards(corpus(small, []), 40), "shard")
     with pytest.raises(ValueError):
