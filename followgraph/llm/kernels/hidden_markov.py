@@ -1,12 +1,11 @@
 """A hidden Markov model with scaled forward and backward recursions (Rabiner, 1989) over many sequences in step."""
 
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from followgraph.llm.kernels.arrays import bounds, owners, ranges
+from followgraph.llm.kernels.arrays import bounds, owners, ranges, sums
 
 _FIRST_STAY = 0.9
 _PRIOR_MOVES = 0.1
@@ -14,6 +13,11 @@ _PRIOR_MOVES = 0.1
 # About the last _STEPPED symbols of a sequence are taken one by one, and all before them in stretches of _STRETCH.
 _STEPPED, _STRETCH = 1024, 128
 
+# A product of this many probabilities cannot underflow, so the recursions are rescaled only that often.
+_STEPS_PER_SCALING = 8
+
+_CACHED_SYMBOLS = 1 << 13
+
 
 class _TimeSteps:
     """Sequences rearranged by time step, longest first, so that those still running are always a prefix."""
@@ -21,9 +25,34 @@ class _TimeSteps:
     def __init__(self, symbols: np.ndarray, sizes: np.ndarray):
         self.longest_first = np.argsort(-sizes, kind="stable")
         n_running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-        self.sequence = self.longest_first[ranges(0, n_running)]
-        self.symbols = symbols[bounds(sizes)[self.sequence] + owners(n_running)].astype(np.int64)
-        self.edges = bounds(n_running)
+        edges, ordered = bounds(n_running), sizes[self.longest_first[: np.count_nonzero(sizes)]]
+        self.symbols = np.empty(len(symbols), np.int64)
+        self.symbols[edges[ranges(0, sizes)] + np.repeat(np.argsort(self.longest_first), sizes)] = symbols
+        self.steps = [slice(*step) for step in pairwise(edges.tolist())]
+        self.lasts = edges[ordered - 1] + np.arange(len(ordered))
+
+
+class _Chained(NamedTuple):
+    """The stretches of long sequences with the state probabilities on either side, and the ``ends`` of all sequences.
+
+    ``expected`` holds the state probabilities at the start of each end, and ``logs`` the likelihood up to there.
+    """
+
+    stretched: np.ndarray
+    sequence_of: np.ndarray
+    crossings: np.ndarray
+    entering: np.ndarray
+    leaving: np.ndarray
+    ends: _TimeSteps
+    expected: np.ndarray
+    logs: np.ndarray
+
+
+class Counts(NamedTuple):
+    """How often each state starts, moves to each state and emits each symbol, and how likely the sequences are."""
+
+    of_states: np.ndarray
+    log10_likelihood: float
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
@@ -44,62 +73,94 @@ class HiddenMarkov(NamedTuple):
         transition = _FIRST_STAY * np.eye(n_states) + (1 - _FIRST_STAY) / n_states
         return cls(np.full(n_states, 1 / n_states), transition, _normalised(unigram * distortion))
 
-    def _forward(self, timed: _TimeSteps, expected: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each step, the state probabilities given the symbols so far, and the scale: the symbol's probability."""
-        onward = self.transition.T
-        for start, stop in pairwise(map(int, timed.edges)):
-            beliefs = self.emission.take(timed.symbols[start:stop], axis=1)
-            beliefs *= expected[:, : stop - start]
-            scales = np.add.reduce(beliefs)
-            beliefs /= scales
-            expected = onward @ beliefs
-            yield slice(start, stop), beliefs, scales
+    def _forward(self, timed: _TimeSteps, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per symbol its scaled forward and emission probabilities, and per sequence, longest first, its likelihood."""
+        emitted, logs = np.ascontiguousarray(self.emission.T).take(timed.symbols, axis=0), np.zeros(len(expected))
+        beliefs, ones = np.empty_like(emitted), np.ones_like(self.transition)
+
+        def rescale(rows: slice | np.ndarray) -> None:
+            scales = beliefs[rows] @ ones
+            beliefs[rows] /= scales
+            emitted[rows] /= scales
+            logs[: len(scales)] += np.log10(scales[:, 0])
+
+        for number, step in enumerate(timed.steps, 1):
+            now = np.multiply(emitted[step], expected[: step.stop - step.start], out=beliefs[step])
+            if not number % _STEPS_PER_SCALING:
+                rescale(step)
+            expected = now.dot(self.transition)
+        rescale(timed.lasts)
+        return beliefs, emitted, logs
 
     def _crossings(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The recursion over each row of symbols from every state at once: a scaled matrix, and log10 of its scale."""
-        n_states = len(self.initial)
-        crossings, log_scales = np.tile(np.eye(n_states), (len(stretches), 1, 1)), np.zeros(len(stretches))
-        for symbols in stretches.T:
-            crossings *= self.emission.T[symbols, None]
-            crossings = (crossings.reshape(-1, n_states) @ self.transition).reshape(crossings.shape)
-            scales = crossings.sum(axis=(1, 2), keepdims=True)
-            crossings /= scales
-            log_scales += np.log10(scales.ravel())
-        return crossings, log_scales
-
-    def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The exact likelihood of each sequence, summed over all paths of states.
-
-        A long sequence would go on alone, one symbol to a step. Its stretches are crossed side by side, then chained.
-        """
+        n_states, of_symbols = len(self.initial), np.ascontiguousarray(self.emission.T)
+        crossings, log_scales = np.repeat(np.eye(n_states)[:, None], len(stretches), 1), np.zeros(len(stretches))
+        for number, symbols in enumerate(stretches.T, 1):
+            crossings *= of_symbols.take(symbols, axis=0)
+            crossings = crossings.reshape(-1, n_states).dot(self.transition).reshape(crossings.shape)
+            if not number % _STEPS_PER_SCALING:
+                scales = crossings.sum(axis=0) @ np.ones_like(self.transition)
+                crossings *= 1 / scales
+                log_scales += np.log10(scales[:, 0])
+        return crossings.swapaxes(0, 1).copy(), log_scales
+
+    def _chained(self, symbols: np.ndarray, sizes: np.ndarray) -> _Chained:
+        """A long sequence would go on alone, one symbol to a step. Its stretches are crossed side by side instead."""
         n_stretches = np.maximum(sizes - _STEPPED, 0) // _STRETCH
         stretched = ranges(bounds(sizes)[:-1], _STRETCH * n_stretches)
-        expected, logs = np.tile(self.initial, (len(sizes), 1)), np.zeros(len(sizes))
         crossings, log_scales = self._crossings(symbols[stretched].reshape(-1, _STRETCH))
-        for sequence, crossing, log_scale in zip(owners(n_stretches), crossings, log_scales):
-            weights = expected[sequence] @ crossing
-            expected[sequence] = _normalised(weights)
-            logs[sequence] += log_scale + np.log10(weights.sum())
-
-        timed = _TimeSteps(np.delete(symbols, stretched), sizes - _STRETCH * n_stretches)
-        all_scales = np.empty(len(timed.symbols))
-        for step, _, scales in self._forward(timed, expected[timed.longest_first].T):
-            all_scales[step] = scales
-        return logs + np.bincount(timed.sequence, np.log10(all_scales), len(sizes))
-
-    def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The E-step of Baum-Welch: how often each state starts, moves to each state, and emits each symbol."""
-        timed, posterior = _TimeSteps(symbols, sizes), np.empty((len(self.initial), len(symbols)))
-        moves, evidence = np.zeros_like(self.transition), np.empty((len(self.initial), 0))
-        for step, beliefs, scales in reversed(list(self._forward(timed, self.initial[:, None]))):
-            n_going_on = evidence.shape[1]
-            moves += beliefs[:, :n_going_on] @ evidence.T
-            future = np.ones(beliefs.shape)
-            future[:, :n_going_on] = self.transition @ evidence
-            evidence = self.emission.take(timed.symbols[step], axis=1) * future / scales
-            posterior[:, step] = beliefs * future
-        emitted = [np.bincount(timed.symbols, of_state, self.emission.shape[1]) for of_state in posterior]
-        return np.column_stack([posterior[:, : timed.edges[1]].sum(axis=1), moves * self.transition, emitted])
+        expected, entering = np.tile(self.initial, (len(sizes), 1)), np.empty(crossings.shape[:2])
+        for stretch, sequence in enumerate(owners(n_stretches).tolist()):
+            entering[stretch] = before = expected[sequence]
+            weights = before.dot(crossings[stretch])
+            np.divide(weights, np.add.reduce(weights), out=before)
+        weights = np.einsum("si,sij->sj", entering, crossings)
+        leaving, logs = _normalised(weights), sums(log_scales + np.log10(weights.sum(axis=1)), n_stretches)
+        ends = _TimeSteps(np.delete(symbols, stretched), sizes - _STRETCH * n_stretches)
+        return _Chained(symbols[stretched], owners(n_stretches), crossings, entering, leaving, ends, expected, logs)
+
+    def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The exact likelihood of each sequence, summed over all paths of states."""
+        chained = self._chained(symbols, sizes)
+        order = chained.ends.longest_first
+        chained.logs[order] += self._forward(chained.ends, chained.expected[order])[-1]
+        return chained.logs
+
+    def _backward(self, timed: _TimeSteps, expected: np.ndarray, evidence: np.ndarray) -> tuple[Counts, np.ndarray]:
+        """Count moves and emissions, given the ``evidence`` of what follows. Also returns that of the first step."""
+        beliefs, emitted, logs = self._forward(timed, expected)
+        moves, backward = np.zeros_like(self.transition), np.ascontiguousarray(self.transition.T)
+        for step in reversed(timed.steps):
+            going_on, future = beliefs[step][: len(evidence)], evidence.dot(backward)
+            moves += going_on.T.dot(evidence)
+            going_on *= future
+            evidence = emitted[step]
+            evidence[: len(future)] *= future
+        emissions = np.zeros_like(self.emission)
+        for start in range(0, len(beliefs), _CACHED_SYMBOLS):
+            some = slice(start, start + _CACHED_SYMBOLS)
+            for counted, of_state in zip(emissions, beliefs[some].T):
+                counted += np.bincount(timed.symbols[some], of_state, len(counted))
+        return Counts(np.column_stack([moves * self.transition, emissions]), logs.sum()), evidence.copy()
+
+    def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> Counts:
+        """The E-step of Baum-Welch over whole sequences, none of which may be empty."""
+        chained = self._chained(symbols, sizes)
+        order, evidence = chained.ends.longest_first, np.empty_like(chained.expected)
+        of_ends, evidence[order] = self._backward(chained.ends, chained.expected[order], evidence[:0])
+
+        following = np.empty_like(chained.leaving)
+        for stretch, sequence in reversed(list(enumerate(chained.sequence_of.tolist()))):
+            after = evidence[sequence]
+            following[stretch] = scaled = after / chained.leaving[stretch].dot(after)
+            chained.crossings[stretch].dot(scaled, out=after)
+        stretches = _TimeSteps(chained.stretched, np.full(len(following), _STRETCH))
+        of_stretches, _ = self._backward(stretches, chained.entering, following)
+
+        starts = _normalised(self.initial * evidence).sum(axis=0)
+        of_states = np.column_stack([starts, of_ends.of_states + of_stretches.of_states])
+        return Counts(of_states, of_ends.log10_likelihood + of_stretches.log10_likelihood)
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, prior_emissions: np.ndarray) -> "HiddenMarkov":

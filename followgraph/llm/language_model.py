@@ -5,6 +5,7 @@ the commonest words, or the symbol "rare", which stands for any other word in pr
 model thus covers the whole vocabulary, which stays a table, while the part that tasks hold has a fixed size.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
@@ -16,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.llm.kernels.arrays import bounds, lists, ranges, structs, sums
+from followgraph.errors import NotConvergedError
+from followgraph.llm.kernels.arrays import bounds, lists, structs, sums
 from followgraph.llm.kernels.hidden_markov import HiddenMarkov
 from followgraph.llm.kernels.words import Words, byte_sizes, split_words
 from followgraph.llm.support.columns import once, packed, unpacked, utf8
@@ -30,6 +32,8 @@ _LEVELS_PER_DOUBLING = 16
 _PRIOR_TOKENS_PER_SYMBOL = 1.0
 _SCORED = "n_tokens bigint, n_known bigint, log_counts double, log_model double, tail array<binary>"
 
+log = logging.getLogger(__name__)
+
 
 class _Head(NamedTuple):
     """The end, as the empty word, and the commonest words by falling count. The first ``rare`` are symbols."""
@@ -90,34 +94,46 @@ def _encoded(head: _Head, texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
 
-def _expected_counts(chain: HiddenMarkov, span: int, encoded: pa.Array) -> np.ndarray:
-    sizes = byte_sizes(encoded) // 2
-    n_spans = -(-sizes // span)
-    span_sizes = np.minimum(np.repeat(sizes, n_spans) - span * ranges(0, n_spans), span)
+def _expected_counts(chain: HiddenMarkov, encoded: pa.Array) -> np.ndarray:
     symbols = np.frombuffer(b"".join(encoded.to_numpy(zero_copy_only=False)), np.uint16)
-    return chain.expected_counts(symbols, span_sizes).ravel()
+    return np.append(*chain.expected_counts(symbols, byte_sizes(encoded) // 2))
 
 
-def _reestimated(encoded: DataFrame, chain: HiddenMarkov, span: int, prior_emissions: np.ndarray) -> HiddenMarkov:
-    """One pass of Baum-Welch: every partition counts under the same model, and the counts are added up."""
+def _reestimated(encoded: DataFrame, chain: HiddenMarkov, prior_emissions: np.ndarray) -> tuple[HiddenMarkov, float]:
+    """One pass of Baum-Welch, and the likelihood before it. All partitions count under the same model, and add up."""
     current, (n_states, n_symbols) = shared(encoded.sparkSession, chain), chain.emission.shape
     n_counts = n_states * (1 + n_states + n_symbols)
-    counts = summed(encoded, lambda block: _expected_counts(current(), span, block), n_counts, BLOCK_BYTES // 4)
-    return HiddenMarkov.from_counts(counts.reshape(n_states, -1), prior_emissions)
+    totals = summed(encoded, lambda block: _expected_counts(current(), block), n_counts + 1, BLOCK_BYTES // 4)
+    return HiddenMarkov.from_counts(totals[:-1].reshape(n_states, -1), prior_emissions), totals[-1]
+
+
+def _trained(
+    encoded: DataFrame, chain: HiddenMarkov, unigram: np.ndarray, least_gain: float, max_passes: int
+) -> HiddenMarkov:
+    """Gains are also small while the states are still alike, so they must be both small and no longer growing."""
+    likelihoods = []
+    for number in range(1, max_passes + 1):
+        chain, likelihood = _reestimated(encoded, chain, unigram * len(unigram) * _PRIOR_TOKENS_PER_SYMBOL)
+        log.info("Before pass %d the log10 likelihood is %.1f.", number, likelihood)
+        likelihoods.append(likelihood)
+        gains = np.abs(np.diff(likelihoods[-3:]))
+        if len(gains) == 2 and gains[1] <= min(gains[0], least_gain):
+            return chain
+    raise NotConvergedError(f"The likelihood has not settled in {max_passes} passes.")
 
 
 def fit_language_model(
     docs: DataFrame,
     n_states: int = 8,
     n_symbols: int = 8192,
-    n_passes: int = 5,
-    span: int = 256,
+    tolerance: float = 1e-3,
+    max_passes: int = 200,
     head_words: int = 1 << 18,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count all words of ``docs``, then make ``n_passes`` passes of Baum-Welch over all their tokens.
+    """Count all words of ``docs``, then run Baum-Welch until a pass gains at most ``tolerance`` in log10 per token.
 
-    Training reads a text as consecutive sequences of ``span`` tokens, so that long and short texts advance in step.
+    Every pass reads every text as one sequence, however long. If ``max_passes`` do not suffice, this raises.
     Up to ``head_words`` words are broadcast with their counts; all others are looked up by a join. A null text is an
     empty one and holds just the end, repeated rows all count, and an empty table gives a model that knows no word.
     """
@@ -133,9 +149,8 @@ def fit_language_model(
     shared_head = shared(docs.sparkSession, head)
     symbols = per_row(lambda block: _encoded(shared_head(), block), "binary", F.col("text"))
     encoded = settle(texts.select(symbols.alias("symbols")))
-    chain = HiddenMarkov.around(unigram, n_states, seed)
-    for _ in range(n_passes):
-        chain = _reestimated(encoded.rows, chain, span, unigram * len(unigram) * _PRIOR_TOKENS_PER_SYMBOL)
+    start = HiddenMarkov.around(unigram, n_states, seed)
+    chain = _trained(encoded.rows, start, unigram, tolerance * n_tokens, max_passes)
     encoded.discard()
     return LanguageModel(vocabulary.rows, n_tokens, vocabulary.n_rows, head, chain)
 
@@ -160,8 +175,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     ``score`` is the exact log10 probability of the whole text under the model, and ``base_score`` that under the
-    smoothed word counts alone. A null text is an empty one. Repeated rows are all returned, an empty table gives no
-    rows, and clashing columns are replaced.
+    smoothed word counts alone. A null text is an empty one, and no text is too long to be scored without underflow.
+    Repeated rows are all returned, an empty table gives no rows, and clashing columns are replaced.
     """
     head, chain = shared(docs.sparkSession, model.head), shared(docs.sparkSession, model.chain)
     rare_weight = _symbol_weights(model.head, model.n_tokens, model.n_types)[-1]

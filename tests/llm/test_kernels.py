@@ -114,7 +114,7 @@ def test_the_recursions_equal_sums_over_all_paths_of_states():
                 counts[cell] += weight / likelihoods[-1]
     laid_out = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
     assert model.log10_likelihoods(*laid_out) == pytest.approx(np.log10(likelihoods))
-    assert model.expected_counts(*laid_out) == pytest.approx(counts)
+    assert model.expected_counts(*laid_out) == (pytest.approx(counts), pytest.approx(np.log10(likelihoods).sum()))
 
 
 def test_chained_stretches_equal_sums_over_all_paths_of_states(monkeypatch):

@@ -2,8 +2,11 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 
+from followgraph.errors import NotConvergedError
+from followgraph.llm.kernels.hidden_markov import HiddenMarkov
 from followgraph.llm.language_model import fit_language_model, score_texts
 from tests.llm import brute_force
 from tests.llm.made_up import corpus, numbered, odd_rows, prose
@@ -28,7 +31,7 @@ def _model_score(model, counts, tokens):
 
 def test_both_scores_are_exact_with_most_words_outside_the_head(large):
     training = numbered(prose(at, 300) for at in range(20)) + odd_rows()[:9]
-    model = fit_language_model(corpus(large, training), n_states=3, n_symbols=10, n_passes=1, head_words=60)
+    model = fit_language_model(corpus(large, training), n_states=3, n_symbols=10, head_words=60)
     counts = Counter(token for _, text, _ in training for token in _tokens(text))
     assert (model.n_tokens, model.n_types) == (counts.total(), len(counts)) and 10 < len(model.head.words) <= 61
 
@@ -43,11 +46,30 @@ def test_both_scores_are_exact_with_most_words_outside_the_head(large):
         assert row.score == pytest.approx(_model_score(model, counts, tokens), rel=1e-9)
 
 
+def test_the_fit_is_that_of_one_process_reading_whole_texts_until_it_settles(large):
+    texts = [prose(at, 40) + " zig zag" * at for at in range(12)] + [prose("long", 1500) + " zig zag" * 50, None]
+    docs = corpus(large, numbered(texts))
+    model = fit_language_model(docs, n_states=3, n_symbols=20, tolerance=1e-5)
+    symbols = {word.decode(): rank for rank, word in enumerate(model.head.words[:19].to_pylist())}
+    sequences = [[symbols.get(token, 19) for token in _tokens(text)] for text in texts]
+    weights = np.bincount(np.concatenate(sequences)) + 0.1 * np.array([1] * 19 + [model.n_types - 18])
+
+    chain, likelihoods = HiddenMarkov.around(weights / weights.sum(), 3, 0), []
+    while len(gains := np.abs(np.diff(likelihoods))) < 2 or gains[-1] > min(gains[-2], 1e-5 * model.n_tokens):
+        counts, likelihood = brute_force.baum_welch_counts(*chain, sequences)
+        chain = HiddenMarkov.from_counts(counts, 20 * weights / weights.sum())
+        likelihoods.append(likelihood)
+    assert len(likelihoods) > 5
+    assert all(fitted == pytest.approx(expected, rel=1e-7) for fitted, expected in zip(model.chain, chain))
+    with pytest.raises(NotConvergedError):
+        fit_language_model(docs, n_states=3, n_symbols=20, max_passes=3)
+
+
 def test_hidden_states_learn_topics_and_beat_word_counts_on_unseen_text(small):
     def on_topic(at):
         return " ".join(f"topic{at % 2}word{word}" for word in random.Random(at).choices(range(20), k=100))
 
-    model = fit_language_model(corpus(small, numbered(map(on_topic, range(100)))), n_states=4, n_passes=4)
+    model = fit_language_model(corpus(small, numbered(map(on_topic, range(100)))), n_states=4)
     scored = score_texts(corpus(small, numbered(map(on_topic, range(100, 120)))), model).collect()
     assert all(row.score > row.base_score + 0.8 * 100 * log10(2) for row in scored)
 
@@ -56,14 +78,14 @@ def test_a_hot_word_that_training_never_saw_is_looked_up_by_several_tasks(spark)
     session = scaled_out(spark)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    model = fit_language_model(corpus(session, numbered(["two words"])), n_passes=0)
+    model = fit_language_model(corpus(session, numbered(["two words"])))
     scored = score_texts(session.range(20_000, numPartitions=4).selectExpr("id AS doc_id", "'unseen' AS text"), model)
     assert any("skew=true) [word" in line for line in final_plan(scored).splitlines())
     assert scored.groupBy("n_tokens", "n_known").count().collect() == [(2, 1, 20_000)]
 
 
 def test_either_table_may_be_empty(small):
-    model = fit_language_model(corpus(small, []), n_passes=1)
+    model = fit_language_model(corpus(small, []))
     (row,) = score_texts(corpus(small, numbered(["two words"])), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0)) and -10 < row.score < 0
     assert not score_texts(corpus(small, []), model).collect()
