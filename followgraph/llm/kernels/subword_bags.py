@@ -1,6 +1,8 @@
 """A text classifier over averaged subword embeddings (Joulin, Grave, Bojanowski and Mikolov, 2017)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -12,17 +14,27 @@ from followgraph.llm.kernels.words import NOT_ALPHANUMERIC, byte_sizes, split_wo
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
 _COUNTED_BYTES = 1 << 20
 
+# A pass counts as progress if it lowers the mean cross-entropy by this much, so there can be only finitely many.
+_LEAST_GAIN = 1e-3
+
+# No label is taken as surer than this, so that a few wrong ones do not decide when training ends.
+_WRONG_LABELS = 0.01
+
 # The two logits enter the softmax only through their difference.
 _CONTRAST = np.array([-1, 1], np.float32)
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the model and the course of its training by AdaGrad."""
+    """The size of the model and the course of its training by AdaGrad.
+
+    One text in ``n_folds`` is set aside, and training ends when ``patience`` whole passes have not lowered their loss.
+    """
 
     n_buckets: int = 1 << 19
     dimension: int = 8
-    n_steps: int = 400
+    n_folds: int = 5
+    patience: int = 2
     batch_size: int = 16
     learning_rate: float = 20.0
     damping: float = 1e-5
@@ -114,31 +126,75 @@ def _relevance(texts: pa.Array, labels: np.ndarray, training: Training) -> np.nd
     return np.square(toxic - harmless).astype(np.float32)
 
 
-def train(texts: pa.Array, labels: np.ndarray, training: Training) -> SubwordModel:
-    """Fit embeddings and linear layer together to the cross-entropy of ``labels``, on batches of random texts."""
+class Gradients(NamedTuple):
+    """The slopes of a batch's mean cross-entropy.
+
+    That of the embedding of each ``used`` bucket is its entry in ``buckets`` times the difference between the two
+    columns of the weights. ``weights`` and ``bias`` are for class 1, and those for class 0 are their negatives.
+    """
+
+    used: np.ndarray
+    buckets: np.ndarray
+    weights: np.ndarray
+    bias: float
+
+
+def gradients(model: SubwordModel, texts: pa.Array, labels: np.ndarray) -> Gradients:
+    """One step forward and back through the whole model."""
+    bags, margins = _Bags(texts, len(model.embeddings)), np.empty(len(model.embeddings), model.embeddings.dtype)
+    vectors = model.embeddings.take(used := bags.used_buckets(), axis=0)
+    margins[used] = vectors @ (model.weights @ _CONTRAST)
+    errors = (Scorer(margins, model.bias @ _CONTRAST).of_bags(bags) - labels) / len(labels)
+    at_buckets = bags.spread(errors)[used].astype(vectors.dtype)
+    return Gradients(used, at_buckets, at_buckets @ vectors, errors.sum())
+
+
+def _passes(texts: pa.Array, labels: np.ndarray, training: Training) -> Iterator[SubwordModel]:
+    """One model as it is at the start, and then after each pass over all texts in a new random order."""
     random, dimension = np.random.default_rng(training.seed), training.dimension
     embeddings = random.uniform(-0.01, 0.01, (training.n_buckets, dimension)).astype(np.float32)
     weights = random.normal(0, dimension**-0.5, (dimension, 2)).astype(np.float32)
     model = SubwordModel(embeddings, weights, -_CONTRAST / 2)
-    margins, embedding_squares = np.zeros((2, training.n_buckets), np.float32)
-    weight_squares = bias_squares = 0.0
+    embedding_squares, weight_squares, bias_squares = np.zeros(training.n_buckets, np.float32), 0.0, 0.0
     rates = training.learning_rate * _relevance(texts, labels, training)
+    while True:
+        yield model
+        order = random.permutation(len(labels))
+        for batch in np.split(order, range(training.batch_size, len(order), training.batch_size)):
+            used, at_buckets, at_weights, at_bias = gradients(model, texts.take(batch), labels[batch])
+            embedding_squares[used] += at_buckets**2
+            weight_squares += at_weights @ at_weights
+            bias_squares += at_bias**2
+            steps = rates[used] * at_buckets / (np.sqrt(embedding_squares[used]) + training.damping)
+            direction = model.weights @ _CONTRAST
+            model.embeddings[used] -= np.outer(steps, direction / np.linalg.norm(direction))
+            model.weights[:] -= np.outer(at_weights, _CONTRAST) / (np.sqrt(weight_squares) + 1)
+            model.bias[:] -= at_bias * _CONTRAST / (np.sqrt(bias_squares) + 1)
+
+
+def _cross_entropy(scorer: Scorer, texts: pa.Array, labels: np.ndarray) -> float:
+    """Both classes weigh the same, so that missing the rare one counts."""
+    scores = np.concatenate([scorer(texts[block]) for block in blocks(byte_sizes(texts), _COUNTED_BYTES)])
+    losses = -np.log(np.where(labels, scores, 1 - scores).clip(_WRONG_LABELS))
+    return np.average(losses, weights=1 / np.bincount(labels)[labels])
+
+
+def _n_passes(texts: pa.Array, labels: np.ndarray, training: Training) -> int:
+    """The passes after which the texts that are set aside, copies and all, fare best. One if there are too few."""
+    is_aside = texts.dictionary_encode().indices.to_numpy() % training.n_folds == training.n_folds - 1
+    if not is_aside.any():
+        return min(len(labels), 1)
+    aside, best, least_loss = (texts.filter(is_aside), labels[is_aside]), 0, np.inf
+    for number, model in islice(enumerate(_passes(texts.filter(~is_aside), labels[~is_aside], training)), 1, None):
+        if (loss := _cross_entropy(model.scorer(), *aside)) < least_loss - _LEAST_GAIN:
+            best, least_loss = number, loss
+        elif number >= best + training.patience:
+            return best
 
-    for _ in range(training.n_steps if len(labels) else 0):
-        batch = random.integers(len(labels), size=training.batch_size)
-        bags = _Bags(texts.take(batch), training.n_buckets)
-        used, direction = bags.used_buckets(), model.weights @ _CONTRAST
-        vectors = model.embeddings.take(used, axis=0)
-        margins[used] = vectors @ direction
-        errors = (Scorer(margins, model.bias @ _CONTRAST).of_bags(bags) - labels[batch]) / len(batch)
-        at_buckets = bags.spread(errors)[used].astype(np.float32)
-        at_weights = at_buckets @ vectors
-
-        embedding_squares[used] += at_buckets**2
-        weight_squares += at_weights @ at_weights
-        bias_squares += errors.sum() ** 2
-        steps = rates[used] * at_buckets / (np.sqrt(embedding_squares[used]) + training.damping)
-        model.embeddings[used] = vectors - np.outer(steps, direction / np.linalg.norm(direction))
-        model.weights[:] -= np.outer(at_weights, _CONTRAST) / (np.sqrt(weight_squares) + 1)
-        model.bias[:] -= errors.sum() * _CONTRAST / (np.sqrt(bias_squares) + 1)
-    return model
+
+def train(texts: pa.Array, labels: np.ndarray, training: Training) -> SubwordModel:
+    """Fit embeddings and linear layer together to the cross-entropy of ``labels``, in whole passes over all texts.
+
+    A trial run without some of the texts tells how many passes to make.
+    """
+    return next(islice(_passes(texts, labels, training), _n_passes(texts, labels, training), None))

@@ -53,8 +53,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = 0.5) -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on the whole text alone, and ``predicted``: 1 from ``threshold`` up.
 
-    A null or empty text gets the score of the model's bias. Repeated rows are all returned, an empty table gives no
-    rows, and clashing columns are replaced.
+    A null or empty text gets the score of the model's bias, and a very long one is averaged whole. Repeated rows are
+    all returned, an empty table gives no rows, and clashing columns are replaced.
     """
     scorer = shared(docs.sparkSession, model.scorer())
     scored = packed(docs, score=per_row(lambda texts: pa.array(scorer()(texts)), "double", utf8()))

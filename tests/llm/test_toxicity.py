@@ -1,17 +1,25 @@
 import random
 from collections import Counter
+from functools import reduce
+
+import numpy as np
+import pytest
+import xxhash
 
 from followgraph.llm import toxicity
-from followgraph.llm.kernels.subword_bags import Training
+from followgraph.llm.kernels import subword_bags
+from followgraph.llm.kernels.arrays import chain, mix
+from followgraph.llm.kernels.subword_bags import SubwordModel, Training, gradients, train
 from followgraph.llm.toxicity import fit_toxicity, score_toxicity
 from followgraph.sources.tables import literal_table
+from tests.llm import brute_force
 from tests.llm.made_up import bag, binary, corpus, numbered, odd_rows, prose, words
 
 # Insults that are made up for the test, and misspellings of them that training never sees.
 INSULTS = "grubworm", "flobhead", "snotwick"
 MISSPELLINGS = "grubwormm", "fl0bhead", "SNOTWICKS"
 
-BRIEF = Training(n_buckets=1 << 16, n_steps=150)
+BRIEF = Training(n_buckets=1 << 16)
 
 
 def _rude(seed, insults):
@@ -39,6 +47,52 @@ def test_unseen_texts_and_misspellings_are_told_apart_and_odd_rows_get_a_score(s
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
 
+def _plain_score(model, text):
+    """The softmax of the linear layer over the mean vector of all words and their n-grams of 3 to 6 characters."""
+    hashes = []
+    for word in brute_force.plain_words(text):
+        codes = np.array([[ord(character)] for character in f" {word.lower()} "], np.uint64)
+        grams = (codes[at : at + size] for size in range(3, 7) for at in range(len(codes) - size + 1))
+        hashes += [xxhash.xxh3_64_intdigest(word.encode()), *(reduce(chain, g[1:], mix(g[0])).item() for g in grams)]
+    mean = model.embeddings[[value % len(model.embeddings) for value in hashes]].sum(axis=0) / max(len(hashes), 1)
+    odds = np.exp(mean @ model.weights + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_scores_and_gradients_are_those_of_the_plain_model(small):
+    texts, labels = [prose(1, 6), "É é, 日本語 🙂 x_y", "a", "", None], np.array([1, 0, 1, 0, 1])
+    model = SubwordModel(*(np.random.default_rng(0).normal(size=shape) for shape in ((23, 3), (3, 2), 2)))
+    scored = score_toxicity(corpus(small, numbered(texts)), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([_plain_score(model, text) for text in texts])
+
+    def loss():
+        return -np.mean([np.log(abs(1 - label - _plain_score(model, text))) for text, label in zip(texts, labels)])
+
+    slopes, at_embeddings, before = gradients(model, binary(texts), labels), np.zeros((23, 3)), loss()
+    at_embeddings[slopes.used] = np.outer(slopes.buckets, model.weights @ [-1, 1])
+    expected = at_embeddings, np.outer(slopes.weights, [-1, 1]), np.array([-slopes.bias, slopes.bias])
+    for values, own_slopes in zip(model, expected):
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-6
+            assert (loss() - before) / 1e-6 == pytest.approx(own_slopes[place], abs=1e-5)
+            values[place] -= 1e-6
+
+
+def test_every_text_gives_a_gradient_in_every_pass_and_copies_are_set_aside_together(monkeypatch):
+    texts, seen = [_rude(at, INSULTS) if at % 3 else prose(at, 60) for at in [*range(100), *range(20)]], {}
+
+    def recorded(model, batch, labels):
+        seen.setdefault(id(model), (model, Counter()))[1].update(text.decode() for text in batch.to_pylist())
+        return gradients(model, batch, labels)
+
+    monkeypatch.setattr(subword_bags, "gradients", recorded)
+    train(binary(texts), np.array([int(at % 100 % 3 > 0) for at in range(120)]), BRIEF)
+    (_, trial), (_, final) = seen.values()
+    n_passes = final[texts[50]]
+    assert final == Counter(texts * n_passes)
+    assert trial == Counter([text for at, text in enumerate(texts) if at % 5 < 4] * (n_passes + BRIEF.patience))
+
+
 def test_the_sample_keeps_to_its_bounds(small):
     docs, labels = corpus(small, numbered(["x" * 100] * 200)), _labels(small, [(at, int(at < 20)) for at in range(200)])
     assert Counter(toxicity._examples(docs, labels, 30, 10**6, 0)["toxic"].to_pylist()) == {0: 30, 1: 20}
