@@ -51,6 +51,53 @@ otherwise, arising from, out of or in connection with the software or the use or
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
 }
 
+# The opening, length and SHA-256 of the canonical forms of long licences, as ``canonical_digests`` gives them for the
+# texts that Debian ships: whole, then without the appendix, and then also without the heading, where there are such.
+DIGESTS = [
+    ("Apache-2.0", "apachelicens", 8277, "cb3fccef5e9104de44a4776a1ba44a6cbe322f4da37d0082142ad9791ab751b5"),
+    ("Apache-2.0", "apachelicens", 7432, "e801bfaaebbeff6ff08c7523eb45f9384b88fa8f7ad1e0a0d695b120efc460a3"),
+    ("Apache-2.0", "termsandcond", 7375, "3c1bf4c965e224a3b53cdc4c95f00a04c3416124a0bfc89c4dc92cad6ef39921"),
+    ("Artistic-1.0-Perl", "theartisticl", 4840, "072bf4c90ccc93c1f11a7e3286c57d8cf392ea99942ddb3816c299cfebbc6100"),
+    ("CC0-1.0", "creativecomm", 5601, "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
+    ("GFDL-1.2", "gnufreedocum", 16252, "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3", "gnufreedocum", 18268, "01ec3873ddc8f40c2b3117d3ffe2de0cab035e8aaaa7c2313b9227e86969239b"),
+    ("GPL-1.0", "gnugeneralpu", 9658, "f3504beff68833795d39d3ae567dc5fb837e029187625d2b9420cb58e9482673"),
+    ("GPL-1.0", "gnugeneralpu", 7762, "f060d49225f9de086465d6190a25e10057726ac7b1ece14226f1f81861561950"),
+    ("GPL-1.0", "preamblethel", 7579, "73a42095d930f6e3e2be371495c8dd855c6ff13e25d4c368d0d07881a90ebc50"),
+    ("GPL-2.0", "gnugeneralpu", 14098, "8b8e7ef13710ad17203db67bb47564910c016b7b9a732ffb0492f11ad20a289b"),
+    ("GPL-2.0", "gnugeneralpu", 11963, "dcb306b3ee089165b9e78604b0a9b34046f3ba7b2c604111ad60247a233165f3"),
+    ("GPL-2.0", "preamblethel", 11780, "4406b13d55795b8ac485213a66c1fee68be81cf30b5b7f9ca771d036d0fc59d7"),
+    ("GPL-3.0", "gnugeneralpu", 27668, "c930703126d093d8327d80e2312d2b55f43767e5237dd5e9ba32a7a403e70781"),
+    ("GPL-3.0", "gnugeneralpu", 25701, "da75c2ee4018ad2ad57e05de1689a407c3cdbf337eaaccb928d64b57d0a8032e"),
+    ("GPL-3.0", "preambletheg", 25562, "ce42b33ef3788ba3518ef0555bbc1175b2859f49f8f603f229a0aff79e3f2c95"),
+    ("LGPL-2.0", "gnulibraryge", 19904, "708f4e8544e32c73e68a9e25c1b6477cc80f05c6caf51196151a995f4a02f51f"),
+    ("LGPL-2.0", "gnulibraryge", 18388, "1763802a192d64b74b8c99bf0e46b4cb58d7da70fb89e97290e80a1f0e6b29ce"),
+    ("LGPL-2.0", "preamblethel", 18100, "2d5f141cc1d69bc9867e6a1ebb6854ec5a410d6c8cde0aef7392477d080cf302"),
+    ("LGPL-2.1", "gnulessergen", 20790, "cdfd1455dd9b10765ebfe0255b27934cc0f5be733f8481663990fde6bf41aeaf"),
+    ("LGPL-2.1", "gnulessergen", 19276, "dbf51bdbd3eaff1ed2f989d93e6877abd7ec3c6f9873ad3188904cfaf73ad576"),
+    ("LGPL-2.1", "preamblethel", 18954, "04254dc832e685e65d8588f5a9d40e5c2d4968430a0587bb80f306b33672ffb4"),
+    ("LGPL-3.0", "gnulessergen", 5865, "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"),
+    ("MPL-1.1", "mozillapubli", 18646, "ccd5837292b79ff83545dca7f510a4314ddee5d86fc1e5147dcae1e84cf65b17"),
+    ("MPL-2.0", "mozillapubli", 11908, "3d40a58052d90b39ceea1d2a7c264e83512bbcfc419191c023837de67ec868f9"),
+]
+
+# The header that the GNU licences ask for, the ways in which it ends, and the name and version of each licence.
+_GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later
+version. This {work} is distributed in the hope that it will be useful, but without any warranty; without even the
+implied warranty of merchantability or fitness for a particular purpose. See the {name} for more details."""
+_GNU_ENDINGS = (
+    "",
+    "You should have received a copy of the {name} along with this {work}. If not, see <http://www.gnu.org/licenses/>.",
+)
+_GNU_LICENCES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
 # What licences are called in prose, besides their identifiers.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
@@ -83,11 +130,14 @@ _ENDINGS = "", "License"
 
 
 def builtin_texts() -> Iterator[tuple[str, str]]:
-    """``(licence, text)`` for each full text, with and without a title, and for each one-line notice."""
+    """``(licence, text)`` for each full text, with and without a title, each header and each one-line notice."""
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for licence, text in FULL_TEXTS.items():
         for title in "", f"{licence} License", f"The {licence} License", f"The {licence} License ({licence})":
             yield licence, f"{title}\n{text}"
+    for licence, (name, version) in _GNU_LICENCES.items():
+        for work, ending in product(["program", "library"], _GNU_ENDINGS):
+            yield licence, f"{_GNU_HEADER} {ending}".format(work=work, name=name, version=version)
     for licence, names in NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
         for words in product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, [licence, *names], _ENDINGS):

@@ -1,26 +1,28 @@
 """Finding licences by the digest of their canonical form, with built-in functions only.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, list markers,
-copyright lines and the choice between equivalent spellings. Any other change makes a different licence.
+copyright notices and the choice between equivalent spellings. Any other change makes a different licence.
+
+Besides entire texts, the runs of whole lines that open and end where a known licence would are looked up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph import settings
-from followgraph.llm.licence_texts import builtin_texts
-from followgraph.llm.support.columns import let, text_or_empty
+from followgraph.llm.licence_texts import DIGESTS, builtin_texts
+from followgraph.llm.support.columns import let, once, text_or_empty
 from followgraph.llm.support.lookups import settle
 from followgraph.scaling.copies import expand_copies
 from followgraph.sources.tables import literal_table
 
-# Equivalent spellings and the one that is kept, as they read without spaces and punctuation.
+# Equivalent spellings and the one that is kept.
 SPELLINGS = {
+    "&": "and",
     "acknowledgement": "acknowledgment",
     "analyse": "analyze",
     "authoris": "authoriz",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
@@ -35,17 +37,38 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
-# A sign or a year tells a copyright line from a sentence that happens to wrap before the word "copyright".
-_COPYRIGHT_LINE = r"(?:copyright:? *(?:\(c\)|©|[\[<{]|\d{4})|\(c\) *\d{4}|©).*(?:\n\W*+all rights reserved\W*?$)?"
-_LIST_MARKER = r"\d\d?[.)] "
-_IGNORED_LINE_START = rf"(?md)^[ \t#*/;%>-]*+(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+# Words that follow "copyright" in the terms of a licence, and so do not name a holder.
+NOT_HOLDERS = (
+    "and", "disclaimer", "holders?", "in", "interest", "is", "laws?", "license", "notices?", "of", "on", "or", "owners?",
+    "permission", "statements?", "the library", "the software", "to",
+)
+
+# Words that open or restrict terms. A copyright notice ends before them, even in the middle of a line.
+TERMS_WORDS = (
+    "distributed", "everyone", "licensed", "must", "not", "only", "permission", "redistribution", "released", "spdx",
+    "this", "use", "you",
+)
+
+# This bounds the different pairs of an opening and a length among the known licences, which every task holds.
+MAX_SHAPES = 100_000
+
+_SIGNED = r"copyright:? *(?:\(c\)|©|[\[<{]|\d{4})|\(c\) *\d{4}|©"
+_UNSIGNED = rf"^[ \t#*/;%>-]*+copyright:? ++(?!(?:{'|'.join(NOT_HOLDERS)})\b|the\s*$)(?=\p{{L}})"
+_HOLDER = rf"(?:.{{0,200}}?(?=\b(?:{'|'.join(TERMS_WORDS)})\b|$)|[^.\n]{{0,200}}\.)?"
+_NOTICE = rf"(?:{_SIGNED}|{_UNSIGNED}){_HOLDER}(?:\n\W*+all rights reserved\W*?$)?"
+
+# A number is a list marker after the end of a sentence or a blank line, wherever the lines happen to wrap.
+_LIST_MARKER = r"\d\d?[.)](?=\s)(?<=(?:[.:;]\s|\n\W{0,8}\n)\W{0,40}\d\d?[.)])"
 
+_OPENING_CHARS = 12
+_DIGEST_SCHEMA = "licence string, opening string, n_chars int, digest string"
 _KNOWN_ENTRY_BYTES = 320
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, text)`` for common licences and the notices that name them."""
-    return literal_table(spark, builtin_texts(), "licence string, text string")
+    """The ``canonical_digests`` of common licences, of their headers and of the notices that name them."""
+    texts = literal_table(spark, builtin_texts(), "licence string, text string")
+    return canonical_digests(texts).union(literal_table(spark, DIGESTS, _DIGEST_SCHEMA))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,49 +78,92 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bare_lines(text: Column) -> Column:
-    """The lower-case letters, digits and line ends of a text, without its copyright lines and list markers."""
-    lowered = F.replace(F.lower(text_or_empty(text)), F.lit("&"), F.lit("and"))
-    return F.regexp_replace(F.regexp_replace(lowered, _IGNORED_LINE_START, ""), r"[^\p{L}\p{N}\n]+", "")
+    """The lower-case letters and digits of each line that has any, without copyright notices and list markers."""
+    spelled = F.lower(text_or_empty(text))
+    for variant, kept in SPELLINGS.items():
+        spelled = F.replace(spelled, F.lit(variant), F.lit(kept))
+    terms = F.regexp_replace(spelled, f"(?md){_NOTICE}|{_LIST_MARKER}", "")
+    bare = F.regexp_replace(F.regexp_replace(terms, r"[^\p{L}\p{N}\n]+", ""), r"copyright(\n*)owner", "copyright$1holder")
+    return F.array_remove(F.split(bare, "\n"), "")
 
 
-def _digest(bare_lines: Column) -> Column:
-    canonical = F.replace(bare_lines, F.lit("\n"))
-    for variant, kept in SPELLINGS.items():
-        canonical = F.replace(canonical, F.lit(variant), F.lit(kept))
-    return F.sha2(canonical, 256)
+def _digest(lines: Column) -> Column:
+    return F.sha2(F.array_join(lines, ""), 256)
 
 
-def _known_digests(licences: DataFrame) -> DataFrame:
-    """``(digest, licence)``, hinted for a hash join: broadcast if it is small enough, else partition by partition."""
-    bare = licences.select(F.col("licence").cast("string"), _bare_lines(F.col("text")).alias("bare"))
-    usable = bare.where(F.col("licence").isNotNull() & F.col("bare").rlike(r"[^\n]"))
-    known = settle(usable.groupBy(_digest(F.col("bare")).alias("digest")).agg(F.min("licence").alias("licence")))
-    fits = known.n_rows * _KNOWN_ENTRY_BYTES < settings.broadcast_bytes(licences.sparkSession)
-    return known.rows.hint("broadcast" if fits else "shuffle_hash")
+def canonical_digests(licences: DataFrame) -> DataFrame:
+    """Turn ``(licence, text)`` into the ``opening``, the ``n_chars`` and the ``digest`` of each canonical text."""
+    canonical = F.array_join(_bare_lines(F.col("text")), "").alias("canonical")
+    described = licences.select(F.col("licence").cast("string"), once(F.struct(canonical))).selectExpr(
+        "licence",
+        f"left(canonical, {_OPENING_CHARS}) AS opening",
+        "length(canonical) AS n_chars",
+        "sha2(canonical, 256) AS digest",
+    )
+    return described.where("licence IS NOT NULL AND n_chars > 0")
+
 
+def _shapes(known: DataFrame) -> dict[str, list[int]]:
+    """The lengths of the known texts by their opening."""
+    pairs, shapes = known.select("opening", "n_chars").distinct().take(MAX_SHAPES + 1), {}
+    if len(pairs) > MAX_SHAPES:
+        raise ValueError(f"The known licences have more than {MAX_SHAPES} shapes; scan for them in portions.")
+    for opening, n_chars in sorted(pairs):
+        shapes.setdefault(opening, []).append(n_chars)
+    return shapes
 
-def _units(bare_lines: Column) -> Column:
-    """The entire text first, then each different paragraph and line."""
-    return F.array_distinct(F.concat(F.array(bare_lines), F.split(bare_lines, "\n\n"), F.split(bare_lines, "\n")))
+
+def _passage_digests(lines: Column, shapes: dict[str, list[int]]) -> Column:
+    """The digests of the runs of whole lines that have the opening and the length of a known text."""
+    listed = (f"'{opening}', array({', '.join(map(str, lengths))})" for opening, lengths in shapes.items())
+    lengths_of = F.expr(f"map({', '.join(listed)})").cast("map<string, array<int>>")
+
+    def opening_at(line: Column, at: Column) -> Column:
+        with_next = F.array_join(F.slice(lines, at + 1, _OPENING_CHARS), "")
+        return F.substring(F.when(F.length(line) < _OPENING_CHARS, with_next).otherwise(line), 1, _OPENING_CHARS)
+
+    def passages(first: Column, lengths: Column) -> Column:
+        def extended(run: Column, line: Column) -> Column:
+            n_chars, n_lines = run["n_chars"] + F.length(line), run["n_lines"] + 1
+            with_this = F.array_append(run["found"], _digest(F.slice(lines, first, n_lines)))
+            found = F.when(F.array_contains(lengths, n_chars), with_this).otherwise(run["found"])
+            return F.struct(n_chars.alias("n_chars"), n_lines.alias("n_lines"), found.alias("found"))
+
+        nothing = F.expr("struct(0 AS n_chars, 0 AS n_lines, CAST(array() AS array<string>) AS found)")
+        return F.aggregate(F.slice(lines, first, F.array_max(lengths)), nothing, extended)["found"]
+
+    def starting_at(opening: Column, at: Column) -> Column:
+        return F.when(opening.isin(list(shapes)), let(lengths_of[opening], lambda lengths: passages(at + 1, lengths)))
+
+    return F.flatten(F.array_compact(F.transform(F.transform(lines, opening_at), starting_at)))
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
     """A row per document: ``doc_id``, the ``canonical_sha256`` of its entire text, and the licences found.
 
-    ``text_licence`` names the licence that the entire text is. Since a notice mostly stands inside other prose,
-    ``licences`` also lists, in order, those that an entire paragraph or line is. ``has_licence`` says that there is
-    one. The known ``(licence, text)`` rows default to ``builtin_licences``.
+    ``text_licence`` names the licence that the entire text is. Since one mostly stands inside other prose or above
+    code, ``licences`` also lists, in order, those of twelve letters or more that some consecutive lines are.
+    ``has_licence`` says that there is one. The known ``licences`` are ``(licence, text)`` rows or their
+    ``canonical_digests``, and default to ``builtin_licences``.
 
-    A null or empty text matches nothing, and nor does a known row with a null or without letters and digits. Of
-    licences with the same canonical text, the first name is given. Repeated rows are all returned. Other columns are
-    ignored, and an empty table gives no rows.
+    A null or empty text matches nothing, and nor does a known row with a null or without letters and digits. A very
+    long text is searched whole. Of licences with the same canonical text, the first name is given. Repeated rows are
+    all returned. Other columns are ignored, and an empty table gives no rows.
     """
-    known = _known_digests(builtin_licences(docs.sparkSession) if licences is None else licences)
-    split = F.posexplode(let(_bare_lines(F.col("text")), _units)).alias("unit_no", "unit")
+    licences = builtin_licences(docs.sparkSession) if licences is None else licences
+    described = canonical_digests(licences) if "text" in licences.columns else licences
+    known = settle(described.groupBy("digest", "opening", "n_chars").agg(F.min("licence").alias("licence")))
+    fits, shapes = known.n_rows * _KNOWN_ENTRY_BYTES < settings.broadcast_bytes(docs.sparkSession), _shapes(known.rows)
+    names = known.rows.select("digest", "licence").hint("broadcast" if fits else "shuffle_hash")
+
+    def whole_then_passages(lines: Column) -> Column:
+        return F.array_distinct(F.concat(F.array(_digest(lines)), _passage_digests(lines, shapes)))
+
+    split = F.posexplode(let(_bare_lines(F.col("text")), whole_then_passages)).alias("unit_no", "digest")
     # The hash only has to tell apart texts that share an id.
     units = docs.select("doc_id", "text", F.xxhash64("text").alias("variant")).select("doc_id", "variant", split)
-    digests = units.withColumns({"is_whole": F.col("unit_no") == 0, "digest": _digest(F.col("unit"))})
-    telling = digests.join(known, "digest", "left").where("is_whole OR licence IS NOT NULL")
+    digests = units.withColumn("is_whole", F.col("unit_no") == 0)
+    telling = digests.join(names, "digest", "left").where("is_whole OR licence IS NOT NULL")
     found = telling.groupBy("doc_id", "variant").agg(
         F.expr("max(digest) FILTER (WHERE is_whole) AS canonical_sha256"),
         F.expr("max(licence) FILTER (WHERE is_whole) AS text_licence"),

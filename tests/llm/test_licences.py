@@ -1,9 +1,18 @@
+import random
+import re
+import textwrap
 from collections import Counter
+from hashlib import sha256
+from importlib.metadata import files
+from itertools import combinations
+from pathlib import Path
+
+import pytest
 
 from followgraph.llm.licence_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS
 from followgraph.llm.licences import read_licences, scan_licences
 from followgraph.sources.tables import literal_table
-from tests.llm.made_up import bag, corpus, numbered, odd_rows, prose
+from tests.llm.made_up import bag, corpus, numbered, odd_rows, prose, words
 from tests.support import final_plan
 
 MIT = FULL_TEXTS["MIT"]
@@ -30,6 +39,78 @@ def test_harmless_changes_match_and_others_do_not(small):
     assert "BroadcastHashJoin" in final_plan(found) and "Python" not in final_plan(found)
 
 
+def _shipped_with(package):
+    return next(path.read_text() for path in files(package) if path.name == "LICENSE")
+
+
+def _of_the_system(name):
+    if not (path := Path("/usr/share/common-licenses", name)).exists():
+        pytest.skip("This system keeps no licence texts.")
+    return path.read_text()
+
+
+def _rewrapped(text, width):
+    """Copyright lines and headings keep their line ends, as they do in real copies."""
+    wrapper = textwrap.TextWrapper(width, break_long_words=False, break_on_hyphens=False)
+    return "\n\n".join(part if "Copyright " in part else wrapper.fill(" ".join(part.split())) for part in text.split("\n\n"))
+
+
+def _assert_found(spark, cases):
+    found = scan_licences(corpus(spark, numbered(case[0] for case in cases))).orderBy("doc_id").collect()
+    assert [(row.text_licence, row.licences) for row in found] == [case[1:] for case in cases]
+
+
+def test_a_real_short_licence_is_found_in_any_layout_and_surroundings(small):
+    real = _shipped_with("pytest")
+    terms = real[real.index("Permission") :]
+    assert terms.count("\n\n") == 2
+    whole = [
+        real,
+        " ".join(real.split()),
+        f"Copyright (c) 2020 A. {' '.join(terms.split())}",
+        f"Copyright Ada Q. Example and contributors. All rights reserved.\n\n{terms}",
+        *(_rewrapped(real, width) for width in range(20, 90)),
+    ]
+    inside = [
+        f"# Tool\n\n{prose(1)}\n\n## Licence\n\n{terms}\n## Thanks\n{prose(2)}",
+        f"/*\n{textwrap.indent(real, ' * ', lambda _: True)} */\nint main() {{}}",
+        f"Copyright 2020 A. Not for commercial use.\n{terms}",
+        "All rights\n" * 100_000 + real,
+    ]
+    altered = [real.replace("free of charge", "for a fee"), f"{real.strip()} It shall be used for good.", real[:-30]]
+    kinds = (whole, "MIT", ["MIT"]), (inside, None, ["MIT"]), (altered, None, [])
+    _assert_found(small, [(text, *verdict) for texts, *verdict in kinds for text in texts])
+
+
+def test_real_long_licences_are_found_unless_their_terms_are_altered(small):
+    cases = []
+    for name in "Apache-2.0", "CC0-1.0", "GFDL-1.3", "GPL-2", "GPL-3", "LGPL-2.1", "LGPL-3", "MPL-2.0":
+        text, licence = _of_the_system(name), name if "." in name else f"{name}.0"
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        for same in text, without_appendix, _rewrapped(text, 61), _rewrapped(text, 9999).replace("\n", "\r\n"):
+            cases.append((same, licence, [licence]))
+        cases.append((f"{prose(1)}\n{text}\n{prose(2)}", None, [licence]))
+        cases.append((re.sub(r" not\b", "", without_appendix), None, []))
+    header = textwrap.indent(_of_the_system("Apache-2.0").partition("[name of copyright owner]")[2], "#")
+    _assert_found(small, [*cases, (f"#!/bin/sh\n# Copyright 2031 Ada Example{header}exit 0", None, ["Apache-2.0"])])
+
+
+def test_the_licences_found_are_those_of_trying_every_run_of_lines(small):
+    def laid_out(seed):
+        chance = random.Random(seed)
+        parts = (chance.choice(known)[chance.choice([0, 0, 1]) :] for _ in range(chance.randint(1, 4)))
+        return "".join(word + chance.choice([" ", ", ", "\n", ".\n\n"]) for part in parts for word in part)
+
+    known = [words(seed, size) for seed in range(4) for size in (6, 7, 12)]
+    names, texts = {"".join(terms): f"L{at:02}" for at, terms in enumerate(known)}, [*map(laid_out, range(300))]
+    licences = literal_table(small, [(name, text) for text, name in names.items()], "licence string, text string")
+    for row in scan_licences(corpus(small, numbered(texts)), licences).collect():
+        lines = [re.sub(r"\W", "", line) for line in texts[row.doc_id].split("\n")]
+        runs = {"".join(lines[first:beyond]) for first, beyond in combinations(range(len(lines) + 1), 2)}
+        assert row.licences == sorted(names[run] for run in runs & names.keys())
+        assert row[1:3] == (sha256("".join(lines).encode()).hexdigest(), names.get("".join(lines)))
+
+
 def test_licences_from_a_folder_match_without_a_broadcast(large, tmp_path):
     for name, text in {"Own-1": "Use it.\nShare it.", "Own-2": "use it, share it", "Blank": "--\n"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
@@ -41,5 +122,7 @@ def test_licences_from_a_folder_match_without_a_broadcast(large, tmp_path):
     assert "ShuffledHashJoin" in final_plan(found)
 
 
-def test_an_empty_table_gives_no_rows(small):
+def test_either_table_may_be_empty(small):
     assert not scan_licences(corpus(small, [])).collect()
+    nothing = literal_table(small, [], "licence string, text string")
+    assert bag(scan_licences(corpus(small, numbered([MIT])), nothing), "has_licence") == {(False,): 1}
