@@ -1,25 +1,27 @@
 """Finding passages of a benchmark in the corpus, through an FM-index of each shard of training text.
 
-The benchmark travels to the text, so the corpus is never shuffled.
+The benchmark travels to the text. One that is too large to broadcast travels in portions, and only hits are saved.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.llm.kernels.arrays import bounds, distinct, lists, owners, ranges, structs
+from followgraph.llm.kernels.arrays import bounds, chain, distinct, lists, owners, ranges, structs
 from followgraph.llm.kernels.fm_index import FMIndex
 from followgraph.llm.kernels.words import NOT_ALPHANUMERIC, Words, split_words
-from followgraph.llm.support.columns import once, packed, unpacked, utf8
+from followgraph.llm.support.columns import digest, once, packed, unpacked, utf8
+from followgraph.llm.support.lookups import Lookup, settle
 from followgraph.llm.support.spans import outside_spans
 from followgraph.llm.support.tasks import BLOCK_BYTES, per_row, shared
-from followgraph.sources.scratch import save, save_over
 
 _SPANS = "array<struct<start: int, stop: int, first_word: int, n_words: int>>"
 _FOUND = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
@@ -27,6 +29,9 @@ _FOUND = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
 # In a shard's index this symbol ends each document, and the words come after it.
 _END_OF_TEXT = 1
 
+# A shard is searched only for the phrases whose last so many words it holds, so its cost hardly grows with the others.
+_ENDING_WORDS = 4
+
 
 @dataclass(frozen=True)
 class Search:
@@ -43,22 +48,44 @@ class Search:
 
 
 class _Phrases(NamedTuple):
-    """The windows of benchmark items, as ranges of their word ids."""
+    """The windows of benchmark items, as ranges of their word ids, in the order of the hashes of their endings."""
 
     vocabulary: pa.Array
     ids: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     items: np.ndarray
+    endings: np.ndarray
     item_ids: pa.Array
 
 
+def _endings(words: Words) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length of an ending, the hash of so many words up to each word."""
+    hashes = own = words.hashes()[words.ids]
+    for length in range(1, _ENDING_WORDS + 1):
+        yield length, hashes
+        hashes = chain(np.roll(hashes, 1), own)
+
+
 def _phrases(items: pa.Table, window: int) -> _Phrases:
     words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
     sizes = np.minimum(words.sizes, window)
     n_windows = np.where(sizes > 0, words.sizes - sizes + 1, 0)
     starts, item_of = ranges(bounds(words.sizes)[:-1], n_windows), owners(n_windows)
-    return _Phrases(words.vocabulary, words.ids, starts, sizes[item_of], item_of, items["item_id"].combine_chunks())
+    sizes, endings = sizes[item_of], np.empty(len(starts), np.uint64)
+    for length, hashes in _endings(words):
+        endings = np.where(sizes >= length, hashes[starts + sizes - 1], endings)
+    order = np.argsort(endings)
+    narrow = (values.astype(np.int32) for values in (words.ids, starts[order], sizes[order], item_of[order]))
+    return _Phrases(words.vocabulary, *narrow, endings[order], items["item_id"].combine_chunks())
+
+
+def _worth_searching(phrases: _Phrases, words: Words) -> _Phrases:
+    shortest = phrases.sizes.min(initial=_ENDING_WORDS)
+    held = distinct(np.concatenate([hashes for length, hashes in _endings(words) if length >= shortest]))
+    first, beyond = (np.searchsorted(phrases.endings, held, side) for side in ("left", "right"))
+    chosen = ranges(first, beyond - first)
+    return phrases._replace(**{name: getattr(phrases, name)[chosen] for name in ("starts", "sizes", "items", "endings")})
 
 
 def _spans(words: Words, text_places: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -88,7 +115,7 @@ def _item_lists(text_phrases: np.ndarray, phrase_items: np.ndarray, item_ids: pa
 def _search_shard(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
     words = split_words(texts, NOT_ALPHANUMERIC)
     index = FMIndex(np.insert(words.ids + _END_OF_TEXT + 1, bounds(words.sizes)[1:], _END_OF_TEXT))
-    text_places = bounds(words.sizes + 1)
+    phrases, text_places = _worth_searching(phrases, words), bounds(words.sizes + 1)
     symbols = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), _END_OF_TEXT + 1).fill_null(-1).to_numpy()
     first_rows, n_rows = index.search(symbols[phrases.ids], phrases.starts, phrases.sizes)
 
@@ -119,19 +146,33 @@ def _searched(rows: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     return found.withColumn("item_ids", F.sort_array(F.array_union("earlier_ids", "item_ids"))).drop("earlier_ids")
 
 
+def _no_hits() -> dict[str, Column]:
+    return {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
+
+
+def _with_hits_of(docs: DataFrame, portions: list[DataFrame], search: Search) -> DataFrame:
+    """The packed documents with their ``spans`` and ``item_ids``, from one pass for each portion that saves no text."""
+    address = F.concat(digest(utf8("row.text")), utf8(F.col("row.doc_id").cast("string"))).alias("address")
+    unsearched, passes = packed(docs.select("doc_id", "text"), **_no_hits()), []
+    for items in portions:
+        hit = _searched(unsearched, items, search).where("size(spans) > 0").groupBy(address, "item_ids", "spans")
+        passes.append(settle(hit.count()).rows)
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _no_hits())
+    hits = reduce(DataFrame.union, passes).groupBy("address").agg(*gathered, F.max("count").alias("uses"))
+    known = Lookup(hits, "address", 4 * F.octet_length(F.to_json(F.struct("item_ids", "spans"))))
+    rows = known.onto(packed(docs).select("row", address), "left")
+    return rows.withColumns({name: F.coalesce(name, none) for name, none in _no_hits().items()})
+
+
 def _all_hits(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     item_id = F.ifnull(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), utf8().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.length("text") + F.octet_length("item_id"))).first()[0]
     n_portions = ceil((n_bytes or 1) / search.portion_bytes)
 
-    rows, saved = packed(docs, item_ids=F.array().cast("array<string>"), spans=F.array().cast(_SPANS)), None
-    for portion in range(n_portions):
-        if portion:
-            saved = save_over(saved, rows) if saved else save(rows)
-            rows = saved.rows
-        in_portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_portions)) == portion
-        rows = _searched(rows, items.where(in_portion), search)
+    portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_portions))
+    *earlier, last = (items.where(portion == number) for number in range(n_portions))
+    rows = _searched(_with_hits_of(docs, earlier, search) if earlier else packed(docs, **_no_hits()), last, search)
     counted = rows.withColumn("n_hit", F.expr("aggregate(spans.n_words, 0L, (total, more) -> total + more)"))
     return counted.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {search.min_percent} * n_words"))
 
@@ -145,7 +186,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     words, the ``clean_text`` without the spans, and ``contaminated``: at least ``min_percent`` of the words are hit.
 
     Null and empty texts have no words, on either side. Repeated items count once, and a null item id reads as the
-    empty string. Repeated documents are all returned, an empty table gives no rows, and clashing columns are replaced.
+    empty string. A very long text is a shard by itself. Repeated documents are all returned, an empty table gives no
+    rows, and clashing columns are replaced.
     """
     clean_text = F.when(F.col("row.text").isNotNull(), outside_spans(utf8("row.text"), F.col("spans")).cast("string"))
     results = "n_words", "n_hit", "item_ids", "spans", "contaminated"

@@ -46,6 +46,13 @@ def test_hits_are_those_of_a_plain_search(small, search):
         assert brute_force.plain_words(row.clean_text) == missed and (hit or row.clean_text == row.text)
 
 
+def test_a_benchmark_in_portions_saves_only_hits(large, saved_sizes):
+    docs = corpus(large, numbered(TEXTS + [prose(at) for at in range(10, 200)]) + [(0, TEXTS[0], "a")] * 200)
+    kept = drop_contaminated(docs, _benchmark(large, ITEMS), Search(portion_bytes=100))
+    assert sorted(bag(kept, "doc_id").elements()) == [(at,) for at in range(196) if at not in (0, 3, 5)]
+    assert len(saved_sizes) > 2 and 0 < max(saved_sizes) <= 4
+
+
 def test_a_document_goes_at_exactly_a_twentieth(small):
     docs = corpus(small, numbered(TEXTS))
     kept = drop_contaminated(docs, _benchmark(small, ITEMS))
