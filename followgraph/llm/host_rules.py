@@ -3,6 +3,8 @@
 Everything here runs on built-in functions.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +17,12 @@ from followgraph.llm.support.lookups import Lookup, settle
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 
+# Labels under which countries let anyone register a name, as in co.uk, and hosting services that do the same.
+COUNTRY_REGISTRIES = "ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org"
+SHARED_SUFFIXES = "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "wordpress.com"
+
+_HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+
 # The prior counts as at least and at most so many documents.
 _PRIOR_STRENGTH = 2.0, 1000.0
 
@@ -57,10 +65,16 @@ class BetaPrior(NamedTuple):
         return (n_failed + self.failed) / (n_docs + self.failed + self.passed)
 
 
-def domain_of(address: Column) -> Column:
-    """The lower-case host of a URL without a leading ``www.``. Anything but a URL is taken as a host's name."""
-    host = F.lower(F.coalesce(F.try_parse_url(address, F.lit("HOST")), address))
-    return F.regexp_replace(host, r"^www\.|\.$", "")
+def domain_of(address: Column, shared_suffixes: Sequence[str] = SHARED_SUFFIXES) -> Column:
+    """The lower-case domain that someone has registered, from a URL with or without its scheme.
+
+    That is one label more than the top-level domain, a country's registry or one of the ``shared_suffixes``, so a farm
+    of subdomains is judged as one. An IP address and a name without dots stay as they are.
+    """
+    host = F.rtrim(F.regexp_extract(F.lower(address), _HOST, 1), F.lit(". "))
+    suffixes = [*map(re.escape, shared_suffixes), rf"(?:{'|'.join(COUNTRY_REGISTRIES)})\.[a-z]{{2}}", r"\p{L}[^.]*"]
+    registered = F.regexp_extract(host, rf"(?:^|\.)([^.]++\.(?:{'|'.join(suffixes)}))$", 1)
+    return F.when(registered != "", registered).otherwise(host)
 
 
 def _n_repeat_words(words: Column) -> Column:
@@ -125,8 +139,8 @@ def judge_by_host(docs: DataFrame, host: Column, rules: Rules = Rules()) -> Data
     and that its ``host_passed``.
 
     A null or empty text has no words and fails. A document with a null host is judged by the base rules alone. A rate
-    equal to the limit passes. Repeated rows all count and are all returned. Other columns are ignored, and an empty
-    table gives no rows.
+    equal to the limit passes. Repeated rows all count and are all returned. A very long text is counted whole, and
+    as one document of its host. Other columns are ignored, and an empty table gives no rows.
     """
     counted = docs.select("doc_id", host.cast("string").alias("host"), once(text_statistics(F.col("text"))))
     measured = settle(counted.withColumns({"base_failed": rules.base_failed(), "any_failed": rules.any_failed()})).rows

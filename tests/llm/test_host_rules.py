@@ -42,6 +42,37 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_unlucky_one_does_not(large)
     assert bag(kept, "host") == {(host,): n_good for host, (_, n_good) in hosts.items() if host != "spam.example"}
 
 
+def test_addresses_are_grouped_by_their_registered_domain(small):
+    domains = {
+        "https://a.spam.example/x?y=b.c": "spam.example",
+        "HTTP://user@B.C.Spam.Example.:8080": "spam.example",
+        "spam.example/y@z.example": "spam.example",
+        "//www.shop.co.uk#top": "shop.co.uk",
+        "docs.someone.github.io": "someone.github.io",
+        "http://192.0.2.7/a": "192.0.2.7",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "src3": "src3",
+        "": "",
+        None: None,
+    }
+    addresses = literal_table(small, [(address,) for address in domains], "address string")
+    assert dict(addresses.select("address", domain_of(F.col("address"))).collect()) == domains
+
+
+def test_failure_rates_are_shrunk_by_the_prior_that_the_moments_give(small):
+    n_failed, n_docs = np.array([(0, 1), (1, 2), (2, 30), (9, 12), (5, 60), (0, 25), (20, 40)]).T
+    rows = [
+        (at, "too short" if at < failed else prose(1), str(host))
+        for host, (failed, size) in enumerate(zip(n_failed, n_docs))
+        for at in range(size)
+    ]
+    rates, by_chance = n_failed / n_docs, np.mean(1 / n_docs)
+    correlation = (rates.var() / (rates.mean() * (1 - rates.mean())) - by_chance) / (1 - by_chance)
+    strength = 1 / correlation - 1
+    judged = sorted(bag(judge_by_host(corpus(small, rows), F.col("source")), "host", "host_failure_rate"))
+    assert [rate for _, rate in judged] == pytest.approx((n_failed + strength * rates.mean()) / (n_docs + strength))
+
+
 def test_the_prior_recovers_the_distribution_of_rates(small):
     chance = np.random.default_rng(0)
     n_docs = chance.integers(1, 40, 5000)
