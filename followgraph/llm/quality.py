@@ -86,6 +86,7 @@ class Resample:
 
     A null or blank text has no weight and is never drawn. The noise follows from ``doc_id`` and ``seed``, so the copies
     of a repeated row tie and share their fate, which may take the draw beyond ``k``. An empty table gives no rows.
+    A very long text is weighed whole, and gains nothing by its length.
     """
 
     def __init__(

@@ -1,12 +1,17 @@
+import re
 from collections import Counter
 from math import log
 
 import numpy as np
 import pytest
+import xxhash
 
 from followgraph.llm import quality
+from followgraph.llm.kernels.arrays import chain
 from followgraph.llm.quality import PASSAGE_NGRAMS, Resample, fit_log_ratios
+from followgraph.llm.support.samples import uniform
 from followgraph.sources.tables import literal_table
+from tests.llm import brute_force
 from tests.llm.made_up import bag, binary, corpus, numbered, odd_rows, prose, words
 
 
@@ -27,6 +32,32 @@ def test_unlabelled_clean_text_stays_and_junk_goes(large):
     assert bag(draw.kept(), "doc_id") == bag(draw.verdicts().where("kept"), "doc_id") == {(at,): 1 for at in range(400)}
 
 
+def _plain_buckets(text, n_buckets):
+    spelled = brute_force.plain_words(text)
+    tokens = [1 if word == last else xxhash.xxh3_64_intdigest(word.encode()) for last, word in zip(["", *spelled], spelled)]
+    pairs = chain(np.array([0, *tokens][:-1], np.uint64), np.array(tokens, np.uint64)).tolist()
+    marks = re.findall(rb"[\x00-\x08\x0E-\x1F!-/:-@\[-`{-\x7F]+", (text or "").encode())
+    return [value % n_buckets for value in (*tokens, *pairs, *map(xxhash.xxh3_64_intdigest, marks))]
+
+
+def test_ratios_weights_and_the_top_k_are_those_of_plain_counting(small):
+    texts = [*(prose(at, 10 + at) for at in range(60)), *map(_junk, range(20)), *(row[1] for row in odd_rows())]
+    docs, buckets = corpus(small, numbered(texts)), [_plain_buckets(text, 97) for text in texts]
+    raw, target = (Counter(bucket for own in some for bucket in own) for some in (buckets, buckets[:30]))
+    ratios = [log((target[bucket] + 5) / (raw[bucket] * target.total() / raw.total() + 5)) for bucket in range(97)]
+    fitted = fit_log_ratios(docs, _ids(small, range(30)), n_buckets=97)
+    assert fitted == pytest.approx(ratios)
+
+    keys = {
+        doc_id: PASSAGE_NGRAMS * np.mean([ratios[bucket] for bucket in buckets[doc_id]]) - log(-log(draw))
+        for doc_id, draw in docs.select("doc_id", uniform(0)).collect()
+        if buckets[doc_id]
+    }
+    verdicts = Resample(docs, fitted, k=25).verdicts().where("n_ngrams > 0").collect()
+    assert {row.doc_id: row.gumbel_key for row in verdicts} == pytest.approx(keys, abs=1e-3)
+    assert {row.doc_id for row in verdicts if row.kept} == set(sorted(keys, key=keys.get)[-25:])
+
+
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(small):
     log_ratios = np.zeros(1000)
     for buckets, _ in quality._ngrams(binary(["heavy"]), len(log_ratios)):
