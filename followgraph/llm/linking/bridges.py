@@ -1,21 +1,22 @@
 """The links that comparing texts with the leaders of their buckets has missed.
 
 Only pairs from different groups can change anything. Small buckets give those pairs directly. Crowded ones go through
-a prefix filter (Xiao, Wang, Lin and Yu, 2008), which passes over a pair only if it cannot reach the threshold. The few
-texts that it leaves in doubt about a whole crowd are compared with that crowd in blocks, which yield links between
-groups and no pairs.
+a prefix filter (Xiao, Wang, Lin and Yu, 2008), which passes over a pair only if it cannot reach the threshold. The texts
+that it leaves in doubt about a whole crowd meet that crowd in blocks. If that takes many blocks, each text first tries
+its likeliest few partners. Most then join a large group, whose other members they need not be compared with.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followgraph import settings
 from followgraph.llm.kernels.arrays import lists, ranges, structs
-from followgraph.llm.kernels.shingles import block_overlaps, rarest_first, shingle_sets
+from followgraph.llm.kernels.shingles import rarest_first, shingle_sets
+from followgraph.llm.linking.crowds import Crowds
 from followgraph.llm.linking.similarity import Similarity, confirmed, labels_of
 from followgraph.llm.support.lookups import Lookup, settle
 from followgraph.llm.support.tasks import per_row, summed
@@ -23,8 +24,9 @@ from followgraph.sources.scratch import Saved, gathered
 
 _FREQUENCY_BUCKETS = 1 << 20
 
-# One side of a block holds about this many shingles, with each text counting as at least so many.
-_BLOCK_SHINGLES, _LEAST_SHINGLES = 1 << 17, 128
+# Beyond so many blocks of texts, outsiders try so many partners, pass after pass. Whoever is left meets the whole crowd.
+_FEW_BLOCKS = 64
+_PARTNERS_PER_PASS = 4, 16, 64
 
 
 def _shingle_counts(similarity: Similarity, texts: pa.Array) -> np.ndarray:
@@ -44,7 +46,8 @@ def _prefixes(similarity: Similarity, frequencies: np.ndarray, texts: pa.Array)
 def _open_entries(members: Saved, labels: DataFrame, bodies: DataFrame, similarity: Similarity) -> Saved:
     """``(key, text_no, label, size, reach)`` such that any link still missing has both its texts under one key.
 
-    A text can only be linked under a key to one whose size is within its ``reach``.
+    A text can only be linked under a key to one whose size is within its ``reach``. Two texts of a small bucket
+    need no comparing there if each ``has_prefix`` entries too.
     """
     labelled = members.rows.join(labels, "text_no", "left").withColumn("label", F.coalesce("label", "text_no"))
     buckets = labelled.groupBy("key").agg(F.expr("count(*) AS uses"), F.expr("min(label) < max(label) AS is_mixed"))
@@ -53,55 +56,20 @@ def _open_entries(members: Saved, labels: DataFrame, bodies: DataFrame, similari
     unsettled = settle(gathered(in_mixed, members.n_rows), any_crowded=F.max("is_crowded"))
     of_text = "text_no", "label", "size"
     reach = f"size * 100 DIV {similarity.min_percent} AS reach"
-    entries = unsettled.rows.where("NOT is_crowded").selectExpr(*of_text, "key", reach)
+    covered = unsettled.rows.selectExpr("*", "bool_or(is_crowded) OVER (PARTITION BY text_no) AS has_prefix")
+    entries = covered.where("NOT is_crowded").selectExpr(*of_text, "key", reach, "has_prefix")
     if unsettled.measures["any_crowded"]:
-        crowd = settle(unsettled.rows.where("is_crowded").select(*of_text).distinct().join(bodies, "text_no")).rows
+        crowded = unsettled.rows.where("is_crowded").select(*of_text).distinct().join(bodies, "text_no")
+        crowd = settle(crowded.repartition(settings.shuffle_partitions(bodies.sparkSession), "text_no")).rows
         frequencies = summed(crowd.select("text"), partial(_shingle_counts, similarity), _FREQUENCY_BUCKETS)
         kernel = partial(_prefixes, similarity, frequencies.astype(np.float32))
         prefixes = per_row(kernel, "array<struct<key: bigint, reach: bigint>>", F.col("text"))
-        entries = entries.unionByName(crowd.select(*of_text, F.inline(prefixes)))
+        entries = entries.unionByName(crowd.select(*of_text, F.inline(prefixes), F.lit(False).alias("has_prefix")))
     return settle(entries)
 
 
-def _links_in_block(similarity: Similarity, block: pa.Table) -> pa.Table:
-    left, right = (block.filter(pc.field("is_left") == side) for side in (True, False))
-    texts = (side["text"].combine_chunks() for side in (left, right))
-    n_shared, n_united = block_overlaps(*texts, similarity.shingle_words)
-    one, other = np.nonzero(100 * n_shared >= similarity.min_percent * n_united)
-    links = pa.table({"src": left["label"].take(one), "dst": right["label"].take(other)})
-    return links.filter(pc.field("src") != pc.field("dst")).group_by(["src", "dst"]).aggregate([])
-
-
-def _links_with_crowds(entries: DataFrame, n_entries: int, bodies: DataFrame, similarity: Similarity) -> Saved:
-    """Compare each outsider with all texts under its keys, once however many keys they share.
-
-    Outsiders with the same least key form a party, which meets everyone under any key of its members.
-    """
-    of_text = "party", "text_no", "label", "size"
-    outsiders = entries.where("is_outsider").selectExpr("*", "min(key) OVER (PARTITION BY text_no) AS party")
-    visited = outsiders.groupBy("key").agg(F.collect_set("party").alias("parties"), F.max("n_texts").alias("uses"))
-    visits = Lookup(gathered(visited, n_entries), "key", 8 * F.size("parties"))
-    met = visits.onto(entries).withColumn("party", F.explode("parties"))
-    sides = outsiders.selectExpr(*of_text, "true AS is_left").union(met.selectExpr(*of_text, "false"))
-    sides = settle(sides.distinct()).rows
-    n_strips = f"ceil(sum(IF({{}}, greatest(size, {_LEAST_SHINGLES}), 0)) / {_BLOCK_SHINGLES})"
-    parties = sides.groupBy("party").agg(
-        F.expr(n_strips.format("is_left")).alias("n_left"),
-        F.expr(n_strips.format("NOT is_left")).alias("n_right"),
-        F.count("*").alias("uses"),
-    )
-    stripped = Lookup(gathered(parties, n_entries), "party").onto(sides).join(bodies, "text_no").selectExpr(
-        "*",
-        "pmod(hash(text_no), IF(is_left, n_left, n_right)) AS own",
-        "explode(sequence(0, IF(is_left, n_right, n_left) - 1)) AS other",
-    )
-    block = "IF(is_left, own * n_right + other, other * n_right + own) AS block"
-    blocks = stripped.selectExpr("party", block, "is_left", "label", "text").groupBy("party", "block")
-    return settle(blocks.applyInArrow(lambda rows: _links_in_block(similarity, rows), "src bigint, dst bigint"))
-
-
-def _bridges(entries: Saved, bodies: DataFrame, similarity: Similarity) -> list[Saved]:
-    """Links between labels. Under any key, one end of such a link is an outsider to the key's largest group."""
+def _live_entries(entries: Saved, similarity: Similarity) -> Saved:
+    """The entries that may yet give a link. Under any key, one end of that is an outsider to the key's largest group."""
     groups = entries.rows.groupBy("key", "label").agg(F.expr("count(*) AS n"), F.expr("min(size) AS size"))
     keys = groups.groupBy("key").agg(
         F.expr("max(struct(n, label)) AS main"), F.expr("min(size) AS least_size"), F.expr("sum(n) AS uses")
@@ -110,15 +78,25 @@ def _bridges(entries: Saved, bodies: DataFrame, similarity: Similarity) -> list[
     marks = "label <> main.label AS is_outsider", f"n_texts > {similarity.small_bucket} AS is_crowded"
     in_reach = mixed.onto(entries.rows).where("reach >= least_size").selectExpr("*", *marks)
     live = settle(gathered(in_reach, mixed.n_uses), any_crowded=F.expr("bool_or(is_crowded AND is_outsider)"))
+    entries.discard()
+    return live
+
 
-    few = live.rows.where("NOT is_crowded").select("key", F.struct("text_no", "label", "size", "reach"))
-    met = few.toDF("key", "one").join(few.toDF("key", "other"), "key")
+def _pairs_under_small_keys(live: Saved) -> DataFrame:
+    few = live.rows.where("NOT is_crowded").select("key", F.struct("text_no", "label", "size", "reach", "has_prefix"))
+    met = few.toDF("key", "one").join(few.toDF("key", "other"), "key").where("NOT (one.has_prefix AND other.has_prefix)")
     pairs = met.where("one.label < other.label AND one.size <= other.reach AND other.size <= one.reach")
     ends = "one.text_no AS src", "other.text_no AS dst", "one.label AS src_label", "other.label AS dst_label"
-    found = [confirmed(pairs.selectExpr(*ends), similarity.small_bucket * live.n_rows, bodies, similarity)]
-    if live.measures["any_crowded"]:
-        found.append(_links_with_crowds(live.rows.where("is_crowded"), live.n_rows, bodies, similarity))
-    return [links for links in found if links.n_rows]
+    return pairs.selectExpr(*ends)
+
+
+def _still_open(live: Saved, proposed: Saved, labels: Saved) -> Saved:
+    """The crowded entries under their new labels, without the outsiders that have tried all of their partners."""
+    untried = proposed.rows.where("is_surplus").selectExpr("src AS text_no", "is_surplus")
+    left = live.rows.where("is_crowded").join(untried, "text_no", "left").where("is_surplus OR NOT is_outsider")
+    relabelled = left.drop("label").join(labels.rows, "text_no", "left")
+    kept = "key", "text_no", "coalesce(label, text_no) AS label", "size", "reach", "has_prefix"
+    return settle(gathered(relabelled.selectExpr(*kept), live.n_rows))
 
 
 def _bridged(labels: Saved, bridges: list[Saved]) -> Saved:
@@ -132,7 +110,21 @@ def _bridged(labels: Saved, bridges: list[Saved]) -> Saved:
 
 def completed_labels(members: Saved, labels: Saved, bodies: DataFrame, similarity: Similarity) -> Saved:
     """The ``(text_no, label)`` rows once all similar texts that share a bucket are in one group."""
-    entries = _open_entries(members, labels.rows, bodies, similarity)
-    bridges = _bridges(entries, bodies, similarity) if entries.n_rows else []
-    entries.discard()
-    return _bridged(labels, bridges) if bridges else labels
+    entries, n_partners = _open_entries(members, labels.rows, bodies, similarity), iter(_PARTNERS_PER_PASS)
+    while entries.n_rows:
+        live = _live_entries(entries, similarity)
+        pairs, found, proposed = _pairs_under_small_keys(live), [], None
+        if live.measures["any_crowded"]:
+            crowds = Crowds(live.rows.where("is_crowded"), live.n_rows, bodies, similarity)
+            if crowds.n_blocks > _FEW_BLOCKS and (per_text := next(n_partners, 0)):
+                proposed = crowds.proposals(per_text)
+                pairs = pairs.unionByName(proposed.rows.where("NOT is_surplus").drop("is_surplus"))
+            else:
+                found.append(crowds.links())
+        found.append(confirmed(pairs, similarity.small_bucket * live.n_rows, bodies, similarity))
+        if bridges := [links for links in found if links.n_rows]:
+            labels = _bridged(labels, bridges)
+        if not (proposed and proposed.measures["any_surplus"]):
+            break
+        entries = _still_open(live, proposed, labels)
+    return labels

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followgraph import settings
 from followgraph.llm.kernels.shingles import overlaps
 from followgraph.llm.support.columns import once
 from followgraph.llm.support.lookups import settle
@@ -37,7 +38,9 @@ def _are_similar(similarity: Similarity, left: pa.Array, right: pa.Array) -> pa.
 
 def confirmed(pairs: DataFrame, at_most: int, bodies: DataFrame, similarity: Similarity) -> Saved:
     """Links between the labels of the similar pairs. A leader's rows carry text, so Spark sees and splits them."""
-    both = pairs.distinct().join(bodies.toDF("src", "src_text"), "src").join(bodies.toDF("dst", "dst_text"), "dst")
+    # A fixed number of tasks keeps adaptive execution from merging them because the bare pairs are small.
+    spread = pairs.repartition(settings.shuffle_partitions(pairs.sparkSession), "src").distinct()
+    both = spread.join(bodies.toDF("src", "src_text"), "src", "left").join(bodies.toDF("dst", "dst_text"), "dst", "left")
     is_similar = per_row(partial(_are_similar, similarity), "boolean", F.col("src_text"), F.col("dst_text"))
     judged = both.select("src_label", "dst_label", once(F.struct(is_similar.alias("similar"))))
     return settle(gathered(judged.where("similar").drop("similar").toDF("src", "dst"), at_most))

@@ -1,7 +1,7 @@
 """Groups of near copies: banded similarity sketches propose links, and the full shingle sets confirm them.
 
 No bucket is cut short and none is expanded into all its pairs. First each text is compared with the most central
-text of each of its buckets, which settles most groups of any size in linear work. Then the buckets that still hold
+texts of its buckets, which settles most groups of any size in linear work. Then the buckets that still hold
 several groups are searched exactly for links between those.
 """
 
@@ -21,6 +21,9 @@ from followgraph.llm.support.lookups import Lookup, settle
 from followgraph.llm.support.tasks import per_row
 from followgraph.sources.scratch import Saved, gathered
 
+# A text first tries the leaders that it shares the most buckets with. The exact search that follows covers all others.
+_LEADERS_PER_TEXT = 3
+
 
 def _sketched(similarity: Similarity, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, similarity.shingle_words)
@@ -44,7 +47,9 @@ def _pairs_with_leaders(members: Saved, percent: int) -> DataFrame:
     led = Lookup(gathered(leaders, members.n_rows), "key").onto(members.rows)
     sizes_allow = f"100 * least(size, leader.size) >= {percent} * greatest(size, leader.size)"
     pairs = led.where(sizes_allow).selectExpr("text_no AS src", "leader.text_no AS dst").where("src <> dst")
-    return pairs.selectExpr("*", "src AS src_label", "dst AS dst_label")
+    place = "row_number() OVER (PARTITION BY src ORDER BY count DESC, dst) AS place"
+    first = pairs.groupBy("src", "dst").count().selectExpr("*", place).where(f"place <= {_LEADERS_PER_TEXT}")
+    return first.selectExpr("src", "dst", "src AS src_label", "dst AS dst_label")
 
 
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -70,8 +75,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Words are separated by ASCII white space, and A-Z are lower-cased. A text with fewer words than a shingle is one
     shingle. A null or blank text has none and is linked with nothing. A similarity equal to the threshold links. A null
-    id names a group only if it has no other. The copies of a repeated row all get the same answer. An empty table
-    gives no rows, and clashing columns are replaced.
+    id names a group only if it has no other. The copies of a repeated row all get the same answer. Very long texts
+    are compared whole. An empty table gives no rows, and clashing columns are replaced.
     """
     texts = _grouped_texts(docs, similarity)
     groups = texts.groupBy("label").agg(F.min("first_id").alias("group_id"), F.count("*").alias("uses"))

@@ -1,12 +1,16 @@
+import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from followgraph.llm import near_duplicates
-from followgraph.llm.linking import bridges
+from followgraph.llm.kernels.bitmaps import likeliest_links, parity_bitmaps
+from followgraph.llm.kernels.shingles import shingle_sets
+from followgraph.llm.linking import bridges, crowds
 from followgraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
-from tests.llm.made_up import bag, corpus, edited, numbered, odd_rows, prose
+from tests.llm.made_up import bag, binary, corpus, edited, numbered, odd_rows, prose
 
 
 def _expected(rows, size):
@@ -28,7 +32,9 @@ def test_groups_are_exact_for_a_crowd_around_the_threshold_a_chain_and_odd_rows(
     _assert_exact(large, numbered([*crowd, *chain, *[prose("hot")] * 400, "", ""]) + odd_rows(), Similarity(2))
 
 
-def test_two_large_groups_that_share_buckets_cost_few_comparisons(small, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs of each confirmation on whole texts."""
     compared, confirm = [], near_duplicates.confirmed
 
     def counting(pairs, *rest):
@@ -37,25 +43,66 @@ def test_two_large_groups_that_share_buckets_cost_few_comparisons(small, monkeyp
 
     monkeypatch.setattr(near_duplicates, "confirmed", counting)
     monkeypatch.setattr(bridges, "confirmed", counting)
-    monkeypatch.delattr(bridges, "_links_with_crowds")
+    return compared
+
+
+def test_two_large_groups_that_share_buckets_cost_few_comparisons(small, monkeypatch, compared):
+    monkeypatch.delattr(bridges, "Crowds")
     bases = prose("base", 200), edited(prose("base", 200), "cousin", 7)
     _assert_exact(small, numbered(edited(bases[at % 2], at, 1) for at in range(600)), Similarity())
     assert len(compared) == 2 and sum(compared) < 10 * 600
 
 
 def test_texts_that_link_to_only_a_few_of_a_crowd_are_found_in_blocks(large, monkeypatch):
-    n_links, compare = [], bridges._links_with_crowds
+    n_links, compare = [], crowds.Crowds.links
 
     def counting(*arguments):
         n_links.append((links := compare(*arguments)).n_rows)
         return links
 
-    monkeypatch.setattr(bridges, "_links_with_crowds", counting)
-    monkeypatch.setattr(bridges, "_BLOCK_SHINGLES", 4000)
+    monkeypatch.setattr(crowds.Crowds, "links", counting)
+    monkeypatch.setattr(crowds, "_TEXT_STRIP", 4000)
+    monkeypatch.setattr(bridges, "_PARTNERS_PER_PASS", ())
     _assert_exact(large, numbered(edited(prose("base", 150), at, 1 + at % 10) for at in range(600)), Similarity(2))
     assert n_links[0] > 0
 
 
+def _templated(seed, n_words=100):
+    """A page in which every seventh word is one of three, which gives two pages a similarity of about 0.7."""
+    chance = random.Random(seed)
+    return " ".join(f"w{at}" + chance.choice("abc") * (at % 7 == 3) for at in range(n_words))
+
+
+def test_pages_of_one_template_cost_a_few_comparisons_each_and_no_blocks_of_text(large, monkeypatch, compared):
+    monkeypatch.delattr(crowds.Crowds, "links")
+    monkeypatch.setattr(crowds, "_BITMAP_STRIP", 100_000)
+    monkeypatch.setattr(bridges, "_FEW_BLOCKS", 0)
+    _assert_exact(large, numbered(_templated(at, 200) for at in range(1000)), Similarity(2))
+    assert sum(compared) < 10 * 1000
+
+
+def test_outsiders_with_more_partners_than_they_may_try_lose_no_link(small, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_LEADERS_PER_TEXT", 1)
+    monkeypatch.setattr(bridges, "_FEW_BLOCKS", 0)
+    monkeypatch.setattr(bridges, "_PARTNERS_PER_PASS", [1])
+    _assert_exact(small, numbered(_templated(at, 150) for at in range(500)), Similarity(2))
+
+
+@pytest.mark.parametrize("percent", [40, 80, 100])
+def test_bitmaps_rule_out_no_similar_pair_whatever_their_widths(percent):
+    texts = [" ".join(map(str, range(start, start + size))) for size in range(1, 140, 3) for start in (0, 0, 4, 9)]
+    sets, members = shingle_sets(binary(texts), 1), [set(text.split()) for text in texts]
+    side = pa.table({"label": range(len(texts)), "size": sets.sizes, "body": parity_bitmaps(sets)})
+    left = {pair for one, other, _ in likeliest_links(side, side, percent, len(texts)) for pair in zip(one, other)}
+    similar = {
+        (one, other)
+        for one, own in enumerate(members)
+        for other, theirs in enumerate(members)
+        if one != other and 100 * len(own & theirs) >= percent * len(own | theirs)
+    }
+    assert similar <= left and len(left) < 1.3 * len(similar)
+
+
 def test_exactly_one_row_of_each_group_stays(small):
     rows = numbered([prose(1, 200), edited(prose(1, 200), 1, 1), prose(2)]) + odd_rows()
     docs = corpus(small, rows)
