@@ -4,7 +4,7 @@
 
 Each stage takes all that the one before it kept, as a written table, so a lost executor costs part of one stage at
 most. All but the last stage return their input's columns unchanged, extra ones included, and an empty input gives an
-empty output. What a stage does with nulls, ties and repeated rows is in its own docstring.
+empty output. What a stage does with nulls, very long texts, ties and repeated rows is in its own docstring.
 """
 
 import argparse
@@ -17,7 +17,7 @@ from followgraph.llm.mixing import mix_sources, tempered_mixture
 from followgraph.llm.near_duplicates import drop_near_duplicates
 from followgraph.llm.quality import Resample, fit_log_ratios
 from followgraph.llm.queries import N_SHARDS
-from followgraph.llm.sharding import assign_shards, stored_order, write_shards
+from followgraph.llm.sharding import cut_stream, write_shards
 from followgraph.session import get_session
 from followgraph.sources.scratch import scratch_path, scratch_scope
 
@@ -25,7 +25,8 @@ from followgraph.sources.scratch import scratch_path, scratch_scope
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling draws towards the documents labelled as good.
 
-    Null and blank texts go. The copies of a repeated row share their fate. Without good labels, all other rows stay.
+    Null and blank texts go. A very long text is weighed whole, and gains nothing by its length. Rows that tie for the
+    last place all stay, so the copies of a repeated row share their fate. Without good labels, all other rows stay.
     """
     return Resample(docs, fit_log_ratios(docs, tables.labels(spark, sf_dir).where("quality = 1"))).kept()
 
@@ -33,7 +34,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 or more between sets of five-word shingles.
 
-    A repeated row stays once, and a null id loses to any other. Null and blank texts all stay.
+    A repeated row stays once, a null id loses to any other, and tied ids go by the digest of the text. Null and blank
+    texts all stay, and very long ones are compared whole.
     """
     return drop_near_duplicates(docs)
 
@@ -41,15 +43,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have a twentieth or more of their words in passages of the benchmark.
 
-    Null and empty texts stay, and the copies of a repeated row share their fate.
+    Null and empty texts stay, and very long ones are searched whole. A tie with the limit goes, and the copies of a
+    repeated row share their fate.
     """
     return drop_contaminated(docs, tables.benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin dominant sources to square-root weights, and lay the rest out so that every stretch follows the weights.
+    """Lay out a stream as long as the input in which every stretch gives the sources their square-root weights.
 
-    Null is a source of its own. Each copy of a repeated row counts as a document, and texts are not looked at.
+    Dominant sources are thinned and small ones repeated. Null is a source of its own. Each copy of a repeated row
+    counts as one document, however long or empty its text. Tied deadlines go by source, and tied ids by text.
     """
     return mix_sources(docs, tempered_mixture(docs))
 
@@ -57,9 +61,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, cutting along the stored order so that every shard keeps the mixture.
 
-    Equal texts, with null as empty, stay together, and each row has a slot of its own. Clashing columns are replaced.
+    Each row, repeated or not, has a slot of its own, and no two tie in the order. A null text is an empty one, and a
+    very long one is never divided. Clashing columns are replaced.
     """
-    return assign_shards(docs, N_SHARDS, stored_order())
+    return cut_stream(docs, N_SHARDS)
 
 
 STAGES = [
@@ -73,7 +78,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, writing each stage's result to the shared scratch folder."""
-    docs = tables.documents(spark, sf_dir)
+    docs = tables.whole_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         with scratch_scope():
