@@ -1,4 +1,6 @@
+import sys
 from collections import Counter
+from math import sqrt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -27,7 +29,8 @@ def folder(tmp_path_factory):
     rows = CLEAN + [(1000 + at, text, "books") for at, text in enumerate(PLANTED)]
     documents = [dict(doc_id=at, text=text, lang="en", source=source, n_chars=len(text)) for at, text, source in rows]
     marks = pa.array([1] * 200, pa.int32())
-    pq.write_table(pa.Table.from_pylist(documents), folder / "documents.parquet")
+    urls = [[f"https://site.example/{at}" for at, _, _ in rows]]
+    pq.write_table(pa.Table.from_pylist(documents).append_column("url", urls), folder / "documents.parquet")
     pq.write_table(pa.table({"doc_id": range(200), "quality": marks}), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [LEAK]}), folder / "benchmark.parquet")
     return str(folder)
@@ -44,12 +47,21 @@ def test_every_stage_takes_effect_although_shuffle_output_is_lost_after_each_ste
     monkeypatch.setattr(lookups, "save", save_and_lose)
     result = corpus_pipeline.run(small, folder)
     stream = result.orderBy("shard", "slot").collect()
-    assert result.columns == [*tables.documents(small, folder).columns, "size", "shard", "slot"]
-    assert Counter((row.doc_id, row.text, row.source) for row in stream) <= Counter(CLEAN)
-    assert Counter(row.source for row in stream) == {"books": 100, "web": 254}
+    assert result.columns == [*tables.documents(small, folder).columns, "url", "size", "shard", "slot"]
+    copies = Counter((row.doc_id, row.text, row.source) for row in stream)
+    assert copies.keys() <= set(CLEAN) and all(row.url == f"https://site.example/{row.doc_id}" for row in stream)
+    assert Counter((row[2], n) for row, n in copies.items()) == {("books", 1): 54, ("books", 2): 46, ("web", 1): 254}
     assert {row.shard for row in stream} == set(range(40))
     for length in range(len(stream)):
-        assert abs(sum(row.source == "books" for row in stream[:length]) - length * 100 / 354) < 1
+        assert abs(sum(row.source == "books" for row in stream[:length]) - length / (1 + sqrt(3))) < 1
+
+
+def test_the_command_takes_an_empty_corpus(small, folder, tmp_path, monkeypatch):
+    for name in "documents", "labels", "benchmark":
+        pq.write_table(pq.read_table(f"{folder}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    monkeypatch.setattr(sys, "argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "shards")])
+    corpus_pipeline.main()
+    assert [path.name for path in tmp_path.glob("shards/[!.]*")] == ["_SUCCESS"]
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -58,6 +70,7 @@ def test_a_stage_passes_on_rows_and_columns_unchanged(small, folder, rows, name,
     docs = corpus(small, rows)
     result = stage(small, docs, folder)
     kept = Counter(row[:3] for row in result.collect())
-    n_dropped = {"quality": 4, "near_duplicates": 3, "decontamination": 0, "mixing": 2, "sharding": 0}[name]
-    assert kept <= Counter(rows) and kept.total() == max(len(rows) - n_dropped, 0)
+    n_dropped = {"quality": 4, "near_duplicates": 3, "decontamination": 0, "mixing": 1, "sharding": 0}[name]
+    assert kept.keys() <= set(rows) and (kept & Counter(rows)).total() == max(len(rows) - n_dropped, 0)
+    assert kept.total() == len(rows) if name == "mixing" else kept <= Counter(rows)
     assert name == "sharding" or result.columns == docs.columns
