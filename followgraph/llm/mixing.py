@@ -5,7 +5,7 @@ weights as they are given: nothing is rounded, and it need not repeat.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil, inf, lcm
@@ -86,21 +86,26 @@ def served_blocks(spark: SparkSession, fair: FairSchedule, n_slots: int) -> Data
         served = np.array([*fair.serve(slots_of(segments[0]), dict(zip(backlogs, times)))], np.int64)
         return pa.table(dict(zip(_SERVED, served.reshape(-1, len(_SERVED)).T)))
 
-    lows = spark.range(n_segments, numPartitions=n_tasks).mapInArrow(just_before, "segment long, backlog long, time long")
+    numbers = spark.range(n_segments, numPartitions=n_tasks)
+    lows = numbers.mapInArrow(just_before, "segment bigint, backlog bigint, time bigint")
     superseded = F.lead("segment", default=n_segments).over(Window.partitionBy("backlog").orderBy("segment"))
-    lasting = lows.withColumn("segment", F.sequence("segment", superseded - 1)).withColumn("segment", F.explode("segment"))
-    by_segment = lasting.repartition(n_tasks, "segment").groupBy("segment")
+    lasting = lows.withColumn("segment", F.sequence("segment", superseded - 1))
+    by_segment = lasting.withColumn("segment", F.explode("segment")).repartition(n_tasks, "segment").groupBy("segment")
     return by_segment.applyInArrow(serve, ", ".join(f"{name} bigint" for name in _SERVED))
 
 
+def _with_sources(rows: DataFrame, sources: Iterable[tuple], columns: str) -> DataFrame:
+    return rows.join(F.broadcast(literal_table(rows.sparkSession, sources, columns)), F.expr("source <=> name"), "left")
+
+
 class _Plan:
     """The weighted sources that have documents, numbered by name, and the length of stream that they can supply."""
 
     def __init__(self, rows: DataFrame, mixture: Mixture):
         self._spark, self._block_rows = rows.sparkSession, mixture.block_rows
         names = sorted((name for name, weight in mixture.weights.items() if weight), key=repr)
-        listed = literal_table(self._spark, enumerate(names), "number int, name string")
-        counts = dict(rows.join(F.broadcast(listed), F.expr("source <=> name"), "left").groupBy("number").count().collect())
+        numbered = _with_sources(rows, enumerate(names), "number int, name string")
+        counts = dict(numbered.groupBy("number").count().collect())
         self._supplies = {name: counts[number] for number, name in enumerate(names) if number in counts}
 
         # A weight counts as the decimal that it prints as, so 0.7 and 0.3 are exactly 7 and 3.
@@ -126,12 +131,11 @@ class _Plan:
             described.append((name, source_no, float(share), first_range, n_ranges))
             first_range += n_ranges
         columns = "name string, source_no bigint, target_share double, first_range int, n_ranges int"
-        known = rows.join(F.broadcast(literal_table(self._spark, described, columns)), F.expr("source <=> name"), "left")
         own = f"int(ifnull(first_range, 0) + shiftright(draw * ifnull(n_ranges, {n_splits}), 32))"
-        return known.withColumn("range", F.expr(own))
+        return _with_sources(rows, described, columns).withColumn("range", F.expr(own))
 
     def seats(self, ranged: DataFrame) -> DataFrame:
-        """For each position of the stream, the ``range`` of the document that takes it, and its ``seat`` from 1 there."""
+        """For each position of the stream, the ``range`` of its document and the ``seat`` from 1 there."""
         ranges = ranged.where("source_no IS NOT NULL").groupBy("source_no", "range").count()
         before = "sum(count) OVER (PARTITION BY source_no ORDER BY range) - count AS before"
         seats = number_copies(spread_copies(ranges.selectExpr("*", before).withColumnRenamed("count", "copies")))
@@ -149,13 +153,14 @@ class _Plan:
 
 def _turns(docs: DataFrame, mixture: Mixture, seed: int) -> tuple[DataFrame, int]:
     """The packed rows of ``schedule``, and the number of slots. Turns travel to the documents, which move once."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32)
+    identity = [name for name in ("doc_id", "text") if name in docs.columns]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 32)
     rows = packed(docs, source=F.col("source").cast("string"), draw=draw)
     plan, n_parts = _Plan(rows, mixture), settings.shuffle_partitions(docs.sparkSession)
     ranged = plan.ranged(rows)
     seats = settle(plan.seats(ranged))
 
-    ties = [F.col("row")[name] for name in ("doc_id", "text") if name in docs.columns]
+    ties = [F.col("row")[name] for name in identity]
     seat = F.row_number().over(Window.partitionBy("range").orderBy("draw", *ties))
     seated = ranged.repartitionById(n_parts, "range").withColumn("seat", seat)
     beside = Joins(seats.rows, strategy="shuffle").sized(seats.rows.repartitionById(n_parts, "range"), seats.n_rows)
@@ -179,7 +184,7 @@ def schedule(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The documents, unchanged, once for each turn that ``schedule`` gives them, partitioned and sorted in its order."""
+    """The documents, unchanged, once for each of their turns in ``schedule``, partitioned and sorted in its order."""
     turns, n_slots = _turns(docs, mixture, seed)
     n_parts = settings.shuffle_partitions(docs.sparkSession)
     part = F.expr(f"int(position DIV {n_slots * mixture.block_rows // n_parts + 1})")
