@@ -29,7 +29,8 @@ def _cuts(phrases: DataFrame) -> DataFrame:
     asking = parts.withColumn("part", F.concat_ws("\n", "part", "lang"))
     known = phrases.select(F.concat_ws("\n", "phrase", "lang").alias("part"), F.col("count").alias("part_count"))
     wanted = known.join(asking.groupBy("part").agg(F.count("*").alias("uses")), "part")
-    cuts = Lookup(wanted, "part", 2 * F.octet_length("part")).onto(asking).groupBy("lang", "phrase", "count", "cut").agg(
+    answered = Lookup(wanted, "part", 2 * F.octet_length("part")).onto(asking)
+    cuts = answered.groupBy("lang", "phrase", "count", "cut").agg(
         F.expr("max(part_count) FILTER (WHERE is_first) AS first_count"),
         F.expr("max(part_count) FILTER (WHERE NOT is_first) AS rest_count"),
     )

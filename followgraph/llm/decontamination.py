@@ -84,8 +84,8 @@ def _worth_searching(phrases: _Phrases, words: Words) -> _Phrases:
     shortest = phrases.sizes.min(initial=_ENDING_WORDS)
     held = distinct(np.concatenate([hashes for length, hashes in _endings(words) if length >= shortest]))
     first, beyond = (np.searchsorted(phrases.endings, held, side) for side in ("left", "right"))
-    chosen = ranges(first, beyond - first)
-    return phrases._replace(**{name: getattr(phrases, name)[chosen] for name in ("starts", "sizes", "items", "endings")})
+    chosen, of_windows = ranges(first, beyond - first), ("starts", "sizes", "items", "endings")
+    return phrases._replace(**{name: getattr(phrases, name)[chosen] for name in of_windows})
 
 
 def _spans(words: Words, text_places: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:

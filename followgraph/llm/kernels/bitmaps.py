@@ -40,7 +40,7 @@ def _folded(cells: np.ndarray, width: int) -> np.ndarray:
     return np.bitwise_xor.reduce(cells.reshape(len(cells), -1, width), axis=1)
 
 
-def _near_pairs(left: np.ndarray, right: np.ndarray, left_slack: np.ndarray, right_slack: np.ndarray) -> Iterator[tuple]:
+def _near_pairs(left: np.ndarray, right: np.ndarray, left_slack: np.ndarray, right_slack: np.ndarray) -> Iterator:
     """The pairs of rows that differ in no more bits than their two slacks, with the share of those that they use."""
     width = min(left.shape[1], right.shape[1])
     left, right = _folded(left, width), _folded(right, width)
@@ -52,15 +52,17 @@ def _near_pairs(left: np.ndarray, right: np.ndarray, left_slack: np.ndarray, rig
         for left_cells, right_cells in zip(rough_left, rough_right):
             n_different += np.bitwise_count(left_cells[some, None] ^ right_cells)
         one, other = np.divmod(np.flatnonzero(n_different <= left_slack[some, None] + right_slack), len(right))
-        used = np.bitwise_count(left[some][one] ^ right[other]).sum(axis=1) / (left_slack[some][one] + right_slack[other])
-        yield start + one[used <= 1], other[used <= 1], used[used <= 1]
+        one += start
+        used = np.bitwise_count(left[one] ^ right[other]).sum(axis=1) / (left_slack[one] + right_slack[other])
+        yield one[used <= 1], other[used <= 1], used[used <= 1]
 
 
 def likeliest_links(left: pa.Table, right: pa.Table, min_percent: int, per_text: int) -> Iterator[tuple]:
     """At least the ``per_text`` closest pairs of each left text that may be similar and have different labels.
 
     They come in batches of left rows, right rows, and distances from 0 up to 1 at the threshold.
-    Sets with the share s of their union in common differ in (1 - s) / (1 + s) of their two sizes.
+    Sets with the share s of their union in common differ in (1 - s) / (1 + s) of their two sizes. The quarter
+    keeps rounding from ruling out a pair at exactly the threshold. Widths too far apart mean sizes too far apart.
     """
     slacks = [(side["size"].to_numpy() * (100 - min_percent) + 0.25) / (100 + min_percent) for side in (left, right)]
     left_labels, right_labels = left["label"].to_numpy(), right["label"].to_numpy()

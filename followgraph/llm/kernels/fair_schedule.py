@@ -43,7 +43,7 @@ class FairSchedule:
         return dict(zip(levels.tolist(), (slots.stop - from_end).tolist()))
 
     def _waiting(self, time: int, low_points: Mapping[int, int]) -> list[tuple]:
-        """The queue at ``time``. Blocks that are not yet due were served only when the backlog left no room for them."""
+        """The queue at ``time``. Blocks not yet due were served only when the backlog left no room for them."""
         latest = (self._job(source, count - 1) for source, count in enumerate(self._n_released(time)))
         levels, waiting = sorted(low_points, reverse=True), []
         for job in sorted((job for job in latest if job[0] > time), key=lambda job: job[-1]):
@@ -55,7 +55,7 @@ class FairSchedule:
         return waiting
 
     def serve(self, slots: range, low_points: Mapping[int, int]) -> Iterator[tuple[int, int, int, int, int]]:
-        """``(deadline, source, block, release, slot)``, given the latest of all earlier ``low_points`` at each level."""
+        """``(deadline, source, block, release, slot)``, given the latest earlier ``low_points`` of each level."""
         waiting = self._waiting(slots.start, low_points)
         coming = sorted((self._job(*block) for block in self._released(slots)), key=lambda job: -job[-1])
         for slot in slots:

@@ -42,7 +42,8 @@ class WordSuffixes:
     def __init__(self, texts: pa.Array, langs: pa.Array, max_words: int):
         self._words = words = split_words(texts, WHITE_SPACE + BREAKS)
         joined = b"\n".join([b"", *texts.to_numpy(zero_copy_only=False), b""])
-        piece_edges = np.searchsorted(words.byte_starts, np.flatnonzero(np.frombuffer(joined.translate(_IS_BREAK), bool)))
+        breaks = np.flatnonzero(np.frombuffer(joined.translate(_IS_BREAK), bool))
+        piece_edges = np.searchsorted(words.byte_starts, breaks)
         self.sizes = np.minimum(np.repeat(piece_edges[1:], np.diff(piece_edges)) - np.arange(len(words.ids)), max_words)
 
         encoded = langs.dictionary_encode()

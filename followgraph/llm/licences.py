@@ -39,8 +39,8 @@ SPELLINGS = {
 
 # Words that follow "copyright" in the terms of a licence, and so do not name a holder.
 NOT_HOLDERS = (
-    "and", "disclaimer", "holders?", "in", "interest", "is", "laws?", "license", "notices?", "of", "on", "or", "owners?",
-    "permission", "statements?", "the library", "the software", "to",
+    "and", "disclaimer", "holders?", "in", "interest", "is", "laws?", "license", "notices?", "of", "on", "or",
+    "owners?", "permission", "statements?", "the library", "the software", "to",
 )
 
 # Words that open or restrict terms. A copyright notice ends before them, even in the middle of a line.
@@ -83,8 +83,8 @@ def _bare_lines(text: Column) -> Column:
     for variant, kept in SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(variant), F.lit(kept))
     terms = F.regexp_replace(spelled, f"(?md){_NOTICE}|{_LIST_MARKER}", "")
-    bare = F.regexp_replace(F.regexp_replace(terms, r"[^\p{L}\p{N}\n]+", ""), r"copyright(\n*)owner", "copyright$1holder")
-    return F.array_remove(F.split(bare, "\n"), "")
+    bare = F.regexp_replace(terms, r"[^\p{L}\p{N}\n]+", "")
+    return F.array_remove(F.split(F.regexp_replace(bare, r"copyright(\n*)owner", "copyright$1holder"), "\n"), "")
 
 
 def _digest(lines: Column) -> Column:

@@ -1,7 +1,7 @@
 """The links that comparing texts with the leaders of their buckets has missed.
 
 Only pairs from different groups can change anything. Small buckets give those pairs directly. Crowded ones go through
-a prefix filter (Xiao, Wang, Lin and Yu, 2008), which passes over a pair only if it cannot reach the threshold. The texts
+a prefix filter (Xiao, Wang, Lin and Yu, 2008), which passes over a pair only if it cannot reach the threshold. Texts
 that it leaves in doubt about a whole crowd meet that crowd in blocks. If that takes many blocks, each text first tries
 its likeliest few partners. Most then join a large group, whose other members they need not be compared with.
 """
@@ -24,7 +24,7 @@ from followgraph.sources.scratch import Saved, gathered
 
 _FREQUENCY_BUCKETS = 1 << 20
 
-# Beyond so many blocks of texts, outsiders try so many partners, pass after pass. Whoever is left meets the whole crowd.
+# Beyond so many blocks of texts, outsiders try so many partners, pass after pass. Those left meet the whole crowd.
 _FEW_BLOCKS = 64
 _PARTNERS_PER_PASS = 4, 16, 64
 
@@ -69,7 +69,7 @@ def _open_entries(members: Saved, labels: DataFrame, bodies: DataFrame, similari
 
 
 def _live_entries(entries: Saved, similarity: Similarity) -> Saved:
-    """The entries that may yet give a link. Under any key, one end of that is an outsider to the key's largest group."""
+    """The entries that may yet give a link. Under any key, one of its ends is an outsider to the largest group."""
     groups = entries.rows.groupBy("key", "label").agg(F.expr("count(*) AS n"), F.expr("min(size) AS size"))
     keys = groups.groupBy("key").agg(
         F.expr("max(struct(n, label)) AS main"), F.expr("min(size) AS least_size"), F.expr("sum(n) AS uses")
@@ -84,8 +84,9 @@ def _live_entries(entries: Saved, similarity: Similarity) -> Saved:
 
 def _pairs_under_small_keys(live: Saved) -> DataFrame:
     few = live.rows.where("NOT is_crowded").select("key", F.struct("text_no", "label", "size", "reach", "has_prefix"))
-    met = few.toDF("key", "one").join(few.toDF("key", "other"), "key").where("NOT (one.has_prefix AND other.has_prefix)")
-    pairs = met.where("one.label < other.label AND one.size <= other.reach AND other.size <= one.reach")
+    met = few.toDF("key", "one").join(few.toDF("key", "other"), "key")
+    uncovered = met.where("NOT (one.has_prefix AND other.has_prefix)")
+    pairs = uncovered.where("one.label < other.label AND one.size <= other.reach AND other.size <= one.reach")
     ends = "one.text_no AS src", "other.text_no AS dst", "one.label AS src_label", "other.label AS dst_label"
     return pairs.selectExpr(*ends)
 

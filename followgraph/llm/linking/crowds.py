@@ -95,8 +95,9 @@ class Crowds:
         """Up to ``per_text`` pairs for each outsider ``src``, and one more that ``is_surplus`` if those are not all."""
         n_words, spark = self._similarity.shingle_words, self._bodies.sparkSession
         present = self._bodies.join(self._sides.rows.select("text_no").distinct(), "text_no")
-        bitmap = per_row(lambda texts: parity_bitmaps(shingle_sets(texts, n_words)), "binary", F.col("text")).alias("map")
-        bitmaps = settle(present.repartition(settings.shuffle_partitions(spark), "text_no").select("text_no", bitmap))
+        bitmap = per_row(lambda texts: parity_bitmaps(shingle_sets(texts, n_words)), "binary", F.col("text"))
+        spread = present.repartition(settings.shuffle_partitions(spark), "text_no")
+        bitmaps = settle(spread.select("text_no", bitmap.alias("bitmap")))
 
         kernel = partial(_proposed_in_block, self._similarity, per_text + 1)
         pairs = self._in_blocks(*self._strips(_BITMAP_STRIP), bitmaps.rows, kernel, _PROPOSED)

@@ -38,9 +38,10 @@ def _are_similar(similarity: Similarity, left: pa.Array, right: pa.Array) -> pa.
 
 def confirmed(pairs: DataFrame, at_most: int, bodies: DataFrame, similarity: Similarity) -> Saved:
     """Links between the labels of the similar pairs. A leader's rows carry text, so Spark sees and splits them."""
-    # A fixed number of tasks keeps adaptive execution from merging them because the bare pairs are small.
-    spread = pairs.repartition(settings.shuffle_partitions(pairs.sparkSession), "src").distinct()
-    both = spread.join(bodies.toDF("src", "src_text"), "src", "left").join(bodies.toDF("dst", "dst_text"), "dst", "left")
+    # The bare pairs are small. A fixed number of tasks and outer joins keep Spark from merging or broadcasting them.
+    both = pairs.repartition(settings.shuffle_partitions(pairs.sparkSession), "src").distinct()
+    for end in "src", "dst":
+        both = both.join(bodies.toDF(end, f"{end}_text"), end, "left")
     is_similar = per_row(partial(_are_similar, similarity), "boolean", F.col("src_text"), F.col("dst_text"))
     judged = both.select("src_label", "dst_label", once(F.struct(is_similar.alias("similar"))))
     return settle(gathered(judged.where("similar").drop("similar").toDF("src", "dst"), at_most))

@@ -43,7 +43,8 @@ def test_counts_are_exact_however_the_suffixes_are_routed(small, counts, countin
 
 @pytest.mark.parametrize(("session", "absorbed_percent"), [("small", 100), ("large", 60)])
 def test_scores_and_ranks_are_those_of_plain_counting(request, counts, session, absorbed_percent):
-    scored = score_collocations(_docs(request.getfixturevalue(session), _rows()), Counting(4, 5, 2000), absorbed_percent)
+    docs = _docs(request.getfixturevalue(session), _rows())
+    scored = score_collocations(docs, Counting(4, 5, 2000), absorbed_percent)
     expected = sorted(brute_force.collocations(counts, 4, absorbed_percent))
     assert rows_of(scored) == expected
 
@@ -51,7 +52,8 @@ def test_scores_and_ranks_are_those_of_plain_counting(request, counts, session,
     for lang, phrase, *_ in sorted(expected, key=lambda row: (row[0], -row[3], -row[2], row[1].encode())):
         n_ranked[lang] += 1
         ranked.append((lang, n_ranked[lang], phrase))
-    assert rows_of(top_collocations(scored, 9).select("lang", "rank", "phrase")) == [row for row in ranked if row[1] < 10]
+    best = top_collocations(scored, 9).select("lang", "rank", "phrase")
+    assert rows_of(best) == [row for row in ranked if row[1] < 10]
 
 
 def test_scores_are_exact_where_products_pass_64_bits(small, monkeypatch):

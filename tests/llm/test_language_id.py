@@ -1,4 +1,4 @@
-"""The languages here are made up for the tests: relatives share their syllables and differ in how often they use them."""
+"""The languages here are made up for the tests: relatives share their syllables but favour different ones."""
 
 import random
 from collections import Counter

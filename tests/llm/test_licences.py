@@ -52,7 +52,8 @@ def _of_the_system(name):
 def _rewrapped(text, width):
     """Copyright lines and headings keep their line ends, as they do in real copies."""
     wrapper = textwrap.TextWrapper(width, break_long_words=False, break_on_hyphens=False)
-    return "\n\n".join(part if "Copyright " in part else wrapper.fill(" ".join(part.split())) for part in text.split("\n\n"))
+    parts = (part if "Copyright " in part else wrapper.fill(" ".join(part.split())) for part in text.split("\n\n"))
+    return "\n\n".join(parts)
 
 
 def _assert_found(spark, cases):

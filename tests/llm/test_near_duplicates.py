@@ -7,10 +7,11 @@ import pytest
 from followgraph.llm import near_duplicates
 from followgraph.llm.kernels.bitmaps import likeliest_links, parity_bitmaps
 from followgraph.llm.kernels.shingles import shingle_sets
-from followgraph.llm.linking import bridges, crowds
+from followgraph.llm.linking import bridges, crowds, similarity
 from followgraph.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.made_up import bag, binary, corpus, edited, numbered, odd_rows, prose
+from tests.support import final_plan, scaled_out
 
 
 def _expected(rows, size):
@@ -19,9 +20,9 @@ def _expected(rows, size):
         yield doc_id, text, len(brute_force.shingles(text, size)), first, first == doc_id
 
 
-def _assert_exact(spark, rows, similarity):
-    grouped = near_duplicate_groups(corpus(spark, rows), similarity)
-    expected = Counter(_expected(rows, similarity.shingle_words))
+def _assert_exact(spark, rows, rule):
+    grouped = near_duplicate_groups(corpus(spark, rows), rule)
+    expected = Counter(_expected(rows, rule.shingle_words))
     assert bag(grouped, "doc_id", "text", "n_shingles", "component_id", "kept") == expected
 
 
@@ -103,6 +104,17 @@ def test_bitmaps_rule_out_no_similar_pair_whatever_their_widths(percent):
     assert similar <= left and len(left) < 1.3 * len(similar)
 
 
+def test_the_pairs_of_one_leader_are_confirmed_by_several_tasks(spark, monkeypatch):
+    session = scaled_out(spark)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    monkeypatch.setattr(similarity, "settle", final_plan)
+    bodies = session.range(5000).selectExpr("id", "binary(sha(string(id)))")
+    pairs = session.range(1, 5000).selectExpr("id AS src", "id DIV 5000 AS dst", "id AS src_label", "0L AS dst_label")
+    plan = similarity.confirmed(pairs, 5000, bodies, Similarity())
+    assert any("skew=true) [dst" in line for line in plan.splitlines())
+
+
 def test_exactly_one_row_of_each_group_stays(small):
     rows = numbered([prose(1, 200), edited(prose(1, 200), 1, 1), prose(2)]) + odd_rows()
     docs = corpus(small, rows)

@@ -33,8 +33,8 @@ def test_unlabelled_clean_text_stays_and_junk_goes(large):
 
 
 def _plain_buckets(text, n_buckets):
-    spelled = brute_force.plain_words(text)
-    tokens = [1 if word == last else xxhash.xxh3_64_intdigest(word.encode()) for last, word in zip(["", *spelled], spelled)]
+    spelled = [xxhash.xxh3_64_intdigest(word.encode()) for word in brute_force.plain_words(text)]
+    tokens = [1 if word == last else word for last, word in zip([0, *spelled], spelled)]
     pairs = chain(np.array([0, *tokens][:-1], np.uint64), np.array(tokens, np.uint64)).tolist()
     marks = re.findall(rb"[\x00-\x08\x0E-\x1F!-/:-@\[-`{-\x7F]+", (text or "").encode())
     return [value % n_buckets for value in (*tokens, *pairs, *map(xxhash.xxh3_64_intdigest, marks))]
