@@ -1,9 +1,11 @@
 """The five counting programs. Each reads edge files, prints its totals and returns them as ``(name, value)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from followgraph.functions.records import EDGE_LINES, EDGE_TOKENS, PATH_LABEL, path_line
-from followgraph.jobs.output import JobOutput
+from followgraph.jobs.output import JobOutput, read_records
+from followgraph.operators.edges import degree_steps
 from followgraph.operators.paths import count_closed, open_paths, two_hop_count, two_hop_paths
 from followgraph.operators.triangles import triangle_count
 from followgraph.scaling.joins import Strategy
@@ -24,11 +26,20 @@ def _value(total: DataFrame) -> int:
     return total.collect()[0][0]
 
 
+def _degrees_beside_bad_records(records: DataFrame) -> DataFrame:
+    """One grouping for both, so that one pass over the text gives the count and the quarantine."""
+    steps = degree_steps(records, "file_name", "record").withColumn("vertex", F.expr("IF(record IS NULL, vertex, 0)"))
+    grouped = steps.groupBy("vertex", "file_name", "record")
+    degrees = grouped.agg(F.expr("sum(n_in) AS in_degree"), F.expr("sum(n_out) AS out_degree"))
+    return degrees.selectExpr("*", "record IS NULL AS is_good", "in_degree AS copies")
+
+
 def count_two_hop_paths(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Count all two-hop paths exactly, to tell whether an exact triangle count is affordable."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
-    edges = output.screen(input_dir, EDGE_TOKENS, strict)
-    return output.finish(COUNT=_value(two_hop_count(edges.rows)))
+    degrees = _degrees_beside_bad_records(read_records(spark, input_dir, EDGE_TOKENS))
+    n_paths = F.expr("ifnull(sum(IF(is_good, in_degree * out_degree, 0)), 0)")
+    return output.finish(COUNT=output.tally(input_dir, degrees, n_paths, strict))
 
 
 def count_capped_edges(
@@ -36,7 +47,8 @@ def count_capped_edges(
 ) -> DataFrame:
     """Count the edges that an id cap keeps."""
     output = JobOutput(spark, output_dir).refuse_if_finished()
-    return output.finish(COUNT=output.screen(input_dir, EDGE_TOKENS, strict, cap).n_rows)
+    records = read_records(spark, input_dir, EDGE_TOKENS, cap)
+    return output.finish(COUNT=output.tally(input_dir, records, F.count_if("is_good"), strict))
 
 
 def list_capped_paths(

@@ -1,4 +1,7 @@
-"""Turn text files into typed Parquet tables. Loading the same records again adds nothing."""
+"""Turn text files into typed Parquet tables, with one listing, one parse and one write.
+
+Loading the same records again adds nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +13,8 @@ TABLE = "Table"
 
 def _load(spark: SparkSession, path: str, output_dir: str, record_format: RecordFormat, strict: bool) -> DataFrame:
     output = JobOutput(spark, output_dir)
-    records = output.screen(path, record_format, strict)
-    table = output.stage(TABLE).publish(records.key, lambda: records.rows)
+    with output.screen(path, record_format, strict) as records:
+        table = output.stage(TABLE).publish(records.key, lambda: records.rows)
     return spark.read.schema(records.rows.schema).parquet(table)
 
 

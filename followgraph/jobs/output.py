@@ -1,7 +1,8 @@
 """The output folder of a job: its quarantine, its stages and its totals."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from followgraph.errors import BadRecordsError, FinishedOutputError
 from followgraph.functions.records import RecordFormat
+from followgraph.scaling.copies import expand_copies
 from followgraph.sources import files
+from followgraph.sources.inputs import InputFiles
 from followgraph.sources.parts import SUCCESS_MARKER, fingerprint
 from followgraph.sources.scratch import save
 from followgraph.sources.stages import Stage
 from followgraph.sources.tables import literal_table
-from followgraph.sources.text import parse, read_lines
+from followgraph.sources.text import parse
 
 QUARANTINE = "Quarantine"
 FINAL_RESULT = "FinalResult"
@@ -32,13 +35,22 @@ class Loaded:
     """The good records of an input, and a ``key`` that is the same whenever those records are."""
 
     rows: DataFrame
-    n_rows: int
     key: str
 
 
+def read_records(spark: SparkSession, path: str, record_format: RecordFormat, cap: int | None = None) -> DataFrame:
+    """The good records under ``cap`` with their ids, and the bad ones with their ``file_name`` and ``record``."""
+    found, fields = InputFiles(spark, path), record_format.fields
+    parsed = parse(found.lines(), record_format).withColumn("is_good", record_format.is_good())
+    is_bad = ~F.col("is_good")
+    if cap is not None:
+        parsed = parsed.where(is_bad | (F.greatest(*fields) < cap))
+    of_bad = F.when(is_bad, found.file_name()).alias("file_name"), F.when(is_bad, F.col("record")).alias("record")
+    return parsed.select("is_good", *fields, *of_bad)
+
+
 def _measures(fields: Sequence[str]) -> dict[str, Column]:
-    counts = {"n_good": F.expr("count_if(is_good)"), "n_bad": F.expr("count_if(NOT is_good)")}
-    return counts | {"key": fingerprint(*fields, "bad.record")}
+    return {"n_bad": F.expr("count_if(NOT is_good)"), "key": fingerprint(*fields, "record")}
 
 
 class JobOutput:
@@ -58,40 +70,46 @@ class JobOutput:
             raise FinishedOutputError(f"{self._folder} already holds a finished run.")
         return self
 
-    def _sorted_out(self, path: str, record_format: RecordFormat, cap: int | None) -> DataFrame:
-        fields = record_format.fields
-        parsed = parse(read_lines(self._spark, path), record_format).withColumn("is_good", record_format.is_good())
-        if cap is not None:
-            parsed = parsed.where(~F.col("is_good") | (F.greatest(*fields) < cap))
-        return parsed.selectExpr("is_good", *fields, "if(is_good, NULL, struct(file_name, record)) AS bad")
-
     def _quarantine(self, path: str, records: DataFrame, measured: dict, strict: bool) -> None:
-        folder = self.stage(QUARANTINE).publish(measured["key"], lambda: records.where("NOT is_good").select("bad.*"))
+        """A ``strict`` job stops after the quarantine is written, so that the cause can be looked up there."""
+        bad = records.where("NOT is_good").select("file_name", "record")
+        folder = self.stage(QUARANTINE).publish(measured["key"], lambda: bad)
         if measured["n_bad"]:
             message = f"{path} holds {measured['n_bad']} bad records; see {folder}"
             if strict:
                 raise BadRecordsError(message)
             log.warning(message)
 
-    def screen(self, path: str, record_format: RecordFormat, strict: bool, cap: int | None = None) -> Loaded:
-        """Quarantine the bad records of the text at ``path``, and count the good ones under ``cap`` on the way.
+    def tally(self, path: str, records: DataFrame, total: Column, strict: bool) -> int | str:
+        """Quarantine the bad ones among the ``read_records`` of ``path``, and work out an aggregate in the same pass.
+
+        The records may come grouped, if ``copies`` tells for how many bad ones a row stands.
+        """
+        seen = Observation()
+        bad = records.observe(seen, total.alias("total")).where("NOT is_good")
+        saved = save(expand_copies(bad) if "copies" in bad.columns else bad, **_measures(["file_name"]))
+        self._quarantine(path, saved.rows, saved.measures, strict)
+        saved.discard()
+        return seen.get["total"]
+
+    @contextmanager
+    def screen(self, path: str, record_format: RecordFormat, strict: bool) -> Iterator[Loaded]:
+        """Quarantine the bad records of the text at ``path``, and hold the good ones for the block to write.
 
-        The good records are not stored, so each use of them parses the text again. A ``strict`` job stops after the
-        quarantine is written, so that the cause can be looked up there.
+        They are held in Spark's cache, so the text is parsed once, and again only where an executor is lost.
         """
-        records, seen = self._sorted_out(path, record_format, cap), Observation()
-        measures = (measure.alias(name) for name, measure in _measures(record_format.fields).items())
-        bad = save(records.observe(seen, *measures).where("NOT is_good"))
-        measured = seen.get
-        self._quarantine(path, bad.rows, measured, strict)
-        return Loaded(records.where("is_good").select(*record_format.fields), measured["n_good"], measured["key"])
+        records, fields = read_records(self._spark, path, record_format).persist(), record_format.fields
+        try:
+            key = self.tally(path, records, fingerprint(*fields, "record"), strict)
+            yield Loaded(records.where("is_good").select(*fields), key)
+        finally:
+            records.unpersist()
 
     def load(self, path: str, record_format: RecordFormat, strict: bool, cap: int | None = None) -> Loaded:
-        """``screen`` for a job that reads the records many times: they are parsed once and kept in scratch space."""
-        saved = save(self._sorted_out(path, record_format, cap), **_measures(record_format.fields))
+        """``screen`` for a job that reads the records under ``cap`` many times: they are kept in scratch space."""
+        saved = save(read_records(self._spark, path, record_format, cap), **_measures(record_format.fields))
         self._quarantine(path, saved.rows, saved.measures, strict)
-        good = saved.rows.where("is_good").select(*record_format.fields)
-        return Loaded(good, saved.measures["n_good"], saved.measures["key"])
+        return Loaded(saved.rows.where("is_good").select(*record_format.fields), saved.measures["key"])
 
     def finish(self, **totals: int) -> DataFrame:
         """Save and print totals as ``NAME:value`` lines, mark the folder as finished, and return ``(name, value)``."""

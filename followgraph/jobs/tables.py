@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from followgraph.errors import UnfinishedInputError, UnknownLayoutError
 from followgraph.operators.events import DECISION_SCHEMA, latest_decisions
-from followgraph.sources.inputs import input_files
+from followgraph.sources.inputs import read_whole_parquet
 from followgraph.sources.tables import EDGE_SCHEMA
 from followgraph.sources.versioned import VersionedTable, kind_of
 
@@ -34,8 +34,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     """
     kind = kind_of(spark, path)
     if kind is None:
-        input_files(spark, path)
-        return spark.read.parquet(path)
+        return read_whole_parquet(spark, path)
     if kind not in (_APPENDED, _DECIDED):
         raise UnknownLayoutError(f"{path} holds a table of the unknown kind {kind}.")
     table = appended_edges(spark, path) if kind == _APPENDED else decided_edges(spark, path)

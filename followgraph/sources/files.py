@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def steps_of(spark: SparkSession, path: str) -> list[str]:
+    """The names that lead from the root of its file system to a path, which may be relative."""
+    system, location = _locate(spark, path)
+    return [step for step in system.makeQualified(location).toUri().getPath().split("/") if step]
+
+
 def _matching(spark: SparkSession, folder: str, pattern: str):
     system, location = _locate(spark, folder)
     if not system.exists(location):

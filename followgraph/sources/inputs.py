@@ -1,21 +1,69 @@
-"""Making sure that a reader will see all of its input."""
+"""The files of an input, listed once and never passed over."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from followgraph.errors import UnknownLayoutError
+from followgraph.sources import files
 from followgraph.sources.stages import require_finished
 
+_WILDCARDS = frozenset("*?[{")
+
+# A folder whose name is not of the form column=value.
+_PLAIN_FOLDER = r"(^|/)[^/=]*/"
+
+
+def _below(uri: Column | str, n_folders: int) -> Column:
+    """What is left of a file's URI without its scheme, its host, and up to so many folders."""
+    return F.regexp_replace(uri, rf"^[^/]*+(?://[^/]*)?+(?:/[^/]*){{0,{n_folders}}}/", "")
+
+
+def _uris(scan: DataFrame) -> DataFrame:
+    """The listing that a scan holds, as a table. It stays in the JVM, where ``inputFiles`` would fetch every name."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    listed = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    table = spark._jsparkSession.createDataset(listed, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
+
+
+class InputFiles:
+    """The files at a path, which may name a file, a folder, a glob or a job's stage.
+
+    Spark's plain readers skip subfolders without a word. Here one recursive listing serves both to refuse those, unless
+    they are named ``column=value``, and to read. All scans see the same files, whatever arrives in the meantime.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        require_finished(spark, path)
+        steps = files.steps_of(spark, path)
+        self._n_fixed_steps = len(list(takewhile(_WILDCARDS.isdisjoint, steps)))
+        self._scan = spark.read.text(path, recursiveFileLookup=True)
+        self.uris, self._unnamed = _uris(self._scan), _below("uri", len(steps))
+        if nested := self.uris.where(self._unnamed.rlike(_PLAIN_FOLDER)).first():
+            raise UnknownLayoutError(f"{path} has files in subfolders, such as {nested.uri}. Name them by a glob.")
+
+    def lines(self) -> DataFrame:
+        """``(uri, line_text)`` for each line."""
+        return self._scan.selectExpr("_metadata.file_path AS uri", "value AS line_text")
+
+    def file_name(self) -> Column:
+        """The name of the file at ``uri``: its path below the last folder that the input names without a wildcard."""
+        # In a URI, a plus sign stands for itself.
+        return F.url_decode(F.replace(_below("uri", self._n_fixed_steps), F.lit("+"), F.lit("%2B")))
 
-def _listed(scan: DataFrame) -> list[str]:
-    # One call fetches all names, where ``inputFiles`` would make one for each.
-    joined = scan.sparkSession.sparkContext._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    return joined.split("\n") if joined else []
+    def are_all_in(self, scan: DataFrame) -> bool:
+        """Tell whether a plain reader of the same path reads every file. It lists those beside partitions in vain."""
+        depths = self.uris.select(F.regexp_count(self._unnamed, F.lit("/")).alias("depth"))
+        is_even = not any(depths.where(F.col("depth") != first.depth).take(1) for first in depths.take(1))
+        return is_even and len(scan._jdf.inputFiles()) >= len(self._scan._jdf.inputFiles())
 
 
-def input_files(spark: SparkSession, path: str) -> list[str]:
-    """The files that Spark reads at ``path``. Raises if it would skip any, or if a job has left them unfinished."""
-    require_finished(spark, path)
-    found = _listed(spark.read.text(path))
-    if skipped := set(_listed(spark.read.text(path, recursiveFileLookup=True))).difference(found):
-        raise UnknownLayoutError(f"{path} has files in subfolders, such as {min(skipped)}. Name them by a glob.")
-    return found
+def read_whole_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with its partition columns. Raises if Spark would skip any of its files."""
+    found, table = InputFiles(spark, path), spark.read.parquet(path)
+    if not found.are_all_in(table):
+        raise UnknownLayoutError(f"{path} has files both in and beside its partition folders.")
+    return table

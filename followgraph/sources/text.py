@@ -1,14 +1,12 @@
 """Readers and writers of edge files and path files. A path may name a file, a folder, a glob or a job's stage."""
 
-from os.path import commonprefix
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.functions.records import EDGE_LINES, EDGE_TOKENS, PATH_LINES, RecordFormat, path_line
-from followgraph.sources.inputs import input_files
-from followgraph.sources.tables import literal_table
+from followgraph.sources.inputs import InputFiles
 
 OnError = Literal["fail", "drop"]
 
@@ -23,19 +21,11 @@ def as_lines(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """``(file_name, line_text)`` for each line of the text files at ``path``.
 
-    A file is named by its path below the folder that all of them share. ``every_file`` adds a blank line for each,
-    so that an empty one is not missing from a report.
+    ``every_file`` adds a blank line for each file, so that an empty one is not missing from a report.
     """
-    paths = [name.split("/") for name in input_files(spark, path)]
-    depth = max(map(len, paths), default=1) - len(commonprefix([steps[:-1] for steps in paths]))
-    lines = spark.read.text(path).select("_metadata.file_path", "value")
-    if every_file:
-        blanks = [("/".join(steps), "") for steps in paths]
-        lines = lines.union(literal_table(spark, blanks, "file_path string, value string"))
-    # Paths come as URIs, in which a plus sign stands for itself.
-    encoded = F.replace(F.substring_index("file_path", "/", -depth), F.lit("+"), F.lit("%2B"))
-    file_name = F.when(encoded.contains("%"), F.url_decode(encoded)).otherwise(encoded)
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    found = InputFiles(spark, path)
+    lines = found.lines().union(found.uris.withColumn("line_text", F.lit(""))) if every_file else found.lines()
+    return lines.select(found.file_name().alias("file_name"), "line_text")
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
