@@ -35,6 +35,10 @@ class MergedEdges:
         # Written last, the delivery's quarantine is also its receipt.
         self._quarantine.add(key, delivery.where(is_incomplete()).write.parquet)
 
+    def n_versions(self) -> int:
+        """A number that rises with every change to the table."""
+        return self._decisions.next_version()
+
     def edges(self) -> DataFrame:
         """``(src, dst, followed_at)`` for the edges that exist now. A stored edge without events has no time."""
         return present_edges(self._decisions.read())

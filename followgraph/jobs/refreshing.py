@@ -1,20 +1,21 @@
 """From raw edge files and a log of events to the graph's paths and triangles, week by week."""
 
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.errors import FinishedOutputError
 from followgraph.functions.records import EDGE_TOKENS
-from followgraph.functions.times import utc_date
+from followgraph.functions.times import micros, utc_date
 from followgraph.jobs.merging import MergedEdges
 from followgraph.jobs.output import JobOutput, announce
-from followgraph.operators.changes import changed_triangles
+from followgraph.operators.changes import changed_triangles, surroundings
 from followgraph.operators.edges import linked_pairs
-from followgraph.operators.events import edge_transitions, event_decisions, is_valid
+from followgraph.operators.events import edge_transitions, event_decisions, is_valid, latest_decisions
 from followgraph.operators.triangles import triangle_count
-from followgraph.sources.parts import Parts, fingerprint
+from followgraph.sources.parts import Part, Parts, fingerprint
 from followgraph.sources.scratch import save, scratch_scope
 from followgraph.sources.tables import literal_table, read_parquet
 
@@ -32,63 +33,97 @@ def _edges_and_paths(edges: DataFrame) -> DataFrame:
     return accounts.selectExpr("ifnull(sum(n_edges), 0) AS n_edges", "ifnull(sum(n_paths), 0) AS n_paths")
 
 
+class _Counts(NamedTuple):
+    n_edges: int
+    n_paths: int
+    n_triangles: int
+
+
+def _counted(table: MergedEdges) -> _Counts:
+    return _Counts(*_edges_and_paths(table.edges()).first(), *triangle_count(table.edges()).first())
+
+
+def _updated(counts: _Counts, table: MergedEdges, delivery: DataFrame) -> _Counts:
+    """The counts after a delivery. Only paths through its pairs can change, so only their surroundings are counted."""
+    decided = save(latest_decisions(event_decisions(delivery)))
+    either = save(edge_transitions(surroundings(decided, table.decisions()), decided.rows).where("existed OR exists"))
+    before, after = (_edges_and_paths(either.rows.where(state)).first() for state in ("existed", "exists"))
+    return _Counts(
+        counts.n_edges + after.n_edges - before.n_edges,
+        counts.n_paths + after.n_paths - before.n_paths,
+        counts.n_triangles + changed_triangles(either).selectExpr(_NET_GAIN).first()[0],
+    )
+
+
 class _WeeklyCounts:
-    """The counts that are saved so far, for the table that was built from the edge files named by ``input_key``."""
+    """The counts that are saved so far, for the table that was built from the edge files named by ``input_key``.
+
+    A part is named by its week, its delivery, and the number of versions that the table had when it was counted.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, input_key: str):
         self._spark = spark
         self._parts = Parts(spark, f"{output_dir}/Weeks")
-        self._done = {part.key: part.path for part in self._parts.finished()}
-        if not self._done:
+        saved = sorted(self._parts.finished())
+        if not saved:
             self._parts.add(input_key, literal_table(spark, [], _WEEK_SCHEMA).write.parquet)
-        elif not self._done.pop(input_key, None):
+        elif saved[0].key != input_key:
             raise FinishedOutputError(f"{output_dir} was built from other edge files.")
-        self._n_triangles: int | None = None
-
-    def advance(self, table: MergedEdges, delivery: DataFrame, monday: date, delivery_key: str) -> str:
-        """Apply a week's events unless that is done, and return the folder with the counts after them."""
-        key = f"{monday}_{delivery_key}"
-        if key in self._done:
-            return self._done[key]
-        if any(date.fromisoformat(done.split("_")[0]) > monday for done in self._done):
+        self.done: list[Part] = saved[1:]
+
+    def _current(self, table: MergedEdges) -> _Counts:
+        """The last saved counts, unless the table has moved on since, as after a stop. Then it is counted again."""
+        if self.done and self.done[-1].key.endswith(f"_{table.n_versions()}"):
+            return _Counts(*read_parquet(self._spark, [self.done[-1].path], _WEEK_SCHEMA).first()[1:])
+        return _counted(table)
+
+    def advance(self, table: MergedEdges, delivery: DataFrame, monday: date, delivery_key: str) -> None:
+        """Apply a week's events and save the counts after them, unless that is done."""
+        if any(part.key.split("_")[:2] == [str(monday), delivery_key] for part in self.done):
+            return
+        if self.done and date.fromisoformat(self.done[-1].key.split("_")[0]) > monday:
             raise FinishedOutputError(f"The week of {monday} has changed behind a later one.")
         with scratch_scope():
-            if self._n_triangles is None:
-                self._n_triangles = triangle_count(table.edges()).first()[0]
-            # After that first count, only the triangles through a week's changed edges are sought.
-            either = save(edge_transitions(table.decisions(), event_decisions(delivery)).where("existed OR exists"))
-            self._n_triangles += changed_triangles(either).selectExpr(_NET_GAIN).first()[0]
-            table.merge(delivery)
-            counts = _edges_and_paths(either.rows.where("exists")).selectExpr(
-                f"DATE '{monday}' AS week_start", "*", f"{self._n_triangles}L AS n_triangles"
-            )
-            path = self._parts.add(key, counts.write.parquet).path
-        announce(f"TRIANGLES_{monday}", self._n_triangles)
-        return path
+            counts = _updated(self._current(table), table, delivery)
+        table.merge(delivery)
+        row = literal_table(self._spark, [(str(monday), *counts)], _WEEK_SCHEMA)
+        self.done.append(self._parts.add(f"{monday}_{delivery_key}_{table.n_versions()}", row.write.parquet))
+        announce(f"TRIANGLES_{monday}", counts.n_triangles)
+
+    def all_weeks(self) -> DataFrame:
+        """The latest counts of every week that this or an earlier run has saved."""
+        latest = {part.key.split("_")[0]: part.path for part in self.done}
+        return read_parquet(self._spark, list(latest.values()), _WEEK_SCHEMA)
+
+
+def _received_in_week(events: DataFrame, monday: date | None) -> DataFrame:
+    """A plain range of the column, so that the scan skips the files and pages of other weeks."""
+    if monday is None:
+        return events.where("received_at IS NULL")
+    start, stop = (micros(monday - date(1970, 1, 1) + timedelta(weeks=n_weeks)) for n_weeks in (0, 1))
+    return events.where(f"received_at >= timestamp_micros({start}) AND received_at < timestamp_micros({stop})")
 
 
 def refresh_triangles(spark: SparkSession, input_dir: str, events: DataFrame, output_dir: str) -> DataFrame:
     """Load edge files into the table ``Edges``, apply each UTC week's events, and save the counts after each week.
 
-    A week is one delivery, by ``received_at``, and is reported if it has a valid event. In the end ``Counts`` holds
-    all weeks. Bad tokens go to ``BadTokens/Quarantine`` and events with a null to ``Quarantine``. A later run goes on
-    after the last complete week, and takes in events that have since joined it. It refuses other edge files, or new
-    events in an earlier week.
+    A week is one delivery, by ``received_at``, and is reported if it has a valid event. It costs one scan of the table,
+    and work in proportion to what it touches. In the end ``Counts`` holds all weeks, those of earlier runs included.
+    Bad tokens go to ``BadTokens/Quarantine`` and events with a null to ``Quarantine``.
+
+    A later run takes the whole log or just its new part. It goes on after the last complete week, and takes in events
+    that have since joined it. It refuses other edge files, or new events in an earlier week.
     """
-    loaded = JobOutput(spark, f"{output_dir}/BadTokens").screen(input_dir, EDGE_TOKENS, strict=False)
-    weeks, table = _WeeklyCounts(spark, output_dir, loaded.key), MergedEdges(spark, output_dir)
-    table.create(loaded.rows)
+    with JobOutput(spark, f"{output_dir}/BadTokens").screen(input_dir, EDGE_TOKENS, strict=False) as loaded:
+        weeks, table = _WeeklyCounts(spark, output_dir, loaded.key), MergedEdges(spark, output_dir)
+        table.create(loaded.rows)
 
     week = F.date_sub(utc_date("received_at"), F.weekday(utc_date("received_at")))
     deliveries = events.groupBy(week.alias("week")).agg(fingerprint("event_id"), F.bool_or(is_valid())).orderBy("week")
-    reported, last_key = [], "none"
     for monday, key, has_valid_event in deliveries.collect():
-        delivery = events.where(week.eqNullSafe(monday))
         if has_valid_event:
-            reported.append(weeks.advance(table, delivery, monday, key))
-            last_key = key
+            weeks.advance(table, _received_in_week(events, monday), monday, key)
         else:
-            table.merge(delivery)
-    all_weeks = read_parquet(spark, reported, _WEEK_SCHEMA)
-    folder = JobOutput(spark, output_dir).stage("Counts").publish(f"{len(reported)}-{last_key}", lambda: all_weeks)
+            table.merge(_received_in_week(events, monday))
+    folder = JobOutput(spark, output_dir).stage("Counts").publish(f"after-{len(weeks.done)}", weeks.all_weeks)
     return read_parquet(spark, [folder], _WEEK_SCHEMA)

@@ -13,6 +13,18 @@ from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import Saved, save
 
 
+def surroundings(pairs: Saved, table: DataFrame) -> DataFrame:
+    """The rows of an edge table that start at an end of one of the ``pairs``, or lead to the start of one.
+
+    They hold every two-hop path and triangle that has one of the pairs as an edge. They are found in one scan, without
+    a shuffle if the pairs are few enough to broadcast. A row that is wanted at both of its ends comes twice.
+    """
+    ends = pairs.rows.selectExpr("stack(2, src, true, dst, false) AS (vertex, is_start)")
+    wanted = ends.groupBy("vertex").agg(F.expr("bool_or(is_start) AS is_start"))
+    from_each_end = table.selectExpr("*", "stack(2, src, true, dst, false) AS (vertex, outward)")
+    return Joins.over(pairs).lookup(from_each_end, wanted, "vertex").where("outward OR is_start").select(table.columns)
+
+
 def _cheaper_ends(seeds: Saved, graph: DataFrame, joins: Joins) -> DataFrame:
     """For each seed x -> y, whether to look among the followees of y or the followers of x."""
     ends = seeds.rows.selectExpr("explode(array(src, dst)) AS vertex")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from followgraph.jobs.tables import appended_edges
-from followgraph.operators.changes import triangles_through
+from followgraph.operators.changes import surroundings, triangles_through
 from followgraph.operators.edges import simple_edges
 from followgraph.operators.events import follows
-from followgraph.scaling.joins import is_among, probe
+from followgraph.scaling.joins import is_among
 from followgraph.sources.scratch import save, scratch_scope
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
@@ -20,7 +20,8 @@ class TriangleAlerts(StreamJob):
 
     A triangle is complete in exactly one batch, the one that brings its last edge, so it is reported once.
     The stream should be in order of ``received_at``, or ``seen_at`` may be off. Unfollows are ignored.
-    The edges are kept sorted by either end, so a small batch reads only the pages around its own accounts.
+    A batch reads the stored edges once and works on from those around its own. They are kept sorted by either end, so
+    a small batch reads only the pages that hold those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_edges: DataFrame):
@@ -48,10 +49,13 @@ class TriangleAlerts(StreamJob):
         version = batch_id + 1
         followed = save(batch.groupBy("src", "dst").agg(F.expr("min(received_at) AS mark")))
         accounts = few_ids(followed.rows.selectExpr("explode(array(src, dst))"))
-        new_edges = save(probe(followed, self._edges_around(accounts, version)).where("NOT has_edge").drop("has_edge"))
+        stored = surroundings(followed, self._edges_around(accounts, version))
+        pairs = stored.unionByName(followed.rows, allowMissingColumns=True).groupBy("src", "dst")
+        nearby = save(pairs.agg(F.expr("IF(bool_and(mark IS NOT NULL), min(mark), NULL) AS mark"))).rows
+        new_edges = save(nearby.where("mark IS NOT NULL"))
         for table in self._edges, self._edges_by_dst:
             table.commit(version, new_edges.rows.select("src", "dst"))
-        completed = triangles_through(new_edges, self._edges_around(accounts, version + 1))
+        completed = triangles_through(new_edges, nearby)
         self._alerts.commit(batch_id, completed.selectExpr("x", "y", "z", "max_mark AS seen_at"))
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from followgraph.session import get_session
 from followgraph.sources import files, scratch
+from followgraph.sources.versioned import VersionedTable
 from tests import made_up
 from tests.support import Stopped, scaled_out
 
@@ -57,6 +58,30 @@ def saved_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Call with the start of a table's name: counts the rows that batches, or ``by_anyone``, scan from then on."""
+    changes = VersionedTable.changes
+
+    def count_in(name, by_anyone=False):
+        n_rows = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                n_rows.add(len(batch))
+                yield batch
+
+        def watched_changes(table, before=None, since=0):
+            rows = changes(table, before, since)
+            is_watched = Path(table._folder).name.startswith(name) and (by_anyone or before is not None)
+            return rows.mapInArrow(counted, rows.schema) if is_watched else rows
+
+        monkeypatch.setattr(VersionedTable, "changes", watched_changes)
+        return n_rows
+
+    return count_in
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -166,6 +166,20 @@ def test_the_weekly_refresh_resumes_and_leaves_a_table_for_other_jobs(spark, run
     assert run("refresh-triangles", source, events, out) == (1, [])
 
 
+def test_a_small_week_costs_one_scan_and_joins_the_earlier_weeks(spark, run, source, out, saved_sizes, rows_read):
+    (source / "edges.csv").write_text("\n".join(f"{at},{at + 1}" for at in range(5000)))
+    events, later = out.parent / "events.parquet", START + 7 * DAY
+    write_table(events, "follow_events", [(1, 2, 0, "follow", START, START)])
+    assert run("refresh-triangles", source, events, out) == (0, ["TRIANGLES_2025-02-24:1"])
+
+    saved_sizes.clear()
+    n_read = rows_read("Edges", by_anyone=True)
+    write_table(events, "follow_events", [(2, 9, 7, "follow", later, later), (3, 4999, 5000, "unfollow", later, later)])
+    assert run("refresh-triangles", source, events, out) == (0, ["TRIANGLES_2025-03-03:2"])
+    assert n_read.value == 5001 and max(saved_sizes) < 10
+    assert [row[1:] for row in rows_of(spark.read.parquet(f"{out}/Counts"))] == [(5001, 5001, 1), (5001, 5002, 2)]
+
+
 def test_the_history_gives_the_edges_of_any_instant(spark, run, edge_file, out):
     events = out.parent / "events.parquet"
     write_table(events, "follow_events", [(1, 1, 2, "unfollow", START, START), (2, 1, 2, "follow", START + DAY, START)])
