@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import get_args
 
 from pyspark.errors import PySparkException
@@ -45,6 +45,10 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 ARGUMENTS = {
     "input_dir": {"help": "the folder with the input files"},
     "input_path": {"help": "a text file, a folder of them, or a glob"},
@@ -64,6 +68,7 @@ ARGUMENTS = {
     "--max-paths": {"type": int, "required": True, "help": "the most two-hop paths that a run may have"},
     "--n-slices": {"type": int, "help": "the number of separately saved slices"},
     "--capacity": {"type": int, "help": "the most edges to keep in the sample"},
+    "--max-disorder": {"type": _days, "metavar": "DAYS", "help": "forget follows after this long; by default never"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -166,8 +171,8 @@ COMMANDS = {
     "stream-ingest": (_streaming(EdgeIngest, None), "input_dir output_dir --every"),
     "stream-path-totals": (_streaming(PathTotals, EDGE_SCHEMA), "input_dir output_dir --every"),
     "stream-triangle-estimate": (_streaming(TriangleEstimate, EDGE_SCHEMA), "input_dir output_dir --every --capacity"),
-    "stream-hourly-follows": (_streaming(HourlyFollows, EVENT_SCHEMA), "input_dir output_dir --every"),
-    "stream-chains": (_streaming(TwoHopChains, EVENT_SCHEMA), "input_dir output_dir --every"),
+    "stream-hourly-follows": (_streaming(HourlyFollows, EVENT_SCHEMA), "input_dir output_dir --every --max-disorder"),
+    "stream-chains": (_streaming(TwoHopChains, EVENT_SCHEMA), "input_dir output_dir --every --max-disorder"),
     "stream-follower-counts": (_streaming(FollowerCounts, EVENT_SCHEMA), "edges input_dir output_dir --every"),
     "stream-triangle-alerts": (_streaming(TriangleAlerts, EVENT_SCHEMA), "edges input_dir output_dir --every"),
     "query": (_query, "name data_dir output_dir"),

@@ -12,7 +12,7 @@ from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import Saved, scratch_scope
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
-from followgraph.streaming.recent import MAX_DISORDER, RecentFollows
+from followgraph.streaming.recent import RecentFollows
 
 _CHAIN_SCHEMA = "first_event_id bigint, second_event_id bigint, x bigint, y bigint, z bigint"
 
@@ -51,7 +51,7 @@ class TwoHopChains(StreamJob):
         folder: str,
         within: timedelta = timedelta(hours=1),
         late_after: timedelta = LATE_AFTER,
-        max_disorder: timedelta = MAX_DISORDER,
+        max_disorder: timedelta | None = None,
     ):
         super().__init__(spark, folder)
         self._within = within

@@ -12,7 +12,7 @@ from followgraph.sources.scratch import Saved, scratch_scope
 from followgraph.sources.tables import EVENT_SCHEMA
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
-from followgraph.streaming.recent import MAX_DISORDER, RecentFollows
+from followgraph.streaming.recent import RecentFollows
 
 _HOUR = timedelta(hours=1)
 _COUNT_SCHEMA = "dst bigint, hour_start timestamp, n_follows bigint"
@@ -30,8 +30,8 @@ def _new_counts(nearby: Saved) -> DataFrame:
 class HourlyFollows(StreamJob):
     """Adds each batch's new follows to the hourly ``Counts``, and appends late follows to ``Late``.
 
-    Lateness is judged by a row's own two times, so batches may come in any order within ``max_disorder``. Every
-    valid follow is counted, late or overdue.
+    Lateness is judged by a row's own two times, so batches may come in any order. Every valid follow is counted or
+    late, unless ``max_disorder`` is given to bound the job's memory of follows, and the follow is overdue by it.
     """
 
     def __init__(
@@ -39,7 +39,7 @@ class HourlyFollows(StreamJob):
         spark: SparkSession,
         folder: str,
         late_after: timedelta = LATE_AFTER,
-        max_disorder: timedelta = MAX_DISORDER,
+        max_disorder: timedelta | None = None,
     ):
         super().__init__(spark, folder)
         self._late_after = late_after

@@ -10,48 +10,59 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.functions.times import micros
+from followgraph.functions.times import micros, period_number
+from followgraph.scaling.joins import Joins
 from followgraph.sources.scratch import Saved, save
 from followgraph.sources.tables import EVENT_SCHEMA
 from followgraph.sources.versioned import VersionedTable
 
-MAX_DISORDER = timedelta(days=90)
-
+_NEVER = -(2**62)
+_SHORTEST_SLOT = timedelta(hours=1)
 _FOLLOW = "event_id", "src", "dst", "unix_micros(event_time) AS time"
 _FOLLOW_SCHEMA = "event_id bigint, src bigint, dst bigint, time bigint"
 
 log = logging.getLogger(__name__)
 
 
+def _near(earlier: DataFrame, arrived: Saved, reach: timedelta) -> DataFrame:
+    """The earlier follows in or next to a time slot of the batch, so that one stray time does not fetch all between."""
+    length = max(reach, _SHORTEST_SLOT)
+    own = period_number("unix_micros(event_time)", length)
+    slots = arrived.rows.select(F.explode(F.sequence(own - 1, own + 1)).alias("slot")).distinct()
+    start, stop = arrived.measures["start"] or 0, arrived.measures["stop"] or 0
+    spanned = earlier.where(F.col("time").between(start, stop)).withColumn("slot", period_number("time", length))
+    n_slots = min(3 * arrived.n_rows, (stop - start) // micros(length) + 4)
+    return Joins.over(arrived).narrow(spanned, slots, n_slots).select(earlier.columns)
+
+
 class RecentFollows:
-    """Keeps in ``Follows`` what a later batch may need, and lets older follows go.
+    """Keeps in ``Follows`` what a later batch may need: by default every follow, so that any order is right.
 
-    A follow that the log received more than ``max_disorder`` before one in an earlier batch can no longer be
-    compared with its neighbors in time. It is appended to ``Overdue``, with a warning.
+    With ``max_disorder``, follows are let go once two batches in a row were wholly received that much later, which
+    no single wrong date brings about. A follow that arrives behind them is appended to ``Overdue``, with a warning.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta, max_disorder: timedelta):
-        self._late_after, self._max_disorder = micros(late_after), micros(max_disorder)
+    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta, max_disorder: timedelta | None):
+        self._late_after, self._max_disorder = micros(late_after), max_disorder
         self._follows = VersionedTable(spark, f"{folder}/Follows", _FOLLOW_SCHEMA, sorted_by="time")
         self._overdue = VersionedTable(spark, f"{folder}/Overdue", EVENT_SCHEMA)
-        self._horizon = VersionedTable(spark, f"{folder}/Horizon", "horizon bigint")
+        self._horizon = VersionedTable(spark, f"{folder}/Horizon", "horizon bigint, clock bigint")
 
     def take_in(self, timely: DataFrame, batch_id: int, reach: timedelta, publish: Callable[[Saved], None]) -> None:
-        """Hand ``publish`` the distinct follows of a batch and the earlier ones within ``reach`` of its span of time.
+        """Hand ``publish`` the distinct follows of a batch, and the earlier ones within ``reach`` of any of them.
 
         They have ``event_id``, ``src``, ``dst``, the event's ``time`` in microseconds, and ``is_new``.
         """
-        horizon = self._horizon.read(before=batch_id).selectExpr(f"ifnull(max(horizon), {-(2**62)}L)").first()[0]
+        horizon, last_clock = self._horizon.read(before=batch_id).fillna(_NEVER).first() or (_NEVER, _NEVER)
         in_order = f"unix_micros(received_at) >= {horizon}L"
         arrived = save(
             timely,
-            start=F.expr(f"min(if({in_order}, unix_micros(event_time), NULL)) - {micros(reach)}"),
+            start=F.expr(f"min(unix_micros(event_time)) - {micros(reach)}"),
             stop=F.expr(f"max(unix_micros(event_time)) + {micros(reach)}"),
-            horizon=F.expr(f"greatest(max(unix_micros(received_at)) - {self._max_disorder}, {horizon}L)"),
+            clock=F.expr(f"ifnull(min(unix_micros(received_at)), {_NEVER}L)"),
             n_overdue=F.expr(f"count_if(NOT {in_order})"),
         )
-        span = F.col("time").between(arrived.measures["start"], arrived.measures["stop"])
-        earlier = self._follows.read(before=batch_id).where(span)
+        earlier = _near(self._follows.read(before=batch_id), arrived, reach)
         fresh = arrived.rows.where(in_order).selectExpr(*_FOLLOW, "true AS is_new")
         both = fresh.union(earlier.selectExpr("*", "false"))
         nearby = save(both.groupBy(*earlier.columns).agg(F.expr("bool_and(is_new) AS is_new")))
@@ -60,8 +71,10 @@ class RecentFollows:
         if arrived.measures["n_overdue"]:
             log.warning("%d follows came too far out of order and are in Overdue.", arrived.measures["n_overdue"])
         self._overdue.commit(batch_id, arrived.rows.where(f"NOT {in_order}"))
-        horizon = arrived.measures["horizon"]
-        self._horizon.replace(batch_id, timely.sparkSession.sql(f"SELECT {horizon}L AS horizon"))
+        clock = arrived.measures["clock"]
+        if self._max_disorder is not None:
+            horizon = max(horizon, min(clock, last_clock) - micros(self._max_disorder))
+        self._horizon.replace(batch_id, timely.sparkSession.sql(f"SELECT {horizon}L AS horizon, {clock}L AS clock"))
         still_needed = f"time >= {horizon - self._late_after - micros(reach)}L"
         self._follows.commit(batch_id, nearby.rows.where("is_new").drop("is_new"), keep=still_needed)
 

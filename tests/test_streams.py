@@ -113,16 +113,46 @@ def test_an_unordered_backlog_in_small_batches_loses_no_follow(spark, odd_dir, t
     assert_matches_definition(job.result().toArrow(), streams.STREAM_HOURLY_FOLLOWS_SQL, odd_dir)
 
 
+def _deliveries(spark, folder, *batches):
+    for number, events in enumerate(batches):
+        write_table(folder / str(number), "follow_events", events)
+    return [spark.read.parquet(str(folder / str(number))) for number in range(len(batches))]
+
+
 def test_old_follows_expire_and_one_behind_them_is_set_aside(spark, tmp_path):
-    job, deliveries = HourlyFollows(spark, str(tmp_path / "job"), max_disorder=DAY), []
+    job = HourlyFollows(spark, str(tmp_path / "job"), max_disorder=DAY)
     memory = job._recent._follows
     memory._fan_in = 2
-    for event_id, time in enumerate([START, START + 9 * DAY, START]):
-        write_table(tmp_path / str(event_id), "follow_events", [(event_id, 1, 2, "follow", time, time)])
-        deliveries.append(spark.read.parquet(str(tmp_path / str(event_id))))
-    assert rows_of(replay(job, deliveries).select("n_follows")) == [(1,), (1,)]
-    assert rows_of(job.overdue_follows().select("event_id")) == [(2,)]
-    assert rows_of(memory.read().select("event_id")) == [(1,)]
+    times = START, START + 9 * DAY, START + 10 * DAY, START
+    batches = ([(event_id, 1, 2, "follow", time, time)] for event_id, time in enumerate(times))
+    assert rows_of(replay(job, _deliveries(spark, tmp_path, *batches)).select("n_follows")) == [(1,), (1,), (1,)]
+    assert rows_of(job.overdue_follows().select("event_id")) == [(3,)]
+    assert rows_of(memory.read().select("event_id")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "max_disorder", "sql"),
+    [(HourlyFollows, None, streams.STREAM_HOURLY_FOLLOWS_SQL), (TwoHopChains, DAY, streams.STREAM_TWO_HOP_CHAINS_SQL)],
+    ids=["unlimited", "limited"],
+)
+def test_a_row_dated_a_year_ahead_costs_no_follow(spark, tmp_path, job_type, max_disorder, sql):
+    on_time = [(at, at, at + 1, "follow", START, START) for at in range(100)]
+    ahead = [(100, 1, 2, "follow", START + 365 * DAY, START + 365 * DAY)]
+    write_table(tmp_path / "follow_events.parquet", "follow_events", on_time + ahead)
+    job = job_type(spark, str(tmp_path / "job"), max_disorder=max_disorder)
+    job._recent._follows._fan_in = 2
+    result = replay(job, _deliveries(spark, tmp_path, on_time[:50], ahead, on_time[40:]))
+    assert_matches_definition(result.toArrow(), sql, tmp_path, ["follow_events"])
+    assert job.overdue_follows().isEmpty()
+
+
+@pytest.mark.parametrize(("job_type", "table"), [(TriangleAlerts, "Edges"), (FollowerCounts, "Decisions")])
+def test_a_batch_of_ten_thousand_accounts_scans_the_edges_once(either_way, tmp_path, rows_read, job_type, table):
+    chain = either_way.range(100_000).selectExpr("id AS src", "id + 1 AS dst")
+    closing = [(at, at + 2, at, "follow", START, START) for at in range(0, 100_000, 20)]
+    n_read = rows_read(table)
+    result = replay(job_type(either_way, str(tmp_path / "job"), chain), _deliveries(either_way, tmp_path, closing))
+    assert n_read.value == 100_000 and result.count() == len(closing)
 
 
 def test_estimate_stays_within_capacity_whatever_the_batches(spark, data_root, tmp_path):
