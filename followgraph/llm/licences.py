@@ -1,7 +1,8 @@
 """Finding licences by the digest of their canonical form, with built-in functions only.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, list markers,
-copyright notices and the choice between equivalent spellings. Any other change makes a different licence.
+copyright notices, the holder's name and the choice between equivalent spellings. Any other change makes a different
+licence.
 
 Besides entire texts, the runs of whole lines that open and end where a known licence would are looked up.
 """
@@ -49,6 +50,13 @@ TERMS_WORDS = (
     "this", "use", "you",
 )
 
+# The words before and after the places where terms name their holder.
+AROUND_HOLDERS = (
+    ("neither the name", "nor the names"),
+    ("software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+)
+
 # This bounds the different pairs of an opening and a length among the known licences, which every task holds.
 MAX_SHAPES = 100_000
 
@@ -77,13 +85,22 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(name.alias("licence"), F.col("value").alias("text"))
 
 
+def _without_holders(terms: Column) -> Column:
+    """Holders are named only by terms that disclaim liability, so most texts need not be searched."""
+    anonymous = terms
+    for around in AROUND_HOLDERS:
+        before, after = (words.replace(" ", r"\W++") for words in around)
+        anonymous = F.regexp_replace(anonymous, rf"({before})\W++(?:\w++\W++){{1,20}}?({after})\b", "$1 $2")
+    return F.when(terms.contains("liable"), anonymous).otherwise(terms)
+
+
 def _bare_lines(text: Column) -> Column:
     """The lower-case letters and digits of each line that has any, without copyright notices and list markers."""
     spelled = F.lower(text_or_empty(text))
     for variant, kept in SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(variant), F.lit(kept))
     terms = F.regexp_replace(spelled, f"(?md){_NOTICE}|{_LIST_MARKER}", "")
-    bare = F.regexp_replace(terms, r"[^\p{L}\p{N}\n]+", "")
+    bare = F.regexp_replace(let(terms, _without_holders), r"[^\p{L}\p{N}\n]+", "")
     return F.array_remove(F.split(F.regexp_replace(bare, r"copyright(\n*)owner", "copyright$1holder"), "\n"), "")
 
 

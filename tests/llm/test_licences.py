@@ -96,6 +96,12 @@ def test_real_long_licences_are_found_unless_their_terms_are_altered(small):
     _assert_found(small, [*cases, (f"#!/bin/sh\n# Copyright 2031 Ada Example{header}exit 0", None, ["Apache-2.0"])])
 
 
+def test_terms_that_name_their_holder_are_the_same_licence(small):
+    real = _of_the_system("BSD")
+    cases = [(text, "BSD-3-Clause", ["BSD-3-Clause"]) for text in (real, _rewrapped(real, 30), " ".join(real.split()))]
+    _assert_found(small, [*cases, (real.replace("IN NO EVENT", "IN ANY EVENT"), None, [])])
+
+
 def test_the_licences_found_are_those_of_trying_every_run_of_lines(small):
     def laid_out(seed):
         chance = random.Random(seed)
