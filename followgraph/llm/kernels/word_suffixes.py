@@ -46,7 +46,7 @@ class WordSuffixes:
         piece_edges = np.searchsorted(words.byte_starts, breaks)
         self.sizes = np.minimum(np.repeat(piece_edges[1:], np.diff(piece_edges)) - np.arange(len(words.ids)), max_words)
 
-        encoded = langs.dictionary_encode()
+        self.per_text, encoded = words.sizes, langs.dictionary_encode()
         self._langs, self._lang_of = encoded.dictionary, np.repeat(encoded.indices.to_numpy(), words.sizes)
         of_langs = np.fromiter(map(xxhash.xxh3_64_intdigest, self._langs.to_pylist()), np.uint64)
         of_words, so_far, self.hashes = words.hashes()[words.ids], of_langs[self._lang_of], []

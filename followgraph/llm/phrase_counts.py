@@ -34,6 +34,9 @@ _CELLS_PER_BUCKET = 64
 _IN_SAMPLED_TEXTS, _IN_SAMPLED_WORDS = 4096, 128
 _COMMON_IN_SAMPLE = _IN_SAMPLED_WORDS // 4
 
+# Long texts are sampled more often, and always from this share of a bucket, so that a few cannot hide a common phrase.
+_SURELY_SAMPLED = 1 / 8
+
 
 @dataclass(frozen=True)
 class Counting:
@@ -51,12 +54,12 @@ class Counting:
             raise ValueError("min_count and bucket_words must be positive, and max_words from 1 to 126.")
 
 
-def _sampled_prefixes(max_words: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sampled_prefixes(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng(0)
     for batch in batches:
-        for texts, langs in in_blocks(batch.columns):
+        for texts, langs, word_rates in in_blocks(batch.columns):
             suffixes = WordSuffixes(texts, langs, max_words)
-            sizes = suffixes.sizes * (random.random(len(suffixes.sizes)) < rate)
+            sizes = suffixes.sizes * (random.random(len(suffixes.sizes)) < np.repeat(word_rates, suffixes.per_text))
             drawn = [hashes[sizes > depth] for depth, hashes in enumerate(suffixes.hashes)]
             yield pa.record_batch({"hash": np.concatenate(drawn).view(np.int64)})
 
@@ -66,10 +69,11 @@ def _routes(texts: DataFrame, counting: Counting) -> Routes:
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = 1 + n_bytes // (_BYTES_PER_WORD * counting.bucket_words)
     n_cells = min(_CELLS_PER_BUCKET << n_buckets.bit_length(), _MAX_CELLS)
-    text_rate, word_rate = (min(1.0, left / counting.bucket_words) for left in (_IN_SAMPLED_TEXTS, _IN_SAMPLED_WORDS))
 
-    kernel = partial(_sampled_prefixes, counting.max_words, word_rate / text_rate)
-    sampled = texts.sample(text_rate, seed=0).mapInArrow(kernel, "hash bigint").groupBy("hash").count()
+    by_length = F.length("text") / (_SURELY_SAMPLED * _BYTES_PER_WORD * counting.bucket_words)
+    text_rate = F.least(F.greatest(by_length, F.lit(_IN_SAMPLED_TEXTS / counting.bucket_words)), F.lit(1))
+    drawn = texts.where(F.rand(0) < text_rate).withColumn("rate", _IN_SAMPLED_WORDS / counting.bucket_words / text_rate)
+    sampled = drawn.mapInArrow(partial(_sampled_prefixes, counting.max_words), "hash bigint").groupBy("hash").count()
     cells = sampled.where(F.col("count") >= _COMMON_IN_SAMPLE).groupBy(F.expr(f"(hash >> 6) & {n_cells - 1} AS cell"))
     filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
     common = np.zeros(n_cells, np.int64)

@@ -72,6 +72,12 @@ def test_a_word_pair_that_makes_up_most_of_the_corpus_overfills_no_bucket(small)
     assert sum(loads) == 90_000 and max(loads) < 4500
 
 
+def test_a_word_that_is_common_in_one_huge_text_alone_overfills_no_bucket(small):
+    rows = [(0, " ".join(f"the w{place:06}" for place in range(300_000)), "en")]
+    parcels = routed_suffixes(_docs(small, rows), Counting(bucket_words=100_000))
+    assert max(load for _, load in parcels.groupBy("bucket").agg(F.sum(F.size("sizes"))).collect()) < 120_000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " .. ", "en")]], ids=["empty", "wordless"])
 def test_a_table_without_words_has_no_collocations(small, rows):
     assert top_collocations(score_collocations(_docs(small, rows)), 5).collect() == []
