@@ -16,6 +16,7 @@ _STEPPED, _STRETCH = 1024, 128
 # A product of this many probabilities cannot underflow, so the recursions are rescaled only that often.
 _STEPS_PER_SCALING = 8
 
+# Emissions are added up over so many symbols at a time, whose beliefs fit the processor's cache.
 _CACHED_SYMBOLS = 1 << 13
 
 

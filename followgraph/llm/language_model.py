@@ -110,13 +110,16 @@ def _reestimated(encoded: DataFrame, chain: HiddenMarkov, prior_emissions: np.nd
 def _trained(
     encoded: DataFrame, chain: HiddenMarkov, unigram: np.ndarray, least_gain: float, max_passes: int
 ) -> HiddenMarkov:
-    """Gains are also small while the states are still alike, so they must be both small and no longer growing."""
+    """Gains are also small while the states are still alike, so they must be both small and no longer growing.
+
+    The first gain, which only undoes the random start, tells nothing about that.
+    """
     likelihoods = []
     for number in range(1, max_passes + 1):
         chain, likelihood = _reestimated(encoded, chain, unigram * len(unigram) * _PRIOR_TOKENS_PER_SYMBOL)
         log.info("Before pass %d the log10 likelihood is %.1f.", number, likelihood)
         likelihoods.append(likelihood)
-        gains = np.abs(np.diff(likelihoods[-3:]))
+        gains = np.abs(np.diff(likelihoods[1:][-3:]))
         if len(gains) == 2 and gains[1] <= min(gains[0], least_gain):
             return chain
     raise NotConvergedError(f"The likelihood has not settled in {max_passes} passes.")

@@ -55,7 +55,7 @@ def test_the_fit_is_that_of_one_process_reading_whole_texts_until_it_settles(lar
     weights = np.bincount(np.concatenate(sequences)) + 0.1 * np.array([1] * 19 + [model.n_types - 18])
 
     chain, likelihoods = HiddenMarkov.around(weights / weights.sum(), 3, 0), []
-    while len(gains := np.abs(np.diff(likelihoods))) < 2 or gains[-1] > min(gains[-2], 1e-5 * model.n_tokens):
+    while len(gains := np.abs(np.diff(likelihoods))) < 3 or gains[-1] > min(gains[-2], 1e-5 * model.n_tokens):
         counts, likelihood = brute_force.baum_welch_counts(*chain, sequences)
         chain = HiddenMarkov.from_counts(counts, 20 * weights / weights.sum())
         likelihoods.append(likelihood)
