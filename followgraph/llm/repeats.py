@@ -130,7 +130,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 1024)
     pieces that are sorted together, and changes no result.
 
     Null is the empty text. The copies of a repeated row repeat each other, and are all returned. A very long text is
-    searched whole, in pieces that spread over all tasks. An empty table gives no rows, and clashing columns are replaced.
+    searched whole, in pieces. An empty table gives no rows, and clashing columns are replaced.
     """
     if min_bytes not in anchors.LENGTHS:
         raise ValueError(f"min_bytes must be in {anchors.LENGTHS}, not {min_bytes}")
