@@ -81,6 +81,9 @@ def _phrases(items: pa.Table, window: int) -> _Phrases:
 
 
 def _worth_searching(phrases: _Phrases, words: Words) -> _Phrases:
+    """All phrases if searching for them is cheaper than hashing the shard, else those whose ending it holds."""
+    if len(phrases.starts) < len(words.ids) // _ENDING_WORDS:
+        return phrases
     shortest = phrases.sizes.min(initial=_ENDING_WORDS)
     held = distinct(np.concatenate([hashes for length, hashes in _endings(words) if length >= shortest]))
     first, beyond = (np.searchsorted(phrases.endings, held, side) for side in ("left", "right"))
