@@ -88,7 +88,7 @@ class WordSuffixes:
         (firsts, n_sent), sizes = runs(parcel_of[sent]), self.sizes[sent]
         return pa.record_batch(
             {
-                "bucket": buckets[sent[firsts]],
+                "bucket": buckets[sent[firsts]].astype(np.int32),
                 "lang": self._langs.take(self._lang_of[sent[firsts]]).cast(pa.binary()),
                 "words": spelled(self._words, ranges(sent, sizes), sums(sizes, n_sent)),
                 "sizes": lists(sizes.astype(np.int8), n_sent),

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followgraph import settings
 from followgraph.llm.kernels.arrays import bounds, owners, ranges, runs
 from followgraph.llm.kernels.multikey_counting import Suffixes, count_prefixes
 from followgraph.llm.kernels.word_suffixes import Routes, WordSuffixes, spelled
@@ -21,7 +22,7 @@ from followgraph.llm.kernels.words import split_words
 from followgraph.llm.support.columns import UNDETERMINED, utf8
 from followgraph.llm.support.tasks import in_blocks, shared
 
-_PARCEL = "bucket bigint, lang binary, words binary, sizes array<byte>, weights array<int>, n_scattered array<byte>"
+_PARCEL = "bucket int, lang binary, words binary, sizes array<byte>, weights array<int>, n_scattered array<byte>"
 _PARTS = "lang binary, phrase binary, n_words bigint, count bigint"
 
 _BYTES_PER_WORD = 6
@@ -118,7 +119,9 @@ def count_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFrame
     A null ``lang`` is ``und``. Null and blank texts have no words, and a very long text is read whole. Repeated rows
     all count, other columns are ignored, and an empty table gives no rows.
     """
-    buckets = routed_suffixes(docs, counting).groupBy("bucket")
+    n_tasks = settings.shuffle_partitions(docs.sparkSession)
+    # Buckets are dealt out in turn, since hashing would give some tasks twice as many as others.
+    buckets = routed_suffixes(docs, counting).repartitionById(n_tasks, "bucket").groupBy("bucket")
     parts = buckets.applyInArrow(lambda parcels: _counted_in_bucket(counting.min_count, parcels), _PARTS)
     phrases = parts.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
     frequent = phrases.where(f"count >= {counting.min_count} OR n_words = 0")
