@@ -12,14 +12,14 @@ from followgraph.sources.versioned import VersionedTable, kind_of
 _APPENDED, _DECIDED = "appended-edges", "decided-edges"
 
 
-def appended_edges(spark: SparkSession, folder: str, sorted_by: str | None = None) -> VersionedTable:
+def appended_edges(spark: SparkSession, folder: str, keyed_by: str | None = None) -> VersionedTable:
     """An edge table that only grows."""
-    return VersionedTable(spark, folder, EDGE_SCHEMA, sorted_by=sorted_by, kind=_APPENDED)
+    return VersionedTable(spark, folder, EDGE_SCHEMA, keyed_by=keyed_by, kind=_APPENDED)
 
 
-def decided_edges(spark: SparkSession, folder: str, sorted_by: str | None = None) -> VersionedTable:
+def decided_edges(spark: SparkSession, folder: str, keyed_by: str | None = None) -> VersionedTable:
     """An edge table that holds the deciding event of each pair, removals included."""
-    return VersionedTable(spark, folder, DECISION_SCHEMA, latest_decisions, sorted_by=sorted_by, kind=_DECIDED)
+    return VersionedTable(spark, folder, DECISION_SCHEMA, latest_decisions, keyed_by=keyed_by, kind=_DECIDED)
 
 
 def present_edges(decisions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.followgraph.broadcastBytes"
 TASK_HASH_BYTES = "spark.followgraph.taskHashBytes"
 GROUP_ROWS = "spark.followgraph.groupRows"
+BUCKET_ROWS = "spark.followgraph.bucketRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 MIB = 1 << 20
@@ -52,3 +53,8 @@ def task_hash_bytes(spark: SparkSession) -> int:
 def group_rows(spark: SparkSession) -> int:
     """The number of rows below which one key is never worth splitting."""
     return int(spark.conf.get(GROUP_ROWS, "1024"))
+
+
+def bucket_rows(spark: SparkSession) -> int:
+    """The most rows that an average bucket holds in a table that is laid out by an id."""
+    return int(spark.conf.get(BUCKET_ROWS, "4000000"))

@@ -2,13 +2,16 @@
 
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.errors import UnfinishedInputError
 from followgraph.sources import files
+from followgraph.sources.keyed import Touched, in_order, n_buckets_for, read_buckets, touches, write_keyed
 from followgraph.sources.parts import Part, Parts
+from followgraph.sources.scratch import save, scratch_scope
 from followgraph.sources.tables import read_parquet
 
 # What a batch supersedes stays for this many more batches, for readers that are still at work.
@@ -37,7 +40,7 @@ class VersionedTable:
     it the table is append-only. Every ``fan_in``-th batch takes in the parts before it, and so on at every
     scale. A part names its first version, which leads to the part before it, so the folder is never listed and a
     read or a commit opens few parts however long the history is. Superseded parts that this object wrote are removed.
-    ``sorted_by`` lays the rows out so that a filter on that column skips most of them.
+    Rows are laid out for reading a range of the column ``sorted_by``, or for looking up ids in ``keyed_by``.
     """
 
     def __init__(
@@ -48,6 +51,7 @@ class VersionedTable:
         resolve: Callable[[DataFrame], DataFrame] = lambda changes: changes,
         fan_in: int = 16,
         sorted_by: str | None = None,
+        keyed_by: str | None = None,
         kind: str | None = None,
     ):
         self._spark = spark
@@ -55,7 +59,8 @@ class VersionedTable:
         self._schema = schema
         self._resolve = resolve
         self._fan_in = fan_in
-        self._sorted_by = sorted_by
+        self._sorted_by = keyed_by or sorted_by
+        self._keyed_by = keyed_by
         self._kind = kind
         self._written: dict[range, files.OwnFolder] = {}
 
@@ -73,15 +78,31 @@ class VersionedTable:
         n_begun = bisect_left(range(beyond), True, key=self._is_unused)
         return n_begun - 1 if n_begun and not self._part(n_begun - 1) else n_begun
 
-    def changes(self, before: int | None = None, since: int = 0) -> DataFrame:
-        """The unresolved rows. A batch passes its version as ``before``, so that a retry sees the same."""
-        paths, stop = [], self.next_version() if before is None else before
+    def _layout(self, before: int | None, since: int = 0) -> dict[str, int]:
+        """The paths of the parts that hold a span of versions, each with its number of buckets."""
+        layout, stop = {}, self.next_version() if before is None else before
         while stop > since:
             if not (part := self._part(stop - 1)):
                 raise UnfinishedInputError(f"Version {stop - 1} of {self._folder} is unfinished or has expired.")
-            paths.append(part.path)
-            stop = int(part.key.removeprefix("from-"))
-        return read_parquet(self._spark, paths, self._schema)
+            first, _, n_buckets = part.key.removeprefix("from-").partition("-in-")
+            layout[part.path], stop = int(n_buckets or 1), int(first)
+        return layout
+
+    def n_buckets(self, before: int | None = None) -> int:
+        """The number of buckets of the largest part."""
+        return max(self._layout(before).values(), default=1)
+
+    def changes(self, before: int | None = None, since: int = 0, touched: Touched | None = None) -> DataFrame:
+        """The unresolved rows. A batch passes its version as ``before``, so that a retry sees the same.
+
+        With ``touched``, a keyed table gives all rows of those ids, and of the others only what it cannot skip.
+        """
+        layout = self._layout(before, since)
+        plain = read_parquet(self._spark, [path for path in layout if layout[path] == 1], self._schema)
+        if touched:
+            plain = plain.where(touches(self._keyed_by, touched.ids))
+        large = (read_buckets(self._spark, path, self._schema, n, touched) for path, n in layout.items() if n > 1)
+        return reduce(DataFrame.union, large, plain)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version."""
@@ -110,17 +131,27 @@ class VersionedTable:
         self._write(range(version + 1), rows)
         return True
 
+    @scratch_scope()
+    def _add_part(self, parts: Parts, versions: range, rows: DataFrame) -> None:
+        """A single batch is sorted where it lies. The first version, and one that takes in others, are laid out."""
+        key, is_delta = f"from-{versions.start}", len(versions) == 1 and versions.start > 0
+        if self._keyed_by and not is_delta:
+            whole = save(rows)
+            n_buckets = n_buckets_for(self._spark, whole.n_rows)
+            parts.add(f"{key}-in-{n_buckets}", partial(write_keyed, whole.rows, self._keyed_by, n_buckets))
+            return
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by) if is_delta else in_order(rows, self._sorted_by)
+        parts.add(key, rows.write.parquet)
+
     def _write(self, versions: range, rows: DataFrame) -> None:
         last = versions[-1]
-        if self._sorted_by:
-            is_delta = len(versions) == 1 and last > 0
-            rows = rows.sortWithinPartitions(self._sorted_by) if is_delta else rows.orderBy(self._sorted_by)
         if self._kind and last == 0:
             files.touch(self._spark, f"{self._folder}/_KIND-{self._kind}")
         files.touch(self._spark, f"{self._folder}/_begun/{last}")
         if not files.exists(self._spark, folder := f"{self._folder}/version-{last}"):
             self._written[versions] = files.OwnFolder(self._spark, folder)
-        Parts(self._spark, folder).add(f"from-{versions.start}", rows.write.parquet)
+        self._add_part(Parts(self._spark, folder), versions, rows)
 
         settled = next((held[:-1] for held in self._written if held[-1] == last - _GRACE_VERSIONS), ())
         for superseded in [held for held in self._written if held[-1] in settled]:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from followgraph.jobs.tables import decided_edges
 from followgraph.operators.events import edge_transitions, event_decisions, stored_decisions
 from followgraph.scaling.joins import Joins
+from followgraph.sources.keyed import Touched
 from followgraph.sources.scratch import save, scratch_scope
 from followgraph.sources.versioned import VersionedTable, newest_per
 from followgraph.streaming.job import StreamJob
-from followgraph.streaming.touched import few_ids, touches
 
 _COUNT_SCHEMA = "vertex bigint, n_followers bigint, net_change bigint, version bigint"
 _FIRST_COUNTS = ("count(*) AS n_followers", "0L AS net_change", "0L AS version")
@@ -22,15 +22,15 @@ class FollowerCounts(StreamJob):
     """Upserts the accounts that a batch acts on into ``Counts``, starting from ``stored_edges``.
 
     ``Decisions`` keeps the deciding event of every pair, so no event is too late and a redelivered one
-    changes nothing. Both tables are sorted by id, so a small batch reads only the pages that it touches, and any
-    batch shuffles only the rows that it touches. A hub's count moves by the batch's difference and is never recounted.
+    changes nothing. Both tables are laid out by id, so a batch opens only the buckets of its accounts and shuffles
+    only the rows that it touches. A hub's count moves by the batch's difference and is never recounted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_edges: DataFrame):
         super().__init__(spark, folder)
         self._stored_edges = stored_edges
-        self._decisions = decided_edges(spark, f"{folder}/Decisions", sorted_by="src")
-        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, _newest, sorted_by="vertex")
+        self._decisions = decided_edges(spark, f"{folder}/Decisions", keyed_by="src")
+        self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, _newest, keyed_by="vertex")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._decisions.commit(0, stored_decisions(self._stored_edges).distinct())
@@ -44,8 +44,8 @@ class FollowerCounts(StreamJob):
         arrived = save(batch)
         joins = Joins.over(arrived)
         pairs, accounts = arrived.rows.select("src", "dst"), arrived.rows.selectExpr("dst AS vertex")
-        decisions = self._decisions.changes(before=version).where(touches("src", few_ids(pairs.select("src"))))
-        counts = self._counts.changes(before=version).where(touches("vertex", few_ids(accounts)))
+        decisions = self._decisions.changes(before=version, touched=Touched(pairs.select("src")))
+        counts = self._counts.changes(before=version, touched=Touched(accounts))
 
         earlier = joins.narrow(decisions, pairs, arrived.n_rows)
         transitions = edge_transitions(earlier, arrived.rows).where("is_touched")

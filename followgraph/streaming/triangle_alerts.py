@@ -8,11 +8,10 @@ from followgraph.jobs.tables import appended_edges
 from followgraph.operators.changes import surroundings, triangles_through
 from followgraph.operators.edges import simple_edges
 from followgraph.operators.events import follows
-from followgraph.scaling.joins import is_among
+from followgraph.sources.keyed import Touched
 from followgraph.sources.scratch import save, scratch_scope
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
-from followgraph.streaming.touched import few_ids, touches
 
 
 class TriangleAlerts(StreamJob):
@@ -20,15 +19,15 @@ class TriangleAlerts(StreamJob):
 
     A triangle is complete in exactly one batch, the one that brings its last edge, so it is reported once.
     The stream should be in order of ``received_at``, or ``seen_at`` may be off. Unfollows are ignored.
-    A batch reads the stored edges once and works on from those around its own. They are kept sorted by either end, so
-    a small batch reads only the pages that hold those.
+    A batch works on from the stored edges around its own. They are kept twice, laid out by either end, so that it
+    opens only the buckets of its accounts. Where those are half of all buckets, it scans one copy instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_edges: DataFrame):
         super().__init__(spark, folder)
         self._stored_edges = stored_edges
-        self._edges = appended_edges(spark, f"{folder}/Edges", sorted_by="src")
-        self._edges_by_dst = appended_edges(spark, f"{folder}/EdgesByDst", sorted_by="dst")
+        self._edges = appended_edges(spark, f"{folder}/Edges", keyed_by="src")
+        self._edges_by_dst = appended_edges(spark, f"{folder}/EdgesByDst", keyed_by="dst")
         self._alerts = VersionedTable(spark, f"{folder}/Alerts", "x bigint, y bigint, z bigint, seen_at timestamp")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -36,19 +35,18 @@ class TriangleAlerts(StreamJob):
         self._edges_by_dst.commit(0, self._edges.read())
         return {"Alerts": follows(stream).select("src", "dst", "received_at").writeStream.foreachBatch(self._alert)}
 
-    def _edges_around(self, accounts: list[int] | None, before: int) -> DataFrame:
-        """All that a triangle on an edge between two of the accounts can consist of."""
-        outward = self._edges.read(before).where(touches("src", accounts))
-        if accounts is None:
-            return outward
-        inward = self._edges_by_dst.read(before).where(touches("dst", accounts))
-        return outward.union(inward.where(~is_among(accounts, "src")))
+    def _edges_around(self, accounts: Touched, before: int) -> DataFrame:
+        """All that a triangle on an edge between two of the accounts can consist of. An edge may come twice."""
+        if accounts.ids is None and accounts.share(self._edges.n_buckets(before)) >= 1 / 2:
+            return self._edges.read(before)
+        outward, inward = (table.changes(before, touched=accounts) for table in (self._edges, self._edges_by_dst))
+        return outward.union(inward)
 
     @scratch_scope()
     def _alert(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         followed = save(batch.groupBy("src", "dst").agg(F.expr("min(received_at) AS mark")))
-        accounts = few_ids(followed.rows.selectExpr("explode(array(src, dst))"))
+        accounts = Touched(followed.rows.selectExpr("explode(array(src, dst))"))
         stored = surroundings(followed, self._edges_around(accounts, version))
         pairs = stored.unionByName(followed.rows, allowMissingColumns=True).groupBy("src", "dst")
         nearby = save(pairs.agg(F.expr("IF(bool_and(mark IS NOT NULL), min(mark), NULL) AS mark"))).rows

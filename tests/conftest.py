@@ -71,8 +71,8 @@ def rows_read(spark, monkeypatch):
                 n_rows.add(len(batch))
                 yield batch
 
-        def watched_changes(table, before=None, since=0):
-            rows = changes(table, before, since)
+        def watched_changes(table, before=None, since=0, touched=None):
+            rows = changes(table, before, since, touched)
             is_watched = Path(table._folder).name.startswith(name) and (by_anyone or before is not None)
             return rows.mapInArrow(counted, rows.schema) if is_watched else rows
 

@@ -9,11 +9,11 @@ import followgraph as fg
 from followgraph.errors import NoSharedFolderError
 from followgraph.sources import files
 from followgraph.sources.files import OwnFolder
+from followgraph.sources.keyed import touches
 from followgraph.sources.parts import Parts, fingerprint
 from followgraph.sources.scratch import save, shared_root
 from followgraph.sources.stages import Stage
 from followgraph.sources.versioned import VersionedTable, newest_per
-from followgraph.streaming.touched import touches
 from tests.support import Stopped, edge_table, plan_metric, rows_of
 
 
