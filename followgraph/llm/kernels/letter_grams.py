@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from followgraph.llm.kernels.arrays import bounds, owners, ranges, runs, sums
+from followgraph.llm.kernels.words import NOT_ALPHANUMERIC, slices
 
 FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
@@ -14,6 +15,7 @@ N_FEATURES = 1 << FEATURE_BITS
 _LONGEST_GRAM = 4
 _GAP, _END = 0, 1
 _SCRAMBLE = np.uint32(0x9E3779B1)
+_SLICE_BYTES = 1 << 18
 
 _TOLERANCE = 0.01
 
@@ -50,11 +52,8 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols[stays], owners(sizes).astype(np.uint32 if len(texts) <= N_FEATURES else np.uint64)[stays]
 
 
-def letter_grams(texts: pa.Array) -> SparseRows:
-    """The square roots of the shares of each whole text's n-grams of 1 to 4 letters within a word and its two gaps.
-
-    The roots give every text the length 1, and keep a repeated line from outweighing the rest.
-    """
+def _gram_keys(texts: pa.Array) -> np.ndarray:
+    """For each n-gram, the number of its text followed by the bits of its feature."""
     symbols, text_of = _symbols(texts)
     is_letter, high_bits = symbols > _END, text_of << FEATURE_BITS
     hashes, is_gram, keys = np.zeros_like(symbols), is_letter, []
@@ -63,10 +62,29 @@ def letter_grams(texts: pa.Array) -> SparseRows:
             is_gram = is_gram | np.roll(is_letter, -1) if step == 1 else is_gram & np.roll(is_letter, 1 - step)
         hashes = ((hashes ^ hashes >> 15) + np.roll(symbols, -step) + 1) * _SCRAMBLE
         keys.append((high_bits | hashes >> (32 - FEATURE_BITS)).compress(is_gram))
-    keys = np.concatenate(keys)
+    return np.concatenate(keys)
+
+
+def _counted_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and their counts. A text that is alone in its block may be huge, so it is sliced."""
+    if len(texts) == 1:
+        text = texts[0].as_py()
+        parts = (pa.array([text[part]]) for part in slices(text, NOT_ALPHANUMERIC, _SLICE_BYTES))
+        counts = sum(np.bincount(_gram_keys(part), minlength=N_FEATURES) for part in parts)
+        return np.flatnonzero(counts), counts[counts > 0]
+    keys = _gram_keys(texts)
     keys.sort()
     firsts, counts = runs(keys)
-    rows, features = np.divmod(keys[firsts].astype(np.int64), N_FEATURES)
+    return keys[firsts].astype(np.int64), counts
+
+
+def letter_grams(texts: pa.Array) -> SparseRows:
+    """The square roots of the shares of each whole text's n-grams of 1 to 4 letters within a word and its two gaps.
+
+    The roots give every text the length 1, and keep a repeated line from outweighing the rest.
+    """
+    keys, counts = _counted_keys(texts)
+    rows, features = np.divmod(keys, N_FEATURES)
     sizes = np.bincount(rows, minlength=len(texts))
     return SparseRows(features, np.sqrt(counts / np.repeat(sums(counts, sizes), sizes)), sizes)
 

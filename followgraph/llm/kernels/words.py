@@ -1,5 +1,7 @@
 """Splitting a block of UTF-8 texts into words, by default with A-Z lower-cased."""
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,15 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
 
+def slices(text: bytes, separators: bytes, size: int) -> Iterator[slice]:
+    """Cut a text between words: each slice but the last has ``size`` bytes and goes on through the next separator."""
+    separator, start = re.compile(b"[%s]" % re.escape(separators)), 0
+    while found := separator.search(text, start + size):
+        yield slice(start, found.end())
+        start = found.end()
+    yield slice(start, len(text))
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
     """The maximal runs of bytes other than ``separators`` in a binary column without nulls."""
     joined = b" ".join([b"", *texts.to_numpy(zero_copy_only=False), b""])

@@ -1,6 +1,7 @@
 """The languages here are made up for the tests: relatives share their syllables but favour different ones."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -54,6 +55,23 @@ def test_a_vector_holds_the_roots_of_the_shares_of_the_words_n_grams():
     assert (alone == beside).all() and not blank.any()
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, 100])
+def test_slicing_a_text_does_not_change_its_vector(monkeypatch, slice_bytes):
+    texts = [*(_text(lang, 0) for lang in _SYLLABLES), "Ñandú,, 12a\n\nÑAN-e\u0301 x ", "", " ?! "]
+    unsliced = _dense(texts)
+    monkeypatch.setattr("followgraph.llm.kernels.letter_grams._SLICE_BYTES", slice_bytes)
+    assert all((_dense([text])[0] == vector).all() for text, vector in zip(texts, unsliced))
+
+
+def test_a_huge_text_takes_little_more_memory_than_itself():
+    huge = binary([f"{_text('pt', 0)}\n" * 40_000])
+    tracemalloc.start()
+    letter_grams(huge)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * huge.nbytes
+
+
 def test_a_machine_has_the_weights_that_plain_gradient_descent_finds():
     texts = [_text(lang, seed, 8) for lang, n_texts in (("es", 30), ("pt", 10)) for seed in range(n_texts)]
     signs, costs = np.repeat([1, -1], [30, 10]), 2.0 * np.repeat([20 / 30, 20 / 10], [30, 10])
