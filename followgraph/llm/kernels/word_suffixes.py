@@ -1,5 +1,7 @@
 """The word suffixes of a block of texts, and the buckets that their leading words route them to."""
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from followgraph.llm.kernels.arrays import chain, lists, owners, ranges, run_starts, runs, sums
-from followgraph.llm.kernels.words import WHITE_SPACE, Words, split_words
+from followgraph.llm.kernels.words import WHITE_SPACE, Words, slices, split_words
 
 # The bytes that end a piece of text. No phrase reaches across one.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -16,6 +18,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 _IS_BREAK = bytes(code in BREAKS for code in range(256))
 _SPACE = pa.scalar(b" ", pa.large_binary())
 _TIE_BITS = 32
+_SLICE_BYTES = 2 << 20
 
 
 class Routes(NamedTuple):
@@ -37,21 +40,23 @@ class WordSuffixes:
     """For each word, the ``sizes`` words from there to the end of its piece, but no more than ``max_words``.
 
     ``hashes[d]`` is the hash of the language and the first d + 1 words, or of all words of a shorter suffix.
+    The last ``n_borrowed`` words belong to the next slice of a text. They end suffixes here, but begin none.
     """
 
-    def __init__(self, texts: pa.Array, langs: pa.Array, max_words: int):
+    def __init__(self, texts: pa.Array, langs: pa.Array, max_words: int, n_borrowed: int = 0):
         self._words = words = split_words(texts, WHITE_SPACE + BREAKS)
         joined = b"\n".join([b"", *texts.to_numpy(zero_copy_only=False), b""])
         breaks = np.flatnonzero(np.frombuffer(joined.translate(_IS_BREAK), bool))
         piece_edges = np.searchsorted(words.byte_starts, breaks)
-        self.sizes = np.minimum(np.repeat(piece_edges[1:], np.diff(piece_edges)) - np.arange(len(words.ids)), max_words)
+        piece_stops, n_own = np.repeat(piece_edges[1:], np.diff(piece_edges)), len(words.ids) - n_borrowed
+        self.sizes = np.minimum(piece_stops[:n_own] - np.arange(n_own), max_words)
 
-        self.per_text, encoded = words.sizes, langs.dictionary_encode()
-        self._langs, self._lang_of = encoded.dictionary, np.repeat(encoded.indices.to_numpy(), words.sizes)
+        self.per_text, encoded = np.append(words.sizes[:-1], words.sizes[-1] - n_borrowed), langs.dictionary_encode()
+        self._langs, self._lang_of = encoded.dictionary, np.repeat(encoded.indices.to_numpy(), self.per_text)
         of_langs = np.fromiter(map(xxhash.xxh3_64_intdigest, self._langs.to_pylist()), np.uint64)
         of_words, so_far, self.hashes = words.hashes()[words.ids], of_langs[self._lang_of], []
         for depth in range(max_words):
-            so_far = np.where(self.sizes > depth, chain(so_far, np.roll(of_words, -depth)), so_far)
+            so_far = np.where(self.sizes > depth, chain(so_far, np.roll(of_words, -depth)[:n_own]), so_far)
             self.hashes.append(so_far)
 
     def _routed(self, routes: Routes, salt: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,3 +101,15 @@ class WordSuffixes:
                 "n_scattered": lists(n_scattered[sent], n_sent),
             }
         )
+
+
+def suffixes_in_slices(texts: pa.Array, langs: pa.Array, max_words: int) -> Iterator[WordSuffixes]:
+    """Every suffix of a block once. A text that is alone in its block may be huge, so it is sliced."""
+    if len(texts) > 1:
+        yield WordSuffixes(texts, langs, max_words)
+        return
+    text, separators = texts[0].as_py(), WHITE_SPACE + BREAKS
+    next_words = re.compile(rb"(?:[ \t]*+[^%s]++){0,%d}" % (re.escape(separators), max_words - 1))
+    for part in slices(text, separators, _SLICE_BYTES):
+        borrowed = next_words.match(text, part.stop)[0]
+        yield WordSuffixes(pa.array([text[part] + borrowed]), langs, max_words, len(borrowed.split()))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from followgraph import settings
 from followgraph.llm.kernels.arrays import bounds, owners, ranges, runs
 from followgraph.llm.kernels.multikey_counting import Suffixes, count_prefixes
-from followgraph.llm.kernels.word_suffixes import Routes, WordSuffixes, spelled
+from followgraph.llm.kernels.word_suffixes import Routes, WordSuffixes, spelled, suffixes_in_slices
 from followgraph.llm.kernels.words import split_words
 from followgraph.llm.support.columns import UNDETERMINED, utf8
 from followgraph.llm.support.tasks import in_blocks, shared
@@ -55,14 +55,20 @@ class Counting:
             raise ValueError("min_count and bucket_words must be positive, and max_words from 1 to 126.")
 
 
+def _suffix_blocks(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[tuple[WordSuffixes, pa.Array]]:
+    """The suffixes of rows of a text, a language and one more value, in bounded blocks and with their texts' values."""
+    for batch in batches:
+        for texts, langs, values in in_blocks(batch.columns):
+            for suffixes in suffixes_in_slices(texts, langs, max_words):
+                yield suffixes, values
+
+
 def _sampled_prefixes(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng(0)
-    for batch in batches:
-        for texts, langs, word_rates in in_blocks(batch.columns):
-            suffixes = WordSuffixes(texts, langs, max_words)
-            sizes = suffixes.sizes * (random.random(len(suffixes.sizes)) < np.repeat(word_rates, suffixes.per_text))
-            drawn = [hashes[sizes > depth] for depth, hashes in enumerate(suffixes.hashes)]
-            yield pa.record_batch({"hash": np.concatenate(drawn).view(np.int64)})
+    for suffixes, word_rates in _suffix_blocks(batches, max_words):
+        sizes = suffixes.sizes * (random.random(len(suffixes.sizes)) < np.repeat(word_rates, suffixes.per_text))
+        drawn = [hashes[sizes > depth] for depth, hashes in enumerate(suffixes.hashes)]
+        yield pa.record_batch({"hash": np.concatenate(drawn).view(np.int64)})
 
 
 def _routes(texts: DataFrame, counting: Counting) -> Routes:
@@ -89,9 +95,8 @@ def routed_suffixes(docs: DataFrame, counting: Counting) -> DataFrame:
     routes = shared(docs.sparkSession, _routes(texts, counting))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, langs, origins in in_blocks(batch.columns):
-                yield WordSuffixes(block, langs, counting.max_words).parcels(routes(), salt=origins[0].as_py())
+        for suffixes, origins in _suffix_blocks(batches, counting.max_words):
+            yield suffixes.parcels(routes(), salt=origins[0].as_py())
 
     return texts.withColumn("origin", F.spark_partition_id()).mapInArrow(pack, _PARCEL)
 

@@ -1,14 +1,16 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from followgraph.llm import collocations
 from followgraph.llm.collocations import score_collocations, top_collocations
+from followgraph.llm.kernels.word_suffixes import Routes, suffixes_in_slices
 from followgraph.llm.phrase_counts import Counting, count_phrases, routed_suffixes
 from tests.llm import brute_force
-from tests.llm.made_up import corpus, odd_rows, words
+from tests.llm.made_up import binary, corpus, odd_rows, words
 from tests.support import rows_of
 
 _SET_PHRASES = "New York", "new York City", "É é", "one two three four five six", "ha ha ha", "🙂 ￮", "x\x00 y"
@@ -56,6 +58,26 @@ def test_scores_and_ranks_are_those_of_plain_counting(request, counts, session,
     assert rows_of(best) == [row for row in ranked if row[1] < 10]
 
 
+@pytest.mark.parametrize(("slice_bytes", "max_words"), [(1, 5), (9, 1), (9, 2), (100, 5)])
+def test_slicing_a_text_neither_loses_nor_repeats_a_phrase(monkeypatch, slice_bytes, max_words):
+    monkeypatch.setattr("followgraph.llm.kernels.word_suffixes._SLICE_BYTES", slice_bytes)
+    text, found = " ".join(row[1] for row in _rows()[:10]) + " ..  ", Counter()
+    for suffixes in suffixes_in_slices(binary([text]), binary(["en"]), max_words):
+        for parcel in suffixes.parcels(Routes(3, np.zeros(1, np.uint64)), salt=0).to_pylist():
+            sent = iter(parcel["words"].decode().split(" "))
+            for size, weight in zip(parcel["sizes"], parcel["weights"]):
+                suffix = tuple(next(sent) for _ in range(size))
+                found.update({("en", suffix[:n_words]): weight for n_words in range(size + 1)})
+    expected = brute_force.phrase_counts([(text, "en")])
+    assert found == {key: count for key, count in expected.items() if len(key[1]) <= max_words}
+
+
+def test_phrases_are_counted_across_the_slices_of_a_huge_text(small):
+    docs = small.range(1).selectExpr("repeat('alpha beta ', 500000) AS text", "'en' AS lang")
+    found = dict(rows_of(count_phrases(docs, Counting(max_words=2)).select("phrase", "count")))
+    assert found == {"": 1_000_000, "alpha": 500_000, "beta": 500_000, "alpha beta": 500_000, "beta alpha": 499_999}
+
+
 def test_scores_are_exact_where_products_pass_64_bits(small, monkeypatch):
     counts = {(): 10**15 + 7, ("a",): 10**13 + 1, ("b",): 3 * 10**12 + 1, ("a", "b"): 10**12 + 3}
     rows = [("en", " ".join(phrase), len(phrase), count) for phrase, count in counts.items()]
