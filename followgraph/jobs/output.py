@@ -45,7 +45,7 @@ def read_records(spark: SparkSession, path: str, record_format: RecordFormat, ca
     is_bad = ~F.col("is_good")
     if cap is not None:
         parsed = parsed.where(is_bad | (F.greatest(*fields) < cap))
-    of_bad = F.when(is_bad, found.file_name()).alias("file_name"), F.when(is_bad, F.col("record")).alias("record")
+    of_bad = F.when(is_bad, found.file_name).alias("file_name"), F.when(is_bad, F.col("record")).alias("record")
     return parsed.select("is_good", *fields, *of_bad)
 
 

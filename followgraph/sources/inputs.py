@@ -20,6 +20,13 @@ def _below(uri: Column | str, n_folders: int) -> Column:
     return F.regexp_replace(uri, rf"^[^/]*+(?://[^/]*)?+(?:/[^/]*){{0,{n_folders}}}/", "")
 
 
+def name_within(spark: SparkSession, path: str, uri: str) -> Column:
+    """The name of the file in the column ``uri``: its path below the last folder of ``path`` without a wildcard."""
+    n_fixed_steps = len(list(takewhile(_WILDCARDS.isdisjoint, files.steps_of(spark, path))))
+    # In a URI, a plus sign stands for itself.
+    return F.url_decode(F.replace(_below(uri, n_fixed_steps), F.lit("+"), F.lit("%2B")))
+
+
 def _uris(scan: DataFrame) -> DataFrame:
     """The listing that a scan holds, as a table. It stays in the JVM, where ``inputFiles`` would fetch every name."""
     spark = scan.sparkSession
@@ -38,22 +45,16 @@ class InputFiles:
 
     def __init__(self, spark: SparkSession, path: str):
         require_finished(spark, path)
-        steps = files.steps_of(spark, path)
-        self._n_fixed_steps = len(list(takewhile(_WILDCARDS.isdisjoint, steps)))
+        self.file_name = name_within(spark, path, "uri")
         self._scan = spark.read.text(path, recursiveFileLookup=True)
-        self.uris, self._unnamed = _uris(self._scan), _below("uri", len(steps))
+        self.uris, self._unnamed = _uris(self._scan), _below("uri", len(files.steps_of(spark, path)))
         if nested := self.uris.where(self._unnamed.rlike(_PLAIN_FOLDER)).first():
             raise UnknownLayoutError(f"{path} has files in subfolders, such as {nested.uri}. Name them by a glob.")
 
     def lines(self) -> DataFrame:
-        """``(uri, line_text)`` for each line."""
+        """``(uri, line_text)`` for each line. On these rows, ``file_name`` gives the name for reports."""
         return self._scan.selectExpr("_metadata.file_path AS uri", "value AS line_text")
 
-    def file_name(self) -> Column:
-        """The name of the file at ``uri``: its path below the last folder that the input names without a wildcard."""
-        # In a URI, a plus sign stands for itself.
-        return F.url_decode(F.replace(_below("uri", self._n_fixed_steps), F.lit("+"), F.lit("%2B")))
-
     def are_all_in(self, scan: DataFrame) -> bool:
         """Tell whether a plain reader of the same path reads every file. It lists those beside partitions in vain."""
         depths = self.uris.select(F.regexp_count(self._unnamed, F.lit("/")).alias("depth"))

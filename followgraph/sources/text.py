@@ -13,11 +13,6 @@ OnError = Literal["fail", "drop"]
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def as_lines(text: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's text source, batch or streaming, into ``(file_name, line_text)``."""
-    return text.selectExpr("_metadata.file_name AS file_name", "value AS line_text")
-
-
 def read_lines(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """``(file_name, line_text)`` for each line of the text files at ``path``.
 
@@ -25,7 +20,7 @@ def read_lines(spark: SparkSession, path: str, every_file: bool = False) -> Data
     """
     found = InputFiles(spark, path)
     lines = found.lines().union(found.uris.withColumn("line_text", F.lit(""))) if every_file else found.lines()
-    return lines.select(found.file_name().alias("file_name"), "line_text")
+    return lines.select(found.file_name.alias("file_name"), "line_text")
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.settings import MIB
 from followgraph.sources import files
-from followgraph.sources.text import as_lines
+from followgraph.sources.inputs import name_within
 
 BATCH_BYTES = 2048 * MIB
 
 
 def watch_text_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A stream of ``(file_name, line_text)``."""
-    return as_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, recursiveFileLookup=True))
+    """A stream of ``(file_name, line_text)``. A file is named by its path below the folder, as in the batch jobs."""
+    text = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, recursiveFileLookup=True)
+    return text.select(name_within(spark, folder, "_metadata.file_path"), "value").toDF("file_name", "line_text")
 
 
 def watch_parquet_files(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -68,6 +68,16 @@ def test_ingest_picks_up_new_files_and_quarantines_bad_tokens(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_quarantine_tells_apart_files_of_one_name_in_different_folders(spark, tmp_path):
+    for day in "day 1", "day+2":
+        (tmp_path / "in box" / day).mkdir(parents=True)
+        # The bad token is made up for the test.
+        (tmp_path / "in box" / day / "é%.txt").write_text("1,2 oops")
+    assert main(["stream-ingest", str(tmp_path / "in box"), str(tmp_path / "job")]) == 0
+    job = EdgeIngest(spark, str(tmp_path / "job"))
+    assert rows_of(job.quarantined()) == [("day 1/é%.txt", "oops"), ("day+2/é%.txt", "oops")]
+
+
 def test_stream_commands_pass_on_stored_edges_and_options(spark, tmp_path):
     edges, events, out = tmp_path / "edges", tmp_path / "events", tmp_path / "out"
     for folder, table, rows in ((edges, "follow_edges", ring(range(40))), (events, "follow_events", [FOLLOW])):
