@@ -60,6 +60,17 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
+def _summed_by_symbol(beliefs: np.ndarray, symbols: np.ndarray, n_symbols: int) -> np.ndarray:
+    """Each state's beliefs, added up for each symbol. Read as a complex number, two states are added in one step."""
+    packed = beliefs if beliefs.shape[1] % 2 else beliefs.view(np.complex128)
+    totals = np.zeros((packed.shape[1], n_symbols), packed.dtype)
+    for start in range(0, len(packed), _CACHED_SYMBOLS):
+        some = slice(start, start + _CACHED_SYMBOLS)
+        for total, column in zip(totals, packed[some].T):
+            np.add.at(total, symbols[some], column)
+    return totals.T.copy().view(np.float64).T
+
+
 class HiddenMarkov(NamedTuple):
     """The probabilities of the first state, of each state's next state, and of each state's symbol."""
 
@@ -138,11 +149,7 @@ class HiddenMarkov(NamedTuple):
             going_on *= future
             evidence = emitted[step]
             evidence[: len(future)] *= future
-        emissions = np.zeros_like(self.emission)
-        for start in range(0, len(beliefs), _CACHED_SYMBOLS):
-            some = slice(start, start + _CACHED_SYMBOLS)
-            for counted, of_state in zip(emissions, beliefs[some].T):
-                counted += np.bincount(timed.symbols[some], of_state, len(counted))
+        emissions = _summed_by_symbol(beliefs, timed.symbols, self.emission.shape[1])
         return Counts(np.column_stack([moves * self.transition, emissions]), logs.sum()), evidence.copy()
 
     def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> Counts:

@@ -32,6 +32,9 @@ _LEVELS_PER_DOUBLING = 16
 _PRIOR_TOKENS_PER_SYMBOL = 1.0
 _SCORED = "n_tokens bigint, n_known bigint, log_counts double, log_model double, tail array<binary>"
 
+# The whole head is looked up once for each block of texts, so these blocks are larger than usual.
+_TEXT_BLOCK_BYTES = 2 * BLOCK_BYTES
+
 log = logging.getLogger(__name__)
 
 
@@ -44,7 +47,10 @@ class _Head(NamedTuple):
 
     def ranks(self, words: Words) -> np.ndarray:
         """The index here of each token, ends included; the size of the head for a word outside it."""
-        of_ids = pc.index_in(words.vocabulary, self.words).fill_null(len(self.words)).to_numpy()
+        # The hash table is built anew for each block, so it is built over the block's words, which are fewer.
+        ids = pc.index_in(self.words, words.vocabulary).fill_null(len(words.vocabulary)).to_numpy()
+        of_ids = np.full(len(words.vocabulary) + 1, len(self.words), np.int32)
+        of_ids[ids] = np.arange(len(self.words))
         return np.insert(of_ids[words.ids], bounds(words.sizes)[1:], _END)
 
 
@@ -103,7 +109,7 @@ def _reestimated(encoded: DataFrame, chain: HiddenMarkov, prior_emissions: np.nd
     """One pass of Baum-Welch, and the likelihood before it. All partitions count under the same model, and add up."""
     current, (n_states, n_symbols) = shared(encoded.sparkSession, chain), chain.emission.shape
     n_counts = n_states * (1 + n_states + n_symbols)
-    totals = summed(encoded, lambda block: _expected_counts(current(), block), n_counts + 1, BLOCK_BYTES // 4)
+    totals = summed(encoded, lambda block: _expected_counts(current(), block), n_counts + 1)
     return HiddenMarkov.from_counts(totals[:-1].reshape(n_states, -1), prior_emissions), totals[-1]
 
 
@@ -150,7 +156,7 @@ def fit_language_model(
     unigram = weights / weights.sum()
 
     shared_head = shared(docs.sparkSession, head)
-    symbols = per_row(lambda block: _encoded(shared_head(), block), "binary", F.col("text"))
+    symbols = per_row(lambda block: _encoded(shared_head(), block), "binary", texts.text, block_bytes=_TEXT_BLOCK_BYTES)
     encoded = settle(texts.select(symbols.alias("symbols")))
     start = HiddenMarkov.around(unigram, n_states, seed)
     chain = _trained(encoded.rows, start, unigram, tolerance * n_tokens, max_passes)
@@ -187,7 +193,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def kernel(texts: pa.Array) -> pa.Array:
         return _scored(head(), chain(), rare_weight, texts)
 
-    scores = once(per_row(kernel, _SCORED, utf8("row.text")))
+    scores = once(per_row(kernel, _SCORED, utf8("row.text"), block_bytes=_TEXT_BLOCK_BYTES))
     unfinished = packed(docs).select(F.col("row").dropFields("text").alias("row"), scores)
     rows = settle(unfinished.withColumn("row_no", F.monotonically_increasing_id())).rows
 

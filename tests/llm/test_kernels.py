@@ -133,3 +133,14 @@ def test_a_very_long_sequence_between_empty_ones_scores_as_it_does_symbol_by_sym
     monkeypatch.setattr(hidden_markov, "_STEPPED", 30_000)
     assert in_stretches == pytest.approx(model.log10_likelihoods(*laid_out), rel=1e-12)
     assert np.isfinite(in_stretches[1]) and not in_stretches[::2].any()
+
+
+def test_expected_emissions_are_those_of_weighing_all_paths_for_odd_and_even_numbers_of_states():
+    symbols = np.array([2, 0, 2, 3])
+    for n_states in 3, 8:
+        model, expected = HiddenMarkov.around(np.full(5, 0.2), n_states, seed=0), np.zeros((n_states, 5))
+        for path in np.ndindex(*[n_states] * len(symbols)):
+            chance = model.initial[path[0]] * model.transition[path[:-1], path[1:]].prod()
+            np.add.at(expected, (path, symbols), chance * model.emission[path, symbols].prod())
+        counted = model.expected_counts(symbols, np.array([len(symbols)])).of_states[:, 1 + n_states :]
+        assert np.allclose(counted, len(symbols) * expected / expected.sum(), rtol=1e-9)
