@@ -35,8 +35,12 @@ class RunRule:
 
     @property
     def recurring_words(self) -> int:
-        """Any so many consecutive words of a run come again in it, one period earlier or later."""
-        return self.min_words - 2 * (self.min_words // self.min_repeats) + 1
+        """Any so many consecutive words of a run come again in it, one period earlier or later.
+
+        The tightest runs have the longest period that ``min_words`` hold often enough, or the next longer one.
+        """
+        fitting = self.min_words // self.min_repeats
+        return min(max(self.min_words, self.min_repeats * period) - 2 * period + 1 for period in (fitting, fitting + 1))
 
 
 def _runs_of_block(words: Words, rule: RunRule) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from followgraph.llm.kernels.lyndon_runs import lyndon_groups, periodic_runs
+from followgraph.llm.kernels.lyndon_runs import lyndon_groups, periodic_runs, repetitive_stretches
 from followgraph.llm.periodic_runs import RunRule, find_runs, strongest_run
 from tests.llm import brute_force
 from tests.llm.made_up import bag, corpus, numbered, odd_rows, prose, words
@@ -45,7 +45,14 @@ def test_every_short_binary_sequence_has_the_runs_that_trying_all_periods_finds(
         assert found == brute_force.periodic_runs(symbols, min_words=1)
 
 
-@pytest.mark.parametrize("rule", [RunRule(), RunRule(1, 3), RunRule(10, 4)], ids=str)
+def test_under_any_rule_the_shortest_run_of_each_period_is_one_repetitive_stretch():
+    for min_words, min_repeats, period in product(range(1, 41), range(3, 7), range(1, 16)):
+        rule, length = RunRule(min_words, min_repeats), max(min_words, min_repeats * period)
+        found = repetitive_stretches(np.arange(length) % period, np.array([length]), rule.recurring_words)
+        assert found.tolist() == [[0, length]], (rule, period)
+
+
+@pytest.mark.parametrize("rule", [RunRule(), RunRule(1, 3), RunRule(10, 4), RunRule(26, 3)], ids=str)
 def test_runs_and_collapsed_words_are_those_of_trying_all_periods(small, rule):
     long_loops = " ".join(_fibonacci_word(14)), f"{prose(1)} {' '.join(words(2, 1500) * 3)} {prose(3)}"
     rows = numbered([*map(_looping_text, range(300)), *long_loops]) + odd_rows()
