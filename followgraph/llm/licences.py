@@ -63,7 +63,7 @@ MAX_SHAPES = 100_000
 _SIGNED = r"copyright:? *(?:\(c\)|©|[\[<{]|\d{4})|\(c\) *\d{4}|©"
 _UNSIGNED = rf"^[ \t#*/;%>-]*+copyright:? ++(?!(?:{'|'.join(NOT_HOLDERS)})\b|the\s*$)(?=\p{{L}})"
 _HOLDER = rf"(?:.{{0,200}}?(?=\b(?:{'|'.join(TERMS_WORDS)})\b|$)|[^.\n]{{0,200}}\.)?"
-_NOTICE = rf"(?:{_SIGNED}|{_UNSIGNED}){_HOLDER}(?:\n\W*+all rights reserved\W*?$)?"
+_NOTICE = rf"(?:{_SIGNED}|{_UNSIGNED}){_HOLDER}(?:\n[^\w©]*+all rights reserved\W*?$)?"
 
 # A number is a list marker after the end of a sentence or a blank line, wherever the lines happen to wrap.
 _LIST_MARKER = r"\d\d?[.)](?=\s)(?<=(?:[.:;]\s|\n\W{0,8}\n)\W{0,40}\d\d?[.)])"
@@ -130,29 +130,56 @@ def _shapes(known: DataFrame) -> dict[str, list[int]]:
     return shapes
 
 
+def _strides(values: Column) -> Column:
+    """The powers of two up to the size of an array that is not empty, largest first."""
+    powers = F.sequence(F.length(F.bin(F.size(values))) - 1, F.lit(0), F.lit(-1))
+    return F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))
+
+
+def _offsets(lines: Column) -> Column:
+    """The number of characters before each line, and then in all, by a doubling scan (Hillis and Steele, 1986)."""
+
+    def widened(totals: Column, stride: Column) -> Column:
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - stride), F.lit(0)))
+
+    return F.aggregate(_strides(lines), F.concat(F.array(F.lit(0)), F.transform(lines, F.length)), widened)
+
+
+def _place_of(offsets: Column, wanted: Column) -> Column:
+    """The index of a value among rising ``offsets`` that start at 0, by bisection; null if it is not there."""
+
+    def advanced(at: Column, stride: Column) -> Column:
+        return F.when(F.get(offsets, at + stride) <= wanted, at + stride).otherwise(at)
+
+    return let(F.aggregate(_strides(offsets), F.lit(0), advanced), lambda at: F.when(offsets[at] == wanted, at))
+
+
 def _passage_digests(lines: Column, shapes: dict[str, list[int]]) -> Column:
-    """The digests of the runs of whole lines that have the opening and the length of a known text."""
+    """The digests of the runs of whole lines that have the opening and the length of a known text.
+
+    Lines are fetched by index, because inside a lambda ``slice`` copies the whole array at every call.
+    """
     listed = (f"'{opening}', array({', '.join(map(str, lengths))})" for opening, lengths in shapes.items())
     lengths_of = F.expr(f"map({', '.join(listed)})").cast("map<string, array<int>>")
 
     def opening_at(line: Column, at: Column) -> Column:
-        with_next = F.array_join(F.slice(lines, at + 1, _OPENING_CHARS), "")
+        with_next = F.concat_ws("", *(F.get(lines, at + step) for step in range(_OPENING_CHARS)))
         return F.substring(F.when(F.length(line) < _OPENING_CHARS, with_next).otherwise(line), 1, _OPENING_CHARS)
 
-    def passages(first: Column, lengths: Column) -> Column:
-        def extended(run: Column, line: Column) -> Column:
-            n_chars, n_lines = run["n_chars"] + F.length(line), run["n_lines"] + 1
-            with_this = F.array_append(run["found"], _digest(F.slice(lines, first, n_lines)))
-            found = F.when(F.array_contains(lengths, n_chars), with_this).otherwise(run["found"])
-            return F.struct(n_chars.alias("n_chars"), n_lines.alias("n_lines"), found.alias("found"))
+    def passages(offsets: Column, first: Column) -> Column:
+        def digest_up_to(stop: Column) -> Column:
+            return _digest(F.transform(F.sequence(first, stop - 1), lambda at: lines[at]))
 
-        nothing = F.expr("struct(0 AS n_chars, 0 AS n_lines, CAST(array() AS array<string>) AS found)")
-        return F.aggregate(F.slice(lines, first, F.array_max(lengths)), nothing, extended)["found"]
+        lengths = lengths_of[opening_at(lines[first], first)]
+        stops = F.transform(lengths, lambda n_chars: _place_of(offsets, offsets[first] + n_chars))
+        return F.transform(F.array_compact(stops), digest_up_to)
 
-    def starting_at(opening: Column, at: Column) -> Column:
-        return F.when(opening.isin(list(shapes)), let(lengths_of[opening], lambda lengths: passages(at + 1, lengths)))
+    def all_passages(firsts: Column) -> Column:
+        found = let(_offsets(lines), lambda offsets: F.transform(firsts, lambda first: passages(offsets, first)))
+        return F.when(F.size(firsts) > 0, F.flatten(found)).otherwise(F.array())
 
-    return F.flatten(F.array_compact(F.transform(F.transform(lines, opening_at), starting_at)))
+    opened = F.transform(lines, lambda line, at: F.when(opening_at(line, at).isin(list(shapes)), at))
+    return let(F.array_compact(opened), all_passages)
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:

@@ -118,6 +118,13 @@ def test_the_licences_found_are_those_of_trying_every_run_of_lines(small):
         assert row[1:3] == (sha256("".join(lines).encode()).hexdigest(), names.get("".join(lines)))
 
 
+@pytest.mark.parametrize(("line", "whole"), [("word", None), ("GNU General Public License for it", None), ("©", "MIT")])
+def test_a_licence_is_found_among_very_many_short_or_licence_like_lines(small, line, whole):
+    around = f"{line}\n" * (500_000 // len(line))
+    found = scan_licences(corpus(small, numbered([f"{around}{_rewrapped(MIT, 20)}\n{around}"])))
+    assert found.select("text_licence", "licences").collect() == [(whole, ["MIT"])]
+
+
 def test_licences_from_a_folder_match_without_a_broadcast(large, tmp_path):
     for name, text in {"Own-1": "Use it.\nShare it.", "Own-2": "use it, share it", "Blank": "--\n"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
