@@ -10,9 +10,12 @@ from followgraph.llm.kernels.arrays import bounds, owners, ranges, sums
 _FIRST_STAY = 0.9
 _PRIOR_MOVES = 0.1
 
-# About the last _STEPPED symbols of a sequence are taken one by one, and all before them in stretches of _STRETCH.
+# At least the last _STEPPED symbols of a sequence are taken one by one, and all before them in stretches of _STRETCH.
 _STEPPED, _STRETCH = 1024, 128
 
+# While so many sequences share a step, it costs less than their symbols would in stretches.
+_WORTH_A_STEP = 32
+
 # A product of this many probabilities cannot underflow, so the recursions are rescaled only that often.
 _STEPS_PER_SCALING = 8
 
@@ -119,7 +122,8 @@ class HiddenMarkov(NamedTuple):
 
     def _chained(self, symbols: np.ndarray, sizes: np.ndarray) -> _Chained:
         """A long sequence would go on alone, one symbol to a step. Its stretches are crossed side by side instead."""
-        n_stretches = np.maximum(sizes - _STEPPED, 0) // _STRETCH
+        n_stepped = np.sort(sizes)[:-_WORTH_A_STEP].max(initial=_STEPPED)
+        n_stretches = np.maximum(sizes - n_stepped, 0) // _STRETCH
         stretched = ranges(bounds(sizes)[:-1], _STRETCH * n_stretches)
         crossings, log_scales = self._crossings(symbols[stretched].reshape(-1, _STRETCH))
         expected, entering = np.tile(self.initial, (len(sizes), 1)), np.empty(crossings.shape[:2])

@@ -157,7 +157,8 @@ def fit_language_model(
 
     shared_head = shared(docs.sparkSession, head)
     symbols = per_row(lambda block: _encoded(shared_head(), block), "binary", texts.text, block_bytes=_TEXT_BLOCK_BYTES)
-    encoded = settle(texts.select(symbols.alias("symbols")))
+    # Texts of like length share all their steps, so they are stored side by side.
+    encoded = settle(texts.select(symbols.alias("symbols")).sortWithinPartitions(F.length("symbols")))
     start = HiddenMarkov.around(unigram, n_states, seed)
     chain = _trained(encoded.rows, start, unigram, tolerance * n_tokens, max_passes)
     encoded.discard()

@@ -135,6 +135,16 @@ def test_a_very_long_sequence_between_empty_ones_scores_as_it_does_symbol_by_sym
     assert np.isfinite(in_stretches[1]) and not in_stretches[::2].any()
 
 
+def test_many_long_sequences_in_step_and_a_longer_one_count_as_they_do_symbol_by_symbol(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_STEPPED", 10)
+    monkeypatch.setattr(hidden_markov, "_STRETCH", 8)
+    model, sizes = HiddenMarkov.around(np.full(6, 1 / 6), n_states=4, seed=0), np.array([1, *range(30, 80), 500])
+    sequences = [np.random.default_rng(size).integers(0, 6, size) for size in sizes]
+    counts, likelihood = brute_force.baum_welch_counts(*model, sequences)
+    assert model.expected_counts(np.concatenate(sequences), sizes) == (pytest.approx(counts), pytest.approx(likelihood))
+    assert model.log10_likelihoods(np.concatenate(sequences), sizes).sum() == pytest.approx(likelihood)
+
+
 def test_expected_emissions_are_those_of_weighing_all_paths_for_odd_and_even_numbers_of_states():
     symbols = np.array([2, 0, 2, 3])
     for n_states in 3, 8:
