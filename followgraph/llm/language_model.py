@@ -35,6 +35,9 @@ _SCORED = "n_tokens bigint, n_known bigint, log_counts double, log_model double,
 # The whole head is looked up once for each block of texts, so these blocks are larger than usual.
 _TEXT_BLOCK_BYTES = 2 * BLOCK_BYTES
 
+# Texts of like length share all their steps, so training sorts this much by length before it cuts its blocks.
+_SORTED_BYTES = 8 * BLOCK_BYTES
+
 log = logging.getLogger(__name__)
 
 
@@ -100,16 +103,21 @@ def _encoded(head: _Head, texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
 
-def _expected_counts(chain: HiddenMarkov, encoded: pa.Array) -> np.ndarray:
+def _counts_of_block(chain: HiddenMarkov, encoded: pa.Array) -> np.ndarray:
     symbols = np.frombuffer(b"".join(encoded.to_numpy(zero_copy_only=False)), np.uint16)
     return np.append(*chain.expected_counts(symbols, byte_sizes(encoded) // 2))
 
 
+def _expected_counts(chain: HiddenMarkov, encoded: pa.Array) -> np.ndarray:
+    by_length = encoded.take(np.argsort(byte_sizes(encoded), kind="stable"))
+    return sum(_counts_of_block(chain, block) for (block,) in in_blocks([by_length]))
+
+
 def _reestimated(encoded: DataFrame, chain: HiddenMarkov, prior_emissions: np.ndarray) -> tuple[HiddenMarkov, float]:
     """One pass of Baum-Welch, and the likelihood before it. All partitions count under the same model, and add up."""
     current, (n_states, n_symbols) = shared(encoded.sparkSession, chain), chain.emission.shape
     n_counts = n_states * (1 + n_states + n_symbols)
-    totals = summed(encoded, lambda block: _expected_counts(current(), block), n_counts + 1)
+    totals = summed(encoded, lambda block: _expected_counts(current(), block), n_counts + 1, _SORTED_BYTES)
     return HiddenMarkov.from_counts(totals[:-1].reshape(n_states, -1), prior_emissions), totals[-1]
 
 
@@ -157,8 +165,7 @@ def fit_language_model(
 
     shared_head = shared(docs.sparkSession, head)
     symbols = per_row(lambda block: _encoded(shared_head(), block), "binary", texts.text, block_bytes=_TEXT_BLOCK_BYTES)
-    # Texts of like length share all their steps, so they are stored side by side.
-    encoded = settle(texts.select(symbols.alias("symbols")).sortWithinPartitions(F.length("symbols")))
+    encoded = settle(texts.select(symbols.alias("symbols")))
     start = HiddenMarkov.around(unigram, n_states, seed)
     chain = _trained(encoded.rows, start, unigram, tolerance * n_tokens, max_passes)
     encoded.discard()
