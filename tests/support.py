@@ -1,6 +1,10 @@
 """Helpers for building inputs and comparing results."""
 
+import random
 import sys
+from collections import Counter
+from contextlib import suppress
+from itertools import permutations
 from math import isclose
 from pathlib import Path
 
@@ -42,6 +46,29 @@ def merging(spark):
     return session
 
 
+def short_of_room(spark, wave_bytes=2**31):
+    """A session that can broadcast only some thirty rows, and sends messages beyond ``wave_bytes`` in turns."""
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES, "4096")
+    session.conf.set(settings.WAVE_BYTES, str(wave_bytes))
+    return session
+
+
+def shuffles_on_disk(spark):
+    """The bytes that each shuffle has on the local disk, by its number."""
+    sizes = Counter()
+    for folder in spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path.name.split("_")[1]] += path.stat().st_size
+    return sizes
+
+
+def random_edges(n_accounts, n_edges, seed=0):
+    """Distinct pairs of different accounts, made up for the tests."""
+    return random.Random(seed).sample(list(permutations(range(n_accounts), 2)), n_edges)
+
+
 def edge_table(spark, edges):
     """A DataFrame from pairs, or from text such as ``"1,2 2,3"``."""
     if isinstance(edges, str):
