@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from followgraph.models.embeddings import account_embeddings
+from followgraph.operators.sketches import approx_hop_plot
 from followgraph.sources import scratch
 from tests.support import edge_table, random_edges, rows_of, short_of_room, shuffles_on_disk
 
@@ -42,3 +43,11 @@ def test_vectors_sent_in_waves_give_the_same_embeddings(spark, written):
     assert len(waves) == 6 and sum(waves) == 2 * N
     assert in_waves == rows_of(account_embeddings(edge_table(spark, EDGES), dimensions=4, hops=2))
     assert np.allclose(np.linalg.norm([vector for _, vector in in_waves], axis=1), 1)
+
+
+def test_sketches_sent_in_waves_count_the_pairs_of_a_ring(spark, written):
+    ring = [(at, (at + 1) % N) for at in range(N)]
+    plot = approx_hop_plot(edge_table(short_of_room(spark, 250_000), ring), max_hops=5)
+    assert rows_of(plot) == [(hops, hops * N) for hops in range(1, 6)]
+    waves = [size for size in written if size < N]
+    assert len(waves) == 4 and sum(waves) == 2 * N
