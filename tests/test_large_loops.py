@@ -5,10 +5,12 @@ import time
 import numpy as np
 import pytest
 
+from followgraph import settings
 from followgraph.models.embeddings import account_embeddings
+from followgraph.operators.communities import follow_communities
 from followgraph.operators.sketches import approx_hop_plot
 from followgraph.sources import scratch
-from tests.support import edge_table, random_edges, rows_of, short_of_room, shuffles_on_disk
+from tests.support import edge_table, random_edges, rows_of, scaled_out, short_of_room, shuffles_on_disk
 
 N = 100
 EDGES = random_edges(N, 600)
@@ -28,6 +30,12 @@ def written(monkeypatch):
     return sizes
 
 
+def _saving_every_step(spark):
+    session = scaled_out(spark)
+    session.conf.set(settings.WAVE_BYTES, "1")
+    return session
+
+
 def test_saving_frees_the_shuffle_files(spark):
     before, rows = shuffles_on_disk(spark), spark.range(10_000).repartition(3)
     saved, deadline = scratch.save(rows), time.monotonic() + 5
@@ -51,3 +59,12 @@ def test_sketches_sent_in_waves_count_the_pairs_of_a_ring(spark, written):
     assert rows_of(plot) == [(hops, hops * N) for hops in range(1, 6)]
     waves = [size for size in written if size < N]
     assert len(waves) == 4 and sum(waves) == 2 * N
+
+
+def test_communities_are_the_same_if_every_sweep_is_saved(spark, written):
+    cliques = [(a, b) for a in range(24) for b in range(24) if a != b and a // 6 == b // 6] + [(0, 6), (12, 18)]
+    chained = rows_of(follow_communities(edge_table(spark, cliques)))
+    n_chained = written.count(24)
+    written.clear()
+    assert rows_of(follow_communities(edge_table(_saving_every_step(spark), cliques))) == chained
+    assert written.count(24) >= n_chained + 4
