@@ -8,8 +8,10 @@ import pytest
 from followgraph import settings
 from followgraph.models.embeddings import account_embeddings
 from followgraph.operators.communities import follow_communities
+from followgraph.operators.influence import influence_rank
 from followgraph.operators.sketches import approx_hop_plot
 from followgraph.sources import scratch
+from tests import brute_force
 from tests.support import edge_table, random_edges, rows_of, scaled_out, short_of_room, shuffles_on_disk
 
 N = 100
@@ -68,3 +70,12 @@ def test_communities_are_the_same_if_every_sweep_is_saved(spark, written):
     written.clear()
     assert rows_of(follow_communities(edge_table(_saving_every_step(spark), cliques))) == chained
     assert written.count(24) >= n_chained + 4
+
+
+def test_influence_leaves_no_shuffle_files_of_its_steps_behind(spark):
+    before, edges = shuffles_on_disk(spark).keys(), random_edges(12, 50)
+    scores, deadline = influence_rank(edge_table(scaled_out(spark), edges)), time.monotonic() + 5
+    while (n_left := len(shuffles_on_disk(spark).keys() - before)) > 4 and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert n_left <= 4
+    assert dict(rows_of(scores)) == pytest.approx(brute_force.influence(brute_force.Graph(edges)), rel=0.005)
