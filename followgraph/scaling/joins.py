@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followgraph import settings
+from followgraph.scaling.sieves import BITS_PER_KEY, BLOCK_BITS, MIN_BITS_PER_KEY, Sieve
 from followgraph.sources.scratch import Saved, save
 
 Strategy = Literal["auto", "shuffle", "broadcast"]
@@ -21,6 +22,9 @@ _REQUESTED_BROADCAST_FACTOR = 16
 # What a hash table adds to a row: a copy of a key of two ids, a header, a link, and up to four slots of 16 bytes.
 HASH_ENTRY_BYTES = 104
 
+# A block of a sieve is a row of a number and an array.
+_BLOCK_BYTES = HASH_ENTRY_BYTES + 40 + BLOCK_BITS // 8
+
 # Together these bound the sample in which hubs are sought at two million rows.
 _MAX_HUBS_PER_COLUMN = 10_000
 _SAMPLED_ROWS_PER_HUB = 200
@@ -163,14 +167,26 @@ class Joins:
             rows = self.lookup(rows, accounts.toDF(*names), end, how="left", at_most=at_most)
         return rows
 
+    def sieve(self, wanted: DataFrame, at_most: int) -> Sieve | None:
+        """A sieve for ``wanted`` keys that are too many to broadcast, if a useful one is small enough for that."""
+        n_blocks = min(ceil(at_most * BITS_PER_KEY / BLOCK_BITS), self._broadcast_bytes // _BLOCK_BYTES)
+        if self.fits(at_most * row_bytes(wanted)) or n_blocks * BLOCK_BITS <= at_most * MIN_BITS_PER_KEY:
+            return None
+        return Sieve(wanted, n_blocks)
+
+    def sift(self, table: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+        """Ahead of a join that would shuffle ``table``, drop most of its rows that have no ``wanted`` key."""
+        sieve = self.sieve(wanted, at_most)
+        return sieve.sift(table, wanted.columns) if sieve else table
+
     def narrow(self, table: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
-        """Thin out a large ``table`` while it is scanned, if the ``wanted`` keys are few enough to broadcast.
+        """Thin out a large ``table`` while it is scanned, if the ``wanted`` keys or a sieve of them can be broadcast.
 
-        All rows with a wanted key stay. Others may stay too.
+        All rows with a wanted key stay. Of any other key, all rows stay or none.
         """
         if self.fits(at_most * row_bytes(wanted)):
             return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
-        return table
+        return self.sift(table, wanted, at_most)
 
 
 def probe(probes: Saved, edges: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ TASK_HASH_BYTES = "spark.followgraph.taskHashBytes"
 GROUP_ROWS = "spark.followgraph.groupRows"
 BUCKET_ROWS = "spark.followgraph.bucketRows"
 WAVE_BYTES = "spark.followgraph.waveBytes"
+TASK_ROWS = "spark.followgraph.taskRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 MIB = 1 << 20
 
+_MAX_TASKS = 100_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole session runs in one process."""
@@ -64,3 +67,9 @@ def bucket_rows(spark: SparkSession) -> int:
 def wave_bytes(spark: SparkSession) -> int:
     """The size of messages beyond which work is done in turns, so that their shuffle files do not pile up."""
     return int(spark.conf.get(WAVE_BYTES, str(2048 * MIB)))
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The number of tasks that sort or group so many rows. It grows with them, so that a task's memory does not."""
+    needed = 1 + int(n_rows // int(spark.conf.get(TASK_ROWS, "1000000")))
+    return max(shuffle_partitions(spark), min(needed, _MAX_TASKS))

@@ -32,9 +32,10 @@ def _bucket(n_buckets: int) -> Column:
     return F.expr(f"int(id_hash DIV {2**_HASH_BITS // n_buckets}) AS bucket")
 
 
-def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+def in_order(rows: DataFrame, *columns: str, n_tasks: int | None = None) -> DataFrame:
     """Sort by ``columns``. The other columns break ties, so that the rows of a hub are shared among many tasks."""
-    return rows.orderBy(*columns, *(name for name in rows.columns if name not in columns))
+    order = [*columns, *(name for name in rows.columns if name not in columns)]
+    return rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order) if n_tasks else rows.orderBy(*order)
 
 
 def write_keyed(rows: DataFrame, column: str, n_buckets: int, path: str) -> None:
@@ -43,7 +44,8 @@ def write_keyed(rows: DataFrame, column: str, n_buckets: int, path: str) -> None
         in_order(rows, column).write.parquet(path)
     else:
         placed = _with_hash(rows, column).select("*", _bucket(n_buckets))
-        in_order(placed, "bucket", "id_hash").write.partitionBy("bucket").parquet(path)
+        n_tasks = settings.tasks_for(rows.sparkSession, n_buckets * settings.bucket_rows(rows.sparkSession))
+        in_order(placed, "bucket", "id_hash", n_tasks=n_tasks).write.partitionBy("bucket").parquet(path)
 
 
 def _search_tree(column: str, ids: list[int]) -> str:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from followgraph import settings
 from followgraph.jobs.tables import decided_edges
+from followgraph.operators.edges import without_loops
 from followgraph.operators.events import edge_transitions, event_decisions, stored_decisions
 from followgraph.scaling.joins import Joins
 from followgraph.sources.keyed import Touched
@@ -18,6 +20,12 @@ _FIRST_COUNTS = ("count(*) AS n_followers", "0L AS net_change", "0L AS version")
 _newest = newest_per("vertex")
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, from tasks of a bounded number of edges however large the files are."""
+    pairs = without_loops(edges)
+    return pairs.repartition(settings.tasks_for(edges.sparkSession, edges.count()), "src", "dst").distinct()
+
+
 class FollowerCounts(StreamJob):
     """Upserts the accounts that a batch acts on into ``Counts``, starting from ``stored_edges``.
 
@@ -33,7 +41,8 @@ class FollowerCounts(StreamJob):
         self._counts = VersionedTable(spark, f"{folder}/Counts", _COUNT_SCHEMA, _newest, keyed_by="vertex")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        self._decisions.commit(0, stored_decisions(self._stored_edges).distinct())
+        if not self._decisions.next_version():
+            self._decisions.commit(0, stored_decisions(_distinct_edges(self._stored_edges)))
         stored = self._decisions.changes().groupBy(F.col("dst").alias("vertex"))
         self._counts.commit(0, stored.agg(*map(F.expr, _FIRST_COUNTS)))
         return {"Counts": event_decisions(stream).writeStream.foreachBatch(self._apply)}
