@@ -8,8 +8,10 @@ import pytest
 from followgraph import settings
 from followgraph.models.embeddings import account_embeddings
 from followgraph.operators.communities import follow_communities
+from followgraph.operators.coreness import core_numbers
 from followgraph.operators.influence import influence_rank
 from followgraph.operators.sketches import approx_hop_plot
+from followgraph.scaling.relay import Relay
 from followgraph.sources import scratch
 from tests import brute_force
 from tests.support import edge_table, random_edges, rows_of, scaled_out, short_of_room, shuffles_on_disk
@@ -79,3 +81,11 @@ def test_influence_leaves_no_shuffle_files_of_its_steps_behind(spark):
         time.sleep(0.05)
     assert n_left <= 4
     assert dict(rows_of(scores)) == pytest.approx(brute_force.influence(brute_force.Graph(edges)), rel=0.005)
+
+
+def test_core_numbers_stop_using_all_arcs_after_the_first_steps(spark, monkeypatch):
+    edges = random_edges(40, 130) + [(at, at + 1) for at in range(39, 49)]
+    expected, sent, send = rows_of(core_numbers(edge_table(spark, edges))), [], Relay.send
+    monkeypatch.setattr(Relay, "send", lambda relay, values: sent.append(values) or send(relay, values))
+    assert rows_of(core_numbers(edge_table(short_of_room(spark, wave_bytes=1), edges))) == expected
+    assert len(sent) == 7
