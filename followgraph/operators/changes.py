@@ -8,21 +8,29 @@ from followgraph.functions.times import utc_date
 from followgraph.operators.edges import degree_steps, without_loops
 from followgraph.operators.events import edge_transitions, event_decisions, follows, stored_decisions
 from followgraph.operators.triangles import triangle_count
-from followgraph.scaling.joins import Joins, probe
+from followgraph.scaling.joins import Joins, probe, row_bytes
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import Saved, save
 
+# Storing and shuffling a candidate costs about as much as putting this many edges into a sieve.
+_CANDIDATE_COST = 4
+
 
 def surroundings(pairs: Saved, table: DataFrame) -> DataFrame:
     """The rows of an edge table that start at an end of one of the ``pairs``, or lead to the start of one.
 
     They hold every two-hop path and triangle that has one of the pairs as an edge. They are found in one scan, without
-    a shuffle if the pairs are few enough to broadcast. A row that is wanted at both of its ends comes twice.
+    a shuffle if the pairs' ends or a sieve of them can be broadcast. No row comes twice. A sieve lets a few further
+    edges through, each with all of its rows.
     """
+    joins = Joins.over(pairs)
+    ways = pairs.rows.selectExpr("stack(3, src, true, dst, true, src, false) AS (vertex, outward)")
+    if sieve := joins.sieve(ways, 3 * pairs.n_rows):
+        return sieve.sift(table, ("src", "true"), ("dst", "false"))
     ends = pairs.rows.selectExpr("stack(2, src, true, dst, false) AS (vertex, is_start)")
     wanted = ends.groupBy("vertex").agg(F.expr("bool_or(is_start) AS is_start"))
-    from_each_end = table.selectExpr("*", "stack(2, src, true, dst, false) AS (vertex, outward)")
-    return Joins.over(pairs).lookup(from_each_end, wanted, "vertex").where("outward OR is_start").select(table.columns)
+    marked = joins.attach(table, wanted, "src", "dst")
+    return marked.where("src_is_start IS NOT NULL OR dst_is_start").select(table.columns)
 
 
 def _cheaper_ends(seeds: Saved, graph: DataFrame, joins: Joins) -> DataFrame:
@@ -38,8 +46,8 @@ def _cheaper_ends(seeds: Saved, graph: DataFrame, joins: Joins) -> DataFrame:
     return (
         joins.attach(seeds.rows, sizes, "src", "dst", at_most=n_sizes)
         .where("dst_n_out > 0 AND src_n_in > 0")
-        .selectExpr("src AS x", "dst AS y", "mark", "dst_n_out <= src_n_in AS outward")
-        .selectExpr("*", "if(outward, y, x) AS vertex")
+        .selectExpr("*", "dst_n_out <= src_n_in AS outward", "least(dst_n_out, src_n_in) AS n_candidates")
+        .selectExpr("src AS x", "dst AS y", "mark", "outward", "if(outward, dst, src) AS vertex", "n_candidates")
     )
 
 
@@ -48,16 +56,21 @@ def triangles_through(seeds: Saved, graph: DataFrame) -> DataFrame:
 
     ``graph`` is a stored table of distinct edges without self-loops. ``seeds`` are some of them, each with
     a ``mark``. The third account is sought from whichever end of a seed has fewer candidates, so a new
-    follower of a hub costs no more than its own few ties.
+    follower of a hub costs no more than its own few ties. Most candidates close nothing, so where they are many
+    they are thinned out by the graph's edges in the task that forms them.
     """
     joins = Joins.over(seeds)
     around = graph.selectExpr("stack(2, src, true, dst, dst, false, src) AS (vertex, outward, z)")
-    starts = save(_cheaper_ends(seeds, graph, joins))
-    near = joins.narrow(around, starts.rows.select("vertex", "outward"), starts.n_rows)
-    wedges = join_in_tiles(near, starts.rows, ["vertex", "outward"], joins, starts.n_rows, spread_by=near.columns)
+    ends = save(_cheaper_ends(seeds, graph, joins), n_candidates=F.expr("ifnull(sum(n_candidates), 0)"))
+    starts, n_candidates = ends.rows.drop("n_candidates"), ends.measures["n_candidates"]
+    near = joins.narrow(around, starts.select("vertex", "outward"), ends.n_rows)
+    wedges = join_in_tiles(near, starts, ["vertex", "outward"], joins, ends.n_rows, spread_by=near.columns)
     missing_side = "if(outward, z, y) AS src", "if(outward, x, z) AS dst"
-    candidates = save(wedges.where("z <> x AND z <> y").selectExpr("x", "y", "z", "mark", *missing_side))
-    found = probe(candidates, graph).where("has_edge").withColumns(smallest_first())
+    candidates = wedges.where("z <> x AND z <> y").selectExpr("x", "y", "z", "mark", *missing_side)
+    edges = graph.select("src", "dst")
+    if not joins.fits(n_candidates * row_bytes(edges)) and _CANDIDATE_COST * n_candidates > (n_edges := edges.count()):
+        candidates = joins.narrow(candidates, edges, n_edges)
+    found = probe(save(candidates), graph).where("has_edge").withColumns(smallest_first())
     return found.groupBy("x", "y", "z").agg(F.expr("min(mark) AS min_mark"), F.expr("max(mark) AS max_mark"))
 
 

@@ -8,8 +8,9 @@ from followgraph.jobs.tables import appended_edges
 from followgraph.operators.changes import surroundings, triangles_through
 from followgraph.operators.edges import simple_edges
 from followgraph.operators.events import follows
+from followgraph.scaling.joins import probe
 from followgraph.sources.keyed import Touched
-from followgraph.sources.scratch import save, scratch_scope
+from followgraph.sources.scratch import Saved, save, scratch_scope
 from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.job import StreamJob
 
@@ -35,25 +36,23 @@ class TriangleAlerts(StreamJob):
         self._edges_by_dst.commit(0, self._edges.read())
         return {"Alerts": follows(stream).select("src", "dst", "received_at").writeStream.foreachBatch(self._alert)}
 
-    def _edges_around(self, accounts: Touched, before: int) -> DataFrame:
-        """All that a triangle on an edge between two of the accounts can consist of. An edge may come twice."""
+    def _edges_around(self, followed: Saved, before: int) -> DataFrame:
+        """The stored edges that a triangle on one of the ``followed`` pairs can consist of, each once."""
+        accounts = Touched(followed.rows.selectExpr("explode(array(src, dst))"))
         if accounts.ids is None and accounts.share(self._edges.n_buckets(before)) >= 1 / 2:
-            return self._edges.read(before)
+            return surroundings(followed, self._edges.read(before))
         outward, inward = (table.changes(before, touched=accounts) for table in (self._edges, self._edges_by_dst))
-        return outward.union(inward)
+        return surroundings(followed, outward.union(inward)).distinct()
 
     @scratch_scope()
     def _alert(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         followed = save(batch.groupBy("src", "dst").agg(F.expr("min(received_at) AS mark")))
-        accounts = Touched(followed.rows.selectExpr("explode(array(src, dst))"))
-        stored = surroundings(followed, self._edges_around(accounts, version))
-        pairs = stored.unionByName(followed.rows, allowMissingColumns=True).groupBy("src", "dst")
-        nearby = save(pairs.agg(F.expr("IF(bool_and(mark IS NOT NULL), min(mark), NULL) AS mark"))).rows
-        new_edges = save(nearby.where("mark IS NOT NULL"))
+        stored = save(self._edges_around(followed, version)).rows
+        new_edges = save(probe(followed, stored).where("NOT has_edge").drop("has_edge"))
         for table in self._edges, self._edges_by_dst:
             table.commit(version, new_edges.rows.select("src", "dst"))
-        completed = triangles_through(new_edges, nearby)
+        completed = triangles_through(new_edges, stored.union(new_edges.rows.select("src", "dst")))
         self._alerts.commit(batch_id, completed.selectExpr("x", "y", "z", "max_mark AS seen_at"))
 
     def result(self) -> DataFrame:

@@ -7,6 +7,8 @@ from followgraph.scaling.joins import Joins
 from followgraph.sources.keyed import write_keyed
 from followgraph.streaming.follower_counts import FollowerCounts
 from followgraph.streaming.replay import replay
+from followgraph.streaming.triangle_alerts import TriangleAlerts
+from tests import brute_force
 from tests.made_up import START, write_table
 from tests.support import edge_table, random_edges, rows_of, short_of_room
 
@@ -14,6 +16,11 @@ EDGES = random_edges(200, 2000)
 STORED, NEW = EDGES[:1400], EDGES[1400:]
 
 
+def _triangles(edges):
+    graph = brute_force.Graph(edges)
+    return {(x, y, z) for x, y, z in graph.paths() if x < min(y, z) and (z, x) in graph.edges}
+
+
 def _follows(session, tmp_path, pairs):
     events = [(number, *pair, "follow", START, START) for number, pair in enumerate(pairs)]
     write_table(tmp_path / "events", "follow_events", events)
@@ -43,3 +50,11 @@ def test_follower_counts_after_a_large_batch(spark, tmp_path):
     now, gained = (Counter(dst for _, dst in edges) for edges in (EDGES, NEW))
     expected = sorted({(dst, now[dst], gained[dst]) for _, dst in followed})
     assert rows_of(replay(job, [_follows(session, tmp_path, followed)])) == expected
+
+
+def test_alerts_do_not_store_the_candidates_that_close_nothing(spark, tmp_path, saved_sizes):
+    session = short_of_room(spark)
+    job = TriangleAlerts(session, str(tmp_path / "job"), edge_table(session, STORED))
+    alerts = replay(job, [_follows(session, tmp_path, NEW + STORED[:50])])
+    assert rows_of(alerts.drop("seen_at")) == sorted(_triangles(EDGES) - _triangles(STORED))
+    assert max(saved_sizes) <= len(EDGES)
