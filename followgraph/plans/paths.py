@@ -13,7 +13,7 @@ from followgraph.sources.text import read_paths, write_paths
 
 def _written(listed: DataFrame, label: str | None = None) -> str:
     folder = scratch_path(listed.sparkSession, "paths")
-    write_paths(listed, folder, label)
+    write_paths(listed, folder, label, compressed=True)
     return folder
 
 

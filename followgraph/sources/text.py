@@ -12,6 +12,9 @@ OnError = Literal["fail", "drop"]
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A gzip file is read by a single task, so none may grow with the data.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "5000000"}
+
 
 def read_lines(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """``(file_name, line_text)`` for each line of the text files at ``path``.
@@ -80,6 +83,9 @@ def read_paths(spark: SparkSession, path: str, on_error: OnError = "fail") -> Da
     return good_records(read_lines(spark, path), PATH_LINES, on_error)
 
 
-def write_paths(paths: DataFrame, path: str, label: str | None = None) -> None:
-    """Write ``x,y,z`` lines to a new folder, each after ``label`` and a tab if a label is given."""
-    paths.select(path_line(label)).write.text(path)
+def write_paths(paths: DataFrame, path: str, label: str | None = None, compressed: bool = False) -> None:
+    """Write ``x,y,z`` lines to a new folder, each after ``label`` and a tab if a label is given.
+
+    ``compressed`` files are gzip. They hold the same lines, and Spark's readers unpack them unasked.
+    """
+    paths.select(path_line(label)).write.options(**(_GZIP if compressed else {})).text(path)
