@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.errors import FinishedOutputError
@@ -12,7 +12,6 @@ from followgraph.functions.times import micros, utc_date
 from followgraph.jobs.merging import MergedEdges
 from followgraph.jobs.output import JobOutput, announce
 from followgraph.operators.changes import changed_triangles, surroundings
-from followgraph.operators.edges import linked_pairs
 from followgraph.operators.events import edge_transitions, event_decisions, is_valid, latest_decisions
 from followgraph.operators.triangles import triangle_count
 from followgraph.sources.parts import Part, Parts, fingerprint
@@ -23,14 +22,21 @@ _WEEK_SCHEMA = "week_start date, n_edges bigint, n_paths bigint, n_triangles big
 _NET_GAIN = "ifnull(sum(if(change = 'gained', 1, -1)), 0)"
 
 
-def _edges_and_paths(edges: DataFrame) -> DataFrame:
-    """One row for a table of distinct edges. Paths back to their start are taken off as mutual follows."""
-    pairs = linked_pairs(edges).toDF("a", "b", "ab", "ba")
-    ends = pairs.selectExpr("stack(2, a, ab, ba, b, ba, ab) AS (vertex, n_out, n_in)")
-    accounts = ends.groupBy("vertex").agg(
-        F.expr("sum(n_out) AS n_edges"), F.expr("sum(n_in) * sum(n_out) - sum(n_in * n_out) AS n_paths")
-    )
-    return accounts.selectExpr("ifnull(sum(n_edges), 0) AS n_edges", "ifnull(sum(n_paths), 0) AS n_paths")
+def _edges_and_paths(edges: DataFrame, *states: str) -> list[Row]:
+    """``n_edges`` and ``n_paths`` among the distinct ``edges`` that meet each SQL condition, all in one pass.
+
+    Paths back to their start are taken off as mutual follows.
+    """
+    ways, ends, sizes, totals = [], [], [], []
+    for at, state in enumerate(states):
+        ways += [f"count_if(src < dst AND {state}) AS ab_{at}", f"count_if(src > dst AND {state}) AS ba_{at}"]
+        ends += [f"if(is_low, ab_{at}, ba_{at}) AS out_{at}", f"if(is_low, ba_{at}, ab_{at}) AS in_{at}"]
+        sizes += [f"sum(out_{at}) AS edges_{at}"]
+        sizes += [f"sum(in_{at}) * sum(out_{at}) - sum(in_{at} * out_{at}) AS paths_{at}"]
+        totals += [f"struct(ifnull(sum(edges_{at}), 0) AS n_edges, ifnull(sum(paths_{at}), 0) AS n_paths)"]
+    pairs = edges.groupBy(F.expr("least(src, dst) AS a"), F.expr("greatest(src, dst) AS b")).agg(*map(F.expr, ways))
+    both_ends = pairs.selectExpr("*", "stack(2, a, true, b, false) AS (vertex, is_low)").selectExpr("vertex", *ends)
+    return list(both_ends.groupBy("vertex").agg(*map(F.expr, sizes)).selectExpr(*totals).first())
 
 
 class _Counts(NamedTuple):
@@ -40,14 +46,14 @@ class _Counts(NamedTuple):
 
 
 def _counted(table: MergedEdges) -> _Counts:
-    return _Counts(*_edges_and_paths(table.edges()).first(), *triangle_count(table.edges()).first())
+    return _Counts(*_edges_and_paths(table.edges(), "true")[0], *triangle_count(table.edges()).first())
 
 
 def _updated(counts: _Counts, table: MergedEdges, delivery: DataFrame) -> _Counts:
     """The counts after a delivery. Only paths through its pairs can change, so only their surroundings are counted."""
     decided = save(latest_decisions(event_decisions(delivery)))
     either = save(edge_transitions(surroundings(decided, table.decisions()), decided.rows).where("existed OR exists"))
-    before, after = (_edges_and_paths(either.rows.where(state)).first() for state in ("existed", "exists"))
+    before, after = _edges_and_paths(either.rows, "existed", "`exists`")
     return _Counts(
         counts.n_edges + after.n_edges - before.n_edges,
         counts.n_paths + after.n_paths - before.n_paths,

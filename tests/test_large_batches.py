@@ -3,6 +3,7 @@
 from collections import Counter
 
 from followgraph import settings
+from followgraph.jobs.refreshing import refresh_triangles
 from followgraph.scaling.joins import Joins
 from followgraph.sources.keyed import write_keyed
 from followgraph.streaming.follower_counts import FollowerCounts
@@ -58,3 +59,13 @@ def test_alerts_do_not_store_the_candidates_that_close_nothing(spark, tmp_path,
     alerts = replay(job, [_follows(session, tmp_path, NEW + STORED[:50])])
     assert rows_of(alerts.drop("seen_at")) == sorted(_triangles(EDGES) - _triangles(STORED))
     assert max(saved_sizes) <= len(EDGES)
+
+
+def test_a_large_week_is_counted_without_storing_idle_candidates(spark, tmp_path, saved_sizes):
+    session = short_of_room(spark)
+    (tmp_path / "edges.csv").write_text("\n".join(f"{src},{dst}" for src, dst in STORED))
+    events = _follows(session, tmp_path, NEW)
+    weeks = refresh_triangles(session, str(tmp_path / "edges.csv"), events, str(tmp_path / "out"))
+    n_paths = sum(x != z for x, _, z in brute_force.Graph(EDGES).paths())
+    assert rows_of(weeks.drop("week_start")) == [(len(EDGES), n_paths, len(_triangles(EDGES)))]
+    assert max(saved_sizes) <= len(EDGES)
