@@ -31,3 +31,8 @@ def run(spark, tmp_path, monkeypatch):
 def test_labelled_lines(run):
     expected = [f"2HopPaths\t{x},{y},{z}" for x, y in permutations(ACCOUNTS, 2) for z in ACCOUNTS if z != y]
     assert run(paths.paths_labelled_sink) == ([(line,) for line in expected], expected)
+
+
+def test_plain_lines(run):
+    expected = [f"{x},{y},{z}" for x, y, z in permutations(ACCOUNTS, 3)]
+    assert run(paths.paths_csv_sink) == ([(line,) for line in expected], expected)
