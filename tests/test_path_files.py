@@ -36,3 +36,8 @@ def test_labelled_lines(run):
 def test_plain_lines(run):
     expected = [f"{x},{y},{z}" for x, y, z in permutations(ACCOUNTS, 3)]
     assert run(paths.paths_csv_sink) == ([(line,) for line in expected], expected)
+
+
+def test_open_paths_are_read_back_as_ids(run):
+    expected = list(permutations(ACCOUNTS, 3))
+    assert run(paths.open_paths) == (expected, [f"{x},{y},{z}" for x, y, z in expected])
