@@ -102,7 +102,10 @@ def _first_relatives(arcs: Saved, seed: int) -> Saved:
 
 def _cycles_within(arcs: DataFrame, parts: DataFrame, n_accounts: int) -> Saved:
     """The arcs that can lie on a cycle inside a part. Accounts share a part if their rows in ``parts`` agree."""
-    ends = Joins(arcs.select("src")).attach(arcs, parts, "src", "dst", at_most=n_accounts)
+    joins = Joins(arcs.select("src"))
+    if sieve := joins.sieve(parts.select("vertex"), n_accounts):
+        arcs = sieve.sift(sieve.sift(arcs, ["src"]), ["dst"])
+    ends = joins.attach(arcs, parts, "src", "dst", at_most=n_accounts)
     same_part = " AND ".join(f"src_{name} = dst_{name}" for name in parts.columns if name != "vertex")
     inside = save(ends.where(same_part).select(*arcs.columns))
     return save_over(inside, without_dead_ends(inside)) if inside.n_rows else inside

@@ -31,9 +31,12 @@ def _advance(relay: Relay, known: DataFrame, horizon: int) -> DataFrame:
     return news.groupBy("vertex").agg(*map(F.expr, _SHORTEST))
 
 
-def _still_open(arcs: Saved, known: Saved) -> DataFrame:
-    """The arcs that lead to an account without a distance."""
-    ends = Joins.over(arcs, "dst").attach(arcs.rows, known.rows, "dst", at_most=known.n_rows)
+def _still_open(arcs: Saved, accounts: Saved, known: Saved) -> DataFrame:
+    """The arcs that lead to one of ``accounts`` without a distance. Most others are dropped before any shuffle."""
+    joins = Joins.over(arcs, "dst")
+    done = known.rows.where("hops_from IS NOT NULL AND hops_to IS NOT NULL")
+    pending = accounts.rows.join(joins.sized(done, known.n_rows), "vertex", "left_anti").selectExpr("vertex AS dst")
+    ends = joins.attach(joins.sift(arcs.rows, pending, accounts.n_rows), known.rows, "dst", at_most=known.n_rows)
     lengths = (f"if(dst_hops_{way} IS NULL, length_{way}, NULL) AS length_{way}" for way in ("from", "to"))
     return ends.selectExpr("src", "dst", *lengths).where(_HAS_LENGTH)
 
@@ -61,7 +64,7 @@ def _search(arcs: Saved, accounts: Saved, source: int | None) -> DataFrame:
         if known.measures["farthest"] != horizon:
             return reduce(DataFrame.union, found).groupBy("vertex").agg(*map(F.expr, _SHORTEST))
 
-        arcs = save(_still_open(arcs, known))
+        arcs = save(_still_open(arcs, accounts, known))
         if horizon > _STEPS_PER_SAVE and two_hop_count(arcs.rows).first().n_paths <= shortcut_budget:
             arcs, stride = save_over(arcs, _with_shortcuts(arcs)), 2 * stride
         reached = Joins.over(arcs).sized(known.rows, known.n_rows)

@@ -8,9 +8,11 @@ import pytest
 from followgraph import settings
 from followgraph.models.embeddings import account_embeddings
 from followgraph.operators.communities import follow_communities
+from followgraph.operators.components import strong_components
 from followgraph.operators.coreness import core_numbers
 from followgraph.operators.influence import influence_rank
 from followgraph.operators.sketches import approx_hop_plot
+from followgraph.scaling.joins import Joins
 from followgraph.scaling.relay import Relay
 from followgraph.sources import scratch
 from tests import brute_force
@@ -89,3 +91,18 @@ def test_core_numbers_stop_using_all_arcs_after_the_first_steps(spark, monkeypat
     monkeypatch.setattr(Relay, "send", lambda relay, values: sent.append(values) or send(relay, values))
     assert rows_of(core_numbers(edge_table(short_of_room(spark, wave_bytes=1), edges))) == expected
     assert len(sent) == 7
+
+
+def test_the_arcs_of_the_giant_component_are_not_joined_again(spark, monkeypatch):
+    giant = sorted({*EDGES, *((at, (at + 1) % N) for at in range(N))})
+    tail = [(at, at + 1) for at in range(N - 1, N + 8)]
+    joined, attach = [], Joins.attach
+
+    def counting(joins, rows, *arguments, **options):
+        joined.append(rows.count())
+        return attach(joins, rows, *arguments, **options)
+
+    monkeypatch.setattr(Joins, "attach", counting)
+    found = rows_of(strong_components(edge_table(short_of_room(spark), giant + tail)))
+    assert found == [(at, 0, N) for at in range(N)] + [(at, at, 1) for at in range(N, N + 9)]
+    assert max(joined) < len(giant) / 4
