@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from followgraph.operators.busy import cheapest_classes
 from followgraph.operators.edges import degrees, simple_edges
+from followgraph.scaling.ends import totals_by_ends
 from followgraph.scaling.joins import Joins
-from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import save
 
 _WELL_CONNECTED = "least(percentile_approx(in_degree, 0.95, 100), percentile_approx(out_degree, 0.95, 100))"
@@ -28,11 +28,15 @@ class _TwoHops:
         wanted, at_most = self.joins.measured(accounts.select(F.col("vertex").alias(end)), self.accounts.n_rows)
         return self.joins.lookup(legs, wanted, end, how="left_semi", at_most=at_most)
 
-    def listed(self, first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
-        """``(x, z, n_listed, n_busy)`` for each pair that the legs join, with its paths through busy accounts."""
+    def listed(self, first_legs: DataFrame, second_legs: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+        """``(x, z, n_listed, n_busy)`` for each pair outside ``excluded`` that the legs join.
+
+        ``n_busy`` counts its paths through busy accounts.
+        """
         at_most = self.graph.n_rows + self.accounts.n_rows
-        paths = join_in_tiles(first_legs, second_legs, ["y"], self.joins, at_most, spread_by=["x"])
-        pairs = paths.where("x <> z").groupBy("x", "z").agg(F.expr("count(*) AS n_listed"))
+        totals = F.expr("count(*) AS n_listed"), F.expr("bool_and(is_path) AS is_wanted")
+        counted = totals_by_ends(first_legs, second_legs, self.joins, at_most, *totals, beside=excluded)
+        pairs = counted.where("is_wanted").drop("is_wanted")
         return self.classes.with_busy_paths(pairs) if self.classes else pairs.withColumn("n_busy", F.lit(0))
 
     def candidates(self, first_legs: DataFrame, second_legs: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
@@ -41,12 +45,13 @@ class _TwoHops:
         Of the accounts that x reaches only through busy ones, no more can matter than k, plus x itself, plus
         those that are excluded.
         """
-        pairs = self.listed(first_legs, second_legs).selectExpr("x", "z", "n_listed + n_busy AS n_paths")
-        if self.classes:
-            uses = first_legs.selectExpr("x", "true AS asks").union(excluded.selectExpr("x", "false")).groupBy("x")
-            quotas = uses.agg(F.expr(f"{k} + 1 + count_if(NOT asks) AS quota"), F.expr("bool_or(asks) AS asks"))
-            found = pairs.union(self.classes.best(quotas.where("asks")))
-            pairs = found.groupBy("x", "z").agg(F.expr("max(n_paths) AS n_paths"))
+        pairs = self.listed(first_legs, second_legs, excluded).selectExpr("x", "z", "n_listed + n_busy AS n_paths")
+        if not self.classes:
+            return pairs
+        uses = first_legs.selectExpr("x", "true AS asks").union(excluded.selectExpr("x", "false")).groupBy("x")
+        quotas = uses.agg(F.expr(f"{k} + 1 + count_if(NOT asks) AS quota"), F.expr("bool_or(asks) AS asks"))
+        found = pairs.union(self.classes.best(quotas.where("asks")))
+        pairs = found.groupBy("x", "z").agg(F.expr("max(n_paths) AS n_paths"))
         return pairs.join(self.joins.sized(excluded, self.graph.n_rows), ["x", "z"], "left_anti")
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from followgraph import settings
 from followgraph.models.closing_edges import closing_candidates
+from followgraph.operators.reach import follow_suggestions
 from tests.support import edge_table, plan_metric, random_edges, rows_of, short_of_room
 
 EDGES = random_edges(300, 9000)
@@ -35,3 +36,12 @@ def test_closing_candidates(edges, n_paths):
     assert _rows_shuffled(found) < 5 * len(EDGES)
     expected = [(z, x, n, (x, z) in stored, x == 0) for (x, z), n in n_paths.items() if (z, x) not in stored]
     assert rows_of(found) == sorted(expected)
+
+
+def test_suggestions(edges, n_paths):
+    found, candidates = follow_suggestions(edges, k=2), {account: [] for account in range(300)}
+    assert _rows_shuffled(found) < 5 * len(EDGES)
+    for x, z in n_paths.keys() - set(EDGES):
+        candidates[x].append((-n_paths[x, z], z))
+    best = {x: enumerate(sorted(ranked)[:2], start=1) for x, ranked in candidates.items()}
+    assert rows_of(found) == [(x, place, z, -n) for x in best for place, (n, z) in best[x]]
