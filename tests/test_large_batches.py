@@ -4,6 +4,7 @@ from collections import Counter
 
 from followgraph import settings
 from followgraph.jobs.refreshing import refresh_triangles
+from followgraph.operators.changes import daily_triangle_growth
 from followgraph.scaling.joins import Joins
 from followgraph.sources.keyed import write_keyed
 from followgraph.streaming.follower_counts import FollowerCounts
@@ -69,3 +70,11 @@ def test_a_large_week_is_counted_without_storing_idle_candidates(spark, tmp_path
     n_paths = sum(x != z for x, _, z in brute_force.Graph(EDGES).paths())
     assert rows_of(weeks.drop("week_start")) == [(len(EDGES), n_paths, len(_triangles(EDGES)))]
     assert max(saved_sizes) <= len(EDGES)
+
+
+def test_daily_growth_does_not_store_the_candidates_that_close_nothing(spark, tmp_path, saved_sizes):
+    session = short_of_room(spark)
+    days = daily_triangle_growth(edge_table(session, STORED), _follows(session, tmp_path, NEW))
+    before, after = len(_triangles(STORED)), len(_triangles(EDGES))
+    assert rows_of(days.drop("event_date")) == [(len(NEW), after - before, after)]
+    assert max(saved_sizes) <= len(EDGES)
