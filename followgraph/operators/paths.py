@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from followgraph.operators.edges import as_edges, cap_edges, degrees, edge_multiplicity
 from followgraph.scaling.copies import expand_copies, split_copies
+from followgraph.scaling.ends import totals_by_ends
 from followgraph.scaling.joins import Joins, Strategy
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import Saved, save
@@ -81,8 +82,10 @@ def all_closing_pairs(edges: DataFrame) -> DataFrame:
     """``closing_pairs`` for all open paths of a graph. Repeated paths are multiplied out, not listed."""
     legs = save(edge_multiplicity(edges))
     first, second = legs.rows.toDF("x", "y", "xy"), legs.rows.toDF("y", "z", "yz")
-    paths = join_in_tiles(first, second, ["y"], Joins.over(legs), legs.n_rows, spread_by=["x"])
-    return _tally_pairs(open_paths(paths).selectExpr("x", "z", "xy * yz AS copies"), legs.rows)
+    totals = F.expr("sum(if(is_path, xy * yz, 0)) AS n_paths"), F.expr("bool_or(NOT is_path) AS has_edge")
+    closing = legs.rows.selectExpr("dst AS x", "src AS z")
+    pairs = totals_by_ends(first, second, Joins.over(legs), legs.n_rows, *totals, beside=closing)
+    return pairs.selectExpr("z AS src", "x AS dst", "n_paths", "has_edge")
 
 
 def longer_path_counts(edges: DataFrame, max_hops: int = 5) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from followgraph import settings
 from followgraph.models.closing_edges import closing_candidates
+from followgraph.operators.paths import all_closing_pairs
 from followgraph.operators.reach import follow_suggestions
 from tests.support import edge_table, plan_metric, random_edges, rows_of, short_of_room
 
@@ -45,3 +46,9 @@ def test_suggestions(edges, n_paths):
         candidates[x].append((-n_paths[x, z], z))
     best = {x: enumerate(sorted(ranked)[:2], start=1) for x, ranked in candidates.items()}
     assert rows_of(found) == [(x, place, z, -n) for x in best for place, (n, z) in best[x]]
+
+
+def test_closing_pairs_of_doubled_edges(edges, n_paths):
+    found, closed = all_closing_pairs(edges.union(edges)), {(x, z) for z, x in EDGES}
+    assert _rows_shuffled(found) < 5 * len(EDGES)
+    assert rows_of(found) == sorted((z, x, 4 * n_paths[x, z], (x, z) in closed) for x, z in n_paths.keys() | closed)
