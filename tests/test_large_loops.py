@@ -85,6 +85,15 @@ def test_influence_leaves_no_shuffle_files_of_its_steps_behind(spark):
     assert dict(rows_of(scores)) == pytest.approx(brute_force.influence(brute_force.Graph(edges)), rel=0.005)
 
 
+def test_influence_on_a_large_graph_has_one_step_under_way_at_a_time(spark, written, monkeypatch):
+    edges, n_saved, send = random_edges(12, 50), [], Relay.send
+    chained = dict(rows_of(influence_rank(edge_table(spark, edges))))
+    monkeypatch.setattr(Relay, "send", lambda relay, values: n_saved.append(len(written)) or send(relay, values))
+    scores = dict(rows_of(influence_rank(edge_table(_saving_every_step(spark), edges))))
+    assert len(set(n_saved)) == len(n_saved) >= 8
+    assert scores == pytest.approx(chained, rel=1e-12)
+
+
 def test_core_numbers_stop_using_all_arcs_after_the_first_steps(spark, monkeypatch):
     edges = random_edges(40, 130) + [(at, at + 1) for at in range(39, 49)]
     expected, sent, send = rows_of(core_numbers(edge_table(spark, edges))), [], Relay.send
