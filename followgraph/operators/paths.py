@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followgraph import settings
 from followgraph.operators.edges import as_edges, cap_edges, degrees, edge_multiplicity
 from followgraph.scaling.copies import expand_copies, split_copies
 from followgraph.scaling.ends import totals_by_ends
@@ -39,7 +40,17 @@ def two_hop_paths(edges: DataFrame, strategy: Strategy = "auto") -> DataFrame:
     legs = _pieces(edges)
     first, second = legs.rows.toDF("x", "y", "xy", "piece"), legs.rows.toDF("y", "z", "yz", "other_piece")
     joins = Joins(legs.rows.select("src", "dst"), legs.n_rows, strategy)
-    paths = join_in_tiles(first, second, ["y"], joins, legs.n_rows, spread_by=first.columns, weights=("xy", "yz"))
+    paths = join_in_tiles(
+        first,
+        second,
+        ["y"],
+        joins,
+        legs.n_rows,
+        spread_by=first.columns,
+        weights=("xy", "yz"),
+        n_tasks=settings.tasks_for(edges.sparkSession, 2 * legs.n_rows),
+        ordered=True,
+    )
     return expand_copies(paths.selectExpr("x", "y", "z", "xy * yz AS copies"))
 
 

@@ -44,6 +44,13 @@ def _into_tiles(rows: DataFrame, strips: DataFrame, keys: list[str], own: str, o
     return tiled.repartition(n_tasks, *keys, "_left", "_right")
 
 
+def _in_order(tiles: DataFrame, tile: list[str]) -> DataFrame:
+    """Sort as the join would, and further by the other columns."""
+    ordered = tiles.sortWithinPartitions(*tile, *(name for name in tiles.columns if name not in tile))
+    # Spark drops a sort below a join, unless a step that depends on the task stands between them.
+    return ordered.where(F.spark_partition_id() >= 0)
+
+
 def join_in_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -54,13 +61,15 @@ def join_in_tiles(
     spread_by: Sequence[str] = (),
     weights: tuple[str, str] = ("1", "1"),
     n_tasks: int | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """The inner join of two tables that may both hold many rows of a key.
 
     ``n_right`` bounds the rows of ``right``. If they can be broadcast, nothing is tiled. Unless one id is too
     large for that, ``left`` is then partitioned by any ``spread_by`` columns, so that a later grouping on those
     needs no shuffle. ``weights`` name a column on each side that tells how many rows one row stands for.
-    ``n_tasks`` share the join, by default as many as read any shuffle.
+    ``n_tasks`` share the join, by default as many as read any shuffle. If ``ordered``, each tile yields its rows in
+    the order of their values, in which they compress better.
     """
     n_tasks = n_tasks or settings.shuffle_partitions(left.sparkSession)
     if joins.fits(n_right * row_bytes(right)):
@@ -70,6 +79,9 @@ def join_in_tiles(
         return left.join(F.broadcast(right), keys)
     strips = _strip_counts(left, right, keys, weights)
     left_tiles = _into_tiles(left, strips, keys, "_left", "_right", n_tasks)
+    right_tiles = _into_tiles(right, strips, keys, "_right", "_left", n_tasks)
+    tile = [*keys, "_left", "_right"]
+    if ordered:
+        left_tiles, right_tiles = _in_order(left_tiles, tile), _in_order(right_tiles, tile)
     # Tiling copies rows by a factor that is not known here, so this has to be a join that can spill.
-    right_tiles = _into_tiles(right, strips, keys, "_right", "_left", n_tasks).hint("merge")
-    return left_tiles.join(right_tiles, [*keys, "_left", "_right"]).drop("_left", "_right")
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left", "_right")
