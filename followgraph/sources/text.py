@@ -12,8 +12,8 @@ OnError = Literal["fail", "drop"]
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A gzip file is read by a single task, so none may grow with the data.
-_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "5000000"}
+# A gzip file is read by a single task, so none may grow with the data. Levels above four only cost more time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "5000000"}
 
 
 def read_lines(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from followgraph.plans import paths
 from tests.made_up import write_table
-from tests.support import rows_of
+from tests.support import random_edges, rows_of, short_of_room
 
 ACCOUNTS = range(10**9, 10**9 + 25)
 
@@ -41,3 +41,13 @@ def test_plain_lines(run):
 def test_open_paths_are_read_back_as_ids(run):
     expected = list(permutations(ACCOUNTS, 3))
     assert run(paths.open_paths) == (expected, [f"{x},{y},{z}" for x, y, z in expected])
+
+
+def test_open_paths_of_a_large_graph_take_less_room_than_the_fastest_gzip(spark, tmp_path, monkeypatch):
+    edges = [(1000 * src, 1000 * dst) for src, dst in random_edges(200, 3000)]
+    write_table(tmp_path / "follow_edges.parquet", "follow_edges", edges)
+    monkeypatch.setattr(paths, "scratch_path", lambda *_: str(tmp_path / "paths"))
+    found = rows_of(paths.open_paths(short_of_room(spark), str(tmp_path)))
+    assert found == sorted((x, y, z) for x, y in edges for middle, z in edges if middle == y and x != z)
+    files = [path.read_bytes() for path in (tmp_path / "paths").glob("part-*")]
+    assert sum(map(len, files)) < 0.97 * sum(len(gzip.compress(gzip.decompress(file), 1)) for file in files)
