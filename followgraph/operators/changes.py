@@ -9,6 +9,7 @@ from followgraph.operators.edges import degree_steps, without_loops
 from followgraph.operators.events import edge_transitions, event_decisions, follows, stored_decisions
 from followgraph.operators.triangles import triangle_count
 from followgraph.scaling.joins import Joins, probe, row_bytes
+from followgraph.scaling.sieves import Sieve
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import Saved, save
 
@@ -51,13 +52,14 @@ def _cheaper_ends(seeds: Saved, graph: DataFrame, joins: Joins) -> DataFrame:
     )
 
 
-def triangles_through(seeds: Saved, graph: DataFrame) -> DataFrame:
+def triangles_through(seeds: Saved, graph: DataFrame, sieve: Sieve | None = None) -> DataFrame:
     """``(x, y, z, min_mark, max_mark)`` for each triangle of ``graph`` with an edge among the ``seeds``.
 
     ``graph`` is a stored table of distinct edges without self-loops. ``seeds`` are some of them, each with
     a ``mark``. The third account is sought from whichever end of a seed has fewer candidates, so a new
     follower of a hub costs no more than its own few ties. Most candidates close nothing, so where they are many
-    they are thinned out by the graph's edges in the task that forms them.
+    they are thinned out by the graph's edges in the task that forms them. ``sieve`` holds those edges, if the caller
+    has one already.
     """
     joins = Joins.over(seeds)
     around = graph.selectExpr("stack(2, src, true, dst, dst, false, src) AS (vertex, outward, z)")
@@ -68,7 +70,10 @@ def triangles_through(seeds: Saved, graph: DataFrame) -> DataFrame:
     missing_side = "if(outward, z, y) AS src", "if(outward, x, z) AS dst"
     candidates = wedges.where("z <> x AND z <> y").selectExpr("x", "y", "z", "mark", *missing_side)
     edges = graph.select("src", "dst")
-    if not joins.fits(n_candidates * row_bytes(edges)) and _CANDIDATE_COST * n_candidates > (n_edges := edges.count()):
+    are_many = not joins.fits(n_candidates * row_bytes(edges))
+    if are_many and sieve:
+        candidates = sieve.sift(candidates, edges.columns)
+    elif are_many and _CANDIDATE_COST * n_candidates > (n_edges := edges.count()):
         candidates = joins.narrow(candidates, edges, n_edges)
     found = probe(save(candidates), graph).where("has_edge").withColumns(smallest_first())
     return found.groupBy("x", "y", "z").agg(F.expr("min(mark) AS min_mark"), F.expr("max(mark) AS max_mark"))
@@ -97,13 +102,15 @@ def daily_triangle_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
     dated = without_loops(edges).unionByName(followed, allowMissingColumns=True).groupBy("src", "dst")
     graph = save(dated.agg(F.expr("if(bool_and(day IS NOT NULL), min(day), NULL) AS mark")))
     new_edges = save(graph.rows.where("mark IS NOT NULL"))
+    # The grown graph holds the stored one, so one sieve serves the search for new triangles and the count of old ones.
+    sieve = Joins.over(graph).sieve(graph.rows.select("src", "dst"), graph.n_rows)
 
     additions = new_edges.rows.selectExpr("mark AS event_date", "true AS is_edge").union(
-        triangles_through(new_edges, graph.rows).selectExpr("max_mark", "false")
+        triangles_through(new_edges, graph.rows, sieve).selectExpr("max_mark", "false")
     )
     days = additions.groupBy("event_date").agg(
         F.expr("count_if(is_edge) AS n_new_edges"), F.expr("count_if(NOT is_edge) AS n_new_triangles")
     )
     # The window holds one row per day.
     added_so_far = F.sum("n_new_triangles").over(Window.orderBy("event_date"))
-    return days.withColumn("n_triangles", triangle_count(edges).scalar() + added_so_far)
+    return days.withColumn("n_triangles", triangle_count(edges, sieve=sieve).scalar() + added_so_far)

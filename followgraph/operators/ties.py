@@ -13,6 +13,7 @@ from followgraph import settings
 from followgraph.functions.cycles import corners
 from followgraph.operators.edges import as_edges, linked_pairs, without_loops
 from followgraph.scaling.joins import Joins, Strategy, row_bytes
+from followgraph.scaling.sieves import Sieve
 from followgraph.scaling.tiles import join_in_tiles
 from followgraph.sources.scratch import save
 
@@ -138,9 +139,13 @@ class Ties:
         closing = self.rows.selectExpr("stack(2, low, high, up, high, low, down) AS (z, x, zx)").where("zx > 0")
         return self._edge_joins.lookup(wedges, closing, "z", "x", at_most=min(self.n_edges, 2 * self.n_rows))
 
-    def cycles(self) -> DataFrame:
-        """Each directed triangle once: ``x, y, z``, their ranks, and the edges' copies ``xy, yz, zx``."""
-        return self.close(self.wedges())
+    def cycles(self, sieve: Sieve | None = None) -> DataFrame:
+        """Each directed triangle once: ``x, y, z``, their ranks, and the edges' copies ``xy, yz, zx``.
+
+        A ``sieve`` that holds at least all edges drops most open wedges in the task that forms them.
+        """
+        wedges = self.wedges()
+        return self.close(sieve.sift(wedges, ("z", "x")) if sieve else wedges)
 
     def triads(self) -> DataFrame:
         """Each set of three pairwise linked accounts once: ``x, y, z`` and the copies of all six edges."""

@@ -13,16 +13,24 @@ from followgraph.operators.edges import as_edges, cap_edges
 from followgraph.operators.ties import Ties
 from followgraph.scaling.copies import expand_copies, spread_copies
 from followgraph.scaling.joins import Strategy
+from followgraph.scaling.sieves import Sieve
 
 
-def triangles(edges: DataFrame, cap: int | None = None, strategy: Strategy = "auto") -> DataFrame:
-    """``(x, y, z)`` for each triangle, rotated so that ``x`` is its smallest id."""
-    return Ties(cap_edges(edges, cap), strategy).cycles().select("x", "y", "z").withColumns(smallest_first())
+def triangles(
+    edges: DataFrame, cap: int | None = None, strategy: Strategy = "auto", *, sieve: Sieve | None = None
+) -> DataFrame:
+    """``(x, y, z)`` for each triangle, rotated so that ``x`` is its smallest id.
 
+    If the caller has a ``sieve`` that holds at least all ``edges``, less is shuffled.
+    """
+    return Ties(cap_edges(edges, cap), strategy).cycles(sieve).select("x", "y", "z").withColumns(smallest_first())
 
-def triangle_count(edges: DataFrame, cap: int | None = None, strategy: Strategy = "auto") -> DataFrame:
+
+def triangle_count(
+    edges: DataFrame, cap: int | None = None, strategy: Strategy = "auto", *, sieve: Sieve | None = None
+) -> DataFrame:
     """One row, ``n_triangles``."""
-    return triangles(edges, cap, strategy).selectExpr("count(*) AS n_triangles")
+    return triangles(edges, cap, strategy, sieve=sieve).selectExpr("count(*) AS n_triangles")
 
 
 def triangles_by_vertex(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 from followgraph import settings
 from followgraph.jobs.refreshing import refresh_triangles
 from followgraph.operators.changes import daily_triangle_growth
+from followgraph.operators.ties import Ties
 from followgraph.scaling.joins import Joins
 from followgraph.sources.keyed import write_keyed
 from followgraph.streaming.follower_counts import FollowerCounts
@@ -78,3 +79,12 @@ def test_daily_growth_does_not_store_the_candidates_that_close_nothing(spark, tm
     before, after = len(_triangles(STORED)), len(_triangles(EDGES))
     assert rows_of(days.drop("event_date")) == [(len(NEW), after - before, after)]
     assert max(saved_sizes) <= len(EDGES)
+
+
+def test_daily_growth_does_not_shuffle_the_open_paths_of_the_stored_graph(spark, tmp_path, monkeypatch):
+    session, n_wedges, close = short_of_room(spark), [], Ties.close
+    monkeypatch.setattr(Ties, "close", lambda ties, wedges: n_wedges.append(wedges.count()) or close(ties, wedges))
+    days = daily_triangle_growth(edge_table(session, STORED), _follows(session, tmp_path, NEW))
+    before, after = len(_triangles(STORED)), len(_triangles(EDGES))
+    assert rows_of(days.drop("event_date")) == [(len(NEW), after - before, after)]
+    assert before <= sum(n_wedges) < 2 * before
