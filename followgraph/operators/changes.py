@@ -18,48 +18,59 @@ _CANDIDATE_COST = 4
 
 
 def surroundings(pairs: Saved, table: DataFrame) -> DataFrame:
-    """The rows of an edge table that start at an end of one of the ``pairs``, or lead to the start of one.
+    """The rows of an edge table that are one of the ``pairs``, lead to the start of one, or go on from the end of one.
 
     They hold every two-hop path and triangle that has one of the pairs as an edge. They are found in one scan, without
-    a shuffle if the pairs' ends or a sieve of them can be broadcast. No row comes twice. A sieve lets a few further
-    edges through, each with all of its rows.
+    a shuffle if the pairs' ends or a sieve of them can be broadcast. No row comes twice. Some further edges get
+    through, each with all of its rows.
     """
     joins = Joins.over(pairs)
-    ways = pairs.rows.selectExpr("stack(3, src, true, dst, true, src, false) AS (vertex, outward)")
+    # A pair has three keys: itself, the way into its start, and the way out of its end.
+    ways = pairs.rows.selectExpr("stack(3, src, dst, src, bigint(false), dst, bigint(true)) AS (vertex, way)")
     if sieve := joins.sieve(ways, 3 * pairs.n_rows):
-        return sieve.sift(table, ("src", "true"), ("dst", "false"))
-    ends = pairs.rows.selectExpr("stack(2, src, true, dst, false) AS (vertex, is_start)")
-    wanted = ends.groupBy("vertex").agg(F.expr("bool_or(is_start) AS is_start"))
+        return sieve.sift(table, ("src", "dst"), ("dst", "false"), ("src", "true"))
+    # An account's role is 1 if it starts pairs, 2 if it ends them, and 3 if it does both.
+    ends = pairs.rows.selectExpr("stack(2, src, 1, dst, 2) AS (vertex, role)")
+    wanted = ends.groupBy("vertex").agg(F.expr("bit_or(role) AS role"))
     marked = joins.attach(table, wanted, "src", "dst")
-    return marked.where("src_is_start IS NOT NULL OR dst_is_start").select(table.columns)
+    is_near = "(src_role = 1 AND dst_role = 2) OR dst_role IN (1, 3) OR src_role IN (2, 3)"
+    return marked.where(is_near).select(table.columns)
 
 
 def _cheaper_ends(seeds: Saved, graph: DataFrame, joins: Joins) -> DataFrame:
     """For each seed x -> y, whether to look among the followees of y or the followers of x."""
-    ends = seeds.rows.selectExpr("explode(array(src, dst)) AS vertex")
+    ends = seeds.rows.selectExpr("src", "dst", "mark", "explode(array(src, dst)) AS vertex")
     sizes = (
-        joins.narrow(degree_steps(graph), ends, joins.max_ids)
+        joins.narrow(degree_steps(graph), ends.select("vertex"), joins.max_ids)
         .groupBy("vertex")
         .agg(F.expr("sum(n_in) AS n_in"), F.expr("sum(n_out) AS n_out"))
     )
     # Ends too many to narrow by are also too many to broadcast, and then the sizes are counted.
     sizes, n_sizes = joins.measured(sizes, joins.max_ids)
+    # One lookup serves both ends. With one for each, Spark would scan the graph and add up its degrees twice.
     return (
-        joins.attach(seeds.rows, sizes, "src", "dst", at_most=n_sizes)
+        joins.attach(ends, sizes, "vertex", at_most=n_sizes)
+        .groupBy("src", "dst", "mark")
+        .agg(
+            F.expr("max(if(vertex = dst, vertex_n_out, 0)) AS dst_n_out"),
+            F.expr("max(if(vertex = src, vertex_n_in, 0)) AS src_n_in"),
+        )
         .where("dst_n_out > 0 AND src_n_in > 0")
         .selectExpr("*", "dst_n_out <= src_n_in AS outward", "least(dst_n_out, src_n_in) AS n_candidates")
         .selectExpr("src AS x", "dst AS y", "mark", "outward", "if(outward, dst, src) AS vertex", "n_candidates")
     )
 
 
-def triangles_through(seeds: Saved, graph: DataFrame, sieve: Sieve | None = None) -> DataFrame:
+def triangles_through(
+    seeds: Saved, graph: DataFrame, sieve: Sieve | None = None, n_edges: int | None = None
+) -> DataFrame:
     """``(x, y, z, min_mark, max_mark)`` for each triangle of ``graph`` with an edge among the ``seeds``.
 
     ``graph`` is a stored table of distinct edges without self-loops. ``seeds`` are some of them, each with
     a ``mark``. The third account is sought from whichever end of a seed has fewer candidates, so a new
     follower of a hub costs no more than its own few ties. Most candidates close nothing, so where they are many
-    they are thinned out by the graph's edges in the task that forms them. ``sieve`` holds those edges, if the caller
-    has one already.
+    they are thinned out by the graph's edges in the task that forms them. ``sieve`` holds those edges and ``n_edges``
+    is their number, if the caller has them already.
     """
     joins = Joins.over(seeds)
     around = graph.selectExpr("stack(2, src, true, dst, dst, false, src) AS (vertex, outward, z)")
@@ -73,9 +84,9 @@ def triangles_through(seeds: Saved, graph: DataFrame, sieve: Sieve | None = None
     are_many = not joins.fits(n_candidates * row_bytes(edges))
     if are_many and sieve:
         candidates = sieve.sift(candidates, edges.columns)
-    elif are_many and _CANDIDATE_COST * n_candidates > (n_edges := edges.count()):
+    elif are_many and _CANDIDATE_COST * n_candidates > (n_edges := n_edges or edges.count()):
         candidates = joins.narrow(candidates, edges, n_edges)
-    found = probe(save(candidates), graph).where("has_edge").withColumns(smallest_first())
+    found = probe(save(candidates), graph, n_edges).where("has_edge").withColumns(smallest_first())
     return found.groupBy("x", "y", "z").agg(F.expr("min(mark) AS min_mark"), F.expr("max(mark) AS max_mark"))
 
 

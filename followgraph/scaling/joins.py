@@ -189,13 +189,13 @@ class Joins:
         return self.sift(table, wanted, at_most)
 
 
-def probe(probes: Saved, edges: DataFrame) -> DataFrame:
+def probe(probes: Saved, edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """Add ``has_edge`` to rows with a ``src`` and a ``dst``, from a stored table of distinct ``edges``.
 
-    A few probes cost one scan of the edges and no shuffle.
+    A few probes cost one scan of the edges and no shuffle. For many, the edges are counted unless ``n_edges`` is given.
     """
     joins = Joins.over(probes)
     wanted = probes.rows.select("src", "dst")
     found = joins.narrow(edges.selectExpr("src", "dst", "true AS has_edge"), wanted, probes.n_rows)
-    at_most = probes.n_rows if joins.fits(probes.n_rows * row_bytes(wanted)) else edges.count()
+    at_most = probes.n_rows if joins.fits(probes.n_rows * row_bytes(wanted)) else n_edges or edges.count()
     return joins.lookup(probes.rows, found, "src", "dst", how="left", at_most=at_most).fillna(False, "has_edge")

@@ -108,10 +108,11 @@ class VersionedTable:
         """The current rows, or those from before a version."""
         return self._resolve(self.changes(before))
 
-    def commit(self, version: int, changes: DataFrame, keep: str = "true") -> bool:
+    def commit(self, version: int, changes: DataFrame, keep: str = "true", n_buckets: int | None = None) -> bool:
         """Add a batch of changes. Returns False, and writes nothing, if the version is already there.
 
-        Earlier rows that fail the SQL condition ``keep`` are let go when their part is taken in.
+        Earlier rows that fail the SQL condition ``keep`` are let go when their part is taken in. A keyed table
+        copies the rows that it lays out to count them. For stored rows whose ``n_buckets`` are given, it need not.
         """
         span = 1
         while (version + 1) % (span * self._fan_in) == 0:
@@ -121,7 +122,7 @@ class VersionedTable:
             return False
         if first < version:
             changes = self._resolve(changes.unionByName(self.changes(version, since=first).where(keep)))
-        self._write(range(first, version + 1), changes)
+        self._write(range(first, version + 1), changes, n_buckets)
         return True
 
     def replace(self, version: int, rows: DataFrame) -> bool:
@@ -132,26 +133,27 @@ class VersionedTable:
         return True
 
     @scratch_scope()
-    def _add_part(self, parts: Parts, versions: range, rows: DataFrame) -> None:
+    def _add_part(self, parts: Parts, versions: range, rows: DataFrame, n_buckets: int | None) -> None:
         """A single batch is sorted where it lies. The first version, and one that takes in others, are laid out."""
         key, is_delta = f"from-{versions.start}", len(versions) == 1 and versions.start > 0
         if self._keyed_by and not is_delta:
-            whole = save(rows)
-            n_buckets = n_buckets_for(self._spark, whole.n_rows)
-            parts.add(f"{key}-in-{n_buckets}", partial(write_keyed, whole.rows, self._keyed_by, n_buckets))
+            if n_buckets is None:
+                whole = save(rows)
+                rows, n_buckets = whole.rows, n_buckets_for(self._spark, whole.n_rows)
+            parts.add(f"{key}-in-{n_buckets}", partial(write_keyed, rows, self._keyed_by, n_buckets))
             return
         if self._sorted_by:
             rows = rows.sortWithinPartitions(self._sorted_by) if is_delta else in_order(rows, self._sorted_by)
         parts.add(key, rows.write.parquet)
 
-    def _write(self, versions: range, rows: DataFrame) -> None:
+    def _write(self, versions: range, rows: DataFrame, n_buckets: int | None = None) -> None:
         last = versions[-1]
         if self._kind and last == 0:
             files.touch(self._spark, f"{self._folder}/_KIND-{self._kind}")
         files.touch(self._spark, f"{self._folder}/_begun/{last}")
         if not files.exists(self._spark, folder := f"{self._folder}/version-{last}"):
             self._written[versions] = files.OwnFolder(self._spark, folder)
-        self._add_part(Parts(self._spark, folder), versions, rows)
+        self._add_part(Parts(self._spark, folder), versions, rows, n_buckets)
 
         settled = next((held[:-1] for held in self._written if held[-1] == last - _GRACE_VERSIONS), ())
         for superseded in [held for held in self._written if held[-1] in settled]:

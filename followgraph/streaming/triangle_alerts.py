@@ -33,7 +33,7 @@ class TriangleAlerts(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._edges.commit(0, simple_edges(self._stored_edges))
-        self._edges_by_dst.commit(0, self._edges.read())
+        self._edges_by_dst.commit(0, self._edges.read(), n_buckets=self._edges.n_buckets())
         return {"Alerts": follows(stream).select("src", "dst", "received_at").writeStream.foreachBatch(self._alert)}
 
     def _edges_around(self, followed: Saved, before: int) -> DataFrame:
@@ -48,11 +48,12 @@ class TriangleAlerts(StreamJob):
     def _alert(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         followed = save(batch.groupBy("src", "dst").agg(F.expr("min(received_at) AS mark")))
-        stored = save(self._edges_around(followed, version)).rows
-        new_edges = save(probe(followed, stored).where("NOT has_edge").drop("has_edge"))
+        stored = save(self._edges_around(followed, version))
+        new_edges = save(probe(followed, stored.rows, stored.n_rows).where("NOT has_edge").drop("has_edge"))
         for table in self._edges, self._edges_by_dst:
             table.commit(version, new_edges.rows.select("src", "dst"))
-        completed = triangles_through(new_edges, stored.union(new_edges.rows.select("src", "dst")))
+        graph = stored.rows.union(new_edges.rows.select("src", "dst"))
+        completed = triangles_through(new_edges, graph, n_edges=stored.n_rows + new_edges.n_rows)
         self._alerts.commit(batch_id, completed.selectExpr("x", "y", "z", "max_mark AS seen_at"))
 
     def result(self) -> DataFrame:
