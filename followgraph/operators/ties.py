Scan the ties three times per slice in resumable_triangle_count

Symptom: Every slice scanned the whole table of ties nine times, and the edges were read once more only to be counted.
Evidence: On 4.0 million edges the query read 147,297,930 rows in 43 scans and 70 stages. Each slice ran two joins to form its paths, and each join scanned both sides again to size its tiles, because a high degree was taken for a wide fan.
Fix: Form a slice's paths in one join unless the graph is dense, measure the real fans in the scan that sizes the ties so that only wide ones cause tiling, and count the edges while they are fingerprinted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1585 -> 898 s, shuffle 8.05 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 6.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7767 -> 5214 s, shuffle 57.75 -> 47.90 GB, spill 2.51 -> 2.51 GB, read 95.97 -> 44.87 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1541 -> 876 s, shuffle 6.43 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 5.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -78,9 +78,23 @@ class Ties:
 
     @classmethod
     def from_table(cls, rows: DataFrame, strategy: Strategy = "auto") -> "Ties":
-        """The ties in a stored table of ``ranked_ties``."""
-        sizes = rows.selectExpr("count(*)", "ifnull(sum(up + down), 0)", *_WORKLOAD.values())
-        n_rows, n_edges, *workload = sizes.first()
+        """The ties in a stored table of ``ranked_ties``.
+
+        A rank is only a loose bound on the ties that have an account as their low end. The scan that sizes the table
+        counts them for the busy accounts, so that later joins are tiled only if one of those needs it.
+        """
+        busy = F.expr(f"if(low_rank > {settings.group_rows(rows.sparkSession)}, low, NULL) AS busy")
+        groups = rows.groupBy(busy).agg(
+            F.expr("count(*) AS n_ties"),
+            F.expr("sum(up + down) AS n_edges"),
+            F.expr(f"{_WORKLOAD['max_wedges']} AS max_wedges"),
+        )
+        n_rows, n_edges, *workload = groups.selectExpr(
+            "ifnull(sum(n_ties), 0)",
+            "ifnull(sum(n_edges), 0)",
+            "ifnull(sum(if(busy IS NULL, max_wedges, pow(n_ties, 2))), 0)",
+            "ifnull(max(if(busy IS NULL, 0, n_ties)), 0)",
+        ).first()
         ties = cls.__new__(cls)
         ties._adopt(rows, n_rows, n_edges, strategy, *workload)
         return ties
@@ -129,7 +143,13 @@ class Ties:
         ).where("x <> z")
 
     def wedges_whose_least_id(self, condition: str) -> DataFrame:
-        """The wedges whose smallest id meets a SQL condition on ``{}``, which is put to a leg before the join."""
+        """The wedges whose smallest id meets a SQL condition on ``{}``.
+
+        With few wedges per tie, one join tests them as it goes. With many, the condition is put to a leg before the
+        join, which takes a join for either leg but forms no other wedges.
+        """
+        if not self._is_dense:
+            return self.wedges().where(condition.format("least(x, y, z)"))
         legs = self.rows.where(condition.format("least(low, high)"))
         on_first_leg = self.wedges(first_legs=legs).where("least(x, y) < z")
         return on_first_leg.unionByName(self.wedges(second_legs=legs.where("high < low")).where("z < x"))
